@@ -1,0 +1,25 @@
+"""``lag`` over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from hazecast.operators.frames import aggregate
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, column: str, name: str
+) -> DataFrame:
+    """Add ``name``: the value of ``column``, which is never null, in the group's preceding row.
+
+    ``bucket`` is an expression that never decreases along the order and cuts a large group into small
+    pieces. The first row of a piece takes the closing value of the piece before it.
+    """
+    group = ", ".join(keys)
+    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
+    closing = aggregate(bucketed, [*keys, "_bucket"], f"max_by({column}, struct({', '.join(order)})) AS _closing")
+    opening = closing.selectExpr(*keys, "_bucket", f"lag(_closing) OVER (PARTITION BY {group} ORDER BY _bucket) AS _opening")
+    previous = f"lag({column}) OVER (PARTITION BY {group}, _bucket ORDER BY {', '.join(order)})"
+    return bucketed.join(opening, [*keys, "_bucket"]).selectExpr(
+        "* EXCEPT (_bucket, _opening)", f"coalesce({previous}, _opening) AS {name}"
+    )
