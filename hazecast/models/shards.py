@@ -1,0 +1,141 @@
+"""What a task does with one shard of rows in each pass of :mod:`hazecast.models.boosting`."""
+
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from hazecast.models.trees import Tree, TreeSettings, bin_features, grow_tree
+from hazecast.operators.tasks import ship_with_tasks
+
+ERROR_SUMS = ("fit_squared", "fit_absolute", "scored_squared", "scored_absolute")
+
+
+def read_trees(trees: pa.StructArray) -> list[Tree]:
+    """One model's ``trees`` column as arrays."""
+    ends = np.cumsum(trees.field("feature").value_lengths().to_numpy())[:-1]
+    columns = (np.split(trees.field(name).flatten().to_numpy(zero_copy_only=False), ends) for name in Tree._fields[1:])
+    return [Tree(*parts) for parts in zip(trees.field("depth").to_pylist(), *columns)]
+
+
+class Shard:
+    """A shard's rows in a fixed order, the fitted ones first."""
+
+    def __init__(self, rows: pa.Table):
+        order = np.argsort(rows["row_idx"].to_numpy())
+        self.dataset, self.shards, self.number, self.lane = (
+            rows[name][0].as_py() for name in ("dataset", "shards", "shard", "lane")
+        )
+        self.x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(order), -1)[order]
+        self.y = rows["target"].to_numpy()[order]
+        self.fitted = int(np.count_nonzero(rows["is_fitted"].to_numpy()))
+
+    def key(self, candidate: int) -> dict:
+        return {"dataset": self.dataset, "shards": self.shards, "candidate": candidate}
+
+    def first_residuals(self) -> np.ndarray:
+        return self.y - self.y[: self.fitted].sum() / max(self.fitted, 1)
+
+    def fit_leaves(self, tree: Tree, residuals: np.ndarray, settings: TreeSettings) -> np.ndarray:
+        """Take the tree's share out of ``residuals``; return the residual sum and row count of each node."""
+        leaves = tree.leaves_of(self.x[: len(residuals)])
+        sums = np.bincount(leaves[: self.fitted], residuals[: self.fitted], len(tree.feature))
+        counts = np.bincount(leaves[: self.fitted], minlength=len(tree.feature))
+        residuals -= settings.leaf_values(sums * self.shards, counts * self.shards).take(leaves)
+        return np.stack([sums, counts], axis=1)
+
+    def boost(self, settings: TreeSettings, may_stop: bool) -> Iterator[Tree]:
+        if not self.fitted or not np.isfinite(self.y).all():
+            raise ValueError("a model needs rows to fit on and finite targets")
+        bins, edges = bin_features(self.x[: self.fitted])
+        present = np.flatnonzero(~np.isnan(edges[:, -1]))
+        width = max(1, round(len(present) * settings.colsample_bytree))
+        # All shards draw the same columns for an iteration, so that their proposals are comparable.
+        column_draws = np.random.default_rng(settings.seed)
+        row_draws = np.random.default_rng([settings.seed, 1 + self.number])
+        residuals, least_error, best = self.first_residuals(), np.inf, 0
+        for iteration in range(settings.n_estimators):
+            columns = np.sort(column_draws.permutation(present)[:width])
+            drawn = np.flatnonzero(row_draws.random(self.fitted, np.float32) < settings.subsample)
+            tree = grow_tree(bins.take(drawn, axis=0), edges, columns, residuals.take(drawn), settings)
+            yield tree
+            self.fit_leaves(tree, residuals, settings)
+            if may_stop and self.fitted < len(self.y):
+                if (error := np.square(residuals[self.fitted :]).sum()) < least_error:
+                    least_error, best = error, iteration
+                if iteration - best >= settings.patience:
+                    return
+
+
+@dataclass(frozen=True)
+class ShardWork:
+    """The three passes. A shard copied into several lanes handles every ``lanes``-th candidate in each."""
+
+    candidates: tuple[TreeSettings, ...]
+    lanes: int
+    scores_only: bool
+
+    def propose(self, rows: pa.Table) -> Iterator[dict]:
+        shard = Shard(rows)
+        for candidate in range(shard.lane, len(self.candidates), self.lanes):
+            try:
+                trees = list(shard.boost(self.candidates[candidate], may_stop=self.scores_only or shard.shards == 1))
+            except (ArithmeticError, ValueError):
+                logging.getLogger(__name__).exception("no trees for %s", shard.key(candidate))
+                continue
+            for iteration, tree in enumerate(trees):
+                yield shard.key(candidate) | {
+                    "iteration": iteration,
+                    "pattern": hash(tuple(tree.feature[:3].tolist())),
+                    "turn": (shard.number - iteration) % shard.shards,
+                    "tree": tree._asdict(),
+                }
+
+    def weigh(self, rows: pa.Table, models: pa.Table) -> Iterator[dict]:
+        for shard, candidate, trees, _ in _each_model(rows, models):
+            residuals = shard.first_residuals()[: shard.fitted]
+            totals = [np.array([[shard.y[: shard.fitted].sum(), shard.fitted]])]
+            totals += [shard.fit_leaves(tree, residuals, self.candidates[candidate]) for tree in trees]
+            yield shard.key(candidate) | {
+                "trees": [tree._asdict() for tree in trees],
+                "leaf_totals": np.concatenate(totals).ravel(),
+            }
+
+    def score(self, rows: pa.Table, models: pa.Table) -> Iterator[dict]:
+        for shard, candidate, trees, place in _each_model(rows, models):
+            totals = models["leaf_totals"][place].values.to_numpy().reshape(-1, 2)
+            base_score = totals[0, 0] / totals[0, 1]
+            tree_ends = np.cumsum([len(tree.feature) for tree in trees])[:-1]
+            leaf_values = np.split(self.candidates[candidate].leaf_values(*totals[1:].T), tree_ends)
+            skipped = shard.fitted if self.scores_only else 0
+            residuals = shard.y[skipped:] - base_score
+            fit, scored = np.split(residuals, [shard.fitted - skipped])
+            shift, error_sums = scored.sum(), [_error_sums(fit, scored)]
+            for tree, values in zip(trees, leaf_values):
+                residuals -= values.take(tree.leaves_of(shard.x[skipped:]))
+                error_sums.append(_error_sums(fit, scored))
+            yield shard.key(candidate) | {
+                "base_score": base_score,
+                "trees": [tree._asdict() for tree in trees],
+                "leaf_values": leaf_values,
+                **dict(zip(ERROR_SUMS, np.array(error_sums).T.copy())),
+                "fit_rows": len(fit),
+                "scored_rows": len(scored),
+                "shift": shift,
+            }
+
+
+def _each_model(rows: pa.Table, models: pa.Table) -> Iterator[tuple[Shard, int, list[Tree], int]]:
+    if rows.num_rows and models.num_rows:
+        shard = Shard(rows)
+        for place, candidate in enumerate(models["candidate"].to_pylist()):
+            yield shard, candidate, read_trees(models["trees"][place].values), place
+
+
+def _error_sums(*parts: np.ndarray) -> list[float]:
+    return [measure(part).sum() for part in parts for measure in (np.square, np.abs)]
+
+
+ship_with_tasks(__name__)
