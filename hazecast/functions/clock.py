@@ -9,6 +9,7 @@ HOUR_MICROS = HOUR_SECONDS * 1_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 DATE_PATTERN = r"\d{4}-\d\d-\d\d"
+SECOND_PATTERN = DATE_PATTERN + r"T\d\d:\d\d:\d\d"
 ZONE_PATTERN = r"(?:Z|[+-]\d\d:\d\d)"
 
 
@@ -62,15 +63,25 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A{pattern}\z')"
 
 
-def parse_instant(text: str, local_pattern: str) -> str:
-    """Parse ISO text of the given shape and an optional zone (none means UTC); anything else is null."""
-    return f"""CASE WHEN {matches(text, local_pattern + ZONE_PATTERN)} THEN try_cast({text} AS timestamp)
-                    ELSE {parse_utc(text, local_pattern)} END"""
+def with_seconds(text: str) -> str:
+    """Add ':00' to ISO text that stops at the minute. Spark accepts a zone only after seconds."""
+    at = len("2025-01-31T23:59") + 1
+    return f"if(substring({text}, {at}, 1) = ':', {text}, overlay({text}, ':00', {at}, 0))"
 
 
-def parse_utc(text: str, local_pattern: str) -> str:
-    """Parse zoneless ISO text of the given shape as UTC; anything else is null."""
-    return f"CASE WHEN {matches(text, local_pattern)} THEN try_cast(concat({text}, 'Z') AS timestamp) END"
+def parse_zoned(text: str, pattern: str = SECOND_PATTERN) -> str:
+    """Parse ISO text of the given shape followed by a zone; anything else is null."""
+    return f"CASE WHEN {matches(text, pattern + ZONE_PATTERN)} THEN try_cast({text} AS timestamp) END"
+
+
+def parse_zoneless(text: str, pattern: str = SECOND_PATTERN) -> str:
+    """Parse ISO text of the given shape as UTC; anything else is null."""
+    return f"CASE WHEN {matches(text, pattern)} THEN try_cast(concat({text}, 'Z') AS timestamp) END"
+
+
+def parse_instant(text: str, pattern: str = SECOND_PATTERN) -> str:
+    """Parse ISO text of the given shape with or without a zone."""
+    return f"coalesce({parse_zoned(text, pattern)}, {parse_zoneless(text, pattern)})"
 
 
 def parse_date(text: str) -> str:

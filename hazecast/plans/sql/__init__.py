@@ -1,13 +1,15 @@
 """The queries' results stated plainly in DuckDB SQL, with no regard for scale. The tests compare the two.
 
-A file is named for what it computes, and ``{name}`` in it stands for the result of another file.
+A file is named for what it computes. In it, ``{name}`` stands for the result of another file, and
+``{name input=other}`` for that result with ``$input`` bound to a third file's.
 """
 
 import re
 from importlib import resources
+from string import Template
 
 _FOLDER = resources.files(__name__)
-_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z_][a-z_= ]*)\}")
 
 
 def has_statement(name: str) -> bool:
@@ -18,10 +20,11 @@ def statement(name: str) -> str:
     """One self-contained statement over views named like the input tables. It expects the time zone UTC."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> str:
+    def include(step: str, *bindings: str) -> str:
         if step not in steps:
-            text = _FOLDER.joinpath(f"{step}.sql").read_text()
-            steps[step] = _PLACEHOLDER.sub(lambda match: include(match[1]), text)
+            inputs = {key: f"{{{other}}}" for key, other in (binding.split("=") for binding in bindings)}
+            text = Template(_FOLDER.joinpath(f"{step}.sql").read_text()).safe_substitute(inputs)
+            steps[step] = _PLACEHOLDER.sub(lambda match: include(*match[1].split()), text)
         return step
 
     include(name)

@@ -1,0 +1,3 @@
+SELECT * FROM {stored_hours}
+JOIN (SELECT city_id, (count(DISTINCT measure) FILTER (value IS NOT NULL))::INTEGER AS file_measures
+      FROM {stage_cells} WHERE stage = 'raw' GROUP BY city_id) USING (city_id)

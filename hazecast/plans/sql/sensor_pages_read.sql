@@ -1,0 +1,4 @@
+SELECT * EXCLUDE (station_id),
+       CASE WHEN ts IS NULL THEN 'no_time' WHEN value IS NULL THEN 'no_value'
+            WHEN pollutant NOT IN ('pm25', 'pm10', 'co', 'no2', 'o3') THEN 'other_pollutant' ELSE 'ok' END AS status
+FROM {sensor_records}

@@ -8,7 +8,7 @@ from hazecast.operators.frames import aggregate, computed_once
 from hazecast.operators.joins import salted_join
 from hazecast.settings import HOUR_KEY, POLLUTANTS
 
-_TIME = clock.parse_instant("period.datetime_from.utc", clock.DATE_PATTERN + r"T\d\d:\d\d:\d\d(?:\.\d+)?")
+_TIME = clock.parse_instant("period.datetime_from.utc", clock.SECOND_PATTERN + r"(?:\.\d+)?")
 _POLLUTANT = """lower(CASE WHEN param_name != '' THEN param_name
                            WHEN parameter.name != '' THEN parameter.name ELSE 'unknown' END)"""
 _IS_TRACKED = f"pollutant IN ({quoted(POLLUTANTS)})"
