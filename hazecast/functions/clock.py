@@ -66,7 +66,7 @@ def matches(text: str, pattern: str) -> str:
 def with_seconds(text: str) -> str:
     """Add ':00' to ISO text that stops at the minute. Spark accepts a zone only after seconds."""
     at = len("2025-01-31T23:59") + 1
-    return f"if(substring({text}, {at}, 1) = ':', {text}, overlay({text}, ':00', {at}, 0))"
+    return f"if(substring({text}, {at}, 1) IN (':', '.'), {text}, overlay({text}, ':00', {at}, 0))"
 
 
 def parse_zoned(text: str, pattern: str = SECOND_PATTERN) -> str:

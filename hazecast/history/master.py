@@ -11,7 +11,8 @@ from hazecast.operators import upsert
 from hazecast.operators.frames import aggregate, one_row_each, union_all
 from hazecast.operators.neighbours import with_previous
 from hazecast.settings import HOUR_KEY, MEASURES
-from hazecast.storage.table import Periods, Table
+from hazecast.storage.periods import Periods
+from hazecast.storage.table import Table
 
 MASTER_PERIODS = Periods("ts", days=28)
 

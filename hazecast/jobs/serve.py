@@ -12,8 +12,9 @@ from hazecast.serving.forecasts import city_forecasts, request_outcomes, respons
 from hazecast.serving.requests import unanswered
 from hazecast.settings import DRIFT_LIMIT, PROMOTION_THRESHOLD
 from hazecast.sources.inputs import read_inputs
+from hazecast.storage.periods import Periods
 from hazecast.storage.scratch import materialize
-from hazecast.storage.table import Periods, Table, write_table
+from hazecast.storage.table import Table, write_table
 from hazecast.tracking.aliases import moved_aliases, promotion_decisions
 
 FORECAST_PERIODS = Periods("prediction_time", days=1)

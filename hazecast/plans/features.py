@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.features.by_clock import clock_features
-from hazecast.features.by_rows import chunk_master, leak_free_features
 from hazecast.features.skew import feature_skew
 from hazecast.history.master import usable_hours
 from hazecast.jobs.prepare import clock_feature_table, run_feature_build, run_feature_refresh
 from hazecast.jobs.train import read_features
 from hazecast.models.splits import TrainingMatrix, approximate_cut_times, city_stages
+from hazecast.plans.staging import history_features, staged_features
 from hazecast.sources.inputs import input_path, read_input, read_inputs
 from hazecast.storage.scratch import scratch_path
 
@@ -46,7 +46,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's own five expanding folds and holdout: their sizes and the time that they score."""
-    return city_stages(_leak_free(spark, data_dir))
+    return city_stages(history_features(spark, data_dir))
 
 
 def time_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,17 +54,6 @@ def time_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_cut_times(usable_hours(read_input(spark, data_dir, "hourly_master")))
 
 
-def staged_features(spark: SparkSession, data_dir: str) -> str:
-    """Write the leak-free features of the stored history to the shared folder, and return their path."""
-    path = scratch_path(spark, "features")
-    _leak_free(spark, data_dir).write.parquet(path)
-    return path
-
-
-def _leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leak_free_features(chunk_master(read_input(spark, data_dir, "hourly_master")))
-
-
 def _built(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:
     master_path = input_path(data_dir, "hourly_master")
     features, _ = run_feature_build(spark, master_path, scratch_path(spark, "features"), variant, clean_first=True)

@@ -11,8 +11,8 @@ from hazecast.jobs.train import Training, forecast_with, read_features, run_city
 from hazecast.models import ridge, rolling_origin, seasonal
 from hazecast.models.search import TRIAL_COUNT
 from hazecast.models.splits import TrainingMatrix
-from hazecast.plans.features import staged_features
 from hazecast.plans.master import RUN_DATE
+from hazecast.plans.staging import staged_features
 from hazecast.sources.inputs import existing_input_path, read_input
 from hazecast.storage.scratch import scratch_path
 from hazecast.storage.table import write_table

@@ -1,67 +1,52 @@
 """Queries that read an input table as a stream, process all of it, and return the table that results."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.history.master import UpsertMode
-from hazecast.monitoring.drift import champion_baselines
-from hazecast.sources.inputs import existing_input_path, input_path, read_input, read_inputs
+from hazecast.sources.inputs import input_path
 from hazecast.storage.scratch import scratch_path
-from hazecast.streaming.drift import DriftMonitor
-from hazecast.streaming.feed import Feed
-from hazecast.streaming.forecasts import HourlyForecasts, RequestAnswers
-from hazecast.streaming.master import StreamedMaster
-from hazecast.streaming.sensors import CurrentReadings, DailyCoverage, HourlyMeans
+from hazecast.streaming import wiring
+from hazecast.streaming.feed import Feed, StreamJob
 
 
 def stream_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pollutant means per city, kept up to date from the sensor stream, late records included."""
-    return _drain(spark, HourlyMeans(spark, scratch_path(spark, "hourly-means")), data_dir, "sensor_readings")
+    return _drain(spark, data_dir, wiring.hourly_means)
 
 
 def stream_reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every sensor reading, as repeated and corrected records stream in."""
-    return _drain(spark, CurrentReadings(spark, scratch_path(spark, "current-readings")), data_dir, "sensor_readings")
+    return _drain(spark, data_dir, wiring.current_readings)
 
 
 def stream_missing_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every PM2.5 sensor's days, flagged where the stream lacks more than a fifth of the hours."""
-    return _drain(spark, DailyCoverage(spark, scratch_path(spark, "daily-coverage")), data_dir, "sensor_readings")
+    return _drain(spark, data_dir, wiring.daily_coverage)
 
 
 def stream_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after all streamed batches have replaced its rows, whatever order they came in."""
-    return _drain(spark, _streamed_master(spark, data_dir, UpsertMode.ROW), data_dir, "hourly_batches")
+    return _drain(spark, data_dir, wiring.master)
 
 
 def stream_score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day-ahead forecast from every streamed hour, revised when late or corrected hours come in."""
-    master = _streamed_master(spark, data_dir, UpsertMode.COLUMN)
-    versions = read_input(spark, data_dir, "model_versions")
-    job = HourlyForecasts(scratch_path(spark, "hourly-forecasts"), master, versions)
-    return _drain(spark, job, data_dir, "hourly_batches")
+    return _drain(spark, data_dir, wiring.hourly_forecasts)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one outcome for every streamed request: a forecast, or the reason why there is none."""
-    folder = scratch_path(spark, "request-answers")
-    master, versions = read_inputs(spark, data_dir, "hourly_master", "model_versions")
-    job = RequestAnswers(f"{folder}/forecasts", f"{folder}/quarantine", master, versions)
-    return _drain(spark, job, data_dir, "forecast_requests")
+    return _drain(spark, data_dir, wiring.request_answers)
 
 
 def stream_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's seven-day forecast error and drift alert, kept up to date from the forecast log."""
-    folder = scratch_path(spark, "drift-monitor")
-    master, versions, runs = read_inputs(spark, data_dir, "hourly_master", "model_versions", "training_runs")
-    job = DriftMonitor(f"{folder}/errors", f"{folder}/drift", master, champion_baselines(versions, runs))
-    return _drain(spark, job, data_dir, "forecast_log")
-
-
-def _streamed_master(spark: SparkSession, data_dir: str, mode: UpsertMode) -> StreamedMaster:
-    seed = existing_input_path(spark, data_dir, "hourly_master")
-    return StreamedMaster(spark, scratch_path(spark, "streamed-master"), seed, mode)
+    return _drain(spark, data_dir, wiring.drift)
 
 
-def _drain(spark: SparkSession, job, data_dir: str, table: str) -> DataFrame:
-    job.follow(Feed(input_path(data_dir, table), scratch_path(spark, "stream-checkpoint"))).awaitTermination()
+def _drain(spark: SparkSession, data_dir: str, build: Callable[[SparkSession, str, str], StreamJob]) -> DataFrame:
+    workspace = scratch_path(spark, "stream")
+    job = build(spark, data_dir, workspace)
+    job.follow(Feed(input_path(data_dir, job.source), f"{workspace}/checkpoint")).awaitTermination()
     return job.read()

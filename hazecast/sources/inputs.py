@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
 from hazecast.storage import files
+from hazecast.storage.table import read_table
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +22,7 @@ def existing_input_path(spark: SparkSession, data_dir: str, name: str) -> str |
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. Columns that the files lack are null."""
-    path = input_path(data_dir, name)
-    files.require(spark, path, f"table {name}")
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return read_table(spark, input_path(data_dir, name), schemas.TABLES[name], f"table {name}")
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 Spark's own overwrite modes delete the old files before the new ones are in place, so a stop in mid-write
 loses rows. Here every write goes to a fresh folder and counts only once a small JSON file names it::
 
-    <table>/versions/00000002.json     the folders, and the periods in them, that make up version 2
+    <table>/versions/00000002.json     the folders that make up version 2
     <table>/data/<random>/period_start=2025-02-13/part-....parquet
 
 A table split into periods rewrites only those that an upsert touches. Superseded folders stay, so
@@ -13,54 +13,46 @@ running readers are safe; removing them is left to the storage's retention rules
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hazecast.functions import clock
+from hazecast.errors import ConfigurationError
 from hazecast.operators.frames import frame_of
 from hazecast.storage import files
+from hazecast.storage.periods import Periods, is_among
 from hazecast.storage.scratch import cached
 
+Notes = Mapping[str, Any] | None
 
-@dataclass(frozen=True)
-class Periods:
-    """Splits a table into stretches of ``days`` days by a timestamp or date column."""
-
-    column: str
-    days: int
-    is_date: bool = False
 
-    @property
-    def start(self) -> str:
-        day = self.column if self.is_date else clock.utc_date(self.column)
-        return f"date_sub({day}, pmod(unix_date({day}), {self.days}))"
+@dataclass(frozen=True)
+class Folder:
+    """Parquet data that belongs to a table, except for the periods that have been ``replaced`` since.
 
-    def of(self, rows: DataFrame) -> set[date]:
-        """First dates of the periods that hold the rows. The calendar bounds their number."""
-        return {start for (start,) in rows.selectExpr(self.start).distinct().collect()}
+    ``periods`` lists its subfolders, and is None if it was not written split.
+    """
 
-    def among(self, starts: Collection[date]) -> str:
-        """Whether a row lies in one of the periods."""
-        return _among(self.start, _as_text(starts))
+    path: str
+    periods: list[str] | None = None
+    replaced: list[str] = field(default_factory=list)
 
-    def shifted(self, starts: Collection[date], steps: int) -> set[date]:
-        return {start + timedelta(days=steps * self.days) for start in starts}
+    @property
+    def is_used_up(self) -> bool:
+        return self.periods is not None and set(self.periods).issubset(self.replaced)
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after a write."""
+    """What a table consists of after ``number`` writes."""
 
-    number: int = 0
-    periods: dict[str, Any] | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    seed: str | None = None
-    rewritten: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
+    number: int
+    folders: list[Folder]
+    periods: Periods | None
+    notes: dict[str, Any]
 
 
 class Table:
@@ -85,124 +77,81 @@ class Table:
         self.periods = periods
         self._seed = seed
 
-    @staticmethod
-    def is_at(spark: SparkSession, path: str) -> bool:
-        return bool(files.list_names(spark, f"{path}/versions"))
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, schema: StructType | str) -> "Table":
-        """An existing table, split into the periods that it was written with."""
-        table = cls(spark, path, schema)
-        periods = table.version().periods
-        table.periods = Periods(**periods) if periods else None
-        return table
-
     def version(self) -> Version:
         names = files.list_names(self.spark, f"{self.path}/versions")
         if not names:
-            return Version(periods=asdict(self.periods) if self.periods else None, seed=self._seed)
-        return Version(**files.read_json(self.spark, f"{self.path}/versions/{names[-1]}"))
+            if set(files.list_names(self.spark, self.path)) - {"data", "versions"} or files.is_file(self.spark, self.path):
+                raise ConfigurationError(f"{self.path} holds other data; choose a new path, and that data as its seed")
+            return Version(0, [Folder(files.qualified(self.spark, self._seed))] if self._seed else [], self.periods, {})
+        stored = files.read_json(self.spark, f"{self.path}/versions/{names[-1]}")
+        periods = Periods(**stored["periods"]) if stored["periods"] else self.periods
+        if self.periods not in (None, periods):
+            raise ConfigurationError(f"{self.path} is split into {periods}, not {self.periods}")
+        return Version(stored["number"], [Folder(**folder) for folder in stored["folders"]], periods, stored["notes"])
 
     def read(self, starts: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of the given periods. A table never written is empty."""
-        return self._read(self.version(), None if starts is None else _as_text(starts))
+        return self._read(self.version(), None if starts is None else set(map(str, starts)))
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, notes: Notes = None) -> None:
         """Make ``rows`` the whole table."""
-        version = self.version()
-        self._publish(replace(version, folders=self._write(rows), seed=None, rewritten=[]), notes)
+        self._commit(self.version(), [], rows, notes)
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes = None) -> None:
         version = self.version()
-        self._publish(replace(version, folders=version.folders | self._write(rows)), notes)
+        self._commit(version, version.folders, rows, notes)
 
-    def rewrite(
-        self,
-        starts: Collection[date],
-        change: Callable[[DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
+    def rewrite(self, starts: Collection[date], change: Callable[[DataFrame], DataFrame], notes: Notes = None) -> None:
         """Replace the given periods by ``change(their rows)``, which must stay within those periods."""
-        if not starts:
-            return
-        version, touched = self.version(), _as_text(starts)
-        written = self._write(change(self._read(version, touched)))
-        kept = {folder: sorted(set(held) - touched) for folder, held in version.folders.items()}
-        folders = {folder: held for folder, held in (kept | written).items() if held}
-        self._publish(replace(version, folders=folders, rewritten=sorted(touched.union(version.rewritten))), notes)
-
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
-    ) -> set[date]:
-        """Store ``combine(stored, incoming)`` for the periods that ``incoming`` touches, and return those."""
-        if self.periods is None:
+        if touched := set(map(str, starts)):
             version = self.version()
-            written = self._write(combine(self._read(version, None), incoming))
-            self._publish(replace(version, folders=written, seed=None), notes)
-            return set()
+            kept = [replace(folder, replaced=sorted(touched.union(folder.replaced))) for folder in version.folders]
+            self._commit(version, kept, change(self._read(version, touched)), notes)
+
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None) -> None:
+        """Store ``combine(stored, incoming)`` for the periods that ``incoming`` touches."""
         with cached(incoming):
-            starts = self.periods.of(incoming)
-            self.rewrite(starts, lambda stored: combine(stored, incoming), notes)
-        return starts
+            self.rewrite(self.periods.of(incoming), lambda stored: combine(stored, incoming), notes)
 
     def _read(self, version: Version, wanted: set[str] | None) -> DataFrame:
-        parts = [] if version.seed is None else [self._read_seed(version, wanted)]
-        if self.periods is not None:
-            for folder, held in version.folders.items():
-                starts = set(held) if wanted is None else wanted.intersection(held)
-                if starts:
-                    rows = self._scan(f"{self.path}/{folder}").where(_among("period_start", starts))
-                    parts.append(rows.drop("period_start"))
-        elif version.folders:
-            parts.append(self._scan(*(f"{self.path}/{folder}" for folder in version.folders)))
+        reader = self.spark.read.schema(self.schema)
+        parts, whole = [], []
+        for folder in version.folders:
+            if folder.periods is not None:
+                held = set(folder.periods).difference(folder.replaced)
+                if starts := held if wanted is None else held & wanted:
+                    parts.append(reader.parquet(folder.path).where(is_among("period_start", starts)).drop("period_start"))
+            elif wanted is not None:
+                parts.append(reader.parquet(folder.path).where(version.periods.among(wanted.difference(folder.replaced))))
+            elif folder.replaced:
+                parts.append(reader.parquet(folder.path).where(f"NOT {version.periods.among(folder.replaced)}"))
+            else:
+                whole.append(folder.path)
+        if whole:
+            parts.append(reader.parquet(*whole))
         return reduce(DataFrame.unionByName, parts) if parts else frame_of(self.spark, [], self.schema)
 
-    def _read_seed(self, version: Version, wanted: set[str] | None) -> DataFrame:
-        rows = self._scan(version.seed)
-        if wanted is None:
-            return rows.where(f"NOT {_among(self.periods.start, version.rewritten)}") if version.rewritten else rows
-        starts = wanted.difference(version.rewritten)
-        if starts and not self.periods.is_date:
-            # Unlike the period's expression, a bound on the plain column reaches the Parquet scan.
-            rows = rows.where(f"{self.periods.column} >= {clock.instant(min(starts))}")
-        return rows.where(_among(self.periods.start, starts))
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self.periods is None:
-            rows.selectExpr(*self.schema.names).write.parquet(target)
-            return {folder: []}
-        dated = rows.selectExpr(*self.schema.names, f"{self.periods.start} AS period_start")
-        dated.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(target)
-        return {folder: [name.removeprefix("period_start=") for name in files.list_names(self.spark, target)]}
-
-    def _publish(self, version: Version, notes: Mapping[str, Any] | None) -> None:
-        following = replace(version, number=version.number + 1, notes={**version.notes, **(notes or {})})
+    def _commit(self, version: Version, kept: list[Folder], rows: DataFrame, notes: Notes) -> None:
+        folders = [folder for folder in (*kept, self._write(rows, version.periods)) if not folder.is_used_up]
+        following = Version(version.number + 1, folders, version.periods, {**version.notes, **(notes or {})})
         files.publish_json(self.spark, f"{self.path}/versions/{following.number:08d}.json", asdict(following))
 
-
-def _as_text(starts: Collection[date]) -> set[str]:
-    return {start.isoformat() for start in starts}
-
-
-def _among(day: str, starts: Collection[str]) -> str:
-    listed = ", ".join(f"DATE '{start}'" for start in sorted(starts))
-    return f"({day} IN ({listed}))" if starts else "false"
+    def _write(self, rows: DataFrame, periods: Periods | None) -> Folder:
+        path = files.qualified(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
+        if periods is None:
+            rows.selectExpr(*self.schema.names).write.parquet(path)
+            return Folder(path)
+        dated = rows.selectExpr(*self.schema.names, f"{periods.start} AS period_start")
+        dated.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(path)
+        return Folder(path, [name.removeprefix("period_start=") for name in files.list_names(self.spark, path)])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, description: str = "table") -> DataFrame:
     """Read plain Parquet data or a :class:`Table` with a declared schema; fail clearly if neither is there."""
+    if files.list_names(spark, f"{path}/versions"):
+        return Table(spark, path, schema).read()
     files.require(spark, path, description)
-    if not Table.is_at(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return Table.open(spark, path, schema).read()
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

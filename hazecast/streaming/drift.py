@@ -1,36 +1,35 @@
 """The drift table, following the stream of served forecasts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.monitoring.accuracy import matched_forecasts
 from hazecast.monitoring.drift import DRIFT_SCHEMA, rolling_drift
 from hazecast.operators.upsert import replace_rows
 from hazecast.settings import DRIFT_WINDOW_DAYS
-from hazecast.storage.table import Periods, Table
-from hazecast.streaming.feed import Feed, MicroBatch
+from hazecast.storage.periods import Periods
+from hazecast.storage.table import Table
+from hazecast.streaming.feed import MicroBatch, StreamJob
 
 
-class DriftMonitor:
+class DriftMonitor(StreamJob):
     """Keeps each matched forecast once, however far apart its repeats arrive, and the weekly errors built on them.
 
     Both tables have periods as long as the drift window, so a forecast bears only on its own period and the next.
     """
 
+    source = "forecast_log"
+
     def __init__(self, errors_path: str, drift_path: str, master: DataFrame, baselines: DataFrame):
-        spark = master.sparkSession
+        super().__init__(master.sparkSession)
         self.master = master
         self.baselines = baselines
         self.errors = Table(
-            spark,
+            self.spark,
             errors_path,
             "forecast_id bigint, city_id bigint, forecast_time timestamp, error double",
             Periods("forecast_time", DRIFT_WINDOW_DAYS),
         )
-        self.drift = Table(spark, drift_path, DRIFT_SCHEMA, Periods("utc_date", DRIFT_WINDOW_DAYS, is_date=True))
-
-    def follow(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self.drift.spark, "forecast_log", self.apply)
+        self.drift = Table(self.spark, drift_path, DRIFT_SCHEMA, Periods("utc_date", DRIFT_WINDOW_DAYS, is_date=True))
 
     def apply(self, batch: MicroBatch) -> None:
         periods = self.errors.periods

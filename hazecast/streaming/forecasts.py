@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions import clock
 from hazecast.operators.frames import aggregate
@@ -11,25 +10,26 @@ from hazecast.operators.joins import salted_join
 from hazecast.operators.upsert import replace_rows
 from hazecast.serving.forecasts import FORECAST_COLUMNS, forecast_at, request_outcomes
 from hazecast.settings import HORIZON_HOURS, HOUR_KEY
+from hazecast.storage.periods import Periods
 from hazecast.storage.scratch import cached
-from hazecast.storage.table import Periods, Table
-from hazecast.streaming.feed import Feed, MicroBatch
+from hazecast.storage.table import Table
+from hazecast.streaming.feed import MicroBatch, StreamJob
 from hazecast.streaming.master import StreamedMaster
 
 _FORECAST_FIELDS = "pm25_predicted double, aqi_category string, model_version string"
 
 
-class HourlyForecasts:
+class HourlyForecasts(StreamJob):
     """The champion's day-ahead forecast from every streamed hour, revised whenever earlier hours change."""
 
+    source = "hourly_batches"
+
     def __init__(self, path: str, master: StreamedMaster, versions: DataFrame):
+        super().__init__(master.spark)
         self.master = master
         self.versions = versions
         schema = f"city_id bigint, prediction_time timestamp, forecast_time timestamp, {_FORECAST_FIELDS}"
-        self.table = Table(versions.sparkSession, path, schema, Periods("prediction_time", days=7))
-
-    def follow(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self.table.spark, "hourly_batches", self.apply)
+        self.table = Table(self.spark, path, schema, Periods("prediction_time", days=7))
 
     def apply(self, batch: MicroBatch) -> None:
         """Upsert the batch, then forecast its hours and all later ones of its cities again.
@@ -53,19 +53,18 @@ class HourlyForecasts:
         return self.table.read()
 
 
-class RequestAnswers:
+class RequestAnswers(StreamJob):
     """Gives each streamed request exactly one outcome: a row in the forecasts table or one in the quarantine."""
 
+    source = "forecast_requests"
+
     def __init__(self, forecasts_path: str, quarantine_path: str, master: DataFrame, versions: DataFrame):
-        spark = master.sparkSession
+        super().__init__(master.sparkSession)
         self.master = master
         self.versions = versions
         request = "request_id bigint, city_id bigint, status string, prediction_time timestamp"
-        self.forecasts = Table(spark, forecasts_path, f"{request}, {_FORECAST_FIELDS}")
-        self.quarantine = Table(spark, quarantine_path, f"{request}, received_at timestamp, timestamp_text string")
-
-    def follow(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self.forecasts.spark, "forecast_requests", self.apply)
+        self.forecasts = Table(self.spark, forecasts_path, f"{request}, {_FORECAST_FIELDS}")
+        self.quarantine = Table(self.spark, quarantine_path, f"{request}, received_at timestamp, timestamp_text string")
 
     def apply(self, batch: MicroBatch) -> None:
         with cached(request_outcomes(batch.rows, self.master, self.versions)) as outcomes:

@@ -1,7 +1,6 @@
 """The master table, following the stream of hourly batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from hazecast import schemas
 from hazecast.history.master import ARRIVAL, MASTER_PERIODS, UpsertMode, normalized
@@ -9,7 +8,7 @@ from hazecast.operators.frames import aggregate
 from hazecast.operators.upsert import newest_rows
 from hazecast.settings import HOUR_KEY, MEASURES
 from hazecast.storage.table import Table
-from hazecast.streaming.feed import Feed, MicroBatch
+from hazecast.streaming.feed import MicroBatch, StreamJob
 
 _ARRIVAL_FIELDS = {
     UpsertMode.ROW: "row_id bigint, ingested_at timestamp",
@@ -17,19 +16,19 @@ _ARRIVAL_FIELDS = {
 }
 
 
-class StreamedMaster:
+class StreamedMaster(StreamJob):
     """A master that remembers when each row, or each value, arrived, so that an older one arriving later never wins.
 
     Rows of ``seed`` have no arrival and are older than any streamed row.
     """
 
+    source = "hourly_batches"
+
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None, mode: UpsertMode = UpsertMode.ROW):
+        super().__init__(spark)
         self.by_row = mode == UpsertMode.ROW
         self.table = Table(spark, path, f"{schemas.HOURLY}, {_ARRIVAL_FIELDS[mode]}", MASTER_PERIODS, seed)
 
-    def follow(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self.table.spark, "hourly_batches", self.apply)
-
     def apply(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.table):
             combine = _newest_rows if self.by_row else _newest_values

@@ -1,9 +1,8 @@
 """Tables that follow the stream of raw sensor records."""
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions import clock
 from hazecast.functions.values import is_possible
@@ -11,28 +10,28 @@ from hazecast.history.quality import missing_hours_alert
 from hazecast.operators.calendar import with_absent_dates
 from hazecast.operators.frames import aggregate
 from hazecast.sources.sensors import flatten_records, usable_readings
-from hazecast.storage.table import Periods, Table
-from hazecast.streaming.feed import Feed, MicroBatch
+from hazecast.storage.periods import Periods
+from hazecast.storage.table import Table
+from hazecast.streaming.feed import MicroBatch, StreamJob
 
 
-class SensorSummary(ABC):
+class SensorSummary(StreamJob):
     """A table of aggregates that can be combined, so that arrival order and batch boundaries do not matter."""
 
+    source = "sensor_readings"
     schema: str
     periods: Periods
     key: tuple[str, ...]
     combiners: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark)
         self.table = Table(spark, path, self.schema, self.periods)
 
     @abstractmethod
     def summarise(self, records: DataFrame) -> DataFrame:
         """Each record as a summary of itself alone."""
 
-    def follow(self, feed: Feed) -> StreamingQuery:
-        return feed.start(self.table.spark, "sensor_readings", self.apply)
-
     def apply(self, batch: MicroBatch) -> None:
         arrived = self._combine(self.summarise(batch.rows))
         batch.merge_into(self.table, arrived, lambda stored, new: self._combine(stored.unionByName(new)))

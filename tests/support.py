@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from hazecast import schemas
 from hazecast.operators.frames import frame_of
+from hazecast.plans import sql
 
 NAN = math.nan
 START = datetime(2025, 2, 1, tzinfo=UTC)
@@ -80,3 +82,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             place = int(np.argmin(same))
             key = actual.select(exact).slice(place, 1).to_pylist()
             raise AssertionError(f"{name} is {got[place]} instead of {wanted[place]} at {key}")
+
+
+def stated(data_dir: str, name: str) -> pd.DataFrame:
+    """What DuckDB computes from the named SQL statement."""
+    return duckdb_over(data_dir).sql(sql.statement(name)).df()
+
+
+def rmse(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
