@@ -19,6 +19,8 @@ MASTER_PERIODS = Periods("ts", days=28)
 # Of two batch rows for one hour, the one that is greater in these columns is newer.
 ARRIVAL = ("ingested_at", "row_id")
 
+_MEASURE_STRUCT = f"struct({', '.join(MEASURES)})"
+
 
 class UpsertMode(StrEnum):
     """How a new row meets the stored row of its hour.
@@ -60,24 +62,32 @@ def upsert_hours(stored: DataFrame, incoming: DataFrame, mode: UpsertMode) -> Da
     return apply(normalized(stored), normalized(incoming), HOUR_KEY)
 
 
+def changed_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The keys of the incoming rows that are not stored exactly as they are."""
+    old, new = (normalized(rows).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS measures") for rows in (stored, incoming))
+    return new.join(old, [*HOUR_KEY, "measures"], "left_anti").drop("measures")
+
+
 def audit_overwrites(master: DataFrame, batches: DataFrame) -> DataFrame:
     """Per city and measure, how many values whole-row upserts of the batches would erase, gain or correct."""
     arriving = normalized(batches, *ARRIVAL).distinct()
     stored = normalized(master).join(batches.select(*HOUR_KEY).distinct(), list(HOUR_KEY), "left_semi")
-    versions = union_all([stored, arriving]).selectExpr(*HOUR_KEY, *ARRIVAL, f"struct({', '.join(MEASURES)}) AS new")
+    versions = union_all([stored, arriving]).selectExpr(*HOUR_KEY, *ARRIVAL, f"{_MEASURE_STRUCT} AS new")
     overwrites = with_previous(versions, HOUR_KEY, ARRIVAL, "struct(ingested_at, shiftright(row_id, 16))", "new", "old")
     effects = {
         "erased": "old.{0} IS NOT NULL AND new.{0} IS NULL",
         "gained": "old.{0} IS NULL AND new.{0} IS NOT NULL",
         "corrected": "old.{0} != new.{0}",
-        "unchanged": "old.{0} <=> new.{0}",
     }
-    cells = overwrites.where("old IS NOT NULL").selectExpr(
-        "city_id",
-        one_row_each(
-            "measure", {name: {effect: test.format(name) for effect, test in effects.items()} for name in MEASURES}
-        ),
-    )
-    return aggregate(
-        cells, ["city_id", "measure"], "count(*) AS overwrites", *(f"count_if({name}) AS {name}" for name in effects)
+    counts = aggregate(
+        overwrites.where("old IS NOT NULL"),
+        ["city_id"],
+        "count(*) AS total",
+        *(f"count_if({test.format(name)}) AS {name}_{effect}" for name in MEASURES for effect, test in effects.items()),
     )
+
+    def cells(name: str) -> dict[str, str]:
+        changes = {effect: f"{name}_{effect}" for effect in effects}
+        return {"overwrites": "total", **changes, "unchanged": " - ".join(["total", *changes.values()])}
+
+    return counts.selectExpr("city_id", one_row_each("measure", {name: cells(name) for name in MEASURES}))

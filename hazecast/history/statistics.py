@@ -1,21 +1,14 @@
-"""Descriptive statistics of the history and of the raw readings."""
+"""Descriptive statistics of the history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazecast.functions import aqi, clock
 from hazecast.functions.values import possible_or_null
 from hazecast.history.master import normalized, usable_hours
-from hazecast.operators.frames import aggregate, frame_of, one_row_each, union_all
-from hazecast.operators.joins import salted_join
-from hazecast.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from hazecast.operators.frames import aggregate, one_row_each, union_all
 from hazecast.settings import HOUR_KEY, MEASURES
 
-# A value this close to a fence lies on it; the difference is rounding.
-FENCE_TOLERANCE = 1e-9
-
-_FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_fence", "q3 + 1.5D * (q3 - q1) AS upper_fence")
-_STAGE_KEY = ("stage", "city_id")
+STAGE_KEY = ("stage", "city_id")
 
 
 def before_and_after(master: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -23,7 +16,7 @@ def before_and_after(master: DataFrame, cleaned: DataFrame) -> DataFrame:
     return union_all([normalized(master, "'raw' AS stage"), cleaned.selectExpr("*", "'clean' AS stage")])
 
 
-def profile(rows: DataFrame, keys: tuple[str, ...] = _STAGE_KEY) -> DataFrame:
+def profile(rows: DataFrame, keys: tuple[str, ...] = STAGE_KEY) -> DataFrame:
     """Per group and measure: rows, time range, nulls, minimum, maximum and mean, all from one pass."""
     functions = ("count", "min", "max", "avg")
     wide = aggregate(
@@ -49,49 +42,6 @@ def profile(rows: DataFrame, keys: tuple[str, ...] = _STAGE_KEY) -> DataFrame:
     )
 
 
-def outliers(rows: DataFrame, keys: tuple[str, ...] = _STAGE_KEY) -> DataFrame:
-    """Per group and measure: exact quartiles, the fences 1.5 interquartile ranges out, and the values beyond."""
-    quartiles = exact_quantiles(rows, keys, MEASURES, {"q1": 0.25, "q3": 0.75}, "ts").selectExpr("*", *_FENCES)
-    summary = "struct(value_count, q1, q3, lower_fence, upper_fence)"
-    fences = aggregate(quartiles, keys, *(f"max(if(measure = '{name}', {summary}, NULL)) AS _{name}" for name in MEASURES))
-
-    def is_outlier(name: str) -> str:
-        return f"{name} < _{name}.lower_fence - {FENCE_TOLERANCE} OR {name} > _{name}.upper_fence + {FENCE_TOLERANCE}"
-
-    counts = aggregate(
-        salted_join(rows, fences, keys, "ts"), keys, *(f"count_if({is_outlier(name)}) AS {name}" for name in MEASURES)
-    )
-    cells = {name: {"summary": f"_{name}", "outlier_count": name} for name in MEASURES}
-    return (
-        counts.join(fences, list(keys))
-        .selectExpr(*keys, one_row_each("measure", cells))
-        .where("summary IS NOT NULL")
-        .selectExpr(*keys, "measure", "summary.*", "outlier_count")
-    )
-
-
-def approximate_outliers(values: DataFrame) -> DataFrame:
-    """Per ``pollutant``: sketched quartiles of ``value``, their fences, and the exact count beyond them.
-
-    A sketch depends on the order in which its parts are merged. Its rows, one per tracked pollutant,
-    are therefore fixed before the values are counted against them.
-    """
-    sketched = aggregate(
-        values,
-        ["pollutant"],
-        "count(*) AS value_count",
-        f"percentile_approx(value, array(0.25D, 0.75D), {SKETCH_ACCURACY}) AS quartiles",
-    ).selectExpr("pollutant", "value_count", "quartiles[0] AS q1", "quartiles[1] AS q3")
-    fences = frame_of(values.sparkSession, [row.asDict() for row in sketched.collect()], sketched.schema)
-    fences = F.broadcast(fences.selectExpr("*", *_FENCES))
-    counts = aggregate(
-        values.join(fences, "pollutant"),
-        ["pollutant"],
-        "count_if(value < lower_fence OR value > upper_fence) AS outlier_count",
-    )
-    return fences.join(counts, "pollutant")
-
-
 def month_coverage(master: DataFrame) -> DataFrame:
     """Twelve rows per city: how much usable history falls in each calendar month, all years together."""
     usable = normalized(master).selectExpr("city_id", "ts", f"{possible_or_null('pm25')} AS pm25")

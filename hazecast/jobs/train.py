@@ -141,7 +141,7 @@ def run_city_training(features_path: str, registry: Registry, settings: TreeSett
         "fit_rmse AS train_rmse",
         "rmse AS test_rmse",
         "mae AS test_mae",
-        "array_size(trees.depth) AS trees",
+        "array_size(trees) AS trees",
     )
 
 

@@ -16,7 +16,7 @@ from hazecast.models.shards import read_trees
 from hazecast.models.splits import Split, TrainingMatrix, split_per_city
 from hazecast.models.trees import Tree, TreeSettings
 from hazecast.operators.frames import aggregate, frame_of, named
-from hazecast.operators.tasks import as_matrix
+from hazecast.operators.tasks import as_columns
 
 STORED_MODEL_FIELDS = f"features array<string>, {MODEL_FIELDS}"
 TOP_FEATURES = 10
@@ -60,11 +60,10 @@ class Forecaster:
 
         def predict_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = as_matrix(batch, inputs, np.float32)
-                with_missing = bool(np.isnan(x).any())
-                predicted = np.full(len(x), base_score)
+                columns = as_columns(batch, inputs, np.float32)
+                predicted = np.full(len(batch), base_score)
                 for tree, values in steps:
-                    predicted += values.take(tree.leaves_of(x, with_missing))
+                    predicted += values.take(tree.leaves_of(columns))
                 yield batch.select(list(keep)).append_column("predicted", pa.array(predicted))
 
         schema = StructType(aligned.schema.fields[: len(keep)]).add("predicted", "double")
@@ -114,7 +113,7 @@ def fit_per_city(features: DataFrame, settings: TreeSettings = TreeSettings(), s
     )
     fits = fit_boosted(rows.where("fit_rows > 0"), "city_id", FEATURES, [settings])
     fields = {name: f"tree.{name}" for name in Tree._fields}
-    fields["feature"] = "transform(tree.feature, slot -> array_position(slots, int(slot)) - 1)"
+    fields["feature"] = "transform(tree.feature, slot -> smallint(array_position(slots, int(slot)) - 1))"
     return inventories.join(fits, "city_id", "left").selectExpr(
         "* EXCEPT (slots, trees)",
         f"transform(slots, slot -> array({quoted(FEATURES)})[slot]) AS features",

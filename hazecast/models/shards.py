@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +10,17 @@ import pyarrow as pa
 from hazecast.models.trees import Tree, TreeSettings, bin_features, grow_tree
 from hazecast.operators.tasks import ship_with_tasks
 
+# The greatest learning rate at which a shard still proposes the trees that small steps would have found.
+LONGEST_STEP = 0.3
+
 ERROR_SUMS = ("fit_squared", "fit_absolute", "scored_squared", "scored_absolute")
 
 
 def read_trees(trees: pa.StructArray) -> list[Tree]:
     """One model's ``trees`` column as arrays."""
     ends = np.cumsum(trees.field("feature").value_lengths().to_numpy())[:-1]
-    columns = (np.split(trees.field(name).flatten().to_numpy(zero_copy_only=False), ends) for name in Tree._fields[1:])
-    return [Tree(*parts) for parts in zip(trees.field("depth").to_pylist(), *columns)]
+    columns = (np.split(trees.field(name).flatten().to_numpy(zero_copy_only=False), ends) for name in Tree._fields)
+    return list(map(Tree, *columns))
 
 
 class Shard:
@@ -28,7 +31,8 @@ class Shard:
         self.dataset, self.shards, self.number, self.lane = (
             rows[name][0].as_py() for name in ("dataset", "shards", "shard", "lane")
         )
-        self.x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(order), -1)[order]
+        values = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        self.columns = np.ascontiguousarray(values.reshape(len(order), -1)[order].T)
         self.y = rows["target"].to_numpy()[order]
         self.fitted = int(np.count_nonzero(rows["is_fitted"].to_numpy()))
 
@@ -40,32 +44,39 @@ class Shard:
 
     def fit_leaves(self, tree: Tree, residuals: np.ndarray, settings: TreeSettings) -> np.ndarray:
         """Take the tree's share out of ``residuals``; return the residual sum and row count of each node."""
-        leaves = tree.leaves_of(self.x[: len(residuals)])
+        leaves = tree.leaves_of(self.columns[:, : len(residuals)])
         sums = np.bincount(leaves[: self.fitted], residuals[: self.fitted], len(tree.feature))
         counts = np.bincount(leaves[: self.fitted], minlength=len(tree.feature))
         residuals -= settings.leaf_values(sums * self.shards, counts * self.shards).take(leaves)
         return np.stack([sums, counts], axis=1)
 
-    def boost(self, settings: TreeSettings, may_stop: bool) -> Iterator[Tree]:
+    def boost(self, settings: TreeSettings, may_stop: bool) -> Iterator[tuple[int, Tree]]:
+        """Propose trees for this shard's share of the iterations.
+
+        Shards form teams that take the iterations in turn. To keep pace with the whole model, a shard
+        lengthens its steps by the number of teams.
+        """
         if not self.fitted or not np.isfinite(self.y).all():
             raise ValueError("a model needs rows to fit on and finite targets")
-        bins, edges = bin_features(self.x[: self.fitted])
+        bins, edges = bin_features(self.columns[:, : self.fitted])
         present = np.flatnonzero(~np.isnan(edges[:, -1]))
         width = max(1, round(len(present) * settings.colsample_bytree))
-        # All shards draw the same columns for an iteration, so that their proposals are comparable.
-        column_draws = np.random.default_rng(settings.seed)
-        row_draws = np.random.default_rng([settings.seed, 1 + self.number])
+        teams = max(1, min(self.shards, round(LONGEST_STEP / settings.learning_rate)))
+        hurried = replace(settings, learning_rate=settings.learning_rate * teams)
+        # The shards of a team draw the same columns, so that their proposals are comparable.
+        column_draws = np.random.default_rng([settings.seed, 0, self.number % teams])
+        row_draws = np.random.default_rng([settings.seed, 1, self.number])
         residuals, least_error, best = self.first_residuals(), np.inf, 0
-        for iteration in range(settings.n_estimators):
+        for iteration in range(self.number % teams, settings.n_estimators, teams):
             columns = np.sort(column_draws.permutation(present)[:width])
             drawn = np.flatnonzero(row_draws.random(self.fitted, np.float32) < settings.subsample)
             tree = grow_tree(bins.take(drawn, axis=0), edges, columns, residuals.take(drawn), settings)
-            yield tree
-            self.fit_leaves(tree, residuals, settings)
+            yield iteration, tree
+            self.fit_leaves(tree, residuals, hurried)
             if may_stop and self.fitted < len(self.y):
                 if (error := np.square(residuals[self.fitted :]).sum()) < least_error:
                     least_error, best = error, iteration
-                if iteration - best >= settings.patience:
+                if iteration - best >= settings.patience * teams:
                     return
 
 
@@ -85,7 +96,7 @@ class ShardWork:
             except (ArithmeticError, ValueError):
                 logging.getLogger(__name__).exception("no trees for %s", shard.key(candidate))
                 continue
-            for iteration, tree in enumerate(trees):
+            for iteration, tree in trees:
                 yield shard.key(candidate) | {
                     "iteration": iteration,
                     "pattern": hash(tuple(tree.feature[:3].tolist())),
@@ -114,7 +125,7 @@ class ShardWork:
             fit, scored = np.split(residuals, [shard.fitted - skipped])
             shift, error_sums = scored.sum(), [_error_sums(fit, scored)]
             for tree, values in zip(trees, leaf_values):
-                residuals -= values.take(tree.leaves_of(shard.x[skipped:]))
+                residuals -= values.take(tree.leaves_of(shard.columns[:, skipped:]))
                 error_sums.append(_error_sums(fit, scored))
             yield shard.key(candidate) | {
                 "base_score": base_score,

@@ -8,6 +8,7 @@ import numpy as np
 from hazecast.operators.tasks import ship_with_tasks
 
 BINS = 32
+MAX_LEAVES = 4096
 
 
 @dataclass(frozen=True)
@@ -42,31 +43,32 @@ class TreeSettings:
 
 
 class Tree(NamedTuple):
-    """Nodes as parallel arrays. A node's children are ``low_child`` and the next; a leaf leads to itself."""
+    """Nodes as parallel arrays. A leaf has feature -1; another node's children are ``low_child`` and the next."""
 
-    depth: int
     feature: np.ndarray
     threshold: np.ndarray
     low_child: np.ndarray
     missing_is_high: np.ndarray
 
-    def leaves_of(self, x: np.ndarray, with_missing: bool = False) -> np.ndarray:
-        """The leaf of every row. A missing value follows the side that most training rows took."""
-        cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        nodes = np.zeros(len(x), np.intp)
-        for _ in range(self.depth):
-            values = cells.take(row_starts + self.feature.take(nodes))
-            high = values > self.threshold.take(nodes)
-            if with_missing:
-                high |= np.isnan(values) & self.missing_is_high.take(nodes)
-            nodes = self.low_child.take(nodes) + high
-        return nodes
-
-
-def bin_features(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's quantile bin, and per feature the upper edges of the bins."""
-    edges = np.sort(x, axis=0)[np.arange(1, BINS + 1) * (len(x) - 1) // BINS].T
-    bins = [np.searchsorted(column_edges, column) for column_edges, column in zip(edges, x.T)]
+    def leaves_of(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf of every row, given one array per feature. A missing value goes where most training rows went."""
+        feature, low_child = self.feature.tolist(), self.low_child.tolist()
+
+        def leaves_below(node: int):
+            if feature[node] < 0:
+                return np.int16(node)
+            values, low, high = columns[feature[node]], leaves_below(low_child[node]), leaves_below(low_child[node] + 1)
+            if self.missing_is_high[node]:
+                return high + (values <= self.threshold[node]) * (low - high)
+            return low + (values > self.threshold[node]) * (high - low)
+
+        return np.full(columns.shape[1], leaves_below(0), np.intp)
+
+
+def bin_features(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the quantile bin of each of its values; and per feature, the upper edges of the bins."""
+    edges = np.sort(columns)[:, np.arange(1, BINS + 1) * (columns.shape[1] - 1) // BINS]
+    bins = [np.searchsorted(column_edges, column) for column_edges, column in zip(edges, columns)]
     return np.stack(bins, axis=1).astype(np.uint8), edges
 
 
@@ -74,9 +76,9 @@ def grow_tree(
     bins: np.ndarray, edges: np.ndarray, columns: np.ndarray, residuals: np.ndarray, settings: TreeSettings
 ) -> Tree:
     """Grow a tree on the given columns level by level, making the best splits first while leaves remain."""
-    size = 2 * min(settings.num_leaves or np.inf, 2**settings.max_depth) - 1
-    feature, threshold = np.full(size, -1), np.full(size, np.inf, np.float32)
-    low_child, missing_is_high = np.arange(size), np.zeros(size, bool)
+    size = 2 * min(settings.num_leaves or MAX_LEAVES, MAX_LEAVES, 2**settings.max_depth) - 1
+    feature, threshold = np.full(size, -1, np.int16), np.zeros(size, np.float32)
+    low_child, missing_is_high = np.zeros(size, np.int16), np.zeros(size, bool)
 
     # Adding a large constant to every residual lets one weighted count yield both the sums and the counts.
     unit = 4 * np.abs(residuals).sum() + 1
@@ -101,14 +103,14 @@ def grow_tree(
             larger = int(2 * np.count_nonzero(is_high) > len(rows))
             feature[node], threshold[node] = columns[column], edges[columns[column], edge]
             low_child[node], missing_is_high[node] = used, larger
-            if goes_deeper:
+            if goes_deeper and len(rows) >= 3 * settings.min_child_samples:
                 sides = rows.compress(~is_high), rows.compress(is_high)
                 smaller_totals = running_totals(sides[1 - larger])
                 following.append((used + 1 - larger, sides[1 - larger], smaller_totals))
                 following.append((used + larger, sides[larger], totals - smaller_totals))
             used += 2
-        level = following
-    return Tree(depth, feature[:used], threshold[:used], low_child[:used], missing_is_high[:used])
+        level = [child for child in following if len(child[1]) >= 2 * settings.min_child_samples]
+    return Tree(feature[:used], threshold[:used], low_child[:used], missing_is_high[:used])
 
 
 def _best_splits(running_totals: np.ndarray, unit: float, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:

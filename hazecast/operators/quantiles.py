@@ -1,6 +1,6 @@
 """Exact quantiles of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -42,14 +42,14 @@ def exact_quantiles(
         f"sum(size) OVER ({group} ORDER BY smallest) - size AS first_rank",
         f"sum(size) OVER ({group}) AS value_count",
     )
-    return aggregate(
-        ranked, [*keys, "measure", "value_count"], *(f"{_interpolated(p)} AS {name}" for name, p in quantiles.items())
-    )
+    wanted = (f"{interpolated(p, _value_at)} AS {name}" for name, p in quantiles.items())
+    return aggregate(ranked, [*keys, "measure", "value_count"], *wanted)
 
 
-def _interpolated(probability: float) -> str:
+def interpolated(probability: float, value_at: Callable[[str], str]) -> str:
+    """The quantile of ``value_count`` values, given the expression for the value of a rank from 0."""
     rank = f"({probability}D * (value_count - 1))"
-    below, above = _value_at(f"floor({rank})"), _value_at(f"ceil({rank})")
+    below, above = value_at(f"floor({rank})"), value_at(f"ceil({rank})")
     return f"{below} + ({rank} - floor({rank})) * ({above} - {below})"
 
 

@@ -15,12 +15,9 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str], dtype: type = np.float64) -> np.ndarray:
-    """The named columns side by side, with null as NaN."""
-    matrix = np.empty((table.num_rows, len(columns)), dtype)
-    for place, name in enumerate(columns):
-        matrix[:, place] = table.column(name).to_numpy(zero_copy_only=False)
-    return matrix
+def as_columns(batch: pa.RecordBatch, names: Sequence[str], dtype: type = np.float64) -> np.ndarray:
+    """One array per named column, stacked, with null as NaN."""
+    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in names], dtype)
 
 
 class Output:

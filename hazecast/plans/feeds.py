@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.values import is_possible
 from hazecast.history.merge import HourlyFeeds
-from hazecast.history.statistics import approximate_outliers
 from hazecast.jobs.ingest import run_page_load
 from hazecast.jobs.reports import log_counts
+from hazecast.operators.outliers import approximate_outliers
 from hazecast.operators.trailing import trailing_stats
+from hazecast.settings import POLLUTANTS
 from hazecast.sources import daily_index, grid, sensor_pages, sensors, stations, weather
 from hazecast.sources.inputs import read_input, read_inputs
 from hazecast.storage.scratch import scratch_path
@@ -86,7 +87,8 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and the outliers beyond them, per pollutant over all raw readings."""
-    return approximate_outliers(sensors.pollutant_values(read_input(spark, data_dir, "sensor_readings")))
+    values = sensors.pollutant_values(read_input(spark, data_dir, "sensor_readings"))
+    return approximate_outliers(values, "pollutant", POLLUTANTS)
 
 
 def reading_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:

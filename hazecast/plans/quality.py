@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.history import cleaning, quality, statistics
 from hazecast.jobs.prepare import run_cleaning
+from hazecast.operators.outliers import outliers
+from hazecast.settings import MEASURES
 from hazecast.sources.inputs import input_path, read_input
-from hazecast.storage.scratch import materialize, scratch_path
+from hazecast.storage.scratch import scratch_path
 from hazecast.storage.table import write_table
 
 
@@ -52,7 +54,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of every city's measures and the outliers beyond them, before and after cleaning."""
-    return statistics.outliers(materialize(_both_stages(spark, data_dir), "both-stages"))
+    return outliers(_both_stages(spark, data_dir), statistics.STAGE_KEY, MEASURES, spread_by="ts")
 
 
 def seasonal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,24 @@ from hazecast.operators.frames import computed_once
 
 
 def compile_models(holders: DataFrame) -> DataFrame:
-    """Resolve each tree's feature name to its place in the feature list, once per model instead of per forecast.
+    """Rearrange each model once, so that a forecast needs one comparison per tree and no lookup by name.
 
-    A feature that serving does not build gets place -1, which reads as missing.
+    ``start`` is the forecast if every tree says high. ``splits`` hold what a tree adds to that when it says
+    low, with its feature's place in the feature list. ``if_missing`` holds what all trees on a feature add
+    when it is null. A feature that serving does not build is always null.
     """
-    slot = f"int(array_position(array({quoted(FEATURES)}), tree.feature)) - 1"
+    names = f"array({quoted(FEATURES)})"
+    is_served = f"tree.feature IN ({quoted(FEATURES)})"
+    split = f"""struct(int(array_position({names}, tree.feature)) - 1 AS slot, tree.threshold AS threshold,
+                       tree.low - tree.high AS if_low)"""
     return holders.selectExpr(
         "city_id",
         "alias",
         "version AS model_version",
-        "base_score",
-        f"""transform(trees, tree -> struct(
-                {slot} AS slot, tree.threshold AS threshold, tree.low AS low, tree.high AS high, tree.missing AS missing
-            )) AS trees""",
+        f"aggregate(trees, base_score, (total, tree) -> total + if({is_served}, tree.high, tree.missing)) AS start",
+        f"transform(filter(trees, tree -> {is_served}), tree -> {split}) AS splits",
+        f"""transform({names}, name -> aggregate(trees, 0D, (total, tree) ->
+                if(tree.feature = name, total + tree.missing - tree.high, total))) AS if_missing""",
     )
 
 
@@ -41,13 +46,12 @@ def with_forecast(rows: DataFrame) -> DataFrame:
 
     Both are null in rows without a model.
     """
-    vectors = rows.selectExpr("*", computed_once(vector=f"array({', '.join(FEATURES)})"))
-    forecast = """aggregate(trees, base_score, (total, tree) -> total + CASE
-                      WHEN get(vector, tree.slot) <= tree.threshold THEN tree.low
-                      WHEN get(vector, tree.slot) IS NULL THEN tree.missing
-                      ELSE tree.high END)"""
+    missing = (f"if({name} IS NULL, if_missing[{slot}], 0D)" for slot, name in enumerate(FEATURES))
+    vectors = rows.selectExpr("*", computed_once(vector=f"array({', '.join(FEATURES)})", known=" + ".join(["start", *missing])))
+    forecast = """aggregate(splits, known, (total, split) ->
+                      if(vector[split.slot] <= split.threshold, total + split.if_low, total))"""
     scored = vectors.selectExpr("*", computed_once(pm25_predicted=f"round({forecast}, 2)"))
     return scored.selectExpr(
-        "* EXCEPT (vector, base_score, trees)",
+        "* EXCEPT (vector, known, start, splits, if_missing)",
         f"if(model_version IS NULL, NULL, {aqi.serving_category('pm25_predicted')}) AS aqi_category",
     )

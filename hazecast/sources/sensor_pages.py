@@ -21,10 +21,14 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def write_pages(records: DataFrame, folder: str) -> None:
     """Land raw records in a new folder as JSON pages, one per city, sensor, pull and page."""
     oversized = aggregate(records, PAGE_KEY, f"ceil(count(*) / {DOCUMENT_RECORDS}) AS documents").where("documents > 1")
-    numbered = records.selectExpr("*", "monotonically_increasing_id() AS record_number")
+    if oversized.isEmpty():
+        placed = records.selectExpr("*", "0 AS document")
+    else:
+        numbered = records.selectExpr("*", "monotonically_increasing_id() AS number")
+        placed = salted_join(numbered, oversized, PAGE_KEY, "number", "left").selectExpr("*", "number % documents AS document")
     pages = aggregate(
-        salted_join(numbered, oversized, PAGE_KEY, "record_number", "left"),
-        [*PAGE_KEY, "pmod(record_number, documents) AS document"],
+        placed,
+        [*PAGE_KEY, "document"],
         "collect_list(struct(station_id, period, value, parameter, param_name)) AS results",
     )
     pages.drop("document").write.json(folder, timestampFormat=_MICROSECOND_FORMAT)

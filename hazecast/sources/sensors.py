@@ -45,9 +45,9 @@ def usable_readings(records: DataFrame) -> DataFrame:
 
 
 def pollutant_values(records: DataFrame) -> DataFrame:
-    """``pollutant`` and ``value`` of every record that has both, whatever its time."""
+    """``pollutant`` and ``value`` of every record that has a value, whatever its time."""
     values = records.selectExpr(computed_once(pollutant=_POLLUTANT, value=nan_as_null("value")))
-    return values.where(f"value IS NOT NULL AND {_IS_TRACKED}")
+    return values.where("value IS NOT NULL")
 
 
 def hourly_pollutants(records: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ from hazecast.storage.scratch import cached
 
 Notes = Mapping[str, Any] | None
 
+# Each task writes one file per period that it holds. Beyond this many, rows are first gathered by period.
+FEW_PERIODS = 4
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -106,7 +109,7 @@ class Table:
         if touched := set(map(str, starts)):
             version = self.version()
             kept = [replace(folder, replaced=sorted(touched.union(folder.replaced))) for folder in version.folders]
-            self._commit(version, kept, change(self._read(version, touched)), notes)
+            self._commit(version, kept, change(self._read(version, touched)), notes, len(touched) > FEW_PERIODS)
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None) -> None:
         """Store ``combine(stored, incoming)`` for the periods that ``incoming`` touches."""
@@ -131,18 +134,20 @@ class Table:
             parts.append(reader.parquet(*whole))
         return reduce(DataFrame.unionByName, parts) if parts else frame_of(self.spark, [], self.schema)
 
-    def _commit(self, version: Version, kept: list[Folder], rows: DataFrame, notes: Notes) -> None:
-        folders = [folder for folder in (*kept, self._write(rows, version.periods)) if not folder.is_used_up]
+    def _commit(self, version: Version, kept: list[Folder], rows: DataFrame, notes: Notes, gather: bool = True) -> None:
+        folders = [folder for folder in (*kept, self._write(rows, version.periods, gather)) if not folder.is_used_up]
         following = Version(version.number + 1, folders, version.periods, {**version.notes, **(notes or {})})
         files.publish_json(self.spark, f"{self.path}/versions/{following.number:08d}.json", asdict(following))
 
-    def _write(self, rows: DataFrame, periods: Periods | None) -> Folder:
+    def _write(self, rows: DataFrame, periods: Periods | None, gather: bool) -> Folder:
         path = files.qualified(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
         if periods is None:
             rows.selectExpr(*self.schema.names).write.parquet(path)
             return Folder(path)
         dated = rows.selectExpr(*self.schema.names, f"{periods.start} AS period_start")
-        dated.hint("rebalance", "period_start").write.partitionBy("period_start").parquet(path)
+        if gather:
+            dated = dated.hint("rebalance", "period_start")
+        dated.write.partitionBy("period_start").parquet(path)
         return Folder(path, [name.removeprefix("period_start=") for name in files.list_names(self.spark, path)])
 
 

@@ -33,11 +33,13 @@ class SensorSummary(StreamJob):
         """Each record as a summary of itself alone."""
 
     def apply(self, batch: MicroBatch) -> None:
-        arrived = self._combine(self.summarise(batch.rows))
-        batch.merge_into(self.table, arrived, lambda stored, new: self._combine(stored.unionByName(new)))
+        arrived = self.summarise(batch.rows).select(self.table.schema.names)
 
-    def _combine(self, summaries: DataFrame) -> DataFrame:
-        return aggregate(summaries, self.key, *self.combiners)
+        def combine(stored: DataFrame) -> DataFrame:
+            return aggregate(stored.unionByName(arrived), self.key, *self.combiners)
+
+        if batch.is_new_to(self.table):
+            self.table.rewrite(self.periods.of(arrived), combine, batch.receipt)
 
 
 class HourlyMeans(SensorSummary):

@@ -44,7 +44,7 @@ def test_every_split_is_the_best_of_an_exhaustive_search(seed):
     draw = np.random.default_rng(seed)
     x, y = draw.integers(0, 9, (400, 3)).astype(np.float32), draw.normal(size=400) * 10
     settings = TreeSettings(max_depth=3, num_leaves=0, min_child_samples=15, reg_alpha=3, reg_lambda=4)
-    tree = grow_tree(*bin_features(x), np.arange(3), y, settings)
+    tree = grow_tree(*bin_features(x.T), np.arange(3), y, settings)
 
     def quality(rows):
         return max(abs(y[rows].sum()) - 3, 0) ** 2 / (rows.sum() + 4)
@@ -67,8 +67,8 @@ def test_a_tree_respects_its_limits():
     rows = noisy_surface(3000)
     x = rows[NAMES].to_numpy(np.float32)
     settings = TreeSettings(max_depth=6, num_leaves=11, min_child_samples=100)
-    tree = grow_tree(*bin_features(x), np.array([0, 2]), rows.target.to_numpy(), settings)
-    leaves, sizes = np.unique(tree.leaves_of(x), return_counts=True)
+    tree = grow_tree(*bin_features(x.T), np.array([0, 2]), rows.target.to_numpy(), settings)
+    leaves, sizes = np.unique(tree.leaves_of(x.T), return_counts=True)
     assert len(leaves) == 11 and sizes.min() >= 100
     assert set(tree.feature) == {-1, 0, 2}
 
