@@ -62,10 +62,10 @@ def upsert_hours(stored: DataFrame, incoming: DataFrame, mode: UpsertMode) -> Da
     return apply(normalized(stored), normalized(incoming), HOUR_KEY)
 
 
-def changed_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The keys of the incoming rows that are not stored exactly as they are."""
-    old, new = (normalized(rows).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS measures") for rows in (stored, incoming))
-    return new.join(old, [*HOUR_KEY, "measures"], "left_anti").drop("measures")
+def side_by_side(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every hour of either table, with its measures as the structs ``old`` and ``new``; null where it is absent."""
+    old = normalized(stored).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS old")
+    return old.join(normalized(incoming).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS new"), list(HOUR_KEY), "full")
 
 
 def audit_overwrites(master: DataFrame, batches: DataFrame) -> DataFrame:

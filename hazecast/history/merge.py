@@ -16,7 +16,6 @@ from hazecast.sources.grid import hourly_grid
 from hazecast.sources.inputs import read_optional_input
 from hazecast.sources.sensors import hourly_pollutants
 from hazecast.sources.weather import hourly_weather
-from hazecast.storage.scratch import materialize
 
 # Each feed's raw table and parser.
 FEEDS = {
@@ -29,10 +28,15 @@ FEEDS = {
 
 @dataclass(frozen=True)
 class HourlyFeeds:
-    """Any subset of the feeds by name, each with one row per city and hour."""
+    """The feeds' hourly rows, stacked under the master's schema with the feed's name as ``source``."""
 
-    spark: SparkSession
-    frames: Mapping[str, DataFrame]
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "HourlyFeeds":
+        """From any subset of the feeds by name, each with one row per city and hour."""
+        nothing = frame_of(spark, [], f"{schemas.HOURLY}, source string")
+        return cls(union_all([nothing, *(rows.selectExpr("*", f"'{name}' AS source") for name, rows in frames.items())]))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, names: Collection[str] = tuple(FEEDS)) -> "HourlyFeeds":
@@ -42,7 +46,7 @@ class HourlyFeeds:
             table, parse = FEEDS[name]
             if (raw := read_optional_input(spark, data_dir, table)) is not None:
                 frames[name] = parse(raw)
-        return cls(spark, frames)
+        return cls.of(spark, frames)
 
     def within(self, run_time: datetime, days: int) -> "HourlyFeeds":
         """Cut each feed to what a run at ``run_time`` that looks ``days`` days back asks it for.
@@ -63,21 +67,8 @@ class HourlyFeeds:
             "weather": f"""ts >= {clock.instant(last_weather_date - timedelta(days=days))}
                            AND ts < {clock.instant(last_weather_date + timedelta(days=1))}""",
         }
-        return HourlyFeeds(self.spark, {name: rows.where(windows[name]) for name, rows in self.frames.items()})
-
-    def materialized(self) -> "HourlyFeeds":
-        """The same feeds parsed once and written down, for cutting several windows from them."""
-        stored = materialize(self.stacked(), "hourly-feeds")
-        return HourlyFeeds(self.spark, {name: stored.where(f"source = '{name}'") for name in self.frames})
-
-    def stacked(self) -> DataFrame:
-        """All feeds' rows under the master's schema, with the feed's name as ``source``."""
-        if not self.frames:
-            return frame_of(self.spark, [], f"{schemas.HOURLY}, source string")
-        return union_all(
-            with_all_measures(rows).selectExpr(*HOUR_KEY, *MEASURES, f"'{name}' AS source")
-            for name, rows in self.frames.items()
-        )
+        cases = " ".join(f"WHEN '{name}' THEN {window}" for name, window in windows.items())
+        return HourlyFeeds(self.rows.where(f"CASE source {cases} END"))
 
     def merged(self) -> DataFrame:
         """One row per city and hour found in any feed; ``pm25_source`` names the feed that gave its PM2.5.
@@ -86,7 +77,7 @@ class HourlyFeeds:
         """
         others = [name for name in MEASURES if name != "pm25"]
         return aggregate(
-            self.stacked(),
+            self.rows,
             HOUR_KEY,
             *(f"max(pm25) FILTER (WHERE source = '{name}') AS {name}_pm25" for name in ("sensor", "daily")),
             *(f"max({name}) AS {name}" for name in others),
@@ -100,7 +91,7 @@ class HourlyFeeds:
     def coverage(self, cities: DataFrame) -> DataFrame:
         """For every city and feed: whether it delivered, how many hours, how many empty ones, and their span."""
         delivered = aggregate(
-            self.stacked(),
+            self.rows,
             ["city_id", "source"],
             "count(*) AS hour_count",
             f"count_if(coalesce({', '.join(MEASURES)}) IS NULL) AS empty_hours",

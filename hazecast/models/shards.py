@@ -1,8 +1,11 @@
 """What a task does with one shard of rows in each pass of :mod:`hazecast.models.boosting`."""
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +21,9 @@ ERROR_SUMS = ("fit_squared", "fit_absolute", "scored_squared", "scored_absolute"
 
 def read_trees(trees: pa.StructArray) -> list[Tree]:
     """One model's ``trees`` column as arrays."""
-    ends = np.cumsum(trees.field("feature").value_lengths().to_numpy())[:-1]
-    columns = (np.split(trees.field(name).flatten().to_numpy(zero_copy_only=False), ends) for name in Tree._fields)
-    return list(map(Tree, *columns))
+    fields = [trees.field(name).flatten().to_numpy(zero_copy_only=False) for name in Tree._fields]
+    bounds = pairwise(accumulate(trees.field("feature").value_lengths().to_pylist(), initial=0))
+    return [Tree(*(field[start:end] for field in fields)) for start, end in bounds]
 
 
 class Shard:
@@ -36,9 +39,17 @@ class Shard:
         self.y = rows["target"].to_numpy()[order]
         self.fitted = int(np.count_nonzero(rows["is_fitted"].to_numpy()))
 
+    @cached_property
+    def binned(self) -> tuple[np.ndarray, np.ndarray]:
+        return bin_features(self.columns[:, : self.fitted])
+
     def key(self, candidate: int) -> dict:
         return {"dataset": self.dataset, "shards": self.shards, "candidate": candidate}
 
+    def passes_on(self, trees: list[Tree], **more) -> dict:
+        """All shards of a model hold the same trees, so only the first hands them to the next pass."""
+        return {"trees": [tree._asdict() for tree in trees], **more} if self.number == 0 else {}
+
     def first_residuals(self) -> np.ndarray:
         return self.y - self.y[: self.fitted].sum() / max(self.fitted, 1)
 
@@ -48,7 +59,7 @@ class Shard:
         sums = np.bincount(leaves[: self.fitted], residuals[: self.fitted], len(tree.feature))
         counts = np.bincount(leaves[: self.fitted], minlength=len(tree.feature))
         residuals -= settings.leaf_values(sums * self.shards, counts * self.shards).take(leaves)
-        return np.stack([sums, counts], axis=1)
+        return np.array([sums, counts]).T
 
     def boost(self, settings: TreeSettings, may_stop: bool) -> Iterator[tuple[int, Tree]]:
         """Propose trees for this shard's share of the iterations.
@@ -58,25 +69,26 @@ class Shard:
         """
         if not self.fitted or not np.isfinite(self.y).all():
             raise ValueError("a model needs rows to fit on and finite targets")
-        bins, edges = bin_features(self.columns[:, : self.fitted])
+        bins, edges = self.binned
         present = np.flatnonzero(~np.isnan(edges[:, -1]))
         width = max(1, round(len(present) * settings.colsample_bytree))
         teams = max(1, min(self.shards, round(LONGEST_STEP / settings.learning_rate)))
         hurried = replace(settings, learning_rate=settings.learning_rate * teams)
-        # The shards of a team draw the same columns, so that their proposals are comparable.
-        column_draws = np.random.default_rng([settings.seed, 0, self.number % teams])
+        # The shards of a team draw the same features, so that their proposals are comparable.
+        feature_draws = np.random.default_rng([settings.seed, 0, self.number % teams])
         row_draws = np.random.default_rng([settings.seed, 1, self.number])
         residuals, least_error, best = self.first_residuals(), np.inf, 0
         for iteration in range(self.number % teams, settings.n_estimators, teams):
-            columns = np.sort(column_draws.permutation(present)[:width])
+            features = np.sort(feature_draws.permutation(present)[:width])
             drawn = np.flatnonzero(row_draws.random(self.fitted, np.float32) < settings.subsample)
-            tree = grow_tree(bins.take(drawn, axis=0), edges, columns, residuals.take(drawn), settings)
+            tree = grow_tree(bins.take(drawn, axis=0), edges, features, residuals.take(drawn), settings)
             yield iteration, tree
             self.fit_leaves(tree, residuals, hurried)
             if may_stop and self.fitted < len(self.y):
                 if (error := np.square(residuals[self.fitted :]).sum()) < least_error:
                     least_error, best = error, iteration
-                if iteration - best >= settings.patience * teams:
+                # A shard sees only its share of the scored rows, so it waits longer than the model will.
+                if iteration - best >= settings.patience * math.sqrt(teams):
                     return
 
 
@@ -109,10 +121,7 @@ class ShardWork:
             residuals = shard.first_residuals()[: shard.fitted]
             totals = [np.array([[shard.y[: shard.fitted].sum(), shard.fitted]])]
             totals += [shard.fit_leaves(tree, residuals, self.candidates[candidate]) for tree in trees]
-            yield shard.key(candidate) | {
-                "trees": [tree._asdict() for tree in trees],
-                "leaf_totals": np.concatenate(totals).ravel(),
-            }
+            yield shard.key(candidate) | shard.passes_on(trees) | {"leaf_totals": np.concatenate(totals).ravel()}
 
     def score(self, rows: pa.Table, models: pa.Table) -> Iterator[dict]:
         for shard, candidate, trees, place in _each_model(rows, models):
@@ -128,9 +137,7 @@ class ShardWork:
                 residuals -= values.take(tree.leaves_of(shard.columns[:, skipped:]))
                 error_sums.append(_error_sums(fit, scored))
             yield shard.key(candidate) | {
-                "base_score": base_score,
-                "trees": [tree._asdict() for tree in trees],
-                "leaf_values": leaf_values,
+                **shard.passes_on(trees, base_score=base_score, leaf_values=leaf_values),
                 **dict(zip(ERROR_SUMS, np.array(error_sums).T.copy())),
                 "fit_rows": len(fit),
                 "scored_rows": len(scored),
@@ -146,7 +153,7 @@ def _each_model(rows: pa.Table, models: pa.Table) -> Iterator[tuple[Shard, int,
 
 
 def _error_sums(*parts: np.ndarray) -> list[float]:
-    return [measure(part).sum() for part in parts for measure in (np.square, np.abs)]
+    return [measure(part).sum() if len(part) else 0.0 for part in parts for measure in (np.square, np.abs)]
 
 
 ship_with_tasks(__name__)

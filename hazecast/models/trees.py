@@ -52,15 +52,16 @@ class Tree(NamedTuple):
 
     def leaves_of(self, columns: np.ndarray) -> np.ndarray:
         """The leaf of every row, given one array per feature. A missing value goes where most training rows went."""
-        feature, low_child = self.feature.tolist(), self.low_child.tolist()
+        feature, threshold, low_child, missing_is_high = (field.tolist() for field in self)
+        narrowest = np.int8 if len(feature) < 128 else np.int16
 
         def leaves_below(node: int):
             if feature[node] < 0:
-                return np.int16(node)
+                return narrowest(node)
             values, low, high = columns[feature[node]], leaves_below(low_child[node]), leaves_below(low_child[node] + 1)
-            if self.missing_is_high[node]:
-                return high + (values <= self.threshold[node]) * (low - high)
-            return low + (values > self.threshold[node]) * (high - low)
+            if missing_is_high[node]:
+                return high + (values <= threshold[node]).view(np.int8) * (low - high)
+            return low + (values > threshold[node]).view(np.int8) * (high - low)
 
         return np.full(columns.shape[1], leaves_below(0), np.intp)
 
@@ -88,18 +89,18 @@ def grow_tree(
     def running_totals(rows):
         repeated = weights.take(rows).repeat(len(columns))
         totals = np.bincount(cells.take(rows, axis=0).ravel(), repeated, len(columns) * BINS)
-        return totals.reshape(-1, BINS).cumsum(axis=1)
+        return totals.reshape(-1, BINS).cumsum(axis=1).ravel()
 
     all_rows = np.arange(len(residuals))
     level, used, depth = [(0, all_rows, running_totals(all_rows))], 1, 0
     while level and used < size:
-        gains, best_cells = _best_splits(np.stack([totals for _, _, totals in level]), unit, settings)
-        chosen = [place for place in np.argsort(-gains)[: (size - used) // 2] if gains[place] > 0]
+        gains, best_cells = _best_splits(np.array([totals for _, _, totals in level]), unit, settings)
+        chosen = [place for place in np.argsort(-gains)[: (size - used) // 2].tolist() if gains[place] > 0]
         depth += bool(chosen)
         goes_deeper, following = depth < settings.max_depth and used + 2 * len(chosen) < size, []
         for place in chosen:
             (node, rows, totals), (column, edge) = level[place], divmod(best_cells[place], BINS)
-            is_high = cells[:, column][rows] > int(best_cells[place])
+            is_high = cells[:, column][rows] > best_cells[place]
             larger = int(2 * np.count_nonzero(is_high) > len(rows))
             feature[node], threshold[node] = columns[column], edges[columns[column], edge]
             low_child[node], missing_is_high[node] = used, larger
@@ -113,16 +114,15 @@ def grow_tree(
     return Tree(feature[:used], threshold[:used], low_child[:used], missing_is_high[:used])
 
 
-def _best_splits(running_totals: np.ndarray, unit: float, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(running_totals: np.ndarray, unit: float, settings: TreeSettings) -> tuple[np.ndarray, list[int]]:
     """Per node, the greatest gain of a split and the (column, bin) cell after which it cuts."""
-    low_counts = np.rint(running_totals / unit)
+    low_counts = np.rint(running_totals * (1 / unit))
     low_sums = running_totals - low_counts * unit
-    high_counts, high_sums = low_counts[..., -1:] - low_counts, low_sums[..., -1:] - low_sums
+    high_counts, high_sums = low_counts[:, -1:] - low_counts, low_sums[:, -1:] - low_sums
     low_gains = settings.fit_gain(low_sums, low_counts)
-    gains = low_gains + settings.fit_gain(high_sums, high_counts) - low_gains[..., -1:]
+    gains = low_gains + settings.fit_gain(high_sums, high_counts) - low_gains[:, -1:]
     gains *= np.minimum(low_counts, high_counts) >= max(settings.min_child_samples, 1)
-    gains = gains.reshape(len(gains), -1)
-    return gains.max(axis=1), gains.argmax(axis=1)
+    return gains.max(axis=1), gains.argmax(axis=1).tolist()
 
 
 ship_with_tasks(__name__)
