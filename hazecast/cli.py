@@ -15,8 +15,11 @@ from hazecast.jobs import experiments, ingest, prepare, retrain, serve, train
 from hazecast.models.search import TRIAL_COUNT
 from hazecast.models.trees import TreeSettings
 from hazecast.plans.catalog import QUERIES
+from hazecast.serving.trained import answer_requests
 from hazecast.session import build_session
 from hazecast.settings import BACKFILL_DAYS, DRIFT_LIMIT, LOOKBACK_DAYS, PROMOTION_THRESHOLD
+from hazecast.sources.inputs import read_inputs
+from hazecast.sources.landing import READERS
 from hazecast.sources.master_csv import write_master_csv
 from hazecast.storage.table import read_table, write_table
 from hazecast.streaming.feed import Feed
@@ -112,10 +115,21 @@ def _load_pages(spark, args):
     return ingest.run_page_load(spark, args.landing, args.output, args.quarantine).groupBy("status").count()
 
 
-@_command("import-csv", _option("folder", "folder of master CSV files"), _OUTPUT)
+@_command("land", _option("table", "the raw table", choices=READERS), _option("folder", "downloaded files"), _OUTPUT)
+def _land(spark, args):
+    """Turn downloaded JSON or CSV files into a raw table."""
+    return write_table(READERS[args.table](spark, args.folder), args.output)
+
+
+@_command(
+    "import-csv",
+    _option("folder", "folder of master CSV files"),
+    _OUTPUT,
+    _option("--city", "id of the city, for files without a city_id column", type=int),
+)
 def _import_csv(spark, args):
     """Import master CSV files with differing columns."""
-    return ingest.run_csv_import(spark, args.folder, args.output)
+    return ingest.run_csv_import(spark, args.folder, args.output, args.city)
 
 
 @_command("export-csv", _MASTER, _option("folder", "new folder for the CSV files"))
@@ -150,11 +164,18 @@ def _features(spark, args):
     _SETTINGS,
     _option("--skip-folds", "fit the final model only", action="store_true"),
     _option("--skip-registration", "save the model without giving it a version", action="store_true"),
+    _option("--tail-share", "stop early on this last share of the fitted rows", type=float, default=0.0),
 )
 def _train(spark, args):
     """Train one forecaster on all cities together."""
-    registry, settings = Registry(spark, args.registry), _tree_settings(spark, args)
-    training = train.run_training(args.features, registry, settings, not args.skip_folds, not args.skip_registration)
+    training = train.run_training(
+        args.features,
+        Registry(spark, args.registry),
+        _tree_settings(spark, args),
+        cross_validate=not args.skip_folds,
+        register=not args.skip_registration,
+        tail_share=args.tail_share,
+    )
     return training.stage_scores()
 
 
@@ -201,6 +222,21 @@ def _score(spark, args):
     return serve.run_request_scoring(spark, args.data, args.output, args.quarantine)
 
 
+@_command(
+    "score-trained",
+    _DATA,
+    _REGISTRY,
+    _OUTPUT,
+    _option("--alias", "which version to use", default="champion"),
+    _option("--per-city", "use each city's own model", action="store_true"),
+)
+def _score_trained(spark, args):
+    """Answer the forecast requests with models from train or train-cities."""
+    requests, master = read_inputs(spark, args.data, "forecast_requests", "hourly_master")
+    answers = answer_requests(Registry(spark, args.registry), requests, master, args.alias, args.per_city)
+    return write_table(answers, args.output)
+
+
 @_command("forecast", _DATA, _OUTPUT, _TIME)
 def _forecast(spark, args):
     """Forecast tomorrow's PM2.5 for every city."""
@@ -224,7 +260,9 @@ def _drift(spark, args):
 )
 def _retrain(spark, args):
     """Run the weekly chain from ingest to promotion, resuming where it stopped."""
-    week = retrain.WeeklyRetrain(spark, args.data, args.workspace, args.run_date, args.seed, _tree_settings(spark, args))
+    week = retrain.WeeklyRetrain(
+        spark, args.data, args.workspace, args.run_date, args.seed, _tree_settings(spark, args)
+    )
     return week.run_stage(args.stage) if args.stage else week.run()
 
 
@@ -240,7 +278,8 @@ def _retrain(spark, args):
 def _stream(spark, args):
     """Process newly arrived files with a streaming job."""
     job = STREAMS[args.name](spark, args.data, args.workspace)
-    job.follow(Feed(args.source, f"{args.workspace}/checkpoint", args.files_per_batch, args.interval)).awaitTermination()
+    feed = Feed(args.source, f"{args.workspace}/checkpoint", args.files_per_batch, args.interval)
+    job.follow(feed).awaitTermination()
     return job.read()
 
 

@@ -47,7 +47,9 @@ def leak_free_features(chunks: Chunks, keep_incomplete: bool = False) -> DataFra
         # Cleaned PM2.5 is never null, so a row's position alone tells whether its lags and target exist.
         inside = f"_position >= {REACH_HOURS} AND _position < _series_rows - {HORIZON_HOURS}"
         rows = rows.where(f"{inside} AND {_has_what_city_reports(CONDITIONS)}")
-    return rows.selectExpr(*HOUR_KEY, "pm25", "target", f"{aqi.banded_category('target')} AS target_category", *FEATURES)
+    return rows.selectExpr(
+        *HOUR_KEY, "pm25", "target", f"{aqi.banded_category('target')} AS target_category", *FEATURES
+    )
 
 
 def shifted_features(chunks: Chunks, keep_incomplete: bool = False) -> DataFrame:
@@ -62,7 +64,9 @@ def shifted_features(chunks: Chunks, keep_incomplete: bool = False) -> DataFrame
         # A shifted column is null throughout exactly when the series is no longer than its shift. The
         # columns not tested here are complete whenever the tested ones are.
         shifts = {"pm25": 0} | dict(zip(LAG_FEATURES, LAG_HOURS))
-        shifted = (f"({name} IS NOT NULL OR _series_rows <= {max(steps, HORIZON_HOURS)})" for name, steps in shifts.items())
+        shifted = (
+            f"({name} IS NOT NULL OR _series_rows <= {max(steps, HORIZON_HOURS)})" for name, steps in shifts.items()
+        )
         rows = rows.where(" AND ".join([*shifted, _has_what_city_reports(MEASURES[1:])]))
     return rows.selectExpr(
         *HOUR_KEY,

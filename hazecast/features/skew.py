@@ -36,7 +36,8 @@ def feature_skew(master: DataFrame) -> DataFrame:
             "value_mismatches": f"{name}_values",
             "mean_abs_diff": f"try_divide({name}_total, {name}_values)",
         }
-    wide = aggregate(trained.join(served, list(HOUR_KEY)), ["variant", "city_id"], "count(*) AS row_count", *tallies)
+    pairs = trained.join(served.hint("merge"), list(HOUR_KEY))
+    wide = aggregate(pairs, ["variant", "city_id"], "count(*) AS row_count", *tallies)
     return wide.selectExpr("*", one_row_each("feature", cells)).selectExpr(
         "variant", "city_id", "feature", "row_count", "null_mismatches", "value_mismatches", "mean_abs_diff"
     )

@@ -36,7 +36,9 @@ class HourlyFeeds:
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "HourlyFeeds":
         """From any subset of the feeds by name, each with one row per city and hour."""
         nothing = frame_of(spark, [], f"{schemas.HOURLY}, source string")
-        return cls(union_all([nothing, *(rows.selectExpr("*", f"'{name}' AS source") for name, rows in frames.items())]))
+        return cls(
+            union_all([nothing, *(rows.selectExpr("*", f"'{name}' AS source") for name, rows in frames.items())])
+        )
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, names: Collection[str] = tuple(FEEDS)) -> "HourlyFeeds":
@@ -85,7 +87,8 @@ class HourlyFeeds:
             *HOUR_KEY,
             "coalesce(sensor_pm25, daily_pm25) AS pm25",
             *others,
-            "CASE WHEN sensor_pm25 IS NOT NULL THEN 'sensor' WHEN daily_pm25 IS NOT NULL THEN 'daily' END AS pm25_source",
+            """CASE WHEN sensor_pm25 IS NOT NULL THEN 'sensor'
+                    WHEN daily_pm25 IS NOT NULL THEN 'daily' END AS pm25_source""",
         )
 
     def coverage(self, cities: DataFrame) -> DataFrame:

@@ -104,7 +104,9 @@ def missing_hours_alert(valid_hours: str, limit: float = MISSING_SHARE_LIMIT) ->
 def daily_missing_hours(master: DataFrame, limit: float = MISSING_SHARE_LIMIT) -> DataFrame:
     """Per city and date of its history, the hours without a usable PM2.5 value, flagged above ``limit``."""
     reported = aggregate(
-        master, ["city_id", f"{clock.utc_date('ts')} AS utc_date"], f"int(count_if({is_possible('pm25')})) AS valid_hours"
+        master,
+        ["city_id", f"{clock.utc_date('ts')} AS utc_date"],
+        f"int(count_if({is_possible('pm25')})) AS valid_hours",
     )
     days = with_absent_dates(reported, ["city_id"]).fillna({"valid_hours": 0})
     return days.selectExpr("*", "24 - valid_hours AS missing_hours", *missing_hours_alert("valid_hours", limit))

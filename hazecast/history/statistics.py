@@ -103,7 +103,9 @@ def category_distribution(master: DataFrame) -> DataFrame:
         ),
     )
     bands = {
-        name: {"aqi_numeric": str(number), "hour_count": f"published_{number}", "banded_hour_count": f"gapless_{number}"}
+        name: {
+            "aqi_numeric": str(number), "hour_count": f"published_{number}", "banded_hour_count": f"gapless_{number}"
+        }
         for number, name in enumerate(aqi.CATEGORIES)
     }
     return pairs.selectExpr("city_id", "city_hours", one_row_each("category", bands)).selectExpr(

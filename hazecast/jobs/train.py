@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.errors import HazecastError
 from hazecast.features.by_rows import LEAK_FREE_SCHEMA
-from hazecast.functions import aqi
 from hazecast.models.evaluation import METRICS, boosted_stage_scores, logged_metrics
 from hazecast.models.forecaster import Forecaster, fit_per_city, fit_stages
 from hazecast.models.splits import Split, TrainingMatrix
@@ -16,7 +15,6 @@ from hazecast.operators.frames import frame_of
 from hazecast.storage import files
 from hazecast.storage.scratch import materialize
 from hazecast.storage.table import read_table
-from hazecast.tracking.aliases import CHAMPION
 from hazecast.tracking.registry import Registry, Run, new_run_id, new_session_id
 
 log = logging.getLogger(__name__)
@@ -64,16 +62,20 @@ def run_training(
     register: bool = True,
     run_id: str | None = None,
     split: Split = Split(),
+    tail_share: float = 0.0,
 ) -> Training:
     """Fit the forecaster on all cities together, on the folds and finally on all rows before the holdout.
 
     Records the run, saves the final model and its importance report, and registers it as the next
     version. Running again under the same ``run_id`` adds nothing to the registry.
+
+    Early stopping watches the scored rows, which flatters their errors a little. With ``tail_share`` it
+    watches that last share of the fitted rows instead.
     """
     spark = registry.spark
     matrix = TrainingMatrix.of(read_features(spark, features_path), split).require_rows()
     segments = split.scored_segments if cross_validate else [split.test_segment]
-    fits = fit_stages(matrix, matrix.usable(segments), [settings]).toArrow()
+    fits = fit_stages(matrix, matrix.usable(segments), [settings], tail_share=tail_share).toArrow()
     scores = fits.drop_columns(["trees", "leaf_values"]).to_pylist()
     stages = boosted_stage_scores(matrix, [fit | {"trees": len(trees)} for fit, trees in zip(scores, fits["trees"])])
     if "test" not in stages:
@@ -143,9 +145,3 @@ def run_city_training(features_path: str, registry: Registry, settings: TreeSett
         "mae AS test_mae",
         "array_size(trees) AS trees",
     )
-
-
-def forecast_with(registry: Registry, rows: DataFrame, keep: list[str], alias: str = CHAMPION) -> DataFrame:
-    """Load the all-city model that holds ``alias`` and forecast feature rows; gives the ``keep`` columns too."""
-    predicted = registry.load(alias).predict(rows, keep).selectExpr(*keep, "round(predicted, 2) AS pm25_predicted")
-    return predicted.selectExpr("*", f"{aqi.serving_category('pm25_predicted')} AS aqi_category")

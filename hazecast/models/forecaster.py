@@ -15,8 +15,9 @@ from hazecast.models.boosting import MODEL_FIELDS, fit_boosted, shard_count
 from hazecast.models.shards import read_trees
 from hazecast.models.splits import Split, TrainingMatrix, split_per_city
 from hazecast.models.trees import Tree, TreeSettings
+from hazecast.operators.chunks import time_chunk
 from hazecast.operators.frames import aggregate, frame_of, named
-from hazecast.operators.tasks import as_columns
+from hazecast.operators.tasks import Output, as_columns, ship_with_tasks
 
 STORED_MODEL_FIELDS = f"features array<string>, {MODEL_FIELDS}"
 TOP_FEATURES = 10
@@ -45,6 +46,13 @@ class Forecaster:
     def as_record(self) -> dict:
         return {**vars(self), "trees": [tree._asdict() for tree in self.trees]}
 
+    def apply(self, columns: np.ndarray) -> np.ndarray:
+        """The forecasts for rows given as one array per feature, in the order of the list."""
+        predicted = np.full(columns.shape[1], self.base_score)
+        for tree, values in zip(self.trees, self.leaf_values):
+            predicted += values.take(tree.leaves_of(columns))
+        return predicted
+
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``.
 
@@ -56,14 +64,10 @@ class Forecaster:
         aligned = rows.selectExpr(
             *keep, *(f"float({name if name in present else 'NULL'}) AS {to}" for name, to in zip(self.features, inputs))
         )
-        base_score, steps = self.base_score, list(zip(self.trees, self.leaf_values))
 
         def predict_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                columns = as_columns(batch, inputs, np.float32)
-                predicted = np.full(len(batch), base_score)
-                for tree, values in steps:
-                    predicted += values.take(tree.leaves_of(columns))
+                predicted = self.apply(as_columns(batch, inputs, np.float32))
                 yield batch.select(list(keep)).append_column("predicted", pa.array(predicted))
 
         schema = StructType(aligned.schema.fields[: len(keep)]).add("predicted", "double")
@@ -87,9 +91,9 @@ class Forecaster:
 
 
 def fit_stages(
-    matrix: TrainingMatrix, segments: Sequence[int], candidates: Sequence[TreeSettings], scores_only: bool = False
+    matrix: TrainingMatrix, segments: Sequence[int], candidates: Sequence[TreeSettings], **options
 ) -> DataFrame:
-    """Fit every candidate for the stage of every segment, all in one job. See ``fit_boosted`` for the columns."""
+    """Fit every candidate for every segment's stage in one job. See ``fit_boosted`` for options and columns."""
     stages = ", ".join(
         f"struct({segment} AS stage, {matrix.cuts[segment]}L AS fit_rows, {matrix.cuts[segment + 1]}L AS last_cut)"
         for segment in segments
@@ -97,7 +101,7 @@ def fit_stages(
     rows = matrix.rows.selectExpr("*", f"inline(array({stages}))").where("row_idx < last_cut")
     shards = " + ".join(shard_count(f"{matrix.cuts[segment]}L") for segment in segments)
     (total_shards,) = rows.sparkSession.sql(f"VALUES ({shards})").first()
-    fits = fit_boosted(rows, "stage", matrix.features, candidates, total_shards, scores_only)
+    fits = fit_boosted(rows, "stage", matrix.features, candidates, total_shards, **options)
     return fits.withColumnRenamed("stage", "segment")
 
 
@@ -119,3 +123,30 @@ def fit_per_city(features: DataFrame, settings: TreeSettings = TreeSettings(), s
         f"transform(slots, slot -> array({quoted(FEATURES)})[slot]) AS features",
         f"transform(trees, tree -> struct({', '.join(named(fields))})) AS trees",
     )
+
+
+def predict_per_city(features: DataFrame, models: DataFrame, cover: DataFrame) -> DataFrame:
+    """``predicted`` for each ``city_id`` and ``ts`` of feature rows in time chunks, by that city's stored model.
+
+    ``cover`` is any cheap table with the rows' cities and times. Cities without a model give no rows.
+    """
+    output = Output("city_id bigint, micros bigint, predicted double")
+
+    def predict_chunk(rows: pa.Table, model_rows: pa.Table) -> pa.Table:
+        if not (rows.num_rows and model_rows.num_rows):
+            return output.table([])
+        model = Forecaster.from_arrow(model_rows)
+        predicted = model.apply(as_columns(rows, model.features, np.float32))
+        return rows.select(["city_id", "micros"]).append_column("predicted", pa.array(predicted))
+
+    copies = cover.selectExpr("city_id", f"{time_chunk('ts')} AS _chunk").distinct().join(models, "city_id")
+    return (
+        features.selectExpr("city_id", "_chunk", "unix_micros(ts) AS micros", *FEATURES)
+        .groupBy("city_id", "_chunk")
+        .cogroup(copies.groupBy("city_id", "_chunk"))
+        .applyInArrow(predict_chunk, output.schema)
+        .selectExpr("city_id", "timestamp_micros(micros) AS ts", "predicted")
+    )
+
+
+ship_with_tasks(__name__)

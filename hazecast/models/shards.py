@@ -16,7 +16,14 @@ from hazecast.operators.tasks import ship_with_tasks
 # The greatest learning rate at which a shard still proposes the trees that small steps would have found.
 LONGEST_STEP = 0.3
 
-ERROR_SUMS = ("fit_squared", "fit_absolute", "scored_squared", "scored_absolute")
+# A row is fitted on, held out at the end of the fitted rows, or scored.
+FITTED, TAIL, SCORED = range(3)
+
+# Sums over the residuals, each a list with one entry for the base score and one per tree.
+ERROR_SUMS = (
+    *(f"{part}_{kind}" for part in ("fit", "scored") for kind in ("signed", "absolute", "squared")),
+    "watched_squared",
+)
 
 
 def read_trees(trees: pa.StructArray) -> list[Tree]:
@@ -29,7 +36,7 @@ def read_trees(trees: pa.StructArray) -> list[Tree]:
 class Shard:
     """A shard's rows in a fixed order, the fitted ones first."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, watches_tail: bool = False):
         order = np.argsort(rows["row_idx"].to_numpy())
         self.dataset, self.shards, self.number, self.lane = (
             rows[name][0].as_py() for name in ("dataset", "shards", "shard", "lane")
@@ -37,7 +44,8 @@ class Shard:
         values = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         self.columns = np.ascontiguousarray(values.reshape(len(order), -1)[order].T)
         self.y = rows["target"].to_numpy()[order]
-        self.fitted = int(np.count_nonzero(rows["is_fitted"].to_numpy()))
+        self.fitted, self.first_scored = np.searchsorted(rows["role"].to_numpy()[order], [TAIL, SCORED]).tolist()
+        self.watched = slice(self.fitted, self.first_scored if watches_tail else len(order))
 
     @cached_property
     def binned(self) -> tuple[np.ndarray, np.ndarray]:
@@ -84,10 +92,10 @@ class Shard:
             tree = grow_tree(bins.take(drawn, axis=0), edges, features, residuals.take(drawn), settings)
             yield iteration, tree
             self.fit_leaves(tree, residuals, hurried)
-            if may_stop and self.fitted < len(self.y):
-                if (error := np.square(residuals[self.fitted :]).sum()) < least_error:
+            if may_stop and len(residuals[self.watched]):
+                if (error := np.square(residuals[self.watched]).sum()) < least_error:
                     least_error, best = error, iteration
-                # A shard sees only its share of the scored rows, so it waits longer than the model will.
+                # A shard sees only its share of the watched rows, so it waits longer than the model will.
                 if iteration - best >= settings.patience * math.sqrt(teams):
                     return
 
@@ -99,9 +107,10 @@ class ShardWork:
     candidates: tuple[TreeSettings, ...]
     lanes: int
     scores_only: bool
+    watches_tail: bool
 
     def propose(self, rows: pa.Table) -> Iterator[dict]:
-        shard = Shard(rows)
+        shard = Shard(rows, self.watches_tail)
         for candidate in range(shard.lane, len(self.candidates), self.lanes):
             try:
                 trees = list(shard.boost(self.candidates[candidate], may_stop=self.scores_only or shard.shards == 1))
@@ -117,43 +126,43 @@ class ShardWork:
                 }
 
     def weigh(self, rows: pa.Table, models: pa.Table) -> Iterator[dict]:
-        for shard, candidate, trees, _ in _each_model(rows, models):
+        for shard, candidate, trees, _ in self._each_model(rows, models):
             residuals = shard.first_residuals()[: shard.fitted]
             totals = [np.array([[shard.y[: shard.fitted].sum(), shard.fitted]])]
             totals += [shard.fit_leaves(tree, residuals, self.candidates[candidate]) for tree in trees]
             yield shard.key(candidate) | shard.passes_on(trees) | {"leaf_totals": np.concatenate(totals).ravel()}
 
     def score(self, rows: pa.Table, models: pa.Table) -> Iterator[dict]:
-        for shard, candidate, trees, place in _each_model(rows, models):
+        for shard, candidate, trees, place in self._each_model(rows, models):
             totals = models["leaf_totals"][place].values.to_numpy().reshape(-1, 2)
             base_score = totals[0, 0] / totals[0, 1]
             tree_ends = np.cumsum([len(tree.feature) for tree in trees])[:-1]
             leaf_values = np.split(self.candidates[candidate].leaf_values(*totals[1:].T), tree_ends)
-            skipped = shard.fitted if self.scores_only else 0
-            residuals = shard.y[skipped:] - base_score
-            fit, scored = np.split(residuals, [shard.fitted - skipped])
-            shift, error_sums = scored.sum(), [_error_sums(fit, scored)]
+            residuals, first = shard.y - base_score, shard.fitted if self.scores_only else 0
+            fit, scored = residuals[first : shard.first_scored], residuals[shard.first_scored :]
+            error_sums = [_error_sums(fit, scored, residuals[shard.watched])]
             for tree, values in zip(trees, leaf_values):
-                residuals -= values.take(tree.leaves_of(shard.columns[:, skipped:]))
-                error_sums.append(_error_sums(fit, scored))
+                residuals[first:] -= values.take(tree.leaves_of(shard.columns[:, first:]))
+                error_sums.append(_error_sums(fit, scored, residuals[shard.watched]))
             yield shard.key(candidate) | {
                 **shard.passes_on(trees, base_score=base_score, leaf_values=leaf_values),
                 **dict(zip(ERROR_SUMS, np.array(error_sums).T.copy())),
                 "fit_rows": len(fit),
                 "scored_rows": len(scored),
-                "shift": shift,
             }
 
+    def _each_model(self, rows: pa.Table, models: pa.Table) -> Iterator[tuple[Shard, int, list[Tree], int]]:
+        if rows.num_rows and models.num_rows:
+            shard = Shard(rows, self.watches_tail)
+            for place, candidate in enumerate(models["candidate"].to_pylist()):
+                yield shard, candidate, read_trees(models["trees"][place].values), place
 
-def _each_model(rows: pa.Table, models: pa.Table) -> Iterator[tuple[Shard, int, list[Tree], int]]:
-    if rows.num_rows and models.num_rows:
-        shard = Shard(rows)
-        for place, candidate in enumerate(models["candidate"].to_pylist()):
-            yield shard, candidate, read_trees(models["trees"][place].values), place
 
+def _error_sums(fit: np.ndarray, scored: np.ndarray, watched: np.ndarray) -> list[float]:
+    def sums(part: np.ndarray) -> list[float]:
+        return [part.sum(), np.abs(part).sum(), np.square(part).sum()] if len(part) else [0.0] * 3
 
-def _error_sums(*parts: np.ndarray) -> list[float]:
-    return [measure(part).sum() if len(part) else 0.0 for part in parts for measure in (np.square, np.abs)]
+    return [*sums(fit), *sums(scored), np.square(watched).sum()]
 
 
 ship_with_tasks(__name__)

@@ -7,7 +7,7 @@ import numpy as np
 
 from hazecast.operators.tasks import ship_with_tasks
 
-BINS = 32
+BINS = 64
 MAX_LEAVES = 4096
 
 

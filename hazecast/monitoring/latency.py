@@ -22,5 +22,8 @@ def daily_latency(forecast_log: DataFrame, goal_ms: float = LATENCY_GOAL_MS) ->
         "max(latency_ms) AS max_ms",
         f"percentile_approx(latency_ms, array(0.5D, 0.99D), {SKETCH_ACCURACY}) AS quantiles",
     ).selectExpr(
-        "* EXCEPT (quantiles)", "quantiles[0] AS p50_ms", "quantiles[1] AS p99_ms", f"quantiles[1] < {goal_ms} AS goal_met"
+        "* EXCEPT (quantiles)",
+        "quantiles[0] AS p50_ms",
+        "quantiles[1] AS p99_ms",
+        f"quantiles[1] < {goal_ms} AS goal_met",
     )

@@ -23,7 +23,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 def one_row_each(label: str, columns_by_label: Mapping[str, Mapping[str, str]]) -> str:
     """A generator that unpivots several columns at once: one row per label, holding that label's columns."""
-    structs = (f"struct('{name}' AS {label}, {', '.join(named(columns))})" for name, columns in columns_by_label.items())
+    structs = (
+        f"struct('{name}' AS {label}, {', '.join(named(columns))})" for name, columns in columns_by_label.items()
+    )
     return f"inline(array({', '.join(structs)}))"
 
 

@@ -6,23 +6,34 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from hazecast.functions import geo
+from hazecast.operators.chunks import time_chunk
 
 SALTS = 8
 
 
-def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", salts: int = SALTS
-) -> DataFrame:
-    """Inner or left join that spreads each key of ``many`` over ``salts`` tasks by the hash of ``spread_by``.
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Inner or left join that spreads each key of ``many`` over ``SALTS`` tasks by the hash of ``spread_by``.
 
     The salt also gives the join shuffles of its own. Adaptive execution splits an oversized partition
     further only then, not when a side reuses the partitioning of an aggregate on the same keys.
     """
-    salted = many.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _salt")
-    copies = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    salted = many.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
+    copies = few.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_by_chunk(
+    hours: DataFrame, few: DataFrame, keys: Sequence[str], cover: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join large per-series rows, such as models, to rows that have the time ``_chunk`` of their ``ts``.
+
+    ``cover`` is any cheap table with the keys and times of ``hours``. A row of ``few`` is copied once per
+    chunk in it: a short series costs one copy, and a long one stays spread over all its chunks.
+    """
+    chunks = cover.selectExpr(*keys, f"{time_chunk('ts')} AS _chunk").distinct()
+    return hours.join(chunks.join(few, list(keys)), [*keys, "_chunk"], how)
+
+
 def radius_join(centres: DataFrame, points: DataFrame, radius_m: float, spread_by: str) -> DataFrame:
     """Pair each centre with the points within ``radius_m`` and add ``distance_m``.
 
@@ -49,7 +60,7 @@ def radius_join(centres: DataFrame, points: DataFrame, radius_m: float, spread_b
     )
     distance = geo.great_circle_m("_latitude", "_longitude", "latitude", "longitude")
     return (
-        salted_join(located, probes, cube, spread_by, salts=2)
+        salted_join(located, probes, cube, spread_by)
         .selectExpr("* EXCEPT (_x, _y, _z, _latitude, _longitude, latitude, longitude)", f"{distance} AS distance_m")
         .where(f"distance_m <= {radius_m}D")
     )

@@ -18,7 +18,9 @@ def with_previous(
     group = ", ".join(keys)
     bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
     closing = aggregate(bucketed, [*keys, "_bucket"], f"max_by({column}, struct({', '.join(order)})) AS _closing")
-    opening = closing.selectExpr(*keys, "_bucket", f"lag(_closing) OVER (PARTITION BY {group} ORDER BY _bucket) AS _opening")
+    opening = closing.selectExpr(
+        *keys, "_bucket", f"lag(_closing) OVER (PARTITION BY {group} ORDER BY _bucket) AS _opening"
+    )
     previous = f"lag({column}) OVER (PARTITION BY {group}, _bucket ORDER BY {', '.join(order)})"
     return bucketed.join(opening, [*keys, "_bucket"]).selectExpr(
         "* EXCEPT (_bucket, _opening)", f"coalesce({previous}, _opening) AS {name}"

@@ -41,10 +41,13 @@ def _is_outside(value: str, fences: str = "") -> str:
 
 
 def _by_sorting(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    lists = aggregate(rows.repartition(*keys), keys, *(f"sort_array(collect_list({name})) AS {name}" for name in measures))
+    lists = aggregate(
+        rows.repartition(*keys), keys, *(f"sort_array(collect_list({name})) AS {name}" for name in measures)
+    )
     quartiles = (f"{interpolated(p, lambda rank: f'ordered[int({rank})]')} AS {name}" for name, p in _QUARTILES.items())
+    cells = {name: {"ordered": name, "value_count": f"bigint(size({name}))"} for name in measures}
     return (
-        lists.selectExpr(*keys, one_row_each("measure", {name: {"ordered": name, "value_count": f"bigint(size({name}))"} for name in measures}))
+        lists.selectExpr(*keys, one_row_each("measure", cells))
         .where("value_count > 0")
         .selectExpr("*", *quartiles)
         .selectExpr("*", *_FENCES)
@@ -55,7 +58,9 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
 def _by_bracketing(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], spread_by: str) -> DataFrame:
     quartiles = exact_quantiles(rows, keys, measures, _QUARTILES, spread_by).selectExpr("*", *_FENCES)
     summary = "struct(value_count, q1, q3, lower_fence, upper_fence)"
-    fences = aggregate(quartiles, keys, *(f"max(if(measure = '{name}', {summary}, NULL)) AS _{name}" for name in measures))
+    fences = aggregate(
+        quartiles, keys, *(f"max(if(measure = '{name}', {summary}, NULL)) AS _{name}" for name in measures)
+    )
     counts = aggregate(
         salted_join(rows, fences, keys, spread_by),
         keys,

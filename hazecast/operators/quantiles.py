@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.operators.frames import aggregate, one_row_each
 from hazecast.operators.joins import salted_join
+from hazecast.storage.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -23,7 +24,9 @@ def exact_quantiles(
     margin = 2 / SKETCH_ACCURACY
     edges = ", ".join(f"{max(p - margin, 0)}D, {min(p + margin, 1)}D" for p in quantiles.values())
     sketches = (f"percentile_approx({name}, array({edges}), {SKETCH_ACCURACY}) AS _{name}" for name in measures)
-    cells = salted_join(rows, aggregate(rows, keys, *sketches), keys, spread_by).selectExpr(
+    # A sketch that is computed again after a lost executor can differ, and all tasks need the same brackets.
+    fixed = materialize(aggregate(rows, keys, *sketches), "quantile-brackets")
+    cells = salted_join(rows, fixed, keys, spread_by).selectExpr(
         *keys, one_row_each("measure", {name: {"value": name, "edges": f"_{name}"} for name in measures})
     )
     brackets = [(f"edges[{2 * number}]", f"edges[{2 * number + 1}]") for number in range(len(quantiles))]

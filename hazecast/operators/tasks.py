@@ -15,7 +15,7 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def as_columns(batch: pa.RecordBatch, names: Sequence[str], dtype: type = np.float64) -> np.ndarray:
+def as_columns(batch: pa.RecordBatch | pa.Table, names: Sequence[str], dtype: type = np.float64) -> np.ndarray:
     """One array per named column, stacked, with null as NaN."""
     return np.array([batch[name].to_numpy(zero_copy_only=False) for name in names], dtype)
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.features.definitions import FEATURES
 from hazecast.jobs.experiments import run_comparison, run_tuning
 from hazecast.jobs.retrain import WeeklyRetrain
-from hazecast.jobs.train import Training, forecast_with, read_features, run_city_training, run_training
+from hazecast.jobs.train import Training, read_features, run_city_training, run_training
 from hazecast.models import ridge, rolling_origin, seasonal
+from hazecast.models.evaluation import score_series_models
 from hazecast.models.search import TRIAL_COUNT
 from hazecast.models.splits import TrainingMatrix
 from hazecast.plans.master import RUN_DATE
 from hazecast.plans.staging import staged_features
-from hazecast.sources.inputs import existing_input_path, read_input
+from hazecast.serving import trained
+from hazecast.sources.inputs import existing_input_path, read_input, read_inputs
 from hazecast.storage.scratch import scratch_path
 from hazecast.storage.table import write_table
 from hazecast.tracking.aliases import CHAMPION
@@ -37,10 +39,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for all holdout rows by the final model, after it has been saved and loaded as champion."""
-    registry = _fresh_registry(spark)
-    training = run_training(staged_features(spark, data_dir), registry, cross_validate=False)
-    registry.set_alias(CHAMPION, training.version)
-    return forecast_with(registry, training.matrix.test, ["city_id", "ts", "target"])
+    registry, training = _crowned(spark, data_dir)
+    return trained.forecast_rows(registry, training.matrix.test, ["city_id", "ts", "target"])
+
+
+def pooled_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to all accepted requests by a newly trained all-city champion, also where a city has no model."""
+    registry, _ = _crowned(spark, data_dir)
+    return trained.answer_requests(registry, *read_inputs(spark, data_dir, "forecast_requests", "hourly_master"))
 
 
 def boosted_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +73,7 @@ def weekly_retrain(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved scaling and weights of the ridge baseline, fitted on all cities' training rows."""
     matrix = TrainingMatrix.of(read_features(spark, staged_features(spark, data_dir)))
-    pooled = matrix.rows.selectExpr("*", "0 AS pool")
-    model = ridge.fit_ridge(pooled, "pool", matrix.features, [matrix.split.test_segment])
+    model = ridge.fit_pooled(matrix, [matrix.split.test_segment])
     return write_table(ridge.coefficients(model, matrix.features), scratch_path(spark, "ridge"))
 
 
@@ -92,9 +97,21 @@ def pretrained_forecaster_backtest(spark: SparkSession, data_dir: str) -> DataFr
     return rolling_origin.token_model_backtest(read_input(spark, data_dir, "hourly_master"))
 
 
+def series_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the holdout errors of the three models that need nothing but its PM2.5 series, ranked."""
+    return score_series_models(read_input(spark, data_dir, "hourly_master"))
+
+
 def _fresh_registry(spark: SparkSession) -> Registry:
     return Registry(spark, scratch_path(spark, "registry"))
 
 
 def _final_fit(spark: SparkSession, data_dir: str) -> Training:
     return run_training(staged_features(spark, data_dir), _fresh_registry(spark), cross_validate=False, register=False)
+
+
+def _crowned(spark: SparkSession, data_dir: str) -> tuple[Registry, Training]:
+    registry = _fresh_registry(spark)
+    training = run_training(staged_features(spark, data_dir), registry, cross_validate=False)
+    registry.set_alias(CHAMPION, training.version)
+    return registry, training

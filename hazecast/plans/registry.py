@@ -10,7 +10,7 @@ from hazecast.tracking import aliases, pruning, runs
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and spread of every run's fold scores, to judge its stability over time."""
+    """The mean and spread of every run's fold scores, which show how stable it is over time."""
     return runs.fold_summaries(read_input(spark, data_dir, "training_runs"))
 
 

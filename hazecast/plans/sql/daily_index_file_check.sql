@@ -1,5 +1,6 @@
 WITH outcomes AS (
-    SELECT file_id, CASE WHEN utc_date IS NULL THEN 1 WHEN coalesce(index_cell, '') IN ('', 'N/A', 'n/a', '-', '--') THEN 2
+    SELECT file_id, CASE WHEN utc_date IS NULL THEN 1
+           WHEN coalesce(index_cell, '') IN ('', 'N/A', 'n/a', '-', '--') THEN 2
                          WHEN pm25 IS NULL THEN 3 ELSE 4 END AS outcome
     FROM {index_lines}
 )

@@ -14,13 +14,16 @@ WITH times AS (SELECT DISTINCT city_id, prediction_time FROM $points), near AS (
            arg_min(pm25, (abs(age - 172800), ts)) FILTER (abs(age - 172800) <= 1800) AS pm25_lag_48h,
            arg_min(pm25, (abs(age - 259200), ts)) FILTER (abs(age - 259200) <= 1800) AS pm25_lag_72h,
            avg(pm25) FILTER (age <= 6 * 3600) AS pm25_roll_6h_mean,
-           if(count(pm25) FILTER (age <= 6 * 3600) = 1, 0, stddev_samp(pm25) FILTER (age <= 6 * 3600)) AS pm25_roll_6h_std,
+           if(count(pm25) FILTER (age <= 6 * 3600) = 1, 0,
+               stddev_samp(pm25) FILTER (age <= 6 * 3600)) AS pm25_roll_6h_std,
            max(pm25) FILTER (age <= 6 * 3600) AS pm25_roll_6h_max,
            avg(pm25) FILTER (age <= 12 * 3600) AS pm25_roll_12h_mean,
-           if(count(pm25) FILTER (age <= 12 * 3600) = 1, 0, stddev_samp(pm25) FILTER (age <= 12 * 3600)) AS pm25_roll_12h_std,
+           if(count(pm25) FILTER (age <= 12 * 3600) = 1, 0,
+               stddev_samp(pm25) FILTER (age <= 12 * 3600)) AS pm25_roll_12h_std,
            max(pm25) FILTER (age <= 12 * 3600) AS pm25_roll_12h_max,
            avg(pm25) FILTER (age <= 24 * 3600) AS pm25_roll_24h_mean,
-           if(count(pm25) FILTER (age <= 24 * 3600) = 1, 0, stddev_samp(pm25) FILTER (age <= 24 * 3600)) AS pm25_roll_24h_std,
+           if(count(pm25) FILTER (age <= 24 * 3600) = 1, 0,
+               stddev_samp(pm25) FILTER (age <= 24 * 3600)) AS pm25_roll_24h_std,
            max(pm25) FILTER (age <= 24 * 3600) AS pm25_roll_24h_max
     FROM near GROUP BY city_id, prediction_time
 ), grid AS (

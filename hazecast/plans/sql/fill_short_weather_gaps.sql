@@ -3,7 +3,8 @@ WITH gaps AS (
            max(ts) FILTER (possible IS NOT NULL) OVER earlier AS since,
            coalesce(min(ts) FILTER (possible IS NOT NULL) OVER later - INTERVAL 1 HOUR, max(ts) OVER later) AS through
     FROM {possible_cells} WHERE measure IN ('temperature', 'humidity', 'wind_speed', 'pressure')
-    WINDOW earlier AS (PARTITION BY city_id, measure ORDER BY ts), later AS (PARTITION BY city_id, measure ORDER BY ts DESC)
+    WINDOW earlier AS (PARTITION BY city_id, measure ORDER BY ts),
+        later AS (PARTITION BY city_id, measure ORDER BY ts DESC)
 ), filled AS (
     SELECT *, coalesce(possible, if(epoch(through) - epoch(since) <= 3 * 3600, before, NULL)) AS value FROM gaps
 )

@@ -7,7 +7,8 @@ WITH cells AS (
 ), totals AS (
     SELECT t.city_id, t.prediction_time, alias, version AS model_version,
            round(base_score + coalesce(sum(CASE WHEN value IS NULL THEN tree.missing
-                                                WHEN value <= tree.threshold THEN tree.low ELSE tree.high END), 0), 2) AS pm25
+                                                WHEN value <= tree.threshold THEN tree.low ELSE tree.high END), 0),
+                                                    2) AS pm25
     FROM (SELECT DISTINCT city_id, prediction_time FROM $features) t
     JOIN (SELECT * EXCLUDE (trees), unnest(list_append(trees, NULL)) AS tree FROM {alias_holders}) USING (city_id)
     LEFT JOIN cells ON cells.city_id = t.city_id AND cells.prediction_time = t.prediction_time AND name = tree.feature

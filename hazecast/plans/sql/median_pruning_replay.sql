@@ -11,6 +11,7 @@ WITH RECURSIVE trials AS (
                       AND list_min(means[1:k]) - list_median([other[k] FOR other IN completed]) > 1e-9][1] AS stop
           FROM replay r JOIN trials t ON t.session_id = r.session_id AND t.turn = r.turn + 1)
 )
-SELECT run_id, session_id, seq, if(stop IS NULL, 'complete', 'pruned') AS state, coalesce(stop, 5)::INTEGER AS folds_run,
+SELECT run_id, session_id, seq, if(stop IS NULL, 'complete', 'pruned') AS state,
+       coalesce(stop, 5)::INTEGER AS folds_run,
        means[folds_run] AS running_rmse
 FROM trials JOIN replay USING (session_id, turn)

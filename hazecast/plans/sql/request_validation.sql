@@ -9,7 +9,8 @@ WITH parts AS (
     FROM parts
 )
 SELECT request_id, city_id,
-       CASE WHEN timestamp_text IS NULL THEN 'ok' WHEN stated IS NULL THEN 'malformed' WHEN part.zone = '' THEN 'no_zone'
+       CASE WHEN timestamp_text IS NULL THEN 'ok' WHEN stated IS NULL THEN 'malformed'
+           WHEN part.zone = '' THEN 'no_zone'
             WHEN stated > received_at + INTERVAL 7 DAY THEN 'too_far_ahead' WHEN stated < '2020-12-01' THEN 'too_old'
             ELSE 'ok' END AS status,
        if(status = 'ok', coalesce(stated, date_trunc('hour', received_at)), NULL) AS prediction_time,

@@ -7,7 +7,8 @@ WITH trials AS (SELECT *, round(cv_mean_rmse, 6) AS score FROM {run_scores} WHER
            WHERE regexp_full_match(value, '\s*[+-]?\d+\s*'))
     ON name IN ('max_depth', 'num_leaves', 'min_child_samples', 'n_estimators') USING max(number)
 ), fractions AS (
-    PIVOT (SELECT run_id AS best_run_id, name, try_cast(value AS DOUBLE) AS number FROM {run_params} WHERE isfinite(number))
+    PIVOT (SELECT run_id AS best_run_id, name, try_cast(value AS DOUBLE) AS number FROM {run_params}
+        WHERE isfinite(number))
     ON name IN ('learning_rate', 'subsample', 'colsample_bytree', 'reg_alpha', 'reg_lambda') USING max(number)
 )
 SELECT *

@@ -1,5 +1,6 @@
 WITH sizes AS (
-    SELECT city_id, list(ts ORDER BY ts) AS times, count(*) AS n, floor(0.8 * n)::BIGINT AS m, m // 2 AS f, (m - f) // 5 AS s
+    SELECT city_id, list(ts ORDER BY ts) AS times, count(*) AS n, floor(0.8 * n)::BIGINT AS m, m // 2 AS f,
+           (m - f) // 5 AS s
     FROM {build_features_leak_free} GROUP BY city_id
 )
 SELECT city_id, if(k = 6, 'test', 'fold_' || k) AS stage, if(k = 6, m, f + (k - 1) * s) AS fit_rows,

@@ -1 +1 @@
-"""Answering forecast requests with the registry's stored models."""
+"""Answering forecast requests with registered models."""

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from hazecast.features.definitions import FEATURES
 from hazecast.functions import aqi
 from hazecast.functions.values import quoted
-from hazecast.operators.chunks import time_chunk
 from hazecast.operators.frames import computed_once
 
 
@@ -31,23 +30,15 @@ def compile_models(holders: DataFrame) -> DataFrame:
     )
 
 
-def with_models(features: DataFrame, models: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach each city's compiled models to feature rows that lie in time chunks.
-
-    ``hours`` is any cheap table that covers the rows' cities and times. A model is copied once per chunk
-    of it, so the feature rows stay where they are and a busy city stays spread over its chunks.
-    """
-    chunks = hours.selectExpr("city_id", f"{time_chunk('ts')} AS _chunk").distinct()
-    return features.join(chunks.join(models, "city_id"), ["city_id", "_chunk"], how)
-
-
 def with_forecast(rows: DataFrame) -> DataFrame:
     """Replace the model columns of feature rows by ``pm25_predicted`` and its ``aqi_category``.
 
     Both are null in rows without a model.
     """
     missing = (f"if({name} IS NULL, if_missing[{slot}], 0D)" for slot, name in enumerate(FEATURES))
-    vectors = rows.selectExpr("*", computed_once(vector=f"array({', '.join(FEATURES)})", known=" + ".join(["start", *missing])))
+    vectors = rows.selectExpr(
+        "*", computed_once(vector=f"array({', '.join(FEATURES)})", known=" + ".join(["start", *missing]))
+    )
     forecast = """aggregate(splits, known, (total, split) ->
                       if(vector[split.slot] <= split.threshold, total + split.if_low, total))"""
     scored = vectors.selectExpr("*", computed_once(pm25_predicted=f"round({forecast}, 2)"))

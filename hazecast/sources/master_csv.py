@@ -21,7 +21,7 @@ def write_master_csv(master: DataFrame, folder: str, file_rows: int = FILE_ROWS)
     """Export to a new folder. A city's rows carry only the measures for which it has a value.
 
     Cities with the same columns, their layout, share files of about ``file_rows`` rows. All layouts are
-    written in one pass, as text with the header sorted to the top of each file.
+    written in one pass, as whole lines with the header sorted to the top of each file.
     """
     rows = master.selectExpr(*HOUR_KEY, *without_nans(MEASURES))
     cities = aggregate(rows, ["city_id"], f"bit_and({null_mask(MEASURES)}) AS layout", "count(*) AS row_count")
@@ -44,15 +44,17 @@ def write_master_csv(master: DataFrame, folder: str, file_rows: int = FILE_ROWS)
         "true AS is_data",
         line("city_id", time_text, *(f"coalesce(string({name}), '')" for name in MEASURES)),
     )
-    ordered = union_all([headers, lines]).repartition("layout", "part").sortWithinPartitions("layout", "part", "is_data")
-    ordered.drop("is_data").write.partitionBy("layout", "part").text(folder)
+    file_key = ("layout", "part")
+    ordered = union_all([headers, lines]).repartition(*file_key).sortWithinPartitions(*file_key, "is_data")
+    ordered.drop("is_data").write.partitionBy(*file_key).csv(folder, sep="\t")
 
 
-def read_master_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_master_csv(spark: SparkSession, folder: str, city_id: int | None = None) -> DataFrame:
     """Read all files below ``folder`` into the master's schema, matching columns by each file's own header.
 
     Empty cells and absent columns are null, and ``file_measures`` counts the measure columns of the row's
     file. A file without the key columns, or a line without a valid key, fails the read. Cells are not quoted.
+    With ``city_id``, the files hold that one city and need no such column.
     """
     files.require(spark, folder, "master CSV folder")
     lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
@@ -61,7 +63,7 @@ def read_master_csv(spark: SparkSession, folder: str) -> DataFrame:
         "value AS line",
     )
     headers = materialize(_column_positions(lines), "csv-headers")
-    for name in _KEY_COLUMNS:
+    for name in _KEY_COLUMNS if city_id is None else ["timestamp"]:
         lacking = headers.where(f"{name}_at < 0").select("file").first()
         if lacking:
             raise MissingInputError(f"{lacking.file} has no {name} column")
@@ -74,8 +76,9 @@ def read_master_csv(spark: SparkSession, folder: str) -> DataFrame:
     def required(name: str, value: str) -> str:
         return f"coalesce({value}, raise_error(concat('no valid {name} in master CSV line: ', line)))"
 
+    city = required("city_id", "try_cast(get(cells, city_id_at) AS bigint)") if city_id is None else f"{city_id}L"
     return cells.selectExpr(
-        f"{required('city_id', 'try_cast(get(cells, city_id_at) AS bigint)')} AS city_id",
+        f"{city} AS city_id",
         f"{required('timestamp', clock.parse_instant('trim(get(cells, timestamp_at))', _TIME_PATTERN))} AS ts",
         *(f"{nan_as_null(_number(f'get(cells, {name}_at)'))} AS {name}" for name in MEASURES),
         f"{' + '.join(f'int({name}_at >= 0)' for name in MEASURES)} AS file_measures",

@@ -25,7 +25,8 @@ def write_pages(records: DataFrame, folder: str) -> None:
         placed = records.selectExpr("*", "0 AS document")
     else:
         numbered = records.selectExpr("*", "monotonically_increasing_id() AS number")
-        placed = salted_join(numbered, oversized, PAGE_KEY, "number", "left").selectExpr("*", "number % documents AS document")
+        sized = salted_join(numbered, oversized, PAGE_KEY, "number", "left")
+        placed = sized.selectExpr("*", "number % documents AS document")
     pages = aggregate(
         placed,
         [*PAGE_KEY, "document"],

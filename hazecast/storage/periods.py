@@ -9,11 +9,6 @@ from pyspark.sql import DataFrame
 from hazecast.functions import clock
 
 
-def is_among(day: str, dates: Collection[date | str]) -> str:
-    listed = ", ".join(f"DATE '{one}'" for one in sorted(dates))
-    return f"({day} IN ({listed}))" if dates else "false"
-
-
 @dataclass(frozen=True)
 class Periods:
     """Periods of ``days`` days of a timestamp or date column. Each is named by its first date."""
@@ -37,7 +32,8 @@ class Periods:
         if not starts:
             return "false"
         earliest = f"DATE '{min(starts)}'" if self.is_date else clock.instant(min(starts))
-        return f"({self.column} >= {earliest} AND {is_among(self.start, starts)})"
+        listed = ", ".join(f"DATE '{start}'" for start in sorted(starts))
+        return f"({self.column} >= {earliest} AND {self.start} IN ({listed}))"
 
     def shifted(self, starts: Collection[date], steps: int) -> set[date]:
         return {start + timedelta(days=steps * self.days) for start in starts}

@@ -11,19 +11,19 @@ running readers are safe; removing them is left to the storage's retention rules
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.errors import ConfigurationError
-from hazecast.operators.frames import frame_of
+from hazecast.operators.frames import frame_of, union_all
 from hazecast.storage import files
-from hazecast.storage.periods import Periods, is_among
+from hazecast.storage.periods import Periods
 from hazecast.storage.scratch import cached
 
 Notes = Mapping[str, Any] | None
@@ -43,6 +43,10 @@ class Folder:
     periods: list[str] | None = None
     replaced: list[str] = field(default_factory=list)
 
+    def below(self, table_path: str) -> str:
+        """The full path. A table's own folders are stored relative to it, so that it can be moved."""
+        return f"{table_path}/{self.path}" if self.path.startswith("data/") else self.path
+
     @property
     def is_used_up(self) -> bool:
         return self.periods is not None and set(self.periods).issubset(self.replaced)
@@ -61,9 +65,9 @@ class Version:
 class Table:
     """An output table at ``path``, for one writer at a time.
 
-    ``seed`` names existing Parquet data that the table starts from. It is read in place and never changed;
-    a period is copied only when it is first rewritten. ``notes`` given to a write become visible together
-    with its rows, which lets a restarted job see what it has done already.
+    ``seed`` names existing Parquet data, or another table, to start from. It is read in place and never
+    changed; a period is copied only when it is first rewritten. ``notes`` given to a write become visible
+    together with its rows, which lets a restarted job see what it has done already.
     """
 
     def __init__(
@@ -83,9 +87,7 @@ class Table:
     def version(self) -> Version:
         names = files.list_names(self.spark, f"{self.path}/versions")
         if not names:
-            if set(files.list_names(self.spark, self.path)) - {"data", "versions"} or files.is_file(self.spark, self.path):
-                raise ConfigurationError(f"{self.path} holds other data; choose a new path, and that data as its seed")
-            return Version(0, [Folder(files.qualified(self.spark, self._seed))] if self._seed else [], self.periods, {})
+            return self._first_version()
         stored = files.read_json(self.spark, f"{self.path}/versions/{names[-1]}")
         periods = Periods(**stored["periods"]) if stored["periods"] else self.periods
         if self.periods not in (None, periods):
@@ -111,28 +113,41 @@ class Table:
             kept = [replace(folder, replaced=sorted(touched.union(folder.replaced))) for folder in version.folders]
             self._commit(version, kept, change(self._read(version, touched)), notes, len(touched) > FEW_PERIODS)
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None) -> None:
+    def merge(
+        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None
+    ) -> None:
         """Store ``combine(stored, incoming)`` for the periods that ``incoming`` touches."""
         with cached(incoming):
             self.rewrite(self.periods.of(incoming), lambda stored: combine(stored, incoming), notes)
 
+    def _first_version(self) -> Version:
+        foreign = set(files.list_names(self.spark, self.path)) - {"data", "versions"}
+        if foreign or files.is_file(self.spark, self.path):
+            raise ConfigurationError(f"{self.path} holds other data; choose a new path, and that data as its seed")
+        if self._seed is None:
+            return Version(0, [], self.periods, {})
+        seed = files.qualified(self.spark, self._seed)
+        if not is_table(self.spark, seed):
+            return Version(0, [Folder(seed)], self.periods, {})
+        origin = Table(self.spark, seed, self.schema, self.periods).version()
+        return Version(0, [replace(folder, path=folder.below(seed)) for folder in origin.folders], origin.periods, {})
+
     def _read(self, version: Version, wanted: set[str] | None) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        parts, whole = [], []
+        paths_by_filter = defaultdict(list)
         for folder in version.folders:
+            path = folder.below(self.path)
             if folder.periods is not None:
                 held = set(folder.periods).difference(folder.replaced)
-                if starts := held if wanted is None else held & wanted:
-                    parts.append(reader.parquet(folder.path).where(is_among("period_start", starts)).drop("period_start"))
+                starts = sorted(held if wanted is None else held & wanted)
+                paths_by_filter["true"] += [f"{path}/period_start={start}" for start in starts]
             elif wanted is not None:
-                parts.append(reader.parquet(folder.path).where(version.periods.among(wanted.difference(folder.replaced))))
-            elif folder.replaced:
-                parts.append(reader.parquet(folder.path).where(f"NOT {version.periods.among(folder.replaced)}"))
+                paths_by_filter[version.periods.among(wanted.difference(folder.replaced))].append(path)
             else:
-                whole.append(folder.path)
-        if whole:
-            parts.append(reader.parquet(*whole))
-        return reduce(DataFrame.unionByName, parts) if parts else frame_of(self.spark, [], self.schema)
+                kept = f"NOT {version.periods.among(folder.replaced)}" if folder.replaced else "true"
+                paths_by_filter[kept].append(path)
+        reader = self.spark.read.schema(self.schema)
+        parts = [reader.parquet(*paths).where(kept) for kept, paths in paths_by_filter.items() if paths]
+        return union_all(parts or [frame_of(self.spark, [], self.schema)]).selectExpr(*self.schema.names)
 
     def _commit(self, version: Version, kept: list[Folder], rows: DataFrame, notes: Notes, gather: bool = True) -> None:
         folders = [folder for folder in (*kept, self._write(rows, version.periods, gather)) if not folder.is_used_up]
@@ -140,20 +155,25 @@ class Table:
         files.publish_json(self.spark, f"{self.path}/versions/{following.number:08d}.json", asdict(following))
 
     def _write(self, rows: DataFrame, periods: Periods | None, gather: bool) -> Folder:
-        path = files.qualified(self.spark, f"{self.path}/data/{uuid.uuid4().hex}")
+        folder = Folder(f"data/{uuid.uuid4().hex}")
+        path = folder.below(self.path)
         if periods is None:
             rows.selectExpr(*self.schema.names).write.parquet(path)
-            return Folder(path)
+            return folder
         dated = rows.selectExpr(*self.schema.names, f"{periods.start} AS period_start")
         if gather:
             dated = dated.hint("rebalance", "period_start")
         dated.write.partitionBy("period_start").parquet(path)
-        return Folder(path, [name.removeprefix("period_start=") for name in files.list_names(self.spark, path)])
+        return Folder(folder.path, [name.removeprefix("period_start=") for name in files.list_names(self.spark, path)])
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    return bool(files.list_names(spark, f"{path}/versions"))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, description: str = "table") -> DataFrame:
     """Read plain Parquet data or a :class:`Table` with a declared schema; fail clearly if neither is there."""
-    if files.list_names(spark, f"{path}/versions"):
+    if is_table(spark, path):
         return Table(spark, path, schema).read()
     files.require(spark, path, description)
     return spark.read.schema(schema).parquet(path)

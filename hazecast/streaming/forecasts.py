@@ -38,7 +38,11 @@ class HourlyForecasts(StreamJob):
         """
         self.master.apply(batch)
         earliest = aggregate(batch.rows, ["city_id"], "min(ts) AS earliest")
-        issued = self.table.read().selectExpr("city_id", "prediction_time AS ts")
+        touched = Periods("ts", self.table.periods.days).of(batch.rows)
+        if not touched:
+            return
+        recent = self.table.read().where(f"prediction_time >= {clock.instant(min(touched))}")
+        issued = recent.selectExpr("city_id", "prediction_time AS ts")
         outdated = salted_join(issued, earliest, ["city_id"], "ts").where("ts >= earliest").drop("earliest")
         anchors = outdated.unionByName(batch.rows.select(*HOUR_KEY)).distinct()
         forecasts = forecast_at(anchors, self.master.read(), self.versions).selectExpr(

@@ -90,7 +90,10 @@ def replay_promotions(versions: DataFrame, runs: DataFrame, threshold: float = P
     )
     beats_latest = _beats("next.test_rmse", "try_element_at(crowned, -1).test_rmse", threshold)
     promotions = aggregate(
-        blocks, ["city_id"], "sort_array(flatten(collect_list(contenders))) AS contenders", "collect_list(block) AS blocks"
+        blocks,
+        ["city_id"],
+        "sort_array(flatten(collect_list(contenders))) AS contenders",
+        "collect_list(block) AS blocks",
     ).selectExpr(
         "city_id",
         "blocks",

@@ -117,11 +117,16 @@ class Registry:
                          WHEN city_id = {city_id} THEN nullif(alias, {quoted([alias])}) ELSE alias END"""
         self.versions.overwrite(versions.selectExpr("* EXCEPT (alias)", f"{moved} AS alias"))
 
+    def holders(self, alias: str = CHAMPION) -> DataFrame:
+        """Per city, the saved model that holds the alias, with its ``version``."""
+        holders = alias_holders(self.versions.read(), [alias]).select("city_id", "run_id", "version")
+        return self.models.read().join(holders, ["city_id", "run_id"])
+
     def load(self, alias: str = CHAMPION, city_id: int = ALL_CITIES) -> Forecaster:
-        holder = alias_holders(self.versions.read().where(f"city_id = {city_id}"), [alias]).first()
-        if holder is None:
+        stored = self.holders(alias).where(f"city_id = {city_id}").toArrow()
+        if not stored.num_rows:
             raise ModelNotFoundError(f"no version in {self.folder} holds the alias {alias!r}; train and promote one")
-        return Forecaster.from_arrow(self.models.read().where(f"run_id = {quoted([holder.run_id])}").toArrow())
+        return Forecaster.from_arrow(stored)
 
 
 def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -66,7 +66,10 @@ def leaderboards(runs: DataFrame) -> DataFrame:
     scores = {name: metric(name) for name in ("test_rmse", "test_mae", "test_r2")}
     finished = runs.where("experiment = 'comparison' AND status = 'FINISHED'").selectExpr("*", computed_once(**scores))
     placed = number_within(
-        finished.where("test_rmse IS NOT NULL"), ["session_id"], ["test_rmse", "seq", "run_id"], "rint(test_rmse * 1000)"
+        finished.where("test_rmse IS NOT NULL"),
+        ["session_id"],
+        ["test_rmse", "seq", "run_id"],
+        "rint(test_rmse * 1000)",
     )
     return with_fold_scores(placed).selectExpr(
         "session_id",

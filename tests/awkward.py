@@ -28,7 +28,8 @@ INDEX_FILES = [
     " Date\t, PM25 \r\n3/1/2025, 0\r\n03/02/2025,50\r\n\r\n 3/3/2025 ,50.5\r\n3/4/2025,51\r\n3/5/2025,500\r\n",
     "date,pm25\n2025-03-24,501\n2025-03-24,-1\n2025-03-24,77\n2025-03-24,77\n2025-03-24,+120.25\n2025-03-25,NaN",
     "o3,date,pm25\n1,2025-02-29,10\n1,2/30/2025,10\n1,13/1/2025,10\n1,2025-3-1,10\n1\n,,\n1,2025-03-06\n1,2/29/2024,.5",
-    "date,pm25\n2025-03-07,N/A\n2025-03-07, n/a\n2025-03-07,-\n2025-03-07,--\n2025-03-07,NA\n2025-03-07,1e2\n2025-03-07,5d",
+    "date,pm25\n2025-03-07,N/A\n2025-03-07, n/a\n2025-03-07,-\n2025-03-07,--",
+    "date,pm25\n2025-03-07,NA\n2025-03-07,1e2\n2025-03-07,5d",
 ]
 
 REQUEST_TEXTS = [
@@ -79,10 +80,13 @@ class _Builder:
         records = []
         for station in range(1, 260):
             lat, lon = PLACES[self.pick(1, 1, 1, 2, 3, 4, 5)]
-            lon = self.random.uniform(-180, 180) if lat > 89 else (lon + self.random.uniform(-0.3, 0.3) + 180) % 360 - 180
+            scatter = 180 if lat > 89 else 0.3
+            lon = (lon + self.random.uniform(-scatter, scatter) + 180) % 360 - 180
             place = {"latitude": self.mostly(lat + self.random.uniform(-0.3, 0.3), None, NAN, -999.0), "longitude": lon}
             sensors = [
-                self.mostly({"id": self.mostly(self.pick(1, 2, 3), None), "parameter": self.mostly({"name": name}, None)}, None)
+                self.mostly(
+                    {"id": self.mostly(self.pick(1, 2, 3), None), "parameter": self.mostly({"name": name}, None)}, None
+                )
                 for name in self.random.choices(["pm25", "PM25", "o3", " co", "so2", None], k=4)
             ]
             records.append({
@@ -98,7 +102,8 @@ class _Builder:
         for _ in range(2500):
             days_back = self.pick(0, 7, 14, 21, 90)
             moment = RUN_TIME - timedelta(days=days_back) + timedelta(minutes=15 * self.random.randint(-120, 40))
-            text = f"{moment:%Y-%m-%dT%H:%M:%S}{self.mostly('', '.5', '.000001')}{self.mostly('Z', '', '+05:45', '-03:00')}"
+            fraction, zone = self.mostly("", ".5", ".000001"), self.mostly("Z", "", "+05:45", "-03:00")
+            text = f"{moment:%Y-%m-%dT%H:%M:%S}{fraction}{zone}"
             name = self.mostly("pm25", "PM10", "co", "No2", "o3", "so2", "pm25 ", share=0.4)
             records.append({
                 "city_id": self.pick(1, 1, 2, 99),
@@ -106,7 +111,9 @@ class _Builder:
                 "sensor_id": self.pick(1, 2),
                 "pulled_at": RUN_TIME + timedelta(days=self.pick(0, -7), microseconds=self.pick(0, 1)),
                 "page": self.pick(1, 2),
-                "period": self.mostly({"datetime_from": {"utc": self.mostly(text, *BROKEN_TIMES)}}, None, {}, share=0.03),
+                "period": self.mostly(
+                    {"datetime_from": {"utc": self.mostly(text, *BROKEN_TIMES)}}, None, {}, share=0.03
+                ),
                 "value": self.mostly(self.number(), 999.9),
                 "parameter": self.mostly({"name": name}, None, {"name": ""}),
                 "param_name": self.mostly(name, None, "", "o3", share=0.3),
@@ -115,14 +122,19 @@ class _Builder:
 
     def answer(self, number):
         start = RUN_TIME - timedelta(days=self.pick(1, 5, 8, 13, 20, 366, 371))
-        head = {"response_id": number, "city_id": self.pick(1, 2, 99), "pulled_at": RUN_TIME - timedelta(days=number % 2)}
+        head = {
+            "response_id": number, "city_id": self.pick(1, 2, 99), "pulled_at": RUN_TIME - timedelta(days=number % 2)
+        }
         return head, [start + timedelta(hours=self.random.randint(0, 47)) for _ in range(40)]
 
     def weather_responses(self):
         records = []
         for number in range(60):
             head, times = self.answer(number)
-            texts = [self.mostly(f"{time:%Y-%m-%dT%H:%M}", None, "", "2025-03-32T00:00", "2025-03-20T10:00:00") for time in times]
+            texts = [
+                self.mostly(f"{time:%Y-%m-%dT%H:%M}", None, "", "2025-03-32T00:00", "2025-03-20T10:00:00")
+                for time in times
+            ]
             lists = {
                 variable: self.mostly([self.number(share=0.5) for _ in range(self.pick(0, 30, 40, 50))], None)
                 for variable in ("temperature_2m", "relative_humidity_2m", "wind_speed_10m", "surface_pressure")
@@ -138,7 +150,9 @@ class _Builder:
             entries = [
                 {
                     "dt": self.mostly(int(time.timestamp()) + self.pick(0, 0, 1800, 3599), None, -1),
-                    "components": self.mostly({name: self.number() for name in ("pm2_5", "pm10", "co", "no2", "o3")}, None),
+                    "components": self.mostly(
+                        {name: self.number() for name in ("pm2_5", "pm10", "co", "no2", "o3")}, None
+                    ),
                 }
                 for time in times
             ]
@@ -209,11 +223,20 @@ class _Builder:
 
         records = []
         for number in range(500):
-            folds = [(f"cv_fold_{fold}_rmse", self.mostly(self.pick(8, 9, 9.5, 12), None, NAN, share=0.02)) for fold in (3, 1, 2, 3, 4, 5)]
-            tests = [("test_rmse", self.mostly(self.pick(25.0, 24.0, 23.5, 23.04, 10.0, 9.6), None, NAN, 0.0, -1.0)) for _ in range(2)]
+            folds = [
+                (f"cv_fold_{fold}_rmse", self.mostly(self.pick(8, 9, 9.5, 12), None, NAN, share=0.02))
+                for fold in (3, 1, 2, 3, 4, 5)
+            ]
+            tests = [
+                ("test_rmse", self.mostly(self.pick(25.0, 24.0, 23.5, 23.04, 10.0, 9.6), None, NAN, 0.0, -1.0))
+                for _ in range(2)
+            ]
             params = [
                 ("feature_cols", self.pick(*FEATURE_LISTS)),
-                *((name, self.pick("4", "4.5", " 7 ", "four", "", None, "9" * 12)) for name in ("max_depth", "num_leaves") * 2),
+                *(
+                    (name, self.pick("4", "4.5", " 7 ", "four", "", None, "9" * 12))
+                    for name in ("max_depth", "num_leaves") * 2
+                ),
                 *((name, self.pick("0.05", "5e-3", "1", "NaN", "1d", None)) for name in ("learning_rate", "subsample")),
             ]
             records.append({
@@ -233,7 +256,8 @@ class _Builder:
     def forecast_requests(self):
         offsets = (0, 0, 1, 1799_999_999, 1800_000_000, 1800_000_001, 3599_999_999)
         instants = [
-            hour(self.random.randint(-110, 500) + self.mostly(0, -9000, -30000)) + timedelta(microseconds=self.pick(*offsets))
+            hour(self.random.randint(-110, 500) + self.mostly(0, -9000, -30000))
+            + timedelta(microseconds=self.pick(*offsets))
             for _ in range(700)
         ]
         texts = [*REQUEST_TEXTS, *(instant.isoformat() for instant in instants)]

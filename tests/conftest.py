@@ -54,7 +54,7 @@ def cluster_like(spark):
     """A session that never broadcasts, in a time zone with a half-hour offset and daylight saving time."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     return session
 
 

@@ -68,7 +68,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     inexact = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
-    exact = [field.name for field in expected.schema if field.name not in inexact and not pa.types.is_nested(field.type)]
+    exact = [
+        field.name for field in expected.schema if field.name not in inexact and not pa.types.is_nested(field.type)
+    ]
     actual, expected = (rows.sort_by([(name, "ascending") for name in exact + inexact]) for rows in (actual, expected))
     for name in expected.column_names:
         got, wanted = actual[name], expected[name]

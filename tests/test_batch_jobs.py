@@ -20,7 +20,9 @@ SUNDAY = date(2025, 3, 30)
 
 def test_ingest_goes_on_without_absent_feeds_and_can_be_repeated(spark, tmp_path):
     data = write_inputs(
-        tmp_path, sensor_readings=[], daily_index_files=[{"file_id": 1, "city_id": 1, "content": "date,pm25\n2/1/2025,50"}]
+        tmp_path,
+        sensor_readings=[],
+        daily_index_files=[{"file_id": 1, "city_id": 1, "content": "date,pm25\n2/1/2025,50"}],
     )
     master = master_table(spark, str(tmp_path / "master"))
     for _ in range(2):
@@ -29,6 +31,13 @@ def test_ingest_goes_on_without_absent_feeds_and_can_be_repeated(spark, tmp_path
         assert (summary.nulls["pm25"], summary.nulls["humidity"], master.read().count()) == (0, 24, 24)
 
 
+def test_a_repeated_ingest_rewrites_nothing(spark, small_tables, tmp_path):
+    master = master_table(spark, str(tmp_path / "master"), input_path(small_tables, "hourly_master"))
+    for _ in range(2):
+        ingest.run_ingest(small_tables, master, SUNDAY, feeds=["daily", "weather"])
+    assert master.version().number == 1
+
+
 def test_empty_feeds_leave_the_master_untouched(spark, tmp_path):
     master = master_table(spark, str(tmp_path / "master"))
     assert ingest.run_backfill(write_inputs(tmp_path, grid_responses=[]), master, SUNDAY).rows == 0

@@ -34,7 +34,8 @@ def walk(model, values):
         node = 0
         while tree.feature[node] >= 0:
             value = np.float32(values[tree.feature[node]])
-            node = tree.low_child[node] + (tree.missing_is_high[node] if np.isnan(value) else value > tree.threshold[node])
+            is_high = tree.missing_is_high[node] if np.isnan(value) else value > tree.threshold[node]
+            node = tree.low_child[node] + is_high
         total += leaf_values[node]
     return total
 
@@ -50,7 +51,9 @@ def test_every_split_is_the_best_of_an_exhaustive_search(seed):
         return max(abs(y[rows].sum()) - 3, 0) ** 2 / (rows.sum() + 4)
 
     def check(node, rows, depth):
-        sides = [(rows & (x[:, column] <= edge), rows & (x[:, column] > edge)) for column in range(3) for edge in range(9)]
+        sides = [
+            (rows & (x[:, column] <= edge), rows & (x[:, column] > edge)) for column in range(3) for edge in range(9)
+        ]
         best = max((quality(low) + quality(high) for low, high in sides if min(low.sum(), high.sum()) >= 15), default=0)
         if tree.feature[node] < 0:
             assert depth == 3 or best <= quality(rows)
@@ -113,6 +116,15 @@ def test_growth_stops_after_the_patience_is_used_up(spark, count):
     assert len(model["trees"]) == np.argmin(model["scored_curve"]) + 1 == len(model["scored_curve"]) - 7
 
 
+@pytest.mark.parametrize("count", [1000, 8000])
+def test_with_a_held_out_tail_the_scored_rows_have_no_say(spark, count):
+    rows = noisy_surface(count)
+    spoiled = rows.assign(target=rows.target.where(rows.row_idx < rows.fit_rows, 2.0))
+    honest, blind = (fit(spark, data, tail_share=0.1).to_pylist()[0] for data in (rows, spoiled))
+    assert honest["trees"] == blind["trees"] and honest["fit_rows"] == count * 4 // 5
+    assert honest["rmse"] < 1.4 and blind["r2"] is None
+
+
 def test_a_failing_model_does_not_stop_the_others(spark):
     broken, tiny = noisy_surface(100, seed=1).assign(target=np.inf), noisy_surface(2, seed=2)
     assert sorted(fit(spark, pd.concat([noisy_surface(100), broken, tiny]))["key"].to_pylist()) == [0, 2]

@@ -73,5 +73,7 @@ def test_text_helpers(spark):
 
 def test_sql_functions_are_inlined(spark):
     register_sql_functions(spark)
-    result = spark.sql("SELECT aqi_category(aqi_to_concentration(id * 100)), aqi_banded_category(12.05) FROM range(1, 2)")
+    result = spark.sql(
+        "SELECT aqi_category(aqi_to_concentration(id * 100)), aqi_banded_category(12.05) FROM range(1, 2)"
+    )
     assert tuple(result.first()) == ("Moderate", "Moderate")

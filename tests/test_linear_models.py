@@ -58,7 +58,11 @@ def daily_wave(spark):
     draw = np.random.default_rng(0)
     sizes = {1: 900, 2: 900, 4: 900, 5: 3, 6: 1}
     records = [
-        {"city_id": city, "ts": hour(at), "pm25": 30 * city * np.exp(0.5 * np.sin(at / 12 * np.pi) + draw.normal(0, 0.05))}
+        {
+            "city_id": city,
+            "ts": hour(at),
+            "pm25": 30 * city * np.exp(0.5 * np.sin(at / 12 * np.pi) + draw.normal(0, 0.05)),
+        }
         for city, size in sizes.items()
         for at in range(size)
     ]
@@ -98,6 +102,14 @@ def test_token_model_learns_the_day_from_all_cities(daily_wave):
     assert (result.predicted / result.actual - 1).abs().mean() < 0.08
 
 
+def test_series_models_are_ranked_by_their_own_backtests(spark, awkward_tables):
+    scores = models.series_model_scores(spark, awkward_tables).toPandas().sort_values(["city_id", "place"])
+    medians = stated(awkward_tables, "rolling_origin_backtest").dropna()
+    expected = (medians.predicted - medians.actual).groupby(medians.city_id).agg(rmse).to_dict()
+    assert scores.query("model == 'same_hour_median'").set_index("city_id").rmse.to_dict() == pytest.approx(expected)
+    assert scores.groupby("city_id").rmse.is_monotonic_increasing.all() and scores.model.nunique() == 3
+
+
 def test_token_model_sees_nothing_of_the_chunk_that_it_forecasts(daily_wave):
     altered = daily_wave.selectExpr("city_id", "ts", f"if(ts >= '{hour(744)}', 1D, pm25) AS pm25")
     forecasts = (token_model_backtest(rows).where("chunk <= 2").drop("actual") for rows in (altered, daily_wave))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from hazecast.operators import outliers
 from hazecast.operators.chunks import hours_before, rows_before, split_by_rows, split_by_time
 from hazecast.operators.frames import frame_of
 from hazecast.operators.joins import salted_join
@@ -56,7 +57,9 @@ def test_time_chunks_equal_one_window_per_series(series, tiny_chunks):
 def test_numbering_is_gapless_and_in_order(series):
     numbered, count = number_all(series, ["ts", "city_id"])
     assert [row[2] for row in rows_of(numbered, "ts", "city_id", "row_idx")] == list(range(count)) == list(range(721))
-    per_city = rows_of(number_within(series, ["city_id"], ["x"], "floor(x * 9)"), "city_id", "x", "row_idx", "group_rows")
+    per_city = rows_of(
+        number_within(series, ["city_id"], ["x"], "floor(x * 9)"), "city_id", "x", "row_idx", "group_rows"
+    )
     assert [row[2:] for row in per_city] == [(place, size) for size in (600, 120, 1) for place in range(size)]
 
 
@@ -96,17 +99,30 @@ def test_quantiles_are_exact_for_groups_beyond_the_sketch_size(spark):
         assert quantiles == pytest.approx(np.quantile(values, list(levels.values())), abs=1e-9)
 
 
+def test_large_groups_give_the_same_outliers_as_small_ones(series, monkeypatch):
+    rows = series.selectExpr("*", "pow(x, 9) AS skewed", "double(NULL) AS empty")
+    arguments = (rows, ["city_id"], ["x", "skewed", "empty"], "ts")
+    by_sorting = outliers.outliers(*arguments).toArrow()
+    monkeypatch.setattr(outliers, "SORTED_GROUP_ROWS", 200)
+    assert_same_table(outliers.outliers(*arguments).toArrow(), by_sorting)
+    assert by_sorting.num_rows == 6 and max(by_sorting["outlier_count"].to_pylist()) > 0
+
+
 @pytest.mark.parametrize("blocks", [2, 24])
 def test_trailing_statistics_equal_a_scan_of_the_window(spark, blocks):
     draw = random.Random(2)
     times = [hour(draw.randrange(400) / 4) + timedelta(microseconds=draw.choice([0, 0, 1])) for _ in range(500)]
     readings = [(time, draw.uniform(0, 1000)) for time in times]
     readings += [(hour(200 + at), 999.9) for at in range(40)] + [(hour(300 + at), 999 + at * 1e-6) for at in range(40)]
-    rows = frame_of(spark, [{"key": 1, "ts": ts, "value": value} for ts, value in readings], "key int, ts timestamp, value double")
+    rows = frame_of(
+        spark, [{"key": 1, "ts": ts, "value": value} for ts, value in readings], "key int, ts timestamp, value double"
+    )
     result = rows_of(trailing_stats(rows, ["key"], 24, blocks))
     assert [row[1] for row in result] == sorted({time for time, _ in readings})
     for _, now, count, *stats in result:
         window = [value for time, value in readings if now - timedelta(hours=24) <= time < now]
         spread = statistics.stdev(window) if len(window) > 1 else 0
         assert count == len(window)
-        assert stats == (pytest.approx([statistics.mean(window), spread, max(window)], abs=1e-8) if window else [None] * 3)
+        assert stats == (
+            pytest.approx([statistics.mean(window), spread, max(window)], abs=1e-8) if window else [None] * 3
+        )

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from hazecast.errors import MissingInputError
 from hazecast.history.master import normalized
 from hazecast.history.merge import HourlyFeeds
 from hazecast.settings import HOUR_KEY, MEASURES
-from hazecast.sources import daily_index, sensor_pages, weather
+from hazecast.sources import daily_index, grid, landing, sensor_pages, weather
 from hazecast.sources.inputs import read_input
 from hazecast.sources.master_csv import read_master_csv, write_master_csv
 from hazecast.sources.sensors import classify_records
@@ -28,7 +29,9 @@ def test_any_subset_of_feeds_merges_to_all_columns(spark, awkward_tables, names)
 def test_spreading_a_day_keeps_its_mean_and_faults_are_counted(spark):
     # Made-up files, one with other column names and broken lines.
     contents = ["Day, Index\n2025-02-01,100\n2025-02-02,-\n2025-02-03,err\nsoon,5", "date,pm25\n2025-02-01,1"]
-    index_files = table(spark, "daily_index_files", [{"file_id": 1, "city_id": 1, "content": text} for text in contents])
+    index_files = table(
+        spark, "daily_index_files", [{"file_id": 1, "city_id": 1, "content": text} for text in contents]
+    )
     lines = daily_index.parse_lines(index_files, "Day", "Index")
     hourly = rows_of(daily_index.spread_over_hours(daily_index.daily_concentrations(lines)), "ts", "pm25")
     assert [ts for ts, _ in hourly] == [hour(at) for at in range(24)]
@@ -56,7 +59,7 @@ def test_oversized_pages_continue_in_further_documents(spark, awkward_tables, tm
 def test_csv_files_survive_being_many_and_split(spark, awkward_tables, tmp_path):
     master = read_input(spark, awkward_tables, "hourly_master")
     write_master_csv(master, str(tmp_path / "csv"), file_rows=200)
-    headers = [path.read_text().splitlines()[0] for path in Path(tmp_path).rglob("*.txt")]
+    headers = [path.read_text().splitlines()[0] for path in Path(tmp_path).rglob("*.csv")]
     assert len(headers) > len(set(headers)) and "city_id,timestamp" in headers
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
@@ -74,6 +77,33 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     ]
 
 
+def test_csv_files_of_one_city_need_no_city_column(spark, tmp_path):
+    (tmp_path / "city.csv").write_text("timestamp,pm25\n2025-02-01 00:00:00+00:00,4.5\n")
+    assert rows_of(read_master_csv(spark, str(tmp_path), city_id=7), *HOUR_KEY, "pm25") == [(7, hour(0), 4.5)]
+
+
+def test_downloaded_files_become_the_raw_tables(spark, tmp_path):
+    documents = {
+        "weather_responses": {
+            "hourly_units": {"wind_speed_10m": "km/h"},
+            "hourly": {"time": ["2025-02-01T00:00"], "wind_speed_10m": [36]},
+        },
+        "grid_responses": {"list": [{"dt": int(hour(0).timestamp()), "components": {"pm2_5": 3, "nh3": 1}}]},
+        "stations": {"results": [{"id": 9, "coordinates": {"latitude": 1.5}}, None]},
+    }
+    contents = {name: json.dumps(document, indent=1) for name, document in documents.items()}
+    landed = {}
+    for name, content in (contents | {"daily_index_files": "date,pm25\n2025-02-01,50\n"}).items():
+        (tmp_path / name / "city_id=4").mkdir(parents=True)
+        (tmp_path / name / "city_id=4" / "download").write_text(content)
+        landed[name] = landing.READERS[name](spark, str(tmp_path / name))
+        assert landed[name].dtypes == table(spark, name, []).dtypes
+    assert rows_of(weather.hourly_weather(landed["weather_responses"]), *HOUR_KEY, "wind_speed") == [(4, hour(0), 10)]
+    assert rows_of(grid.hourly_grid(landed["grid_responses"]), *HOUR_KEY, "owm_pm25") == [(4, hour(0), 3)]
+    assert rows_of(landed["stations"], "station_id", "coordinates.latitude") == [(9, 1.5)]
+    assert daily_index.hourly_from_index(landed["daily_index_files"]).where("city_id = 4").count() == 24
+
+
 def test_csv_import_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="folder"):
         read_master_csv(spark, str(tmp_path / "absent"))

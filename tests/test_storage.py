@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -66,6 +67,15 @@ def test_a_table_written_whole_can_later_be_merged_by_period(spark, tmp_path, ro
         Table(spark, str(tmp_path / "t"), SCHEMA, Periods("ts", days=7)).merge(rows({24: 4}), upsert)
 
 
+def test_a_table_can_be_copied_and_can_seed_another(spark, tmp_path, rows):
+    Table(spark, str(tmp_path / "first"), SCHEMA, DAYS).overwrite(rows({0: 1, 24: 2}))
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    branch = Table(spark, str(tmp_path / "branch"), SCHEMA, DAYS, str(tmp_path / "copy"))
+    branch.merge(rows({24: 3}), upsert)
+    assert values_in(branch.read()) == [1, 3]
+    assert not any("/first/" in name for name in branch.read().inputFiles())
+
+
 def test_plain_parquet_data_is_not_taken_for_an_empty_table(spark, tmp_path, rows):
     rows({0: 1}).write.parquet(str(tmp_path / "t"))
     with pytest.raises(ConfigurationError, match="holds other data"):

@@ -10,12 +10,14 @@ import pytest
 from hazecast.errors import EmptyStageError, MissingInputError, ModelNotFoundError
 from hazecast.features.definitions import FEATURES
 from hazecast.jobs.experiments import run_comparison, run_tuning
-from hazecast.jobs.train import forecast_with, read_features, run_city_training, run_training
+from hazecast.jobs.train import read_features, run_city_training, run_training
 from hazecast.models import search
 from hazecast.models.splits import Split, TrainingMatrix
 from hazecast.models.trees import TreeSettings
-from hazecast.plans import models
+from hazecast.plans import models, serving
 from hazecast.plans.staging import staged_features
+from hazecast.serving.trained import answer_requests, forecast_rows
+from hazecast.sources.inputs import read_inputs
 from hazecast.tracking.pruning import MedianRule, search_summaries
 from hazecast.tracking.registry import Registry
 from hazecast.tracking.runs import fold_summaries, leaderboards
@@ -60,7 +62,7 @@ def test_the_loaded_champion_forecasts_like_the_trained_model(trained):
     with pytest.raises(ModelNotFoundError):
         registry.load()
     assert registry.promote().first().decision == "first"
-    forecasts = forecast_with(registry, training.matrix.test, ["row_idx", "target"]).orderBy("row_idx").toPandas()
+    forecasts = forecast_rows(registry, training.matrix.test, ["row_idx", "target"]).orderBy("row_idx").toPandas()
     before_saving = np.array(rows_of(training.model.predict(training.matrix.test, ["row_idx"])))[:, 1]
     assert forecasts.pm25_predicted.to_numpy() == pytest.approx(before_saving, abs=0.005001)
     assert rmse(before_saving - forecasts.target) == pytest.approx(training.stages["test"]["rmse"])
@@ -123,6 +125,23 @@ def test_each_city_gets_its_own_registered_model(spark, medium_tables, medium_fe
     assert len(model.features) < len(FEATURES)
     assert rmse(held_out.predicted - held_out.target) == pytest.approx(scores.test_rmse[city])
 
+    requests, master = read_inputs(spark, medium_tables, "forecast_requests", "hourly_master")
+    answers = answer_requests(registry, requests, master, per_city=True).toPandas().set_index("request_id")
+    asked = serving.point_in_time_features(spark, medium_tables).where(f"city_id = {city}")
+    expected = dict(rows_of(model.predict(asked, ["request_id"])))
+    assert expected and answers.pm25_predicted[answers.city_id == city].to_dict() == pytest.approx(
+        expected, abs=0.005001
+    )
+    assert list(answers.pm25_predicted.notna()) == list(answers.city_id.isin(scores.index))
+
+
+def test_the_pooled_model_answers_every_request_better_than_the_mean(spark, medium_tables):
+    answers = models.pooled_request_forecasts(spark, medium_tables).toArrow().to_pandas()
+    assert sorted(answers.request_id) == sorted(stated(medium_tables, "accepted_requests").request_id)
+    assert answers.pm25_predicted.notna().all()
+    known = answers.merge(stated(medium_tables, "usable_hours").rename(columns={"ts": "forecast_time"}))
+    assert rmse(known.pm25_predicted - known.pm25) < 0.8 * known.pm25.std()
+
 
 def test_drawn_settings_are_distinct_and_within_their_ranges():
     drawn = search.draw_settings(200, seed=42)
@@ -142,7 +161,9 @@ def test_pruned_trials_run_no_further_folds(monkeypatch):
 
     monkeypatch.setattr(search, "_score", look_up_scores)
     trials = search.search(TrainingMatrix(None, (), (0, 1, 2, 3, 4, 5, 6, 7), Split()), len(fold_scores))
-    assert [(trial.pruned, len(trial.scores)) for trial in trials[10:]] == [(True, 3), (False, 5), (False, 5), (True, 3)]
+    assert [(trial.pruned, len(trial.scores)) for trial in trials[10:]] == [
+        (True, 3), (False, 5), (False, 5), (True, 3)
+    ]
     assert search.best_trial(trials).number == 11
 
 
@@ -186,6 +207,8 @@ def test_a_comparison_skips_and_survives_what_it_cannot_run(small_features, regi
     ]
     (tmp_path / "models.json").write_text(json.dumps({"split": {"test_share": 0.5}, "models": entries}))
     with caplog.at_level(logging.WARNING):
-        board = run_comparison(small_features, registry, str(tmp_path / "models.json"), ["off", "strange", "broken", "gbt"])
+        board = run_comparison(
+            small_features, registry, str(tmp_path / "models.json"), ["off", "strange", "broken", "gbt"]
+        )
     assert rows_of(board, "model") == [("gbt",)] and "crystal_ball" in caplog.text
     assert rows_of(registry.runs.read(), "run_name", "status") == [("broken", "FAILED"), ("gbt", "FINISHED")]
