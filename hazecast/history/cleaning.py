@@ -6,7 +6,7 @@ from hazecast.functions import clock
 from hazecast.functions.values import null_mask, possible_or_null
 from hazecast.history.master import usable_hours
 from hazecast.operators.chunks import Chunks, hours_between, split_by_rows, split_by_time, time_chunk
-from hazecast.operators.frames import aggregate, named
+from hazecast.operators.frames import aggregate, look_up, named
 from hazecast.settings import HOUR_KEY, MEASURES, WEATHER_FILL_LIMIT, WEATHER_MEASURES
 
 
@@ -61,5 +61,5 @@ def fill_short_gaps(master: DataFrame, limit_hours: int = WEATHER_FILL_LIMIT) ->
         is_short = f"coalesce({name}_until, last_second) - {name}_since <= {limit_hours * clock.HOUR_SECONDS}"
         filled[name] = f"coalesce({name}, if({is_short}, {name}_before, NULL))"
     filled_cells = " + ".join(f"int({name} IS NULL AND {value} IS NOT NULL)" for name, value in filled.items())
-    rows = chunks.add(**neighbours).own_rows().join(last_hours, ["city_id", "_chunk"])
+    rows = look_up(chunks.add(**neighbours).own_rows(), last_hours, ["city_id", "_chunk"], "left")
     return rows.selectExpr(*HOUR_KEY, *named(filled), f"{filled_cells} AS filled_cells")

@@ -19,6 +19,7 @@ from hazecast.operators.frames import aggregate, frame_of, one_row_each
 from hazecast.operators.numbering import number_all, number_within
 from hazecast.operators.quantiles import SKETCH_ACCURACY
 from hazecast.settings import FIRST_FIT_SHARE, FOLD_COUNT, HOUR_KEY, TEST_SHARE
+from hazecast.storage.scratch import materialize
 
 # A stage that scores fewer rows than this says little.
 SMALL_STAGE_ROWS = 10
@@ -78,27 +79,29 @@ def _segment(cuts: Sequence) -> str:
 
 
 def split_per_city(rows: DataFrame, split: Split = Split()) -> DataFrame:
-    """Add each row's ``row_idx`` and ``segment`` within its city, and the city's size as ``group_rows``."""
+    """Add each row's ``row_idx`` and ``segment`` within its city, and the city's ``cuts`` as a list."""
     numbered = number_within(rows, ["city_id"], ["ts"], time_chunk("ts"))
-    return numbered.selectExpr("*", f"{_segment(split.cuts('group_rows'))} AS segment")
+    cuts = split.cuts("group_rows")
+    return numbered.selectExpr("*", f"array({', '.join(cuts)}) AS cuts").selectExpr(
+        "*", f"{_segment([f'cuts[{number}]' for number in range(len(cuts))])} AS segment"
+    )
 
 
 def city_stages(features: DataFrame, split: Split = Split()) -> DataFrame:
     """Per city and stage: the rows fitted on, the rows scored, and the time that those span."""
     spans = aggregate(
-        split_per_city(features.select(*HOUR_KEY), split),
-        ["city_id", "group_rows"],
+        split_per_city(materialize(features.select(*HOUR_KEY), "feature-hours"), split),
+        ["city_id", "cuts"],
         *(
             f"{end}(ts) FILTER (WHERE segment = {number}) AS {end}_{number}"
             for number in split.scored_segments
             for end in ("min", "max")
         ),
     )
-    cuts = split.cuts("group_rows")
     stages = {
         split.names[number]: {
-            "fit_rows": cuts[number],
-            "scored_rows": f"{cuts[number + 1]} - {cuts[number]}",
+            "fit_rows": f"cuts[{number}]",
+            "scored_rows": f"cuts[{number + 1}] - cuts[{number}]",
             "scored_from": f"min_{number}",
             "scored_to": f"max_{number}",
         }

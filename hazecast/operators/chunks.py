@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock
-from hazecast.operators.frames import aggregate
+from hazecast.operators.frames import aggregate, look_up
 
 CHUNK_ROWS = 8192
 CHUNK_HOURS = 4096
@@ -79,7 +79,7 @@ def split_by_rows(
     )
     first_chunk = f"greatest(_block_first - {after}, 0) DIV {CHUNK_ROWS}"
     last_chunk = f"least(_block_last + {before}, _series_rows - 1) DIV {CHUNK_ROWS}"
-    routed = blocked.join(blocks, [*keys, "_block"]).selectExpr(
+    routed = look_up(blocked, blocks, [*keys, "_block"], "left").selectExpr(
         "* EXCEPT (_block, _block_last)", f"explode(sequence({first_chunk}, {last_chunk})) AS _chunk"
     )
     chunks = Chunks(routed, tuple(keys), "ts", f"_position DIV {CHUNK_ROWS} = _chunk")

@@ -38,6 +38,18 @@ def computed_once(**expressions: str) -> str:
     return f"inline(array(struct({', '.join(named(expressions))})))"
 
 
+def look_up(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join in which Spark may broadcast ``few`` if it is small, but never ``many``.
+
+    Spark takes an aggregate to be as large as its input, and may then broadcast the detail rows instead
+    and process them all in the summary's one task. A left join rules that out.
+    """
+    if how == "left":
+        return many.join(few, list(keys), "left")
+    joined = many.join(few.selectExpr("*", "true AS _found"), list(keys), "left")
+    return joined.selectExpr("* EXCEPT (_found)", computed_once(_kept="_found")).where("_kept").drop("_kept")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions import geo
 from hazecast.operators.chunks import time_chunk
+from hazecast.operators.frames import look_up
 
 SALTS = 8
 
@@ -19,7 +20,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     """
     salted = many.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
     copies = few.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return look_up(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_by_chunk(
@@ -31,7 +32,7 @@ def join_by_chunk(
     chunk in it: a short series costs one copy, and a long one stays spread over all its chunks.
     """
     chunks = cover.selectExpr(*keys, f"{time_chunk('ts')} AS _chunk").distinct()
-    return hours.join(chunks.join(few, list(keys)), [*keys, "_chunk"], how)
+    return look_up(hours, chunks.join(few, list(keys)), [*keys, "_chunk"], how)
 
 
 def radius_join(centres: DataFrame, points: DataFrame, radius_m: float, spread_by: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazecast.operators.frames import aggregate
+from hazecast.operators.frames import aggregate, look_up
 
 
 def with_previous(
@@ -22,6 +22,6 @@ def with_previous(
         *keys, "_bucket", f"lag(_closing) OVER (PARTITION BY {group} ORDER BY _bucket) AS _opening"
     )
     previous = f"lag({column}) OVER (PARTITION BY {group}, _bucket ORDER BY {', '.join(order)})"
-    return bucketed.join(opening, [*keys, "_bucket"]).selectExpr(
+    return look_up(bucketed, opening, [*keys, "_bucket"], "left").selectExpr(
         "* EXCEPT (_bucket, _opening)", f"coalesce({previous}, _opening) AS {name}"
     )

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from hazecast.operators.frames import aggregate
+from hazecast.operators.frames import aggregate, look_up
 from hazecast.storage.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's place in it below.
@@ -27,7 +27,7 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bu
         f"sum(_rows) OVER (PARTITION BY {group}) AS group_rows",
     )
     place = f"row_number() OVER (PARTITION BY {group}, _bucket ORDER BY {', '.join(order)})"
-    return bucketed.join(offsets, [*keys, "_bucket"]).selectExpr(
+    return look_up(bucketed, offsets, [*keys, "_bucket"], "left").selectExpr(
         "* EXCEPT (_bucket, _offset)", f"_offset + {place} - 1 AS row_idx"
     )
 

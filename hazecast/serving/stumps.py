@@ -1,48 +1,52 @@
 """The registry's per-city model format: a base score plus a list of one-split trees, scored in SQL."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hazecast.features.definitions import FEATURES
 from hazecast.functions import aqi
 from hazecast.functions.values import quoted
-from hazecast.operators.frames import computed_once
+from hazecast.operators.frames import aggregate, computed_once
+
+BUNDLE_TREES = 8
 
 
 def compile_models(holders: DataFrame) -> DataFrame:
-    """Rearrange each model once, so that a forecast needs one comparison per tree and no lookup by name.
+    """Turn each model's trees into parallel lists, with feature names resolved to ``slots`` in the feature list.
 
-    ``start`` is the forecast if every tree says high. ``splits`` hold what a tree adds to that when it says
-    low, with its feature's place in the feature list. ``if_missing`` holds what all trees on a feature add
-    when it is null. A feature that serving does not build is always null.
+    A feature that serving does not build gets slot -1, which reads as missing.
     """
-    names = f"array({quoted(FEATURES)})"
-    is_served = f"tree.feature IN ({quoted(FEATURES)})"
-    split = f"""struct(int(array_position({names}, tree.feature)) - 1 AS slot, tree.threshold AS threshold,
-                       tree.low - tree.high AS if_low)"""
     return holders.selectExpr(
         "city_id",
         "alias",
         "version AS model_version",
-        f"aggregate(trees, base_score, (total, tree) -> total + if({is_served}, tree.high, tree.missing)) AS start",
-        f"transform(filter(trees, tree -> {is_served}), tree -> {split}) AS splits",
-        f"""transform({names}, name -> aggregate(trees, 0D, (total, tree) ->
-                if(tree.feature = name, total + tree.missing - tree.high, total))) AS if_missing""",
+        "base_score",
+        f"transform(trees.feature, name -> int(array_position(array({quoted(FEATURES)}), name)) - 1) AS slots",
+        *(f"trees.{field} AS {field}" for field in ("threshold", "low", "high", "missing")),
     )
 
 
-def with_forecast(rows: DataFrame) -> DataFrame:
-    """Replace the model columns of feature rows by ``pm25_predicted`` and its ``aqi_category``.
+def forecasts_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``pm25_predicted`` and ``aqi_category`` for feature rows that have been joined with compiled models.
 
-    Both are null in rows without a model.
+    ``keys`` are the columns to keep, and must tell the rows apart. A lambda over the list of trees would be
+    interpreted; instead the trees are summed in bundles by generated code, and the bundles by an aggregate.
+    If the keys include the rows' partitioning, that needs no shuffle. A row without a model gets nulls.
     """
-    missing = (f"if({name} IS NULL, if_missing[{slot}], 0D)" for slot, name in enumerate(FEATURES))
-    vectors = rows.selectExpr(
-        "*", computed_once(vector=f"array({', '.join(FEATURES)})", known=" + ".join(["start", *missing]))
+
+    def leaf(tree: str) -> str:
+        is_low = f"int(get(vector, get(slots, {tree})) <= get(threshold, {tree}))"
+        return f"coalesce(get(CASE {is_low} WHEN 1 THEN low WHEN 0 THEN high ELSE missing END, {tree}), 0D)"
+
+    bundles = rows.selectExpr("*", computed_once(vector=f"array({', '.join(FEATURES)})")).selectExpr(
+        "*", f"explode_outer(sequence(0, array_size(slots), {BUNDLE_TREES})) AS first_tree"
     )
-    forecast = """aggregate(splits, known, (total, split) ->
-                      if(vector[split.slot] <= split.threshold, total + split.if_low, total))"""
-    scored = vectors.selectExpr("*", computed_once(pm25_predicted=f"round({forecast}, 2)"))
-    return scored.selectExpr(
-        "* EXCEPT (vector, known, start, splits, if_missing)",
-        f"if(model_version IS NULL, NULL, {aqi.serving_category('pm25_predicted')}) AS aqi_category",
+    bundle = " + ".join(leaf(f"first_tree + {step}") for step in range(BUNDLE_TREES))
+    scored = aggregate(
+        bundles.selectExpr(*keys, "base_score", computed_once(bundle=bundle)),
+        keys,
+        "round(max(base_score) + sum(bundle), 2) AS pm25_predicted",
     )
+    category = aqi.serving_category("pm25_predicted")
+    return scored.selectExpr("*", f"if(pm25_predicted IS NULL, NULL, {category}) AS aqi_category")

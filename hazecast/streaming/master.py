@@ -49,9 +49,12 @@ def _newest_values(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         HOUR_KEY,
         *(f"max(if({name} IS NULL, NULL, struct(arrival, {name} AS value))) AS new_{name}" for name in MEASURES),
     )
-    columns = []
-    for name in MEASURES:
-        wins = f"coalesce(new_{name}.arrival > {name}_arrival, new_{name} IS NOT NULL)"
-        columns.append(f"if({wins}, new_{name}.value, {name}) AS {name}")
-        columns.append(f"if({wins}, new_{name}.arrival, {name}_arrival) AS {name}_arrival")
-    return stored.join(newest, list(HOUR_KEY), "full").selectExpr(*HOUR_KEY, *columns)
+    merged = stored.join(newest, list(HOUR_KEY), "full").selectExpr(
+        *HOUR_KEY,
+        *(f"greatest(struct({name}_arrival AS arrival, {name} AS value), new_{name}) AS {name}" for name in MEASURES),
+    )
+    return merged.selectExpr(
+        *HOUR_KEY,
+        *(f"{name}.value AS {name}" for name in MEASURES),
+        *(f"{name}.arrival AS {name}_arrival" for name in MEASURES),
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hazecast.functions.values import quoted
-from hazecast.operators.frames import aggregate
+from hazecast.operators.frames import aggregate, look_up
 from hazecast.operators.joins import salted_join
 from hazecast.settings import PROMOTION_THRESHOLD
 from hazecast.tracking.runs import metric, with_run_values
@@ -103,7 +103,7 @@ def replay_promotions(versions: DataFrame, runs: DataFrame, threshold: float = P
     per_block = promotions.selectExpr("city_id", "explode(blocks) AS block", "promotions")
     so_far = "filter(promotions, promotion -> promotion.number <= number).version"
     return (
-        blocked.join(per_block, ["city_id", "block"])
+        look_up(blocked, per_block, ["city_id", "block"], "left")
         .selectExpr("*", f"{so_far} AS crowned")
         .selectExpr(
             "city_id",

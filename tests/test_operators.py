@@ -9,12 +9,13 @@ import pytest
 
 from hazecast.operators import outliers
 from hazecast.operators.chunks import hours_before, rows_before, split_by_rows, split_by_time
-from hazecast.operators.frames import frame_of
+from hazecast.operators.frames import aggregate, frame_of, look_up
 from hazecast.operators.joins import salted_join
 from hazecast.operators.neighbours import with_previous
 from hazecast.operators.numbering import number_all, number_within
 from hazecast.operators.quantiles import exact_quantiles
 from hazecast.operators.trailing import trailing_stats
+from hazecast.sources.inputs import read_input
 from tests.support import assert_same_table, hour, rows_of
 
 
@@ -83,6 +84,17 @@ def test_salting_leaves_a_join_unchanged(spark, series, how):
     assert rows_of(salted_join(series, names, ["city_id"], "ts", how)) == rows_of(series.join(names, "city_id", how))
 
 
+def test_detail_rows_are_never_the_broadcast_side(spark, small_tables, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    detail = read_input(session, small_tables, "hourly_master").select("city_id", "ts")
+    summary = aggregate(detail, ["city_id"], "min(ts)", "max(ts)", "count(*)")
+    detail.join(summary, "city_id").explain()
+    assert "BuildLeft" in capsys.readouterr().out
+    look_up(detail, summary, ["city_id"]).explain()
+    assert "BuildRight" in capsys.readouterr().out
+
+
 def test_quantiles_are_exact_for_groups_beyond_the_sketch_size(spark):
     rows = spark.range(200_000, numPartitions=8).selectExpr(
         "id",
