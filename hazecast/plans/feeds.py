@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.values import is_possible
 from hazecast.history.merge import HourlyFeeds
-from hazecast.jobs.ingest import run_page_load
 from hazecast.jobs.reports import log_counts
 from hazecast.operators.outliers import approximate_outliers
 from hazecast.operators.trailing import trailing_stats
 from hazecast.settings import POLLUTANTS
-from hazecast.sources import daily_index, grid, sensor_pages, sensors, stations, weather
+from hazecast.sources import daily_index, grid, sensors, stations, weather
 from hazecast.sources.inputs import read_input, read_inputs
-from hazecast.storage.scratch import scratch_path
 
 
 def ingest_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +66,6 @@ def sensor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.sensors_to_pull(stations.stations_near(*read_inputs(spark, data_dir, "cities", "stations")))
 
 
-def sensor_pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the sensor records as JSON pages, load the pages, and give every record its load status."""
-    folder = scratch_path(spark, "sensor-pages")
-    sensor_pages.write_pages(read_input(spark, data_dir, "sensor_readings"), f"{folder}/landing")
-    return run_page_load(spark, f"{folder}/landing", f"{folder}/readings", f"{folder}/quarantine")
-
-
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four feeds side by side per city and hour; sensor PM2.5 goes before the daily index."""
     return HourlyFeeds.read(spark, data_dir).merged()

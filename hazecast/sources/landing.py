@@ -11,9 +11,24 @@ from hazecast import schemas
 from hazecast.storage import files
 
 _FILE_ID = "xxhash64(_metadata.file_path)"
-_ANSWER_COLUMNS = (
-    f"{_FILE_ID} AS response_id", "bigint(city_id) AS city_id", "_metadata.file_modification_time AS pulled_at"
-)
+_PULLED_AT = "_metadata.file_modification_time AS pulled_at"
+_ANSWER_COLUMNS = (f"{_FILE_ID} AS response_id", "bigint(city_id) AS city_id", _PULLED_AT)
+
+
+def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON pages as the sensor feed sends them, in folders ``city_id=…/station_id=…/sensor_id=…``."""
+    time = "struct<utc: string, local: string>"
+    record = f"period: struct<datetimeFrom: {time}, datetimeTo: {time}>, value: double, parameter: struct<name: string>"
+    pages = _documents(spark, folder, f"meta struct<page: int>, results array<struct<{record}>>")
+    return pages.selectExpr("*", _PULLED_AT, "inline(results)").selectExpr(
+        *(f"bigint({name}) AS {name}" for name in ("city_id", "station_id", "sensor_id")),
+        "pulled_at",
+        "coalesce(meta.page, 1) AS page",
+        "struct(period.datetimeFrom AS datetime_from, period.datetimeTo AS datetime_to) AS period",
+        "value",
+        "parameter",
+        "string(NULL) AS param_name",
+    )
 
 
 def weather_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +59,9 @@ def daily_index_files(spark: SparkSession, folder: str) -> DataFrame:
     return texts.selectExpr(f"{_FILE_ID} AS file_id", "bigint(city_id) AS city_id", "value AS content")
 
 
-READERS = {read.__name__: read for read in (weather_responses, grid_responses, stations, daily_index_files)}
+READERS = {
+    read.__name__: read for read in (sensor_readings, weather_responses, grid_responses, stations, daily_index_files)
+}
 
 
 def _type_of(table: str, column: str) -> str:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
-from hazecast.operators.frames import aggregate
-from hazecast.operators.joins import salted_join
 from hazecast.storage import files
 
 PAGE_KEY = ("city_id", "sensor_id", "pulled_at", "page")
@@ -12,28 +10,6 @@ PAGE_SCHEMA = f"""
     city_id bigint, sensor_id bigint, pulled_at timestamp, page int,
     results array<struct<station_id bigint, {schemas.SENSOR_RECORD_FIELDS}>>"""
 
-# The feed sends about 1,000 records per page. A page far beyond that continues in further documents.
-DOCUMENT_RECORDS = 50_000
-
-_MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
-def write_pages(records: DataFrame, folder: str) -> None:
-    """Land raw records in a new folder as JSON pages, one per city, sensor, pull and page."""
-    oversized = aggregate(records, PAGE_KEY, f"ceil(count(*) / {DOCUMENT_RECORDS}) AS documents").where("documents > 1")
-    if oversized.isEmpty():
-        placed = records.selectExpr("*", "0 AS document")
-    else:
-        numbered = records.selectExpr("*", "monotonically_increasing_id() AS number")
-        sized = salted_join(numbered, oversized, PAGE_KEY, "number", "left")
-        placed = sized.selectExpr("*", "number % documents AS document")
-    pages = aggregate(
-        placed,
-        [*PAGE_KEY, "document"],
-        "collect_list(struct(station_id, period, value, parameter, param_name)) AS results",
-    )
-    pages.drop("document").write.json(folder, timestampFormat=_MICROSECOND_FORMAT)
-
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw records of all landed pages. A file that is not valid JSON fails the read instead of vanishing."""

@@ -6,11 +6,12 @@ import pytest
 from hazecast.errors import MissingInputError
 from hazecast.history.master import normalized
 from hazecast.history.merge import HourlyFeeds
+from hazecast.jobs.ingest import run_page_load
 from hazecast.settings import HOUR_KEY, MEASURES
-from hazecast.sources import daily_index, grid, landing, sensor_pages, weather
+from hazecast.sources import daily_index, grid, landing, sensors, weather
 from hazecast.sources.inputs import read_input
 from hazecast.sources.master_csv import read_master_csv, write_master_csv
-from hazecast.sources.sensors import classify_records
+from hazecast.storage.table import read_table
 from tests.support import assert_same_table, hour, rows_of, table
 
 
@@ -45,15 +46,20 @@ def test_absent_weather_variables_are_counted(spark):
     assert (faults.empty_responses, faults.without_temperature, faults.without_humidity) == (1, 0, 1)
 
 
-def test_oversized_pages_continue_in_further_documents(spark, awkward_tables, tmp_path, monkeypatch):
-    records = read_input(spark, awkward_tables, "sensor_readings")
-    pages = records.select(*sensor_pages.PAGE_KEY).distinct().count()
-    sensor_pages.write_pages(records, str(tmp_path / "whole"))
-    monkeypatch.setattr(sensor_pages, "DOCUMENT_RECORDS", 20)
-    sensor_pages.write_pages(records, str(tmp_path / "split"))
-    assert pages == spark.read.text(str(tmp_path / "whole")).count() < spark.read.text(str(tmp_path / "split")).count()
-    landed = classify_records(sensor_pages.read_pages(spark, str(tmp_path / "split")))
-    assert_same_table(landed.toArrow(), classify_records(records).select(landed.columns).toArrow())
+def test_landed_pages_are_split_into_readings_and_quarantine(spark, tmp_path):
+    good = {"period": {"datetime_from": {"utc": "2025-02-01T00:15:00Z"}}, "value": 4, "parameter": {"name": "PM25"}}
+    results = [good, good, good | {"value": None}, good | {"param_name": "so2"}, {}]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "page.json").write_text(json.dumps({"city_id": 1, "page": 1, "results": results}))
+    paths = [str(tmp_path / name) for name in ("landing", "readings", "quarantine")]
+    assert run_page_load(spark, *paths).count() == 5
+    assert rows_of(read_table(spark, paths[1], "ts timestamp, pollutant string")) == [(hour(0.25), "pm25")] * 2
+    assert rows_of(read_table(spark, paths[2], "status string")) == [("no_time",), ("no_value",), ("other_pollutant",)]
+
+    # A made-up download that was cut off.
+    (tmp_path / "landing" / "cut.json").write_text('{"city_id": 1, "results": [{"val')
+    with pytest.raises(Exception, match="cut.json"):
+        run_page_load(spark, *paths)
 
 
 def test_csv_files_survive_being_many_and_split(spark, awkward_tables, tmp_path):
@@ -83,7 +89,9 @@ def test_csv_files_of_one_city_need_no_city_column(spark, tmp_path):
 
 
 def test_downloaded_files_become_the_raw_tables(spark, tmp_path):
+    record = {"period": {"datetimeFrom": {"utc": "2025-02-01T00:30:00Z"}}, "value": 8, "parameter": {"name": "o3"}}
     documents = {
+        "sensor_readings": {"results": [record]},
         "weather_responses": {
             "hourly_units": {"wind_speed_10m": "km/h"},
             "hourly": {"time": ["2025-02-01T00:00"], "wind_speed_10m": [36]},
@@ -94,11 +102,13 @@ def test_downloaded_files_become_the_raw_tables(spark, tmp_path):
     contents = {name: json.dumps(document, indent=1) for name, document in documents.items()}
     landed = {}
     for name, content in (contents | {"daily_index_files": "date,pm25\n2025-02-01,50\n"}).items():
-        (tmp_path / name / "city_id=4").mkdir(parents=True)
-        (tmp_path / name / "city_id=4" / "download").write_text(content)
+        folder = tmp_path / name / "city_id=4" / ("station_id=9/sensor_id=2" if name == "sensor_readings" else "")
+        folder.mkdir(parents=True)
+        (folder / "download").write_text(content)
         landed[name] = landing.READERS[name](spark, str(tmp_path / name))
         assert landed[name].dtypes == table(spark, name, []).dtypes
     assert rows_of(weather.hourly_weather(landed["weather_responses"]), *HOUR_KEY, "wind_speed") == [(4, hour(0), 10)]
+    assert rows_of(sensors.hourly_pollutants(landed["sensor_readings"]), *HOUR_KEY, "o3") == [(4, hour(0), 8)]
     assert rows_of(grid.hourly_grid(landed["grid_responses"]), *HOUR_KEY, "owm_pm25") == [(4, hour(0), 3)]
     assert rows_of(landed["stations"], "station_id", "coordinates.latitude") == [(9, 1.5)]
     assert daily_index.hourly_from_index(landed["daily_index_files"]).where("city_id = 4").count() == 24
