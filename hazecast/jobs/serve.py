@@ -8,8 +8,7 @@ from hazecast import schemas
 from hazecast.functions import clock
 from hazecast.monitoring.accuracy import matched_forecasts
 from hazecast.monitoring.drift import champion_baselines, rolling_drift
-from hazecast.serving.forecasts import city_forecasts, request_outcomes, responses
-from hazecast.serving.requests import unanswered
+from hazecast.serving.forecasts import answered_requests, city_forecasts, responses, unanswerable_requests
 from hazecast.settings import DRIFT_LIMIT, PROMOTION_THRESHOLD
 from hazecast.sources.inputs import read_inputs
 from hazecast.storage.periods import Periods
@@ -38,9 +37,8 @@ def run_request_scoring(spark: SparkSession, data_dir: str, forecasts_path: str,
     requests, master, versions, runs, cities = read_inputs(
         spark, data_dir, "forecast_requests", "hourly_master", "model_versions", "training_runs", "cities"
     )
-    outcomes = materialize(request_outcomes(requests, master, versions), "request-outcomes")
-    write_table(unanswered(outcomes), quarantine_path)
-    return write_table(responses(outcomes, cities, versions, runs), forecasts_path)
+    write_table(unanswerable_requests(requests, versions), quarantine_path)
+    return write_table(responses(answered_requests(requests, master, versions), cities, versions, runs), forecasts_path)
 
 
 def run_city_forecasts(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.errors import HazecastError
 from hazecast.features.by_rows import LEAK_FREE_SCHEMA
 from hazecast.models.evaluation import METRICS, boosted_stage_scores, logged_metrics
-from hazecast.models.forecaster import Forecaster, fit_per_city, fit_stages
+from hazecast.models.forecaster import Forecaster, fit_per_city, fit_stages, split_importance
 from hazecast.models.splits import Split, TrainingMatrix
 from hazecast.models.trees import TreeSettings
 from hazecast.operators.frames import frame_of
@@ -90,7 +90,7 @@ def run_training(
     registry.save(run.run_id, model)
     report = registry.report_path(run.run_id, "feature_importance.csv")
     if not files.exists(spark, report):
-        files.publish_text(spark, report, model.importance(spark).toArrow().to_pandas().to_csv(index=False))
+        files.publish_text(spark, report, split_importance(spark, model).toArrow().to_pandas().to_csv(index=False))
     version = registry.register(run.run_id) if register else None
     log.info("run %s, version %s: %s", run.run_id, version, metrics)
 

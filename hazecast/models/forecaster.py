@@ -73,21 +73,22 @@ class Forecaster:
         schema = StructType(aligned.schema.fields[: len(keep)]).add("predicted", "double")
         return aligned.mapInArrow(predict_batches, schema)
 
-    def importance(self, spark: SparkSession) -> DataFrame:
-        """Every feature with the number of splits on it, its share of all splits, and its place."""
-        splits = Counter(self.features[slot] for tree in self.trees for slot in tree.feature if slot >= 0)
-        ranked = sorted(self.features, key=lambda name: (-splits[name], name))
-        records = [
-            {
-                "feature": name,
-                "importance": splits[name],
-                "share": splits[name] / splits.total() if splits else None,
-                "place": place,
-                "in_top_ten": place <= TOP_FEATURES,
-            }
-            for place, name in enumerate(ranked, start=1)
-        ]
-        return frame_of(spark, records, _IMPORTANCE_SCHEMA)
+
+def split_importance(spark: SparkSession, model: Forecaster) -> DataFrame:
+    """Every feature with the number of splits on it, its share of all splits, and its place."""
+    splits = Counter(model.features[slot] for tree in model.trees for slot in tree.feature if slot >= 0)
+    ranked = sorted(model.features, key=lambda name: (-splits[name], name))
+    records = [
+        {
+            "feature": name,
+            "importance": splits[name],
+            "share": splits[name] / splits.total() if splits else None,
+            "place": place,
+            "in_top_ten": place <= TOP_FEATURES,
+        }
+        for place, name in enumerate(ranked, start=1)
+    ]
+    return frame_of(spark, records, _IMPORTANCE_SCHEMA)
 
 
 def fit_stages(

@@ -10,6 +10,7 @@ from hazecast.jobs.retrain import WeeklyRetrain
 from hazecast.jobs.train import Training, read_features, run_city_training, run_training
 from hazecast.models import ridge, rolling_origin, seasonal
 from hazecast.models.evaluation import score_series_models
+from hazecast.models.forecaster import split_importance
 from hazecast.models.search import TRIAL_COUNT
 from hazecast.models.splits import TrainingMatrix
 from hazecast.plans.master import RUN_DATE
@@ -34,7 +35,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how often the final model splits on them."""
-    return _final_fit(spark, data_dir).model.importance(spark)
+    return split_importance(spark, _final_fit(spark, data_dir).model)
 
 
 def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

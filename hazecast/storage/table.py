@@ -24,7 +24,6 @@ from hazecast.errors import ConfigurationError
 from hazecast.operators.frames import frame_of, union_all
 from hazecast.storage import files
 from hazecast.storage.periods import Periods
-from hazecast.storage.scratch import cached
 
 Notes = Mapping[str, Any] | None
 
@@ -116,9 +115,11 @@ class Table:
     def merge(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes = None
     ) -> None:
-        """Store ``combine(stored, incoming)`` for the periods that ``incoming`` touches."""
-        with cached(incoming):
-            self.rewrite(self.periods.of(incoming), lambda stored: combine(stored, incoming), notes)
+        """Store ``combine(stored, incoming)`` for the periods that ``incoming`` touches.
+
+        The time column of ``incoming`` is read once more to find them, so write costly rows down first.
+        """
+        self.rewrite(self.periods.of(incoming), lambda stored: combine(stored, incoming), notes)
 
     def _first_version(self) -> Version:
         foreign = set(files.list_names(self.spark, self.path)) - {"data", "versions"}

@@ -8,10 +8,9 @@ from hazecast.functions import clock
 from hazecast.operators.frames import aggregate
 from hazecast.operators.joins import salted_join
 from hazecast.operators.upsert import replace_rows
-from hazecast.serving.forecasts import FORECAST_COLUMNS, forecast_at, request_outcomes
+from hazecast.serving.forecasts import FORECAST_COLUMNS, answered_requests, forecast_at, unanswerable_requests
 from hazecast.settings import HORIZON_HOURS, HOUR_KEY
 from hazecast.storage.periods import Periods
-from hazecast.storage.scratch import cached
 from hazecast.storage.table import Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
 from hazecast.streaming.master import StreamedMaster
@@ -37,10 +36,10 @@ class HourlyForecasts(StreamJob):
         Conditions are looked up without an age limit, so a changed hour can bear on any later forecast.
         """
         self.master.apply(batch)
-        earliest = aggregate(batch.rows, ["city_id"], "min(ts) AS earliest")
-        touched = Periods("ts", self.table.periods.days).of(batch.rows)
-        if not touched:
+        periods = Periods("ts", self.table.periods.days)
+        if not batch.is_new_to(self.table) or not (touched := periods.of(batch.rows)):
             return
+        earliest = aggregate(batch.rows, ["city_id"], "min(ts) AS earliest")
         recent = self.table.read().where(f"prediction_time >= {clock.instant(min(touched))}")
         issued = recent.selectExpr("city_id", "prediction_time AS ts")
         outdated = salted_join(issued, earliest, ["city_id"], "ts").where("ts >= earliest").drop("earliest")
@@ -51,7 +50,8 @@ class HourlyForecasts(StreamJob):
             f"{clock.plus_hours('ts', HORIZON_HOURS)} AS forecast_time",
             *FORECAST_COLUMNS,
         )
-        batch.merge_into(self.table, forecasts, partial(replace_rows, keys=("city_id", "prediction_time")))
+        revise = partial(replace_rows, incoming=forecasts, keys=("city_id", "prediction_time"))
+        self.table.rewrite(periods.of(anchors), revise, batch.receipt)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -71,9 +71,9 @@ class RequestAnswers(StreamJob):
         self.quarantine = Table(self.spark, quarantine_path, f"{request}, received_at timestamp, timestamp_text string")
 
     def apply(self, batch: MicroBatch) -> None:
-        with cached(request_outcomes(batch.rows, self.master, self.versions)) as outcomes:
-            batch.append_to(self.forecasts, outcomes.where("status = 'ok'"))
-            batch.append_to(self.quarantine, outcomes.where("status != 'ok'"))
+        answers = answered_requests(batch.rows, self.master, self.versions)
+        batch.append_to(self.forecasts, answers.selectExpr("*", "'ok' AS status"))
+        batch.append_to(self.quarantine, unanswerable_requests(batch.rows, self.versions))
 
     def read(self) -> DataFrame:
         """All outcomes so far; the forecast columns are null unless the status is 'ok'."""

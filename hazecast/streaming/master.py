@@ -30,9 +30,7 @@ class StreamedMaster(StreamJob):
         self.table = Table(spark, path, f"{schemas.HOURLY}, {_ARRIVAL_FIELDS[mode]}", MASTER_PERIODS, seed)
 
     def apply(self, batch: MicroBatch) -> None:
-        if batch.is_new_to(self.table):
-            combine = _newest_rows if self.by_row else _newest_values
-            self.table.rewrite(MASTER_PERIODS.of(batch.rows), lambda stored: combine(stored, batch.rows), batch.receipt)
+        batch.merge_into(self.table, batch.rows, _newest_rows if self.by_row else _newest_values)
 
     def read(self) -> DataFrame:
         """The current master; when whole rows are replaced, with each row's ``row_id`` and ``ingested_at``."""

@@ -33,13 +33,10 @@ class SensorSummary(StreamJob):
         """Each record as a summary of itself alone."""
 
     def apply(self, batch: MicroBatch) -> None:
-        arrived = self.summarise(batch.rows).select(self.table.schema.names)
+        batch.merge_into(self.table, self.summarise(batch.rows).select(self.table.schema.names), self._combine)
 
-        def combine(stored: DataFrame) -> DataFrame:
-            return aggregate(stored.unionByName(arrived), self.key, *self.combiners)
-
-        if batch.is_new_to(self.table):
-            self.table.rewrite(self.periods.of(arrived), combine, batch.receipt)
+    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return aggregate(stored.unionByName(arrived), self.key, *self.combiners)
 
 
 class HourlyMeans(SensorSummary):

@@ -105,7 +105,7 @@ def test_promotion_is_written_once(spark, awkward_tables, tmp_path):
 
 def test_every_request_is_answered_or_set_aside(spark, awkward_tables, tmp_path):
     answers = serve.run_request_scoring(spark, awkward_tables, str(tmp_path / "answers"), str(tmp_path / "aside"))
-    aside = read_table(spark, str(tmp_path / "aside"), "request_id bigint, reason string")
+    aside = read_table(spark, str(tmp_path / "aside"), "request_id bigint, status string")
     expected = stated(awkward_tables, "stream_score_requests")[["request_id", "status"]]
     assert rows_of(aside.union(answers.selectExpr("request_id", "'ok'"))) == sorted(expected.itertuples(index=False))
 
