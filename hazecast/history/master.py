@@ -9,7 +9,7 @@ from hazecast.functions.values import is_possible, without_nans
 from hazecast.history.merge import with_all_measures
 from hazecast.operators import upsert
 from hazecast.operators.frames import aggregate, one_row_each, union_all
-from hazecast.operators.neighbours import with_previous
+from hazecast.operators.numbering import with_previous
 from hazecast.settings import HOUR_KEY, MEASURES
 from hazecast.storage.periods import Periods
 from hazecast.storage.table import Table
@@ -73,7 +73,7 @@ def audit_overwrites(master: DataFrame, batches: DataFrame) -> DataFrame:
     arriving = normalized(batches, *ARRIVAL).distinct()
     stored = normalized(master).join(batches.select(*HOUR_KEY).distinct(), list(HOUR_KEY), "left_semi")
     versions = union_all([stored, arriving]).selectExpr(*HOUR_KEY, *ARRIVAL, f"{_MEASURE_STRUCT} AS new")
-    overwrites = with_previous(versions, HOUR_KEY, ARRIVAL, "struct(ingested_at, shiftright(row_id, 16))", "new", "old")
+    overwrites = with_previous(versions, HOUR_KEY, ARRIVAL, "new", "old")
     effects = {
         "erased": "old.{0} IS NOT NULL AND new.{0} IS NULL",
         "gained": "old.{0} IS NULL AND new.{0} IS NOT NULL",

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from hazecast.operators.frames import aggregate, look_up
+from hazecast.operators.joins import salted_join
 from hazecast.storage.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row's place in it below.
@@ -46,3 +47,19 @@ def number_all(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     listed = ", ".join(f"{offset}L" for offset in offsets)
     row_idx = f"array({listed})[{partition}] + (_id & {(1 << _PLACE_BITS) - 1}L)"
     return stored.selectExpr("* EXCEPT (_id)", f"{row_idx} AS row_idx"), offsets[-1]
+
+
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``place``, from 1 per group. Unlike :func:`number_within`, it needs no idea of how the values spread."""
+    numbered, _ = number_all(rows, [*keys, *order])
+    firsts = aggregate(numbered, keys, "min(row_idx) AS _first")
+    return salted_join(numbered, firsts, keys, "row_idx", "left").selectExpr(
+        *rows.columns, "int(row_idx - _first + 1) AS place"
+    )
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add ``name``: the value of ``column`` in the group's preceding row, like ``lag`` for groups of any size."""
+    numbered, _ = number_all(rows, [*keys, *order])
+    preceding = numbered.selectExpr(*keys, "row_idx + 1 AS row_idx", f"{column} AS {name}")
+    return numbered.join(preceding.hint("merge"), [*keys, "row_idx"], "left").selectExpr(*rows.columns, name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.values import nan_as_null
 from hazecast.operators.frames import computed_once, named
-from hazecast.operators.numbering import number_within
+from hazecast.operators.numbering import with_place
 from hazecast.settings import FOLD_COUNT
 
 
@@ -65,19 +65,8 @@ def leaderboards(runs: DataFrame) -> DataFrame:
     """The finished models of every logged comparison, placed by test RMSE."""
     scores = {name: metric(name) for name in ("test_rmse", "test_mae", "test_r2")}
     finished = runs.where("experiment = 'comparison' AND status = 'FINISHED'").selectExpr("*", computed_once(**scores))
-    placed = number_within(
-        finished.where("test_rmse IS NOT NULL"),
-        ["session_id"],
-        ["test_rmse", "seq", "run_id"],
-        "rint(test_rmse * 1000)",
-    )
-    return with_fold_scores(placed).selectExpr(
-        "session_id",
-        "int(row_idx + 1) AS place",
-        "run_id",
-        "city_id",
-        "run_name AS model",
-        *scores,
-        "cv_mean_rmse",
-        "cv_std_rmse",
+    scored = with_fold_scores(finished.where("test_rmse IS NOT NULL")).selectExpr(
+        "session_id", "seq", "run_id", "city_id", "run_name AS model", *scores, "cv_mean_rmse", "cv_std_rmse"
     )
+    placed = with_place(scored, ["session_id"], ["test_rmse", "seq", "run_id"])
+    return placed.selectExpr("session_id", "place", "* EXCEPT (session_id, seq, place)")

@@ -11,8 +11,7 @@ from hazecast.operators import outliers
 from hazecast.operators.chunks import hours_before, rows_before, split_by_rows, split_by_time
 from hazecast.operators.frames import aggregate, frame_of, look_up
 from hazecast.operators.joins import salted_join
-from hazecast.operators.neighbours import with_previous
-from hazecast.operators.numbering import number_all, number_within
+from hazecast.operators.numbering import number_all, number_within, with_place, with_previous
 from hazecast.operators.quantiles import exact_quantiles
 from hazecast.operators.trailing import trailing_stats
 from hazecast.sources.inputs import read_input
@@ -72,9 +71,15 @@ def test_numbering_spans_partitions_and_accepts_no_rows(spark):
     assert number_all(session.range(0), ["id"])[1] == 0
 
 
-def test_previous_value_crosses_buckets(series):
+def test_places_equal_row_numbers_even_if_all_values_tie(series):
+    tied = series.selectExpr("*", "1 AS score")
+    expected = tied.selectExpr("*", "row_number() OVER (PARTITION BY city_id ORDER BY x) AS place")
+    assert_same_table(with_place(tied, ["city_id"], ["score", "x"]).toArrow(), expected.toArrow())
+
+
+def test_previous_value_equals_lag(series):
     expected = series.selectExpr("*", "lag(ts) OVER (PARTITION BY city_id ORDER BY x) AS before")
-    actual = with_previous(series, ["city_id"], ["x"], "floor(x * 300)", "ts", "before")
+    actual = with_previous(series, ["city_id"], ["x"], "ts", "before")
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
