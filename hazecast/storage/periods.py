@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions import clock
 
+# Feeds send placeholder times such as the year 1. All rows beyond these dates share one period on each side.
+_FIRST_DATE = "1900-01-01"
+_LAST_DATE = "2200-01-01"
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -21,6 +25,7 @@ class Periods:
     def start(self) -> str:
         """The first date of a row's period."""
         day = self.column if self.is_date else clock.utc_date(self.column)
+        day = f"least(greatest({day}, DATE '{_FIRST_DATE}'), DATE '{_LAST_DATE}')"
         return f"date_sub({day}, pmod(unix_date({day}), {self.days}))"
 
     def of(self, rows: DataFrame) -> set[date]:
@@ -31,9 +36,11 @@ class Periods:
         """Whether a row lies in one of the periods. The bound on the plain column reaches a Parquet scan."""
         if not starts:
             return "false"
-        earliest = f"DATE '{min(starts)}'" if self.is_date else clock.instant(min(starts))
+        first = str(min(starts))
+        earliest = f"DATE '{first}'" if self.is_date else clock.instant(first)
+        bound = f"{self.column} >= {earliest}" if first > _FIRST_DATE else "true"
         listed = ", ".join(f"DATE '{start}'" for start in sorted(starts))
-        return f"({self.column} >= {earliest} AND {self.start} IN ({listed}))"
+        return f"({bound} AND {self.start} IN ({listed}))"
 
     def shifted(self, starts: Collection[date], steps: int) -> set[date]:
         return {start + timedelta(days=steps * self.days) for start in starts}

@@ -4,8 +4,12 @@ import numpy as np
 import pytest
 
 from hazecast.features.definitions import FEATURES
+from hazecast.jobs.train import read_features
+from hazecast.models.evaluation import evaluate_ridge
+from hazecast.models.ridge import predict_with
 from hazecast.models.rolling_origin import token_model_backtest
 from hazecast.models.seasonal import forecast_holdouts
+from hazecast.models.splits import TrainingMatrix
 from hazecast.plans import models
 from tests.support import assert_same_table, hour, rmse, stated, table, write_inputs
 
@@ -32,6 +36,18 @@ def test_pooled_ridge_equals_the_closed_form(spark, data_dir):
     assert result == {name: pytest.approx(values, abs=1e-8) for name, values in zip(names, zip(center, scale, weight))}
 
 
+def test_saved_coefficients_and_the_comparison_score_like_the_closed_form(spark, small_tables, small_features):
+    expected, rows = {}, stated(small_tables, "training_matrix")
+    for stage, scored in [("test", rows[rows.split == "test"]), ("fold_2", rows[rows.fold == 2])]:
+        names, center, scale, weight, intercept = closed_form(rows[rows.row_idx < scored.row_idx.min()])
+        expected[stage] = rmse(intercept + (scored[names].to_numpy(float) - center) / scale @ weight - scored.target)
+    matrix = TrainingMatrix.of(read_features(spark, small_features))
+    compared = evaluate_ridge(matrix)
+    assert {stage: compared[stage]["rmse"] for stage in expected} == pytest.approx(expected, abs=1e-9)
+    forecasts = predict_with(models.ridge_fit(spark, small_tables), matrix.test).toPandas()
+    assert rmse(forecasts.predicted - forecasts.target) == pytest.approx(expected["test"], abs=1e-9)
+
+
 def test_no_training_rows_give_no_coefficients(spark, tmp_path):
     short = [{"city_id": 1, "ts": hour(at), "pm25": 5} for at in range(97)]
     assert models.ridge_fit(spark, write_inputs(tmp_path, hourly_master=short)).isEmpty()

@@ -82,6 +82,17 @@ def test_plain_parquet_data_is_not_taken_for_an_empty_table(spark, tmp_path, row
         Table(spark, str(tmp_path / "t"), SCHEMA, DAYS).merge(rows({24: 2}), upsert)
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_are_kept(spark, tmp_path):
+    def at_both_ends(x):
+        ends = "array(timestamp('0001-01-01T00:00:00Z'), timestamp('9999-12-31T23:00:00-05:00'))"
+        return spark.sql(f"SELECT explode({ends}) AS ts, {x} AS x")
+
+    at_both_ends(1).write.parquet(str(tmp_path / "seed"))
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, Periods("ts", days=7), str(tmp_path / "seed"))
+    table.merge(at_both_ends(2), lambda stored, incoming: stored.union(incoming))
+    assert rows_of(table.read(), "x") == [(1,), (1,), (2,), (2,)]
+
+
 def test_a_period_can_be_emptied(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "t"), SCHEMA, DAYS)
     table.overwrite(rows({0: 1, 24: 2}))
