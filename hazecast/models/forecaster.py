@@ -1,4 +1,4 @@
-"""The boosted forecaster: one model for all cities together, or one per city."""
+"""A fitted boosted forecaster, of all cities or of one: how it is stored and how it scores rows."""
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -9,17 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hazecast.features.definitions import FEATURES
-from hazecast.functions.values import null_mask, quoted
-from hazecast.models.boosting import MODEL_FIELDS, fit_boosted, shard_count
-from hazecast.models.shards import read_trees
-from hazecast.models.splits import Split, TrainingMatrix, split_per_city
-from hazecast.models.trees import Tree, TreeSettings
-from hazecast.operators.chunks import time_chunk
-from hazecast.operators.frames import aggregate, frame_of, named
-from hazecast.operators.tasks import Output, as_columns, ship_with_tasks
-
-STORED_MODEL_FIELDS = f"features array<string>, {MODEL_FIELDS}"
+from hazecast.models.trees import Tree
+from hazecast.operators.frames import frame_of
+from hazecast.operators.tasks import as_columns, ship_with_tasks
+
+STORED_MODEL_FIELDS = """
+    features array<string>, base_score double,
+    trees array<struct<feature: array<smallint>, threshold: array<float>, low_child: array<smallint>,
+                       missing_is_high: array<boolean>>>,
+    leaf_values array<array<double>>"""
 TOP_FEATURES = 10
 
 _IMPORTANCE_SCHEMA = "feature string, importance bigint, share double, place int, in_top_ten boolean"
@@ -35,12 +33,14 @@ class Forecaster:
     leaf_values: list[np.ndarray]
 
     @classmethod
-    def from_arrow(cls, models: pa.Table, place: int = 0, features: Sequence[str] | None = None) -> "Forecaster":
+    def from_arrow(cls, models: pa.Table) -> "Forecaster":
+        """The model in the first row."""
+        stored = ([tree[field].values for field in Tree._fields] for tree in models["trees"][0].values)
         return cls(
-            tuple(features or models["features"][place].as_py()),
-            models["base_score"][place].as_py(),
-            read_trees(models["trees"][place].values),
-            [np.array(values) for values in models["leaf_values"][place].as_py()],
+            tuple(models["features"][0].as_py()),
+            models["base_score"][0].as_py(),
+            [Tree(*(field.to_numpy(zero_copy_only=False) for field in tree)) for tree in stored],
+            [np.array(values) for values in models["leaf_values"][0].as_py()],
         )
 
     def as_record(self) -> dict:
@@ -91,63 +91,4 @@ def split_importance(spark: SparkSession, model: Forecaster) -> DataFrame:
     return frame_of(spark, records, _IMPORTANCE_SCHEMA)
 
 
-def fit_stages(
-    matrix: TrainingMatrix, segments: Sequence[int], candidates: Sequence[TreeSettings], **options
-) -> DataFrame:
-    """Fit every candidate for every segment's stage in one job. See ``fit_boosted`` for options and columns."""
-    stages = ", ".join(
-        f"struct({segment} AS stage, {matrix.cuts[segment]}L AS fit_rows, {matrix.cuts[segment + 1]}L AS last_cut)"
-        for segment in segments
-    )
-    rows = matrix.rows.selectExpr("*", f"inline(array({stages}))").where("row_idx < last_cut")
-    shards = " + ".join(shard_count(f"{matrix.cuts[segment]}L") for segment in segments)
-    (total_shards,) = rows.sparkSession.sql(f"VALUES ({shards})").first()
-    fits = fit_boosted(rows, "stage", matrix.features, candidates, total_shards, **options)
-    return fits.withColumnRenamed("stage", "segment")
-
-
-def fit_per_city(features: DataFrame, settings: TreeSettings = TreeSettings(), split: Split = Split()) -> DataFrame:
-    """One model per city with rows on both sides of its own holdout cut, and the ``features`` that it has.
-
-    A city whose fit fails keeps its row, with a null model.
-    """
-    rows = split_per_city(features, split).selectExpr("*", f"{split.train_rows('group_rows')} AS fit_rows")
-    cities = aggregate(features, ["city_id"], "count(*) AS group_rows", f"bit_and({null_mask(FEATURES)}) AS absent")
-    inventories = cities.where(f"{split.train_rows('group_rows')} > 0").selectExpr(
-        "city_id", f"filter(sequence(0, {len(FEATURES) - 1}), slot -> getbit(absent, slot) = 0) AS slots"
-    )
-    fits = fit_boosted(rows.where("fit_rows > 0"), "city_id", FEATURES, [settings])
-    fields = {name: f"tree.{name}" for name in Tree._fields}
-    fields["feature"] = "transform(tree.feature, slot -> smallint(array_position(slots, int(slot)) - 1))"
-    return inventories.join(fits, "city_id", "left").selectExpr(
-        "* EXCEPT (slots, trees)",
-        f"transform(slots, slot -> array({quoted(FEATURES)})[slot]) AS features",
-        f"transform(trees, tree -> struct({', '.join(named(fields))})) AS trees",
-    )
-
-
-def predict_per_city(features: DataFrame, models: DataFrame, cover: DataFrame) -> DataFrame:
-    """``predicted`` for each ``city_id`` and ``ts`` of feature rows in time chunks, by that city's stored model.
-
-    ``cover`` is any cheap table with the rows' cities and times. Cities without a model give no rows.
-    """
-    output = Output("city_id bigint, micros bigint, predicted double")
-
-    def predict_chunk(rows: pa.Table, model_rows: pa.Table) -> pa.Table:
-        if not (rows.num_rows and model_rows.num_rows):
-            return output.table([])
-        model = Forecaster.from_arrow(model_rows)
-        predicted = model.apply(as_columns(rows, model.features, np.float32))
-        return rows.select(["city_id", "micros"]).append_column("predicted", pa.array(predicted))
-
-    copies = cover.selectExpr("city_id", f"{time_chunk('ts')} AS _chunk").distinct().join(models, "city_id")
-    return (
-        features.selectExpr("city_id", "_chunk", "unix_micros(ts) AS micros", *FEATURES)
-        .groupBy("city_id", "_chunk")
-        .cogroup(copies.groupBy("city_id", "_chunk"))
-        .applyInArrow(predict_chunk, output.schema)
-        .selectExpr("city_id", "timestamp_micros(micros) AS ts", "predicted")
-    )
-
-
 ship_with_tasks(__name__)

@@ -1,5 +1,6 @@
-"""The array arithmetic of one regression tree. :mod:`hazecast.models.boosting` applies it to shards of rows."""
+"""The array arithmetic of one regression tree. Every model is stored as such trees, and a city's own is grown here."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,13 +8,14 @@ import numpy as np
 
 from hazecast.operators.tasks import ship_with_tasks
 
-BINS = 64
-MAX_LEAVES = 4096
-
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of the boosted forecaster. ``num_leaves`` of 0 means no limit but the depth."""
+    """Settings of the boosted forecaster. ``num_leaves`` of 0 means no limit but the depth.
+
+    MLlib, which fits the model of all cities, has no ``num_leaves``, ``reg_alpha`` or ``reg_lambda``. A stored tree
+    can be 14 levels deep, and ``max_bins`` can be up to 256.
+    """
 
     n_estimators: int = 200
     learning_rate: float = 0.05
@@ -24,6 +26,7 @@ class TreeSettings:
     colsample_bytree: float = 0.7
     reg_alpha: float = 0.5
     reg_lambda: float = 2.0
+    max_bins: int = 64
     patience: int = 30
     seed: int = 42
 
@@ -51,7 +54,7 @@ class Tree(NamedTuple):
     missing_is_high: np.ndarray
 
     def leaves_of(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of every row, given one array per feature. A missing value goes where most training rows went."""
+        """The leaf of every row, given one array per feature, with NaN for a missing value."""
         feature, threshold, low_child, missing_is_high = (field.tolist() for field in self)
         narrowest = np.int8 if len(feature) < 128 else np.int16
 
@@ -66,9 +69,18 @@ class Tree(NamedTuple):
         return np.full(columns.shape[1], leaves_below(0), np.intp)
 
 
-def bin_features(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def best_round(errors: Sequence[float], patience: int) -> int:
+    """The earliest round, from 1, with the least error before ``patience`` rounds have passed without gain."""
+    best = 0
+    for number, error in enumerate(errors):
+        if number - best <= patience and error < errors[best]:
+            best = number
+    return best + 1
+
+
+def bin_features(columns: np.ndarray, count: int = TreeSettings.max_bins) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the quantile bin of each of its values; and per feature, the upper edges of the bins."""
-    edges = np.sort(columns)[:, np.arange(1, BINS + 1) * (columns.shape[1] - 1) // BINS]
+    edges = np.sort(columns)[:, np.arange(1, count + 1) * (columns.shape[1] - 1) // count]
     bins = [np.searchsorted(column_edges, column) for column_edges, column in zip(edges, columns)]
     return np.stack(bins, axis=1).astype(np.uint8), edges
 
@@ -77,19 +89,19 @@ def grow_tree(
     bins: np.ndarray, edges: np.ndarray, columns: np.ndarray, residuals: np.ndarray, settings: TreeSettings
 ) -> Tree:
     """Grow a tree on the given columns level by level, making the best splits first while leaves remain."""
-    size = 2 * min(settings.num_leaves or MAX_LEAVES, MAX_LEAVES, 2**settings.max_depth) - 1
+    size, width = 2 * min(settings.num_leaves or np.inf, 2**settings.max_depth) - 1, edges.shape[1]
     feature, threshold = np.full(size, -1, np.int16), np.zeros(size, np.float32)
     low_child, missing_is_high = np.zeros(size, np.int16), np.zeros(size, bool)
 
     # Adding a large constant to every residual lets one weighted count yield both the sums and the counts.
     unit = 4 * np.abs(residuals).sum() + 1
     weights = residuals + unit
-    cells = bins.take(columns, axis=1) + np.arange(len(columns), dtype=np.int16) * np.int16(BINS)
+    cells = bins.take(columns, axis=1) + np.arange(len(columns), dtype=np.int16) * np.int16(width)
 
     def running_totals(rows):
         repeated = weights.take(rows).repeat(len(columns))
-        totals = np.bincount(cells.take(rows, axis=0).ravel(), repeated, len(columns) * BINS)
-        return totals.reshape(-1, BINS).cumsum(axis=1).ravel()
+        totals = np.bincount(cells.take(rows, axis=0).ravel(), repeated, len(columns) * width)
+        return totals.reshape(-1, width).cumsum(axis=1).ravel()
 
     all_rows = np.arange(len(residuals))
     level, used, depth = [(0, all_rows, running_totals(all_rows))], 1, 0
@@ -99,7 +111,7 @@ def grow_tree(
         depth += bool(chosen)
         goes_deeper, following = depth < settings.max_depth and used + 2 * len(chosen) < size, []
         for place in chosen:
-            (node, rows, totals), (column, edge) = level[place], divmod(best_cells[place], BINS)
+            (node, rows, totals), (column, edge) = level[place], divmod(best_cells[place], width)
             is_high = cells[:, column][rows] > best_cells[place]
             larger = int(2 * np.count_nonzero(is_high) > len(rows))
             feature[node], threshold[node] = columns[column], edges[columns[column], edge]

@@ -1,15 +1,18 @@
-"""The sharded tree learner against exhaustive search, row-by-row scoring and held-out accuracy."""
+"""The tree learners against exhaustive search, row-by-row scoring and held-out accuracy."""
 
 from dataclasses import replace
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from hazecast.features.definitions import FEATURES
 from hazecast.models import boosting
 from hazecast.models.boosting import fit_boosted
 from hazecast.models.forecaster import Forecaster
-from hazecast.models.trees import TreeSettings, bin_features, grow_tree
+from hazecast.models.per_city import fit_per_city
+from hazecast.models.trees import TreeSettings, best_round, bin_features, grow_tree
 from tests.support import rmse, rows_of
 
 NAMES = ["a", "b", "c", "d"]
@@ -21,11 +24,7 @@ def noisy_surface(count, seed=0):
     draw = np.random.default_rng(seed)
     rows = pd.DataFrame(draw.uniform(-1, 1, (count, 4)), columns=NAMES)
     target = 5 * (rows.a > 0.2) + 4 * (rows.b + 1) * rows.c + draw.normal(size=count)
-    return rows.assign(target=target, row_idx=np.arange(count), fit_rows=count * 4 // 5, key=seed)
-
-
-def fit(spark, rows, *candidates, **options):
-    return fit_boosted(spark.createDataFrame(rows), "key", NAMES, candidates or [QUICK], **options).toArrow()
+    return rows.assign(target=target, row_idx=np.arange(count), key=seed)
 
 
 def walk(model, values):
@@ -76,63 +75,74 @@ def test_a_tree_respects_its_limits():
     assert set(tree.feature) == {-1, 0, 2}
 
 
-def test_reported_errors_are_those_of_the_returned_model(spark):
+def fit(spark, rows, settings=QUICK, **options):
+    return fit_boosted(spark.createDataFrame(rows).coalesce(2), NAMES, len(rows) * 4 // 5, settings, **options)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
     rows = noisy_surface(12_000)
-    fitted = fit(spark, rows)
-    scores, model = fitted.to_pylist()[0], Forecaster.from_arrow(fitted, 0, NAMES)
-    predicted = np.array(rows_of(model.predict(spark.createDataFrame(rows), ["row_idx"])))[:, 1]
-    assert predicted[:50] == pytest.approx([walk(model, values) for values in rows[NAMES].to_numpy()[:50]])
+    return rows, fit(spark, rows)
+
+
+def test_reported_errors_are_those_of_the_returned_model(spark, fitted):
+    rows, outcome = fitted
+    predicted = np.array(rows_of(outcome.model.predict(spark.createDataFrame(rows), ["row_idx"])))[:, 1]
+    assert predicted[:50] == pytest.approx([walk(outcome.model, values) for values in rows[NAMES].to_numpy()[:50]])
     errors, (known, held_out) = predicted - rows.target.to_numpy(), np.split(rows.target.to_numpy(), [9600])
+    scores = outcome.scored
     assert (scores["fit_rows"], scores["scored_rows"]) == (9600, 2400)
-    assert scores["fit_rmse"] == pytest.approx(rmse(errors[:9600]))
-    assert scores["rmse"] == pytest.approx(rmse(errors[9600:]))
+    assert (outcome.fitted["rmse"], scores["rmse"]) == pytest.approx((rmse(errors[:9600]), rmse(errors[9600:])))
+    assert (outcome.fitted["rmse"], scores["rmse"]) == pytest.approx(outcome.curve[scores["trees"] - 1])
     assert scores["mae"] == pytest.approx(np.abs(errors[9600:]).mean())
     assert scores["r2"] == pytest.approx(1 - scores["rmse"] ** 2 / held_out.var())
     assert scores["baseline_rmse"] == pytest.approx(rmse(held_out - known.mean()))
+    assert scores["rmse"] < 1.15
+
+
+def test_a_model_depends_on_neither_row_order_nor_layout(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 2000)
+    rows, few = noisy_surface(6000), replace(QUICK, n_estimators=3)
+    curves = [np.array(fit(spark, some, few).curve) for some in (rows, rows.sample(frac=1, random_state=0))]
+    assert curves[0] == pytest.approx(curves[1])
+
 
+def test_the_best_round_is_the_earliest_before_the_patience_is_used_up():
+    assert [best_round([5, 4, 4, 6, 3, 2], patience) for patience in (1, 2, 3)] == [2, 2, 6]
 
-def test_many_shards_are_as_accurate_as_one(spark, monkeypatch):
-    rows, errors = noisy_surface(20_000), []
-    for single_shard_rows in (10**9, 64):
-        monkeypatch.setattr(boosting, "SINGLE_SHARD_ROWS", single_shard_rows)
-        errors.append(fit(spark, rows)["rmse"][0].as_py())
-    assert errors[0] < 1.15 and errors[1] < 1.03 * errors[0]
 
+def test_the_model_is_cut_at_its_best_round(spark):
+    noise = noisy_surface(500).assign(target=np.random.default_rng(5).normal(size=500))
+    outcome = fit(spark, noise, replace(QUICK, n_estimators=12, learning_rate=0.3, patience=3))
+    assert len(outcome.model.trees) == np.argmin([scored for _, scored in outcome.curve]) + 1 == len(outcome.curve) - 3
 
-def test_a_model_depends_on_neither_row_order_nor_its_neighbours(spark):
-    rows = noisy_surface(6000)
-    alone = fit(spark, rows).to_pylist()[0]
-    mixed = pd.concat([rows, noisy_surface(300, seed=1)]).sample(frac=1, random_state=0)
-    together = fit(spark, mixed, replace(QUICK, max_depth=2), QUICK, total_shards=3).to_pylist()
-    (same,) = [model for model in together if (model["key"], model["candidate"]) == (0, 1)]
-    assert len(together) == 4 and same["trees"] == alone["trees"]
-    assert same["scored_curve"] == pytest.approx(alone["scored_curve"])
 
+def test_with_a_held_out_tail_the_scored_rows_have_no_say(spark):
+    rows, few = noisy_surface(1000), replace(QUICK, n_estimators=20, learning_rate=0.3)
+    spoiled = rows.assign(target=rows.target.where(rows.row_idx < 800, 2.0))
+    honest, blind = (fit(spark, data, few, tail_share=0.1) for data in (rows, spoiled))
+    assert honest.fitted == pytest.approx(blind.fitted) and honest.fitted["fit_rows"] == 800
+    assert honest.scored["rmse"] < 1.4 and blind.scored["r2"] is None
 
-@pytest.mark.parametrize("count", [500, 8000])
-def test_growth_stops_after_the_patience_is_used_up(spark, count):
-    noise = noisy_surface(count).assign(target=np.random.default_rng(5).normal(size=count))
-    model = fit(spark, noise, replace(QUICK, patience=7)).to_pylist()[0]
-    assert len(model["trees"]) == np.argmin(model["scored_curve"]) + 1 == len(model["scored_curve"]) - 7
 
+def test_a_failed_fit_of_all_cities_raises(spark):
+    with pytest.raises(Exception, match="Infinity"):
+        fit(spark, noisy_surface(100).assign(target=np.inf))
 
-@pytest.mark.parametrize("count", [1000, 8000])
-def test_with_a_held_out_tail_the_scored_rows_have_no_say(spark, count):
-    rows = noisy_surface(count)
-    spoiled = rows.assign(target=rows.target.where(rows.row_idx < rows.fit_rows, 2.0))
-    honest, blind = (fit(spark, data, tail_share=0.1).to_pylist()[0] for data in (rows, spoiled))
-    assert honest["trees"] == blind["trees"] and honest["fit_rows"] == count * 4 // 5
-    assert honest["rmse"] < 1.4 and blind["r2"] is None
 
+def test_a_failing_city_does_not_stop_or_change_the_others(spark):
+    def fits(*cities):
+        rows = spark.createDataFrame(pd.concat(cities))
+        columns = (f"double({column or 'NULL'}) AS {name}" for name, column in zip_longest(FEATURES, NAMES))
+        features = rows.selectExpr("key AS city_id", "timestamp_seconds(row_idx) AS ts", "target", *columns)
+        return dict(rows_of(fit_per_city(features, QUICK), "city_id", "rmse"))
 
-def test_a_failing_model_does_not_stop_the_others(spark):
-    broken, tiny = noisy_surface(100, seed=1).assign(target=np.inf), noisy_surface(2, seed=2)
-    assert sorted(fit(spark, pd.concat([noisy_surface(100), broken, tiny]))["key"].to_pylist()) == [0, 2]
+    errors = fits(noisy_surface(8000), noisy_surface(100, seed=1).assign(target=np.inf), noisy_surface(2, seed=2))
+    assert errors[0] == fits(noisy_surface(8000))[0] < 1.15 and errors[1] is None and errors[2] > 0
 
 
-def test_scoring_aligns_columns_by_name(spark):
-    rows = noisy_surface(1000)
-    model = Forecaster.from_arrow(fit(spark, rows), 0, NAMES)
+def test_scoring_aligns_columns_by_name(spark, fitted):
+    rows, outcome = fitted
     reshaped = spark.createDataFrame(rows[:20]).selectExpr("d", "'extra' AS e", "c", "row_idx", "a")
-    expected = [walk(model, values) for values in rows.assign(b=np.nan)[NAMES].to_numpy()[:20]]
-    assert [row[1] for row in rows_of(model.predict(reshaped, ["row_idx"]))] == pytest.approx(expected)
+    expected = [walk(outcome.model, values) for values in rows.assign(b=np.nan)[NAMES].to_numpy()[:20]]
+    assert [row[1] for row in rows_of(outcome.model.predict(reshaped, ["row_idx"]))] == pytest.approx(expected)

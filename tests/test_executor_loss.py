@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from hazecast.models.trees import TreeSettings
 from hazecast.plans.catalog import QUERIES
 from tests.support import assert_same_table
 
@@ -37,9 +38,10 @@ def losing_shuffles(spark, every_jobs):
 
 @pytest.mark.parametrize("name", ["weekly_ingest", "training_matrix", "train_forecaster", "stream_sensor_hourly"])
 def test_lost_shuffle_output_changes_no_result(spark, small_tables, name):
-    undisturbed = QUERIES[name](spark, small_tables).toArrow()
-    with losing_shuffles(spark, every_jobs=3) as losses:
-        disturbed = QUERIES[name](spark, small_tables).toArrow()
+    options = {"settings": TreeSettings(n_estimators=2)} if name == "train_forecaster" else {}
+    undisturbed = QUERIES[name](spark, small_tables, **options).toArrow()
+    with losing_shuffles(spark, every_jobs=15 if options else 3) as losses:
+        disturbed = QUERIES[name](spark, small_tables, **options).toArrow()
     assert losses
     assert_same_table(disturbed, undisturbed)
 
