@@ -38,4 +38,5 @@ TABLES = {
     "forecast_log": """
         forecast_id bigint, city_id bigint, model_version string, prediction_time timestamp,
         forecast_time timestamp, pm25_predicted double, served_at timestamp, latency_ms double""",
+    "pretrained_models": "model_id bigint, weights array<double>, noise double",
 }

@@ -282,6 +282,9 @@ class _Builder:
             })
         return self.with_repeats(records)
 
+    def pretrained_models(self):
+        return [{"model_id": 2, "weights": [0.5], "noise": 1.0}, {"model_id": 1, "weights": [0.6, 0.3], "noise": 0.1}]
+
 
 def write_awkward_tables(folder: Path) -> str:
     builder = _Builder()

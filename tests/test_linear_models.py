@@ -1,4 +1,6 @@
-"""Ridge against its closed form; the seasonal and token models by their accuracy on held-out rows."""
+"""Ridge against its closed form; the series models by their accuracy and against step-by-step versions."""
+
+from functools import partial
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from hazecast.features.definitions import FEATURES
 from hazecast.jobs.train import read_features
 from hazecast.models.evaluation import evaluate_ridge
 from hazecast.models.ridge import predict_with
-from hazecast.models.rolling_origin import token_model_backtest
+from hazecast.models.rolling_origin import PretrainedModel, pretrained_backtest, same_hour_median_backtest
 from hazecast.models.seasonal import forecast_holdouts
 from hazecast.models.splits import TrainingMatrix
 from hazecast.plans import models
@@ -111,11 +113,21 @@ def test_seasonal_model_on_the_sample_tables(spark, medium_tables):
     assert (swings.actual * swings.predicted > 0).mean() > 0.7
 
 
-def test_token_model_learns_the_day_from_all_cities(daily_wave):
-    result = token_model_backtest(daily_wave).toPandas()
+def test_a_pretrained_model_continues_the_actuals_before_each_chunk(daily_wave):
+    model = PretrainedModel(np.random.default_rng(0).uniform(0, 0.06, 30), noise=0.1)
+    result = pretrained_backtest(daily_wave, model).toPandas().sort_values("ts")
     assert result.groupby("city_id").size().to_dict() == {1: 180, 2: 180, 4: 180, 5: 1, 6: 1}
     assert list(result[result.predicted.isna()].city_id) == [6]
-    assert (result.predicted / result.actual - 1).abs().mean() < 0.08
+    history = daily_wave.toPandas().sort_values("ts")
+    for (city, chunk), rows in result.dropna().groupby(["city_id", "chunk"]):
+        context = np.log1p(history.pm25[(history.city_id == city) & (history.ts < rows.ts.min())].to_numpy()[-30:])
+        paths = []
+        for draws in np.random.default_rng([42, city, chunk]).standard_normal((20, 24)):
+            path = list(context - context.mean())
+            for draw in draws:
+                path.append(sum(w * x for w, x in zip(model.weights, reversed(path))) + model.noise * draw)
+            paths.append(np.expm1(np.array(path[-24:]) + context.mean()))
+        assert rows.predicted.to_numpy() == pytest.approx(np.median(paths, axis=0)[: len(rows)])
 
 
 def test_series_models_are_ranked_by_their_own_backtests(spark, awkward_tables):
@@ -126,7 +138,10 @@ def test_series_models_are_ranked_by_their_own_backtests(spark, awkward_tables):
     assert scores.groupby("city_id").rmse.is_monotonic_increasing.all() and scores.model.nunique() == 3
 
 
-def test_token_model_sees_nothing_of_the_chunk_that_it_forecasts(daily_wave):
-    altered = daily_wave.selectExpr("city_id", "ts", f"if(ts >= '{hour(744)}', 1D, pm25) AS pm25")
-    forecasts = (token_model_backtest(rows).where("chunk <= 2").drop("actual") for rows in (altered, daily_wave))
+@pytest.mark.parametrize(
+    "backtest", [same_hour_median_backtest, partial(pretrained_backtest, model=PretrainedModel(np.full(48, 0.02), 0.1))]
+)
+def test_a_rolling_backtest_sees_nothing_of_any_city_after_its_origin(daily_wave, backtest):
+    altered = daily_wave.selectExpr("city_id", "ts", f"if(ts >= '{hour(744)}' OR city_id > 1, 1D, pm25) AS pm25")
+    forecasts = (backtest(rows).where("city_id = 1 AND chunk <= 2").drop("actual") for rows in (altered, daily_wave))
     assert_same_table(*(rows.toArrow() for rows in forecasts))
