@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,20 +11,35 @@ from hazecast.functions import clock
 from hazecast.functions.values import quoted
 from hazecast.operators.frames import aggregate, frame_of, union_all
 from hazecast.settings import HOUR_KEY, MEASURES, SENSOR_BACKFILL_DAYS, WEATHER_ARCHIVE_LAG_DAYS
-from hazecast.sources.daily_index import hourly_from_index
-from hazecast.sources.grid import hourly_grid
+from hazecast.sources import daily_index, grid, sensors, weather
 from hazecast.sources.inputs import read_optional_input
-from hazecast.sources.sensors import hourly_pollutants
-from hazecast.sources.weather import hourly_weather
 
-# Each feed's raw table and parser.
+# Each feed's raw table, its parser, and a test for the raw rows that can bear on a window of hours.
 FEEDS = {
-    "sensor": ("sensor_readings", hourly_pollutants),
-    "daily": ("daily_index_files", hourly_from_index),
-    "grid": ("grid_responses", hourly_grid),
-    "weather": ("weather_responses", hourly_weather),
+    "sensor": ("sensor_readings", sensors.hourly_pollutants, sensors.may_cover),
+    "daily": ("daily_index_files", daily_index.hourly_from_index, None),
+    "grid": ("grid_responses", grid.hourly_grid, grid.may_cover),
+    "weather": ("weather_responses", weather.hourly_weather, weather.may_cover),
 }
 
+# Per feed, the first and the last instant to take from it. A feed that is not named is taken whole.
+Windows = Mapping[str, tuple[datetime, datetime]]
+
+
+def ingest_windows(run_time: datetime | date | str, days: int) -> Windows:
+    """What a run at ``run_time`` that looks ``days`` days back asks each feed for.
+
+    Sensors reach back 90 days at most. The weather window is in whole dates and ends where the archive does.
+    The daily index is a static download and is always taken whole.
+    """
+    run_time = clock.as_utc(run_time)
+    last_weather_day = clock.as_utc(run_time.date() - timedelta(days=WEATHER_ARCHIVE_LAG_DAYS))
+    return {
+        "sensor": (run_time - timedelta(days=min(days, SENSOR_BACKFILL_DAYS)), run_time),
+        "grid": (run_time - timedelta(days=days), run_time),
+        "weather": (last_weather_day - timedelta(days=days), last_weather_day + timedelta(days=1, microseconds=-1)),
+    }
+
 
 @dataclass(frozen=True)
 class HourlyFeeds:
@@ -41,36 +56,23 @@ class HourlyFeeds:
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, names: Collection[str] = tuple(FEEDS)) -> "HourlyFeeds":
-        """Parse the named feeds; those whose table is absent are left out."""
-        frames = {}
+    def read(
+        cls, spark: SparkSession, data_dir: str, names: Collection[str] = tuple(FEEDS), windows: Windows | None = None
+    ) -> "HourlyFeeds":
+        """Parse the named feeds; those whose table is absent are left out. Raw rows far from a window are skipped."""
+        frames, windows = {}, windows or {}
         for name in names:
-            table, parse = FEEDS[name]
+            table, parse, may_cover = FEEDS[name]
             if (raw := read_optional_input(spark, data_dir, table)) is not None:
-                frames[name] = parse(raw)
-        return cls.of(spark, frames)
-
-    def within(self, run_time: datetime, days: int) -> "HourlyFeeds":
-        """Cut each feed to what a run at ``run_time`` that looks ``days`` days back asks it for.
-
-        Sensors reach back 90 days at most. The weather window is in whole dates and ends where the
-        archive does. The daily index is a static download and is always taken whole.
-        """
-        run_time = clock.as_utc(run_time)
-        last_weather_date = run_time.date() - timedelta(days=WEATHER_ARCHIVE_LAG_DAYS)
-
-        def through_run_time(days_back: int) -> str:
-            return f"ts BETWEEN {clock.instant(run_time - timedelta(days=days_back))} AND {clock.instant(run_time)}"
-
-        windows = {
-            "sensor": through_run_time(min(days, SENSOR_BACKFILL_DAYS)),
-            "daily": "true",
-            "grid": through_run_time(days),
-            "weather": f"""ts >= {clock.instant(last_weather_date - timedelta(days=days))}
-                           AND ts < {clock.instant(last_weather_date + timedelta(days=1))}""",
-        }
-        cases = " ".join(f"WHEN '{name}' THEN {window}" for name, window in windows.items())
-        return HourlyFeeds(self.rows.where(f"CASE source {cases} END"))
+                frames[name] = parse(raw.where(may_cover(*windows[name])) if name in windows else raw)
+        return cls.of(spark, frames).within(windows)
+
+    def within(self, windows: Windows) -> "HourlyFeeds":
+        """Cut each feed to its window."""
+        rows = self.rows
+        for name, (first, last) in windows.items():
+            rows = rows.where(f"source != '{name}' OR ts BETWEEN {clock.instant(first)} AND {clock.instant(last)}")
+        return HourlyFeeds(rows)
 
     def merged(self) -> DataFrame:
         """One row per city and hour found in any feed; ``pm25_source`` names the feed that gave its PM2.5.

@@ -53,7 +53,8 @@ def read_master_csv(spark: SparkSession, folder: str, city_id: int | None = None
     """Read all files below ``folder`` into the master's schema, matching columns by each file's own header.
 
     Empty cells and absent columns are null, and ``file_measures`` counts the measure columns of the row's
-    file. A file without the key columns, or a line without a valid key, fails the read. Cells are not quoted.
+    file. Names and cells may be quoted. A file without the key columns, a line without a valid key, and a measure
+    that is neither empty nor a number fail the read.
     With ``city_id``, the files hold that one city and need no such column.
     """
     files.require(spark, folder, "master CSV folder")
@@ -62,7 +63,9 @@ def read_master_csv(spark: SparkSession, folder: str, city_id: int | None = None
         "_metadata.file_block_start = 0 AS in_first_split",
         "value AS line",
     )
-    headers = materialize(_column_positions(lines), "csv-headers")
+    headers = materialize(_headers(lines), "csv-headers")
+    width = headers.selectExpr("max(size(split(header, ',')))").first()[0] or 1
+    headers = _with_positions(headers, width)
     for name in _KEY_COLUMNS if city_id is None else ["timestamp"]:
         lacking = headers.where(f"{name}_at < 0").select("file").first()
         if lacking:
@@ -70,32 +73,46 @@ def read_master_csv(spark: SparkSession, folder: str, city_id: int | None = None
     cells = (
         salted_join(lines.selectExpr("xxhash64(file) AS file_key", "line"), headers.drop("file"), ["file_key"], "line")
         .where(r"line != header AND line RLIKE r'\S'")
-        .selectExpr("*", computed_once(cells="split(line, ',')"))
+        .selectExpr("*", computed_once(cells=_cells("line", width)))
     )
 
-    def required(name: str, value: str) -> str:
-        return f"coalesce({value}, raise_error(concat('no valid {name} in master CSV line: ', line)))"
-
-    city = required("city_id", "try_cast(get(cells, city_id_at) AS bigint)") if city_id is None else f"{city_id}L"
+    city = _required("city_id", "try_cast(get(cells, city_id_at) AS bigint)") if city_id is None else f"{city_id}L"
     return cells.selectExpr(
         f"{city} AS city_id",
-        f"{required('timestamp', clock.parse_instant('trim(get(cells, timestamp_at))', _TIME_PATTERN))} AS ts",
-        *(f"{nan_as_null(_number(f'get(cells, {name}_at)'))} AS {name}" for name in MEASURES),
+        f"{_required('timestamp', clock.parse_instant('trim(get(cells, timestamp_at))', _TIME_PATTERN))} AS ts",
+        *(f"{nan_as_null(_number(name))} AS {name}" for name in MEASURES),
         f"{' + '.join(f'int({name}_at >= 0)' for name in MEASURES)} AS file_measures",
     )
 
 
-def _column_positions(lines: DataFrame) -> DataFrame:
-    """Per file, its first line and where each known column stands in it, -1 if absent."""
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file, its first line."""
     opening = lines.where("in_first_split").selectExpr("file", "line", "monotonically_increasing_id() AS line_number")
-    names = f"transform(split(header, ','), name -> lower({strip('name')}))"
-    return aggregate(opening, ["file"], "min_by(line, line_number) AS header").selectExpr(
-        "*",
+    return aggregate(opening, ["file"], "min_by(line, line_number) AS header")
+
+
+def _with_positions(headers: DataFrame, width: int) -> DataFrame:
+    """Add where each known column stands in the header, -1 if absent."""
+    names = f"transform({_cells('header', width)}, name -> lower({strip('name')}))"
+    return headers.selectExpr("*", computed_once(names=names)).selectExpr(
+        "* EXCEPT (names)",
         "xxhash64(file) AS file_key",
-        *(f"int(array_position({names}, '{name}')) - 1 AS {name}_at" for name in (*_KEY_COLUMNS, *MEASURES)),
+        *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in (*_KEY_COLUMNS, *MEASURES)),
     )
 
 
-def _number(cell: str) -> str:
-    """Empty cells are common, and testing for them is far cheaper than a failed cast."""
-    return f"if({cell} = '', NULL, try_cast({cell} AS double))"
+def _cells(line: str, width: int) -> str:
+    """A line's first ``width`` cells at least. One without quotes needs no CSV parser."""
+    fields = [f"c{number}" for number in range(width)]
+    parsed = f"""from_csv({line}, '{", ".join(f"{name} string" for name in fields)}', map('escape', '"'))"""
+    listed = f"transform(array({parsed}), parsed -> array({', '.join(f'parsed.{name}' for name in fields)}))[0]"
+    return f"""if(contains({line}, '"'), {listed}, split({line}, ','))"""
+
+
+def _required(name: str, value: str) -> str:
+    return f"coalesce({value}, raise_error(concat('no valid {name} in master CSV line: ', line)))"
+
+
+def _number(name: str) -> str:
+    cell = f"get(cells, {name}_at)"
+    return f"if(trim({cell}) != '', {_required(name, f'try_cast({cell} AS double)')}, NULL)"

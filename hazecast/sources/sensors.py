@@ -1,5 +1,7 @@
 """The sensor feed: nested records of one pollutant at one sensor and time."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
 from hazecast.functions import clock
@@ -14,6 +16,15 @@ _POLLUTANT = """lower(CASE WHEN param_name != '' THEN param_name
 _IS_TRACKED = f"pollutant IN ({quoted(POLLUTANTS)})"
 
 
+def may_cover(first: datetime, last: datetime) -> str:
+    """A test that keeps every record of the hours from ``first`` through ``last``, and reaches a Parquet scan.
+
+    The text of a time begins with its local date, which lies within a day of the UTC date.
+    """
+    earliest, end = first.date() - timedelta(days=1), last.date() + timedelta(days=2)
+    return f"period.datetime_from.utc >= '{earliest}' AND period.datetime_from.utc < '{end}'"
+
+
 def flatten_records(records: DataFrame, pollutant: str | None = None) -> DataFrame:
     """Replace the nested fields by ``ts``, ``pollutant`` and ``value``; optionally keep one pollutant.
 

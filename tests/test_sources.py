@@ -123,3 +123,19 @@ def test_csv_import_fails_clearly(spark, tmp_path):
     (tmp_path / "b.csv").write_text("city_id,pm25\n1,2\n")
     with pytest.raises(MissingInputError, match="b.csv has no timestamp column"):
         read_master_csv(spark, str(tmp_path))
+
+
+def test_quoted_csv_cells_are_read_and_a_cell_that_is_no_number_fails(spark, tmp_path):
+    header = '"city_id",note,"timestamp","pm10",pm25\n'
+    (tmp_path / "a.csv").write_text(f'{header}"1","a, ""b""","2025-02-01 00:00:00+00:00","12.5",""\n')
+    assert rows_of(read_master_csv(spark, str(tmp_path)), "city_id", "ts", "pm10", "pm25") == [(1, hour(0), 12.5, None)]
+    (tmp_path / "b.csv").write_text(f"{header}1,,2025-02-01 01:00:00,twelve,\n")
+    with pytest.raises(Exception, match="no valid pm10"):
+        read_master_csv(spark, str(tmp_path)).collect()
+
+
+def test_grid_times_are_kept_as_far_as_a_timestamp_reaches_and_the_rest_are_counted(spark):
+    in_milliseconds = 1_738_368_000_000
+    responses = table(spark, "grid_responses", [{"entries": [{"dt": dt} for dt in (in_milliseconds, 2**62, None)]}])
+    assert rows_of(grid.hourly_grid(responses).selectExpr("unix_seconds(ts)")) == [(in_milliseconds,)]
+    assert rows_of(grid.entry_faults(responses)) == [(3, 1, 1)]
