@@ -12,7 +12,7 @@ from hazecast.operators.frames import aggregate, one_row_each, union_all
 from hazecast.operators.numbering import with_previous
 from hazecast.settings import HOUR_KEY, MEASURES
 from hazecast.storage.periods import Periods
-from hazecast.storage.table import Table
+from hazecast.storage.table import Merging, Notes, Table
 
 MASTER_PERIODS = Periods("ts", days=28)
 
@@ -62,10 +62,16 @@ def upsert_hours(stored: DataFrame, incoming: DataFrame, mode: UpsertMode) -> Da
     return apply(normalized(stored), normalized(incoming), HOUR_KEY)
 
 
+def store_hours(master: Table, incoming: DataFrame, mode: UpsertMode, notes: Notes = None) -> None:
+    """Write incoming rows, one per hour, with the effect of :func:`upsert_hours`, at the cost of those rows alone."""
+    master.upsert(normalized(incoming), Merging(HOUR_KEY), notes, by_column=mode == UpsertMode.COLUMN)
+
+
 def side_by_side(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Every hour of either table, with its measures as the structs ``old`` and ``new``; null where it is absent."""
+    """Every incoming hour with its measures as the struct ``new``, and the stored ones, if any, as ``old``."""
     old = normalized(stored).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS old")
-    return old.join(normalized(incoming).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS new"), list(HOUR_KEY), "full")
+    new = normalized(incoming).selectExpr(*HOUR_KEY, f"{_MEASURE_STRUCT} AS new")
+    return new.join(old, list(HOUR_KEY), "left")
 
 
 def audit_overwrites(master: DataFrame, batches: DataFrame) -> DataFrame:

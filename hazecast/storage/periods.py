@@ -1,4 +1,4 @@
-"""Stretches of days by which a table is split, so that an upsert rewrites only those that it touches."""
+"""Stretches of days by which a table is split, so that jobs read and compact only those that they touch."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -33,14 +33,19 @@ class Periods:
         return {start for (start,) in rows.selectExpr(self.start).distinct().collect()}
 
     def among(self, starts: Collection[date | str]) -> str:
-        """Whether a row lies in one of the periods. The bound on the plain column reaches a Parquet scan."""
-        if not starts:
-            return "false"
-        first = str(min(starts))
-        earliest = f"DATE '{first}'" if self.is_date else clock.instant(first)
-        bound = f"{self.column} >= {earliest}" if first > _FIRST_DATE else "true"
-        listed = ", ".join(f"DATE '{start}'" for start in sorted(starts))
-        return f"({bound} AND {self.start} IN ({listed}))"
+        """Whether a row lies in one of the periods. The bounds on the plain column reach a Parquet scan."""
+        spans: list[list[date]] = []
+        for start in sorted(date.fromisoformat(str(start)) for start in starts):
+            if not spans or spans[-1][1] < start:
+                spans.append([start, start])
+            spans[-1][1] = start + timedelta(days=self.days)
+        return f"({' OR '.join(self._between(*span) for span in spans) or 'false'})"
+
+    def _between(self, first: date, end: date) -> str:
+        day = "DATE '{}'".format if self.is_date else clock.instant
+        lower = f"{self.column} >= {day(first)}" if str(first) > _FIRST_DATE else "true"
+        upper = f"{self.column} < {day(end)}" if str(end) <= _LAST_DATE else "true"
+        return f"({lower} AND {upper})"
 
     def shifted(self, starts: Collection[date], steps: int) -> set[date]:
         return {start + timedelta(days=steps * self.days) for start in starts}

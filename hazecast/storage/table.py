@@ -6,13 +6,13 @@ loses rows. Here every write goes to a fresh folder and counts only once a small
     <table>/versions/00000002.json     the folders that make up version 2
     <table>/data/<random>/period_start=2025-02-13/part-....parquet
 
-A table split into periods rewrites only those that an upsert touches. Superseded folders stay, so
-running readers are safe; removing them is left to the storage's retention rules.
+An upsert writes only its own rows, as a delta. Readers merge the periods that have deltas, until compaction has
+rewritten them. Superseded folders stay, so running readers are safe; removing them is left to retention rules.
 """
 
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.errors import ConfigurationError
-from hazecast.operators.frames import frame_of, union_all
+from hazecast.operators.frames import aggregate, frame_of, union_all
+from hazecast.settings import HOUR_KEY
 from hazecast.storage import files
 from hazecast.storage.periods import Periods
 
@@ -41,6 +42,7 @@ class Folder:
     path: str
     periods: list[str] | None = None
     replaced: list[str] = field(default_factory=list)
+    is_delta: bool = False
 
     def below(self, table_path: str) -> str:
         """The full path. A table's own folders are stored relative to it, so that it can be moved."""
@@ -51,6 +53,23 @@ class Folder:
         return self.periods is not None and set(self.periods).issubset(self.replaced)
 
 
+@dataclass(frozen=True)
+class Merging:
+    """How the rows of one ``key``, which must lie in one period, become one.
+
+    ``combiners`` are aggregates for the other columns that can be applied to their own results. Without them the
+    row of the latest write stands, or its values if it was upserted by column.
+    """
+
+    key: Sequence[str]
+    combiners: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        latest = "max_by({0}, coalesce(_write, 0)) FILTER (WHERE {0} IS NOT NULL OR NOT _by_column <=> true) AS {0}"
+        values = self.combiners or [latest.format(name) for name in columns if name not in self.key]
+        return aggregate(rows, self.key, *values, "count(*)").selectExpr(*columns)
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of after ``number`` writes."""
@@ -59,6 +78,14 @@ class Version:
     folders: list[Folder]
     periods: Periods | None
     notes: dict[str, Any]
+    merging: Merging | None = None
+    columns: str | None = None
+
+    @property
+    def unmerged(self) -> set[str]:
+        """The periods that have deltas."""
+        deltas = (folder for folder in self.folders if folder.is_delta)
+        return {start for folder in deltas for start in folder.periods if start not in folder.replaced}
 
 
 class Table:
@@ -91,7 +118,9 @@ class Table:
         periods = Periods(**stored["periods"]) if stored["periods"] else self.periods
         if self.periods not in (None, periods):
             raise ConfigurationError(f"{self.path} is split into {periods}, not {self.periods}")
-        return Version(stored["number"], [Folder(**folder) for folder in stored["folders"]], periods, stored["notes"])
+        folders = [Folder(**folder) for folder in stored["folders"]]
+        merging = Merging(**stored["merging"]) if stored.get("merging") else None
+        return Version(stored["number"], folders, periods, stored["notes"], merging, stored.get("columns"))
 
     def read(self, starts: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of the given periods. A table never written is empty."""
@@ -105,11 +134,27 @@ class Table:
         version = self.version()
         self._commit(version, version.folders, rows, notes)
 
+    def upsert(self, rows: DataFrame, merging: Merging, notes: Notes = None, by_column: bool = False) -> None:
+        """Add rows to a table split into periods, without reading or rewriting a stored one.
+
+        Unless ``merging`` has combiners, there must be one row per key. All upserts of a table merge alike.
+        """
+        version = replace(self.version(), merging=merging, columns=self.schema.toNullable().toDDL())
+        rows = merging.apply(rows, self.schema.names) if merging.combiners else rows
+        marks = (f"{version.number + 1}L AS _write", f"{by_column} AS _by_column")
+        delta = replace(self._write(rows, version.periods, True, marks), is_delta=True)
+        if notes or not delta.is_used_up:
+            self._publish(version, [*version.folders, delta], notes)
+
+    def compact(self) -> None:
+        """Rewrite the periods that have deltas, so that reading them needs no merge."""
+        self.rewrite(self.version().unmerged, lambda merged: merged)
+
     def rewrite(self, starts: Collection[date], change: Callable[[DataFrame], DataFrame], notes: Notes = None) -> None:
         """Replace the given periods by ``change(their rows)``, which must stay within those periods."""
         if touched := set(map(str, starts)):
             version = self.version()
-            kept = [replace(folder, replaced=sorted(touched.union(folder.replaced))) for folder in version.folders]
+            kept = _without(version.folders, touched)
             self._commit(version, kept, change(self._read(version, touched)), notes, len(touched) > FEW_PERIODS)
 
     def merge(
@@ -131,9 +176,19 @@ class Table:
         if not is_table(self.spark, seed):
             return Version(0, [Folder(seed)], self.periods, {})
         origin = Table(self.spark, seed, self.schema, self.periods).version()
-        return Version(0, [replace(folder, path=folder.below(seed)) for folder in origin.folders], origin.periods, {})
+        folders = [replace(folder, path=folder.below(seed)) for folder in origin.folders]
+        # The seed's deltas carry its numbers, and this table's must be later.
+        return replace(origin, number=origin.number if origin.unmerged else 0, folders=folders, notes={})
 
     def _read(self, version: Version, wanted: set[str] | None) -> DataFrame:
+        settled = self._scan(replace(version, folders=_without(version.folders, version.unmerged)), wanted, self.schema)
+        if not (unmerged := version.unmerged if wanted is None else version.unmerged & wanted):
+            return settled
+        stored = StructType.fromDDL(f"{version.columns}, _write bigint, _by_column boolean")
+        merged = version.merging.apply(self._scan(version, unmerged, stored), stored.names[:-2])
+        return union_all([settled, merged]).selectExpr(*self.schema.names)
+
+    def _scan(self, version: Version, wanted: set[str] | None, schema: StructType) -> DataFrame:
         paths_by_filter = defaultdict(list)
         for folder in version.folders:
             path = folder.below(self.path)
@@ -146,28 +201,45 @@ class Table:
             else:
                 kept = f"NOT {version.periods.among(folder.replaced)}" if folder.replaced else "true"
                 paths_by_filter[kept].append(path)
-        reader = self.spark.read.schema(self.schema)
+        reader = self.spark.read.schema(schema)
         parts = [reader.parquet(*paths).where(kept) for kept, paths in paths_by_filter.items() if paths]
-        return union_all(parts or [frame_of(self.spark, [], self.schema)]).selectExpr(*self.schema.names)
+        return union_all(parts or [frame_of(self.spark, [], schema)]).selectExpr(*schema.names)
 
     def _commit(self, version: Version, kept: list[Folder], rows: DataFrame, notes: Notes, gather: bool = True) -> None:
-        folders = [folder for folder in (*kept, self._write(rows, version.periods, gather)) if not folder.is_used_up]
-        following = Version(version.number + 1, folders, version.periods, {**version.notes, **(notes or {})})
+        self._publish(version, [*kept, self._write(rows, version.periods, gather)], notes)
+
+    def _publish(self, version: Version, folders: list[Folder], notes: Notes) -> None:
+        live = [folder for folder in folders if not folder.is_used_up]
+        following = replace(version, number=version.number + 1, folders=live, notes={**version.notes, **(notes or {})})
         files.publish_json(self.spark, f"{self.path}/versions/{following.number:08d}.json", asdict(following))
 
-    def _write(self, rows: DataFrame, periods: Periods | None, gather: bool) -> Folder:
+    def _write(self, rows: DataFrame, periods: Periods | None, gather: bool, marks: Sequence[str] = ()) -> Folder:
+        """Files are sorted by city and time where the table has them, so that filters on these skip row groups."""
         folder = Folder(f"data/{uuid.uuid4().hex}")
         path = folder.below(self.path)
+        order = [name for name in (*HOUR_KEY, periods and periods.column) if name in self.schema.names]
         if periods is None:
-            rows.selectExpr(*self.schema.names).write.parquet(path)
+            rows = rows.selectExpr(*self.schema.names)
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
             return folder
-        dated = rows.selectExpr(*self.schema.names, f"{periods.start} AS period_start")
+        dated = rows.selectExpr(*self.schema.names, *marks, f"{periods.start} AS period_start")
         if gather:
             dated = dated.hint("rebalance", "period_start")
-        dated.write.partitionBy("period_start").parquet(path)
+        dated.sortWithinPartitions("period_start", *order).write.partitionBy("period_start").parquet(path)
         return Folder(folder.path, [name.removeprefix("period_start=") for name in files.list_names(self.spark, path)])
 
 
+def _without(folders: list[Folder], starts: set[str]) -> list[Folder]:
+    return [replace(folder, replaced=sorted(starts.union(folder.replaced))) for folder in folders]
+
+
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Compact the table at ``path``. Like any write, this must not overlap with another to the same table."""
+    files.require(spark, path, "table")
+    if columns := Table(spark, path, StructType()).version().columns:
+        Table(spark, path, columns).compact()
+
+
 def is_table(spark: SparkSession, path: str) -> bool:
     return bool(files.list_names(spark, f"{path}/versions"))
 

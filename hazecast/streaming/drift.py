@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from hazecast.monitoring.accuracy import matched_forecasts
 from hazecast.monitoring.drift import DRIFT_SCHEMA, rolling_drift
-from hazecast.operators.upsert import replace_rows
+from hazecast.operators.joins import salted_join
 from hazecast.settings import DRIFT_WINDOW_DAYS
 from hazecast.storage.periods import Periods
-from hazecast.storage.table import Table
+from hazecast.storage.table import Merging, Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
 
 
@@ -34,13 +34,13 @@ class DriftMonitor(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         periods = self.errors.periods
         touched = periods.of(batch.rows)
-        if batch.is_new_to(self.errors):
-            arrived = matched_forecasts(batch.rows, self.master).select(self.errors.schema.names)
-            self.errors.rewrite(touched, lambda stored: replace_rows(stored, arrived, ["forecast_id"]), batch.receipt)
-        if batch.is_new_to(self.drift):
-            revised = touched | periods.shifted(touched, 1)
-            drift = rolling_drift(self.errors.read(revised | periods.shifted(touched, -1)), self.baselines)
-            self.drift.rewrite(revised, lambda _: drift.where(self.drift.periods.among(revised)), batch.receipt)
+        actuals = self.master.where(Periods("ts", periods.days).among(touched))
+        batch.upsert_into(self.errors, matched_forecasts(batch.rows, actuals), Merging(["forecast_id"]))
+        revised = touched | periods.shifted(touched, 1)
+        errors = self.errors.read(revised | periods.shifted(touched, -1))
+        of_these_cities = salted_join(errors, batch.rows.select("city_id").distinct(), ["city_id"], "forecast_id")
+        drift = rolling_drift(of_these_cities, self.baselines).where(self.drift.periods.among(revised))
+        batch.upsert_into(self.drift, drift, Merging(["city_id", "utc_date"]))
 
     def read(self) -> DataFrame:
         return self.drift.read()

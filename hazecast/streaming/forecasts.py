@@ -1,17 +1,22 @@
 """Forecasts for arriving hours and arriving requests."""
 
-from functools import partial
+from collections.abc import Collection
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from hazecast.features.closings import CLOSING_KEY, CLOSING_SCHEMA, closings_of, history_for
 from hazecast.functions import clock
+from hazecast.history.master import MASTER_PERIODS
 from hazecast.operators.frames import aggregate
 from hazecast.operators.joins import salted_join
-from hazecast.operators.upsert import replace_rows
 from hazecast.serving.forecasts import FORECAST_COLUMNS, answered_requests, forecast_at, unanswerable_requests
+from hazecast.serving.requests import accepted_requests
 from hazecast.settings import HORIZON_HOURS, HOUR_KEY
 from hazecast.storage.periods import Periods
-from hazecast.storage.table import Table
+from hazecast.storage.scratch import materialize
+from hazecast.storage.table import Merging, Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
 from hazecast.streaming.master import StreamedMaster
 
@@ -23,12 +28,13 @@ class HourlyForecasts(StreamJob):
 
     source = "hourly_batches"
 
-    def __init__(self, path: str, master: StreamedMaster, versions: DataFrame):
+    def __init__(self, path: str, closings_path: str, master: StreamedMaster, versions: DataFrame):
         super().__init__(master.spark)
         self.master = master
         self.versions = versions
         schema = f"city_id bigint, prediction_time timestamp, forecast_time timestamp, {_FORECAST_FIELDS}"
         self.table = Table(self.spark, path, schema, Periods("prediction_time", days=7))
+        self.closings = Table(self.spark, closings_path, CLOSING_SCHEMA, Periods("period", days=364, is_date=True))
 
     def apply(self, batch: MicroBatch) -> None:
         """Upsert the batch, then forecast its hours and all later ones of its cities again.
@@ -40,18 +46,23 @@ class HourlyForecasts(StreamJob):
         if not batch.is_new_to(self.table) or not (touched := periods.of(batch.rows)):
             return
         earliest = aggregate(batch.rows, ["city_id"], "min(ts) AS earliest")
+        if self.closings.version().number:
+            changed = salted_join(self.master.read(MASTER_PERIODS.of(batch.rows)), earliest, ["city_id"], "ts")
+            batch.upsert_into(self.closings, closings_of(changed), Merging(CLOSING_KEY))
+        else:
+            self.closings.overwrite(closings_of(self.master.read()), batch.receipt)
         recent = self.table.read().where(f"prediction_time >= {clock.instant(min(touched))}")
         issued = recent.selectExpr("city_id", "prediction_time AS ts")
         outdated = salted_join(issued, earliest, ["city_id"], "ts").where("ts >= earliest").drop("earliest")
-        anchors = outdated.unionByName(batch.rows.select(*HOUR_KEY)).distinct()
-        forecasts = forecast_at(anchors, self.master.read(), self.versions).selectExpr(
+        anchors = materialize(outdated.unionByName(batch.rows.select(*HOUR_KEY)).distinct(), "anchors")
+        history = history_for(anchors, self.master.read, self.closings.read())
+        forecasts = forecast_at(anchors, history, self.versions).selectExpr(
             "city_id",
             "ts AS prediction_time",
             f"{clock.plus_hours('ts', HORIZON_HOURS)} AS forecast_time",
             *FORECAST_COLUMNS,
         )
-        revise = partial(replace_rows, incoming=forecasts, keys=("city_id", "prediction_time"))
-        self.table.rewrite(periods.of(anchors), revise, batch.receipt)
+        batch.upsert_into(self.table, forecasts, Merging(["city_id", "prediction_time"]))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -71,7 +82,8 @@ class RequestAnswers(StreamJob):
         self.quarantine = Table(self.spark, quarantine_path, f"{request}, received_at timestamp, timestamp_text string")
 
     def apply(self, batch: MicroBatch) -> None:
-        answers = answered_requests(batch.rows, self.master, self.versions)
+        times = accepted_requests(batch.rows).selectExpr("prediction_time AS ts")
+        answers = answered_requests(batch.rows, history_for(times, self._periods, self._closings), self.versions)
         batch.append_to(self.forecasts, answers.selectExpr("*", "'ok' AS status"))
         batch.append_to(self.quarantine, unanswerable_requests(batch.rows, self.versions))
 
@@ -79,3 +91,11 @@ class RequestAnswers(StreamJob):
         """All outcomes so far; the forecast columns are null unless the status is 'ok'."""
         set_aside = self.quarantine.read().drop("received_at", "timestamp_text")
         return self.forecasts.read().unionByName(set_aside, allowMissingColumns=True)
+
+    def _periods(self, starts: Collection[date]) -> DataFrame:
+        return self.master.where(MASTER_PERIODS.among(starts))
+
+    @cached_property
+    def _closings(self) -> DataFrame:
+        """The master stays as it is while this job runs, so it is read whole only once."""
+        return materialize(closings_of(self.master), "closings")

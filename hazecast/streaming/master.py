@@ -1,13 +1,14 @@
 """The master table, following the stream of hourly batches."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
 from hazecast.history.master import ARRIVAL, MASTER_PERIODS, UpsertMode, normalized
-from hazecast.operators.frames import aggregate
-from hazecast.operators.upsert import newest_rows
 from hazecast.settings import HOUR_KEY, MEASURES
-from hazecast.storage.table import Table
+from hazecast.storage.table import Merging, Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
 
 _ARRIVAL_FIELDS = {
@@ -30,29 +31,16 @@ class StreamedMaster(StreamJob):
         self.table = Table(spark, path, f"{schemas.HOURLY}, {_ARRIVAL_FIELDS[mode]}", MASTER_PERIODS, seed)
 
     def apply(self, batch: MicroBatch) -> None:
-        batch.merge_into(self.table, batch.rows, _newest_rows if self.by_row else _newest_values)
-
-    def read(self) -> DataFrame:
-        """The current master; when whole rows are replaced, with each row's ``row_id`` and ``ingested_at``."""
-        return normalized(self.table.read(), *(("row_id", "ingested_at") if self.by_row else ()))
-
-
-def _newest_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return newest_rows(stored.unionByName(normalized(arrived, *ARRIVAL)), HOUR_KEY, ARRIVAL)
-
-
-def _newest_values(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    newest = aggregate(
-        normalized(arrived, f"struct({', '.join(ARRIVAL)}) AS arrival"),
-        HOUR_KEY,
-        *(f"max(if({name} IS NULL, NULL, struct(arrival, {name} AS value))) AS new_{name}" for name in MEASURES),
-    )
-    merged = stored.join(newest, list(HOUR_KEY), "full").selectExpr(
-        *HOUR_KEY,
-        *(f"greatest(struct({name}_arrival AS arrival, {name} AS value), new_{name}) AS {name}" for name in MEASURES),
-    )
-    return merged.selectExpr(
-        *HOUR_KEY,
-        *(f"{name}.value AS {name}" for name in MEASURES),
-        *(f"{name}.arrival AS {name}_arrival" for name in MEASURES),
-    )
+        rows, arrival = normalized(batch.rows, *ARRIVAL), ", ".join(ARRIVAL)
+        if self.by_row:
+            together = [(*ARRIVAL, *MEASURES)]
+        else:
+            together = [(f"{name}_arrival", name) for name in MEASURES]
+            stamps = (f"if({name} IS NULL, NULL, struct({arrival})) AS {stamp}" for stamp, name in together)
+            rows = rows.selectExpr("*", *stamps)
+        newest = [f"max(struct({', '.join(names)})).{name} AS {name}" for names in together for name in names]
+        batch.upsert_into(self.table, rows, Merging(HOUR_KEY, newest))
+
+    def read(self, starts: Collection[date] | None = None) -> DataFrame:
+        """The current master, or some periods; when whole rows are replaced, with ``row_id`` and ``ingested_at``."""
+        return normalized(self.table.read(starts), *(("row_id", "ingested_at") if self.by_row else ()))

@@ -11,7 +11,7 @@ from hazecast.operators.calendar import with_absent_dates
 from hazecast.operators.frames import aggregate
 from hazecast.sources.sensors import flatten_records, usable_readings
 from hazecast.storage.periods import Periods
-from hazecast.storage.table import Table
+from hazecast.storage.table import Merging, Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
 
 
@@ -33,10 +33,7 @@ class SensorSummary(StreamJob):
         """Each record as a summary of itself alone."""
 
     def apply(self, batch: MicroBatch) -> None:
-        batch.merge_into(self.table, self.summarise(batch.rows).select(self.table.schema.names), self._combine)
-
-    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return aggregate(stored.unionByName(arrived), self.key, *self.combiners)
+        batch.upsert_into(self.table, self.summarise(batch.rows), Merging(self.key, self.combiners))
 
 
 class HourlyMeans(SensorSummary):
