@@ -12,16 +12,17 @@ from hazecast.errors import HazecastError
 from hazecast.functions.clock import as_utc
 from hazecast.history.master import UpsertMode, master_table
 from hazecast.jobs import experiments, ingest, prepare, retrain, serve, train
+from hazecast.jobs.service import Service
+from hazecast.models.intervals import COVERAGE
 from hazecast.models.search import TRIAL_COUNT
 from hazecast.models.trees import TreeSettings
 from hazecast.plans.catalog import QUERIES
-from hazecast.serving.trained import answer_requests
 from hazecast.session import build_session
 from hazecast.settings import BACKFILL_DAYS, DRIFT_LIMIT, LOOKBACK_DAYS, PROMOTION_THRESHOLD
-from hazecast.sources.inputs import read_inputs
+from hazecast.sources.inputs import read_input
 from hazecast.sources.landing import READERS
 from hazecast.sources.master_csv import write_master_csv
-from hazecast.storage.table import read_table, write_table
+from hazecast.storage.table import compact_table, read_table, write_table
 from hazecast.streaming.feed import Feed
 from hazecast.streaming.wiring import STREAMS
 from hazecast.tracking.registry import Registry
@@ -55,6 +56,12 @@ _SEED = _option("--seed", "Parquet data that the table starts from; it is never
 _MODE = _option("--mode", "replace whole rows or single values", type=UpsertMode, choices=UpsertMode, default="row")
 _TIME = _option("--time", "ISO time, UTC if it has no zone (default: now)", type=as_utc)
 _SETTINGS = _option("--settings", "file of tree settings, such as the one that tune saves")
+_SKIP_FOLDS = _option("--skip-folds", "fit the final model only", action="store_true")
+_VERSIONS = _option("versions", "the table of model versions")
+_WORKSPACE = _option("workspace", "folder of the master, the registry and the logs of runs and forecasts")
+_PER_CITY = _option("--per-city", "use each city's own model", action="store_true")
+_THRESHOLD = _option("--threshold", "required gain in test RMSE", type=float, default=PROMOTION_THRESHOLD)
+_LIMIT = _option("--limit", "tolerated rise of the error", type=float, default=DRIFT_LIMIT)
 
 
 def _tree_settings(spark: SparkSession, args: argparse.Namespace) -> TreeSettings:
@@ -109,6 +116,12 @@ def _upsert(spark, args):
     ingest.run_batch_upsert(batches, master_table(spark, args.master, args.seed), args.mode)
 
 
+@_command("compact", _option("table", "the master, or a table that a stream keeps"))
+def _compact(spark, args):
+    """Merge the rows that upserts have added into a table's files, so that reading it is a plain scan again."""
+    compact_table(spark, args.table)
+
+
 @_command("load-pages", _option("landing", "folder of JSON pages"), _OUTPUT, _option("quarantine", "unusable records"))
 def _load_pages(spark, args):
     """Flatten landed pages of the sensor feed."""
@@ -162,7 +175,7 @@ def _features(spark, args):
     _FEATURES,
     _REGISTRY,
     _SETTINGS,
-    _option("--skip-folds", "fit the final model only", action="store_true"),
+    _SKIP_FOLDS,
     _option("--skip-registration", "save the model without giving it a version", action="store_true"),
     _option("--tail-share", "stop early on this last share of the fitted rows", type=float, default=0.0),
 )
@@ -179,6 +192,19 @@ def _train(spark, args):
     return training.stage_scores()
 
 
+@_command(
+    "train-bounds",
+    _FEATURES,
+    _REGISTRY,
+    _SETTINGS,
+    _option("--coverage", "share of outcomes that the bounds should hold", type=float, default=COVERAGE),
+)
+def _train_bounds(spark, args):
+    """Train a forecaster whose forecasts come with bounds."""
+    registry = Registry(spark, args.registry)
+    return train.run_interval_training(args.features, registry, _tree_settings(spark, args), args.coverage)
+
+
 @_command("train-cities", _FEATURES, _REGISTRY, _SETTINGS)
 def _train_cities(spark, args):
     """Train one forecaster per city."""
@@ -203,13 +229,7 @@ def _compare(spark, args):
     return experiments.run_comparison(args.features, Registry(spark, args.registry), args.config, args.model)
 
 
-@_command(
-    "promote",
-    _option("versions", "the table of model versions"),
-    _option("runs", "the run log"),
-    _SEED,
-    _option("--threshold", "required gain in test RMSE", type=float, default=PROMOTION_THRESHOLD),
-)
+@_command("promote", _VERSIONS, _option("runs", "the run log"), _SEED, _THRESHOLD)
 def _promote(spark, args):
     """Let each newest model version challenge its champion."""
     runs = read_table(spark, args.runs, schemas.TABLES["training_runs"], "run log")
@@ -222,19 +242,43 @@ def _score(spark, args):
     return serve.run_request_scoring(spark, args.data, args.output, args.quarantine)
 
 
+@_command("score-trained", _DATA, _WORKSPACE, _OUTPUT, _PER_CITY)
+def _score_trained(spark, args):
+    """Answer and log the forecast requests with the workspace's champion, and set the invalid ones aside."""
+    service = Service(spark, args.data, args.workspace, args.per_city)
+    return write_table(service.answer(read_input(spark, args.data, "forecast_requests")), args.output)
+
+
+@_command("forecast-trained", _DATA, _WORKSPACE, _TIME, _PER_CITY, _option("--hours", "to serve", type=int, default=1))
+def _forecast_trained(spark, args):
+    """Forecast every city with the workspace's champion, and log the forecasts."""
+    service = Service(spark, args.data, args.workspace, args.per_city)
+    return service.forecast(args.time or datetime.now(UTC), args.hours)
+
+
+@_command("monitor", _DATA, _WORKSPACE, _PER_CITY, _LIMIT)
+def _monitor(spark, args):
+    """Write the days on which the forecasts in the workspace's log have drifted."""
+    return Service(spark, args.data, args.workspace, args.per_city).monitor(args.limit).where("alert")
+
+
 @_command(
-    "score-trained",
+    "replay-service",
     _DATA,
-    _REGISTRY,
-    _OUTPUT,
-    _option("--alias", "which version to use", default="champion"),
-    _option("--per-city", "use each city's own model", action="store_true"),
+    _WORKSPACE,
+    _option("start", "ISO time at which training ends and serving begins", type=as_utc),
+    _option("days", "days to serve", type=int),
+    _SETTINGS,
 )
-def _score_trained(spark, args):
-    """Answer the forecast requests with models from train or train-cities."""
-    requests, master = read_inputs(spark, args.data, "forecast_requests", "hourly_master")
-    answers = answer_requests(Registry(spark, args.registry), requests, master, args.alias, args.per_city)
-    return write_table(answers, args.output)
+def _replay_service(spark, args):
+    """Train up to a past time, then serve and monitor the days after it."""
+    return Service(spark, args.data, args.workspace).run(args.start, args.days, _tree_settings(spark, args))
+
+
+@_command("rollback", _DATA, _VERSIONS, _SEED, _LIMIT)
+def _rollback(spark, args):
+    """Return each city whose forecasts are drifting to its former champion."""
+    return serve.run_rollback(serve.version_table(spark, args.versions, args.seed), args.data, args.limit)
 
 
 @_command("forecast", _DATA, _OUTPUT, _TIME)
@@ -243,7 +287,7 @@ def _forecast(spark, args):
     return serve.run_city_forecasts(spark, args.data, args.output, args.time)
 
 
-@_command("drift", _DATA, _OUTPUT, _option("--limit", "tolerated rise of the error", type=float, default=DRIFT_LIMIT))
+@_command("drift", _DATA, _OUTPUT, _LIMIT)
 def _drift(spark, args):
     """Write the days on which a city's forecasts have drifted."""
     return serve.run_drift_check(spark, args.data, args.output, args.limit).where("alert")
@@ -252,18 +296,22 @@ def _drift(spark, args):
 @_command(
     "retrain",
     _DATA,
-    _option("workspace", "folder of the chain's tables, registry and run log"),
+    _WORKSPACE,
     _option("run_date", "the run's date", type=date.fromisoformat),
     _option("--stage", "run this stage alone", choices=retrain.STAGES),
+    _option("--through", "go on week by week through this date", type=date.fromisoformat),
+    _THRESHOLD,
+    _SKIP_FOLDS,
     _SEED,
     _SETTINGS,
 )
 def _retrain(spark, args):
     """Run the weekly chain from ingest to promotion, resuming where it stopped."""
+    settings = _tree_settings(spark, args)
     week = retrain.WeeklyRetrain(
-        spark, args.data, args.workspace, args.run_date, args.seed, _tree_settings(spark, args)
+        spark, args.data, args.workspace, args.run_date, args.seed, settings, args.threshold, not args.skip_folds
     )
-    return week.run_stage(args.stage) if args.stage else week.run()
+    return week.run_stage(args.stage) if args.stage else week.run_through(args.through or args.run_date)
 
 
 @_command(

@@ -1,4 +1,4 @@
-"""Jobs around the per-city registry: promotion, batch forecasts and the drift check."""
+"""Jobs around the per-city registry: promotion, rollback, batch forecasts and the drift check."""
 
 from datetime import UTC, datetime
 
@@ -15,6 +15,7 @@ from hazecast.storage.periods import Periods
 from hazecast.storage.scratch import materialize
 from hazecast.storage.table import Table, write_table
 from hazecast.tracking.aliases import moved_aliases, promotion_decisions
+from hazecast.tracking.rollback import rollback_decisions, rolled_back
 
 FORECAST_PERIODS = Periods("prediction_time", days=1)
 
@@ -32,6 +33,16 @@ def run_promotion(versions: Table, runs: DataFrame, threshold: float = PROMOTION
     return decisions
 
 
+def run_rollback(versions: Table, data_dir: str, limit: float = DRIFT_LIMIT) -> DataFrame:
+    """Return every drifting city to its challenger, moving all aliases in one write. Returns the decisions."""
+    served, master, runs = read_inputs(versions.spark, data_dir, "forecast_log", "hourly_master", "training_runs")
+    before = versions.read()
+    drift = rolling_drift(matched_forecasts(served, master), champion_baselines(before, runs), limit)
+    decisions = materialize(rollback_decisions(before, drift, limit), "rollback")
+    versions.overwrite(rolled_back(before, decisions))
+    return decisions
+
+
 def run_request_scoring(spark: SparkSession, data_dir: str, forecasts_path: str, quarantine_path: str) -> DataFrame:
     """Answer the requests, and set aside the invalid ones and those whose city has no champion."""
     requests, master, versions, runs, cities = read_inputs(

@@ -1,14 +1,20 @@
 """Jobs that fit the boosted forecaster and record the result in a registry."""
 
 import logging
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.errors import HazecastError
+from hazecast.errors import EmptyStageError
 from hazecast.features.by_rows import LEAK_FREE_SCHEMA
+from hazecast.functions.metrics import rmse
+from hazecast.jobs.reports import log_counts
+from hazecast.models.boosting import fit_boosted, fit_stages
 from hazecast.models.evaluation import METRICS, boosted_stage_scores, logged_metrics
-from hazecast.models.forecaster import Forecaster, fit_per_city, fit_stages, split_importance
+from hazecast.models.forecaster import Forecaster, split_importance
+from hazecast.models.intervals import COVERAGE, ErrorBand
+from hazecast.models.per_city import fit_per_city
 from hazecast.models.splits import Split, TrainingMatrix
 from hazecast.models.trees import TreeSettings
 from hazecast.operators.frames import frame_of
@@ -19,6 +25,8 @@ from hazecast.tracking.registry import Registry, Run, new_run_id, new_session_id
 
 log = logging.getLogger(__name__)
 
+CALIBRATION_SHARE = 0.2
+
 _STAGE_SCHEMA = """
     stage string, fit_rows bigint, scored_rows bigint, baseline_rmse double, rmse double, mae double, r2 double,
     trees int"""
@@ -33,6 +41,7 @@ class Training:
     matrix: TrainingMatrix
     model: Forecaster
     stages: dict[str, dict]
+    curve: list[tuple[float, float]]
 
     def stage_scores(self) -> DataFrame:
         """The errors of each fold's model, and of the final model on the training and the test rows."""
@@ -41,10 +50,9 @@ class Training:
 
     def learning_curve(self) -> DataFrame:
         """The final model's errors after each tree, up to where early stopping ended it."""
-        final = self.stages["test"]
         records = [
             {"iteration": number, "train_rmse": train, "test_rmse": test, "is_best": number == len(self.model.trees)}
-            for number, (train, test) in enumerate(zip(final["fit_curve"], final["scored_curve"]), start=1)
+            for number, (train, test) in enumerate(self.curve, start=1)
         ]
         schema = "iteration int, train_rmse double, test_rmse double, is_best boolean"
         return frame_of(self.matrix.rows.sparkSession, records, schema)
@@ -75,12 +83,9 @@ def run_training(
     spark = registry.spark
     matrix = TrainingMatrix.of(read_features(spark, features_path), split).require_rows()
     segments = split.scored_segments if cross_validate else [split.test_segment]
-    fits = fit_stages(matrix, matrix.usable(segments), [settings], tail_share=tail_share).toArrow()
-    scores = fits.drop_columns(["trees", "leaf_values"]).to_pylist()
-    stages = boosted_stage_scores(matrix, [fit | {"trees": len(trees)} for fit, trees in zip(scores, fits["trees"])])
-    if "test" not in stages:
-        raise HazecastError(f"the final model could not be fitted on {features_path}; see the executor logs")
-    model = Forecaster.from_arrow(fits, fits["segment"].to_pylist().index(split.test_segment), matrix.features)
+    fits = fit_stages(matrix, matrix.usable(segments), settings, tail_share)
+    stages, final = boosted_stage_scores(split, fits), fits[split.test_segment]
+    model = final.model
 
     sizes = {"train_rows": matrix.train_rows, "test_rows": matrix.test_rows}
     params = asdict(settings) | asdict(split) | sizes | {"feature_cols": list(matrix.features)}
@@ -99,7 +104,43 @@ def run_training(
         for segment in segments
         if matrix.scored_rows(segment) and not matrix.cuts[segment]
     }
-    return Training(run, version, matrix, model, unfitted | stages)
+    return Training(run, version, matrix, model, unfitted | stages, final.curve)
+
+
+def run_interval_training(
+    features_path: str, registry: Registry, settings: TreeSettings = TreeSettings(), coverage: float = COVERAGE
+) -> DataFrame:
+    """Fit and register a forecaster with bounds, and return its bounded forecasts for the holdout.
+
+    The last fifth of the training rows is kept from the trees; it decides where to stop and how wide the bounds
+    are. The holdout plays no part. Its coverage and mean width are logged and recorded with the run.
+    """
+    matrix = TrainingMatrix.of(read_features(registry.spark, features_path))
+    held_back = math.floor(CALIBRATION_SHARE * matrix.train_rows)
+    if held_back * (1 - coverage) < 2:
+        raise EmptyStageError(f"{matrix.train_rows} training rows are too few to learn bounds that hold {coverage:.0%}")
+    fit_rows = matrix.train_rows - held_back
+    model = fit_boosted(matrix.train, matrix.features, fit_rows, settings).model
+
+    def forecast(rows: DataFrame) -> DataFrame:
+        predictions = model.predict(rows, ["city_id", "ts", "target"])
+        return predictions.selectExpr("* EXCEPT (predicted)", "round(predicted, 2) AS pm25_predicted")
+
+    band = ErrorBand.of(forecast(matrix.train.where(f"row_idx >= {fit_rows}")), coverage)
+    bounded = band.around(forecast(matrix.test))
+    holdout = materialize(bounded.selectExpr("*", "target BETWEEN lower_bound AND upper_bound AS covered"), "bounds")
+    report = holdout.selectExpr(
+        f"{rmse('pm25_predicted', 'target')} AS test_rmse",
+        "avg(int(covered)) AS test_coverage",
+        "avg(upper_bound - lower_bound) AS test_mean_width",
+    )
+    params = asdict(settings) | {"coverage": coverage, "feature_cols": list(matrix.features)}
+    run = Run("training", "boosted_with_bounds", params, log_counts("bounds on the holdout", report))
+    registry.record([run])
+    registry.save(run.run_id, model)
+    registry.save_band(run.run_id, band)
+    registry.register(run.run_id)
+    return holdout
 
 
 def run_city_training(features_path: str, registry: Registry, settings: TreeSettings = TreeSettings()) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.values import is_possible
+from hazecast.history.index_check import compare_index_with_sensors
 from hazecast.history.merge import HourlyFeeds
 from hazecast.jobs.reports import log_counts
 from hazecast.operators.outliers import approximate_outliers
@@ -34,8 +35,10 @@ def ingest_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_grid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gridded pollution estimates per city and hour, from the newest answer."""
-    return grid.hourly_grid(read_input(spark, data_dir, "grid_responses"))
+    """Gridded pollution estimates per city and hour, from the newest answer. Unusable entries are counted."""
+    responses = read_input(spark, data_dir, "grid_responses")
+    log_counts("gridded model", grid.entry_faults(responses))
+    return grid.hourly_grid(responses)
 
 
 def ingest_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,11 @@ def ingest_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_index.spread_over_hours(daily_index.daily_concentrations(lines))
 
 
+def daily_index_vs_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each city's converted daily index matches its sensors in scale, daily pattern and category."""
+    return compare_index_with_sensors(*read_inputs(spark, data_dir, "daily_index_files", "sensor_readings"))
+
+
 def daily_index_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily index file, whether it can be read and why its lines are dropped."""
     return daily_index.check_files(_index_lines(spark, data_dir))

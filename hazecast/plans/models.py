@@ -1,18 +1,21 @@
 """Queries that train and evaluate forecasters on the stored history."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.features.definitions import FEATURES
 from hazecast.jobs.experiments import run_comparison, run_tuning
 from hazecast.jobs.retrain import WeeklyRetrain
-from hazecast.jobs.train import Training, read_features, run_city_training, run_training
+from hazecast.jobs.service import Service
+from hazecast.jobs.train import Training, read_features, run_city_training, run_interval_training, run_training
 from hazecast.models import ridge, rolling_origin, seasonal
 from hazecast.models.evaluation import score_series_models
 from hazecast.models.forecaster import split_importance
 from hazecast.models.search import TRIAL_COUNT
 from hazecast.models.splits import TrainingMatrix
+from hazecast.models.trees import TreeSettings
 from hazecast.plans.master import RUN_DATE
 from hazecast.plans.staging import staged_features
 from hazecast.serving import trained
@@ -22,32 +25,48 @@ from hazecast.storage.table import write_table
 from hazecast.tracking.aliases import CHAMPION
 from hazecast.tracking.registry import Registry
 
+# The stretch of history over which the service is replayed.
+SERVICE_START = datetime(2025, 2, 9, tzinfo=UTC)
+SERVICE_DAYS = 14
 
-def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def train_forecaster(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Train and register the boosted forecaster; its errors on each fold, the training rows and the holdout."""
-    return run_training(staged_features(spark, data_dir), _fresh_registry(spark)).stage_scores()
+    return run_training(staged_features(spark, data_dir), _fresh_registry(spark), settings).stage_scores()
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_curve(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Training and holdout error after each tree, until 30 trees have brought no gain."""
-    return _final_fit(spark, data_dir).learning_curve()
+    return _final_fit(spark, data_dir, settings).learning_curve()
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The features ranked by how often the final model splits on them."""
-    return split_importance(spark, _final_fit(spark, data_dir).model)
+    return split_importance(spark, _final_fit(spark, data_dir, settings).model)
 
 
-def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_forecasts(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Forecasts for all holdout rows by the final model, after it has been saved and loaded as champion."""
-    registry, training = _crowned(spark, data_dir)
+    registry = _fresh_registry(spark)
+    training = _crown(registry, data_dir, settings)
     return trained.forecast_rows(registry, training.matrix.test, ["city_id", "ts", "target"])
 
 
-def pooled_request_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Forecasts with 95% bounds for all holdout rows, and whether the bounds hold."""
+    return run_interval_training(staged_features(spark, data_dir), _fresh_registry(spark), settings)
+
+
+def pooled_request_forecasts(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Answers to all accepted requests by a newly trained all-city champion, also where a city has no model."""
-    registry, _ = _crowned(spark, data_dir)
-    return trained.answer_requests(registry, *read_inputs(spark, data_dir, "forecast_requests", "hourly_master"))
+    service = Service(spark, data_dir, scratch_path(spark, "service"))
+    _crown(service.registry, data_dir, settings)
+    return service.answer(read_input(spark, data_dir, "forecast_requests")).drop("forecast_id")
+
+
+def train_serve_monitor(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Train and promote a model, then forecast every city hourly for two weeks; each forecast with its day's drift."""
+    return Service(spark, data_dir, scratch_path(spark, "service")).run(SERVICE_START, SERVICE_DAYS, settings)
 
 
 def boosted_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +84,20 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_comparison(staged_features(spark, data_dir), _fresh_registry(spark))
 
 
-def weekly_retrain(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the whole weekly chain from ingest to promotion; its row of the run log."""
-    seed = existing_input_path(spark, data_dir, "hourly_master")
-    return WeeklyRetrain(spark, data_dir, scratch_path(spark, "weekly"), run_date, seed).run()
+def weekly_retrain(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Run the whole weekly chain from ingest to promotion; its counts and scores."""
+    logged = _week(spark, data_dir, RUN_DATE, settings).run()
+    return logged.select(logged.columns[: logged.columns.index("promoted") + 1])
+
+
+def weekly_promotion_cycle(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Retrain three weeks in a row against one registry; why each new model was promoted or not."""
+    first = replace(_week(spark, data_dir, RUN_DATE - timedelta(weeks=2), settings), cross_validate=False)
+    return first.run_through(RUN_DATE).selectExpr(
+        *("run_date", "train_rows", "test_rows", "baseline_rmse", "new_version", "test_rmse AS new_rmse"),
+        *("champion_version", "champion_rmse", "improvement", "decision", "promoted"),
+        *("champion_after", "challenger_after"),
+    )
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,26 +122,33 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_origin.same_hour_median_backtest(read_input(spark, data_dir, "hourly_master"))
 
 
-def pretrained_forecaster_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's holdout as forecast, 24 rows at a time, by 20 paths of a model pretrained on all cities."""
-    return rolling_origin.token_model_backtest(read_input(spark, data_dir, "hourly_master"))
+def pretrained_forecaster_backtest(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Each city's holdout as forecast, 24 rows at a time, by the median of 20 paths of a pretrained model."""
+    master, models = read_inputs(spark, data_dir, "hourly_master", "pretrained_models")
+    return rolling_origin.pretrained_backtest(master, rolling_origin.load_pretrained(models, model_id))
 
 
 def series_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the holdout errors of the three models that need nothing but its PM2.5 series, ranked."""
-    return score_series_models(read_input(spark, data_dir, "hourly_master"))
+    master, models = read_inputs(spark, data_dir, "hourly_master", "pretrained_models")
+    return score_series_models(master, rolling_origin.load_pretrained(models))
 
 
 def _fresh_registry(spark: SparkSession) -> Registry:
     return Registry(spark, scratch_path(spark, "registry"))
 
 
-def _final_fit(spark: SparkSession, data_dir: str) -> Training:
-    return run_training(staged_features(spark, data_dir), _fresh_registry(spark), cross_validate=False, register=False)
+def _final_fit(spark: SparkSession, data_dir: str, settings: TreeSettings) -> Training:
+    features = staged_features(spark, data_dir)
+    return run_training(features, _fresh_registry(spark), settings, cross_validate=False, register=False)
 
 
-def _crowned(spark: SparkSession, data_dir: str) -> tuple[Registry, Training]:
-    registry = _fresh_registry(spark)
-    training = run_training(staged_features(spark, data_dir), registry, cross_validate=False)
+def _crown(registry: Registry, data_dir: str, settings: TreeSettings) -> Training:
+    training = run_training(staged_features(registry.spark, data_dir), registry, settings, cross_validate=False)
     registry.set_alias(CHAMPION, training.version)
-    return registry, training
+    return training
+
+
+def _week(spark: SparkSession, data_dir: str, run_date: date, settings: TreeSettings) -> WeeklyRetrain:
+    seed = existing_input_path(spark, data_dir, "hourly_master")
+    return WeeklyRetrain(spark, data_dir, scratch_path(spark, "weekly"), run_date, seed, settings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.jobs.serve import run_promotion, version_table
+from hazecast.jobs.serve import run_promotion, run_rollback, version_table
 from hazecast.sources.inputs import input_path, read_input, read_inputs
 from hazecast.storage.scratch import scratch_path
 from hazecast.storage.table import write_table
@@ -42,6 +42,12 @@ def registry_alias_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.selectExpr("city_id", "version", "run_id", "alias AS alias_before", "alias_after")
 
 
+def champion_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each city's drifting champion gives way to the former one, and which cities have none to go back to."""
+    versions = version_table(spark, scratch_path(spark, "model-versions"), input_path(data_dir, "model_versions"))
+    return run_rollback(versions, data_dir)
+
+
 def promotion_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would have been champion and challenger after each version, had the 4% rule always applied."""
     return aliases.replay_promotions(*read_inputs(spark, data_dir, "model_versions", "training_runs"))

@@ -30,12 +30,17 @@ def _beats(challenger_rmse: str, champion_rmse: str, threshold: float) -> str:
     return f"{challenger_rmse} <= {champion_rmse} * {1 - threshold}D"
 
 
-def promotion_decisions(versions: DataFrame, runs: DataFrame, threshold: float = PROMOTION_THRESHOLD) -> DataFrame:
-    """Per city, whether its newest version replaces the champion: its test RMSE must be ``threshold`` lower."""
+def promotion_decisions(
+    versions: DataFrame, runs: DataFrame, threshold: float = PROMOTION_THRESHOLD, version: str | None = None
+) -> DataFrame:
+    """Per city, whether ``version`` or else its newest replaces the champion: by a test RMSE ``threshold`` lower."""
     scored = with_run_values(versions, runs, rmse=metric("test_rmse"))
     candidate = f"max(struct({VERSION_NUMBER} AS number, version, rmse))"
     rivals = aggregate(
-        scored, ["city_id"], f"{candidate} AS newest", f"{candidate} FILTER (WHERE alias = '{CHAMPION}') AS champion"
+        scored,
+        ["city_id"],
+        f"{candidate} FILTER (WHERE {f'version = {quoted([version])}' if version else 'true'}) AS newest",
+        f"{candidate} FILTER (WHERE alias = '{CHAMPION}') AS champion",
     )
     return rivals.selectExpr(
         "city_id",

@@ -2,24 +2,35 @@
 
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
 from hazecast.errors import ModelNotFoundError
 from hazecast.functions.values import quoted
 from hazecast.models.forecaster import STORED_MODEL_FIELDS, Forecaster
+from hazecast.models.intervals import ErrorBand
 from hazecast.operators.frames import aggregate, frame_of
 from hazecast.settings import PROMOTION_THRESHOLD
+from hazecast.storage import files
 from hazecast.storage.table import Table
-from hazecast.tracking.aliases import CHAMPION, VERSION_NUMBER, alias_holders, moved_aliases, promotion_decisions
+from hazecast.tracking.aliases import (
+    CHALLENGER,
+    CHAMPION,
+    VERSION_NUMBER,
+    alias_holders,
+    moved_aliases,
+    promotion_decisions,
+)
 
 # Stands in for the city of a model that is fitted on all cities together.
 ALL_CITIES = -1
 
+_BAND_FILE = "error_band.json"
 _MODEL_KEY_FIELDS = "run_id string, city_id bigint"
 _VERSION_SCHEMA = "city_id bigint, version string, run_id string, alias string, created_at timestamp"
 
@@ -107,6 +118,23 @@ class Registry:
         self.versions.overwrite(moved_aliases(versions, decisions))
         return decisions
 
+    def challenge(self, version: str, threshold: float = PROMOTION_THRESHOLD) -> dict:
+        """Let one version of the all-city model challenge the champion; return the decision and the roles after it.
+
+        The decision is stored with the aliases that it moves. Asking again returns it and changes nothing.
+        """
+        note = f"challenge of version {version}"
+        if outcome := self.versions.version().notes.get(note):
+            return outcome
+        versions, pooled = self.versions.read(), f"city_id = {ALL_CITIES}"
+        decisions = promotion_decisions(versions.where(pooled), self.runs.read(), threshold, version)
+        outcome = decisions.first().asDict()
+        after = moved_aliases(versions, frame_of(self.spark, [outcome], decisions.schema))
+        roles = dict(alias_holders(after.where(pooled), (CHAMPION, CHALLENGER)).select("alias", "version").collect())
+        outcome |= {f"{alias}_after": roles.get(alias) for alias in (CHAMPION, CHALLENGER)}
+        self.versions.overwrite(after, {note: outcome})
+        return outcome
+
     def set_alias(self, alias: str, version: str, city_id: int = ALL_CITIES) -> None:
         """Move an alias by hand, for example to roll back to the challenger."""
         versions = self.versions.read()
@@ -122,11 +150,22 @@ class Registry:
         holders = alias_holders(self.versions.read(), [alias]).select("city_id", "run_id", "version")
         return self.models.read().join(holders, ["city_id", "run_id"])
 
-    def load(self, alias: str = CHAMPION, city_id: int = ALL_CITIES) -> Forecaster:
+    def holder(self, alias: str = CHAMPION, city_id: int = ALL_CITIES) -> pa.Table:
+        """The one row of :meth:`holders` for a city."""
         stored = self.holders(alias).where(f"city_id = {city_id}").toArrow()
         if not stored.num_rows:
             raise ModelNotFoundError(f"no version in {self.folder} holds the alias {alias!r}; train and promote one")
-        return Forecaster.from_arrow(stored)
+        return stored
+
+    def load(self, alias: str = CHAMPION, city_id: int = ALL_CITIES) -> Forecaster:
+        return Forecaster.from_arrow(self.holder(alias, city_id))
+
+    def save_band(self, run_id: str, band: ErrorBand) -> None:
+        files.publish_json(self.spark, self.report_path(run_id, _BAND_FILE), asdict(band))
+
+    def load_band(self, alias: str = CHAMPION) -> ErrorBand:
+        run_id = self.holder(alias)["run_id"][0].as_py()
+        return ErrorBand(**files.read_json(self.spark, self.report_path(run_id, _BAND_FILE)))
 
 
 def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 import json
 import logging
-from dataclasses import asdict
+from importlib import resources
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,10 @@ from hazecast.models.splits import Split, TrainingMatrix
 from hazecast.models.trees import TreeSettings
 from hazecast.plans import models, serving
 from hazecast.plans.staging import staged_features
-from hazecast.serving.trained import answer_requests, forecast_rows
+from hazecast.serving.requests import accepted_requests
+from hazecast.serving.trained import forecast_rows, respond
 from hazecast.sources.inputs import read_inputs
+from hazecast.tracking import pruning
 from hazecast.tracking.pruning import MedianRule, search_summaries
 from hazecast.tracking.registry import Registry
 from hazecast.tracking.runs import fold_summaries, leaderboards
@@ -68,8 +70,8 @@ def test_the_loaded_champion_forecasts_like_the_trained_model(trained):
     assert rmse(before_saving - forecasts.target) == pytest.approx(training.stages["test"]["rmse"])
 
 
-def test_the_learning_curve_ends_where_early_stopping_does(spark, small_tables):
-    curve = models.early_stopping_curve(spark, small_tables).toPandas()
+def test_the_learning_curve_ends_where_early_stopping_does(trained):
+    curve = trained[1].learning_curve().toPandas()
     best = curve.test_rmse.idxmin() + 1
     assert list(curve.iteration) == list(range(1, min(best + 30, 200) + 1))
     assert list(curve.iteration[curve.is_best]) == [best]
@@ -125,8 +127,8 @@ def test_each_city_gets_its_own_registered_model(spark, medium_tables, medium_fe
     assert len(model.features) < len(FEATURES)
     assert rmse(held_out.predicted - held_out.target) == pytest.approx(scores.test_rmse[city])
 
-    requests, master = read_inputs(spark, medium_tables, "forecast_requests", "hourly_master")
-    answers = answer_requests(registry, requests, master, per_city=True).toPandas().set_index("request_id")
+    requests, *tables = read_inputs(spark, medium_tables, "forecast_requests", "hourly_master", "cities")
+    answers = respond(registry, accepted_requests(requests), *tables, per_city=True).toPandas().set_index("request_id")
     asked = serving.point_in_time_features(spark, medium_tables).where(f"city_id = {city}")
     expected = dict(rows_of(model.predict(asked, ["request_id"])))
     assert expected and answers.pm25_predicted[answers.city_id == city].to_dict() == pytest.approx(
@@ -135,12 +137,15 @@ def test_each_city_gets_its_own_registered_model(spark, medium_tables, medium_fe
     assert list(answers.pm25_predicted.notna()) == list(answers.city_id.isin(scores.index))
 
 
-def test_the_pooled_model_answers_every_request_better_than_the_mean(spark, medium_tables):
-    answers = models.pooled_request_forecasts(spark, medium_tables).toArrow().to_pandas()
+def test_the_pooled_model_answers_every_request_and_beats_the_mean_after_its_training(spark, medium_tables):
+    brisk = TreeSettings(n_estimators=12, learning_rate=0.25)
+    answers = models.pooled_request_forecasts(spark, medium_tables, brisk).toArrow().to_pandas()
     assert sorted(answers.request_id) == sorted(stated(medium_tables, "accepted_requests").request_id)
-    assert answers.pm25_predicted.notna().all()
-    known = answers.merge(stated(medium_tables, "usable_hours").rename(columns={"ts": "forecast_time"}))
-    assert rmse(known.pm25_predicted - known.pm25) < 0.8 * known.pm25.std()
+    assert answers.pm25_predicted.notna().all() and set(answers.model_version) == {"1"}
+    training_end = stated(medium_tables, "training_matrix").query("split == 'train'").ts.max()
+    later = answers[answers.prediction_time > training_end]
+    known = later.merge(stated(medium_tables, "usable_hours").rename(columns={"ts": "forecast_time"}))
+    assert len(known) > 500 and rmse(known.pm25_predicted - known.pm25) < 0.8 * known.pm25.std()
 
 
 def test_drawn_settings_are_distinct_and_within_their_ranges():
@@ -152,41 +157,54 @@ def test_drawn_settings_are_distinct_and_within_their_ranges():
     assert np.median([settings.learning_rate for settings in drawn]) == pytest.approx(0.0274, abs=0.001)
 
 
-def test_pruned_trials_run_no_further_folds(monkeypatch):
-    fold_scores = [[5] * 5] * 10 + [[6] * 5, [4] * 5, [4, 9, 9, 9, 9], [5.1] * 5]
+def searched(monkeypatch, fold_scores):
+    def look_up_scores(matrix, trial, segments):
+        return [fold_scores[trial.number][segment - 1] for segment in segments]
+
+    monkeypatch.setattr(search, "_fold_scores", look_up_scores)
+    return search.search(TrainingMatrix(None, (), (0, 1, 2, 3, 4, 5, 6, 7), Split()), len(fold_scores))
 
-    def look_up_scores(matrix, trials, segments):
-        for trial in trials:
-            trial.scores += [fold_scores[trial.number][segment - 1] for segment in segments]
 
-    monkeypatch.setattr(search, "_score", look_up_scores)
-    trials = search.search(TrainingMatrix(None, (), (0, 1, 2, 3, 4, 5, 6, 7), Split()), len(fold_scores))
+def test_pruned_trials_run_no_further_folds(monkeypatch):
+    trials = searched(monkeypatch, [[5] * 5] * 10 + [[6] * 5, [4] * 5, [4, 9, 9, 9, 9], [5.1] * 5])
     assert [(trial.pruned, len(trial.scores)) for trial in trials[10:]] == [
         (True, 3), (False, 5), (False, 5), (True, 3)
     ]
     assert search.best_trial(trials).number == 11
 
 
-def test_a_search_prunes_by_the_median_rule_and_saves_its_best(small_features, registry):
-    trials = run_tuning(small_features, registry, trial_count=14).toPandas()
-    logged = registry.runs.read().where("experiment = 'tuning'").selectExpr("seq", "metrics.value")
+@pytest.mark.parametrize(("eleventh", "prunes_twelfth"), [(4, True), (9, False)])
+def test_every_completed_trial_moves_the_median_for_the_later_ones(monkeypatch, eleventh, prunes_twelfth):
+    trials = searched(monkeypatch, [[score] * 5 for score in [4, 6] * 5 + [eleventh, 4.5]])
+    assert trials[-1].pruned == prunes_twelfth
+
+
+def test_a_search_scores_the_learner_of_training_and_saves_its_best(small_features, registry, monkeypatch):
+    monkeypatch.setitem(search.SEARCH_RANGES, "n_estimators", (2, 2))
+    monkeypatch.setattr(search, "STARTUP_TRIALS", 2)
+    monkeypatch.setattr(pruning, "STARTUP_TRIALS", 2)
+    trials = run_tuning(small_features, registry, trial_count=4).toPandas()
+    logged = dict(rows_of(registry.runs.read().where("experiment = 'tuning'").selectExpr("seq", "metrics.value")))
     rule = MedianRule()
-    for trial, (_, scores) in zip(trials.itertuples(), rows_of(logged), strict=True):
+    for trial, scores in zip(trials.itertuples(), logged.values(), strict=True):
         assert (trial.folds_run, trial.cv_mean_rmse) == (len(scores), pytest.approx(np.mean(scores)))
         assert not any(rule.prunes(scores[:folds]) for folds in range(1, len(scores)))
         assert trial.state == ("pruned" if rule.prunes(scores) else "complete")
-        if trial.trial < 10:
+        if trial.state == "complete":
             rule.complete(scores)
     (best,) = trials[trials.is_best].itertuples()
     (summary,) = search_summaries(registry.runs.read()).collect()
     assert (summary.best_trial, summary.learning_rate) == (best.trial, best.learning_rate)
     assert summary.pruned_count == (trials.state == "pruned").sum()
     (saved,) = Path(registry.folder).glob("reports/*/best_settings.json")
-    assert json.loads(saved.read_text()) == asdict(search.draw_settings(14, 42)[best.trial])
+    retrained = run_training(small_features, registry, TreeSettings(**json.loads(saved.read_text())))
+    assert [retrained.stages[f"fold_{k}"]["rmse"] for k in range(1, 6)] == pytest.approx(logged[best.trial])
 
 
-def test_the_default_comparison_ranks_five_models(medium_tables, medium_features, registry):
-    board = run_comparison(medium_features, registry).toPandas().set_index("model")
+def test_the_default_comparison_ranks_five_models(medium_tables, medium_features, registry, tmp_path):
+    default = resources.files("hazecast.models").joinpath("comparison.toml").read_text()
+    (tmp_path / "models.toml").write_text(default.replace("n_estimators = 200", "n_estimators = 3"))
+    board = run_comparison(medium_features, registry, str(tmp_path / "models.toml")).toPandas().set_index("model")
     matrix = stated(medium_tables, "training_matrix")
     train, test = matrix.query("split == 'train'"), matrix.query("split == 'test'")
     assert list(board.place) == [1, 2, 3, 4, 5] and board.test_rmse.is_monotonic_increasing
@@ -203,12 +221,12 @@ def test_a_comparison_skips_and_survives_what_it_cannot_run(small_features, regi
         {"name": "unnamed", "type": "ridge"},
         {"name": "strange", "type": "crystal_ball"},
         {"name": "broken", "type": "boosted", "params": {"no_such_setting": 1}},
-        {"name": "gbt", "type": "mllib_gbt", "params": {"maxIter": 2}},
+        {"name": "sum", "type": "seasonal", "params": {"seasonality_mode": "additive", "weekly_seasonality": False}},
     ]
     (tmp_path / "models.json").write_text(json.dumps({"split": {"test_share": 0.5}, "models": entries}))
     with caplog.at_level(logging.WARNING):
         board = run_comparison(
-            small_features, registry, str(tmp_path / "models.json"), ["off", "strange", "broken", "gbt"]
+            small_features, registry, str(tmp_path / "models.json"), ["off", "strange", "broken", "sum"]
         )
-    assert rows_of(board, "model") == [("gbt",)] and "crystal_ball" in caplog.text
-    assert rows_of(registry.runs.read(), "run_name", "status") == [("broken", "FAILED"), ("gbt", "FINISHED")]
+    assert rows_of(board, "model") == [("sum",)] and "crystal_ball" in caplog.text
+    assert rows_of(registry.runs.read(), "run_name", "status") == [("broken", "FAILED"), ("sum", "FINISHED")]
