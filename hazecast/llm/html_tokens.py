@@ -1,12 +1,11 @@
 """A page as a balanced stream of tokens: block elements that open and close, and the blocks of text between."""
 
 import re
-from collections.abc import Iterator
 from html import unescape
 
 from hazecast.operators.tasks import ship_with_tasks
 
-OPEN, CLOSE, TEXT, LINK = "open", "close", "#text", "#link"
+CLOSE, TEXT, LINK = "/", "#text", "#link"
 
 # Elements nested deeper only separate blocks of text.
 _DEEPEST = 48
@@ -18,14 +17,17 @@ _BLOCKS = HEADINGS | frozenset(
     "footer form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr "
     "ul".split()
 )
-# The open elements that a start tag ends, beside a paragraph or heading.
-_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+_BREAKS = _BLOCKS | {"br", "hr"}
+# The open elements that any new block ends, and those that certain ones end.
+_ONE_BLOCK = HEADINGS | {"p"}
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     r"|(script|style|title|textarea|noscript|template|svg|iframe|select)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
-    r"|[!?][^>]*+>?)|\Z",
+    r"|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -33,38 +35,42 @@ _HIDING = re.compile(r"""(?:^|["'])\s*hidden\s*(?:=|$)|display\s*:\s*none""", re
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def tokens_of(html: str) -> Iterator[tuple[str, str]]:
-    """(``OPEN``, label), (``CLOSE``, tag), and (``TEXT``, block), or ``LINK`` if most of the block is link text.
+def tokens_of(html: str) -> tuple[tuple[str, ...], list[str]]:
+    """The page's tokens, and the block of text for each ``TEXT`` token, or ``LINK`` if it is mostly link text.
 
-    A label is the tag and the words of its class, id and role. Scripts, styles and comments are skipped. Missing
-    end tags are supplied and stray ones ignored. Blocks have references decoded and white space made single.
+    An element opens with its label, the tag and the words of its class, id and role, and ends with ``CLOSE``.
+    Scripts, styles and comments are skipped. Missing end tags are supplied and stray ones ignored. Blocks have
+    references decoded and white space made single.
     """
-    open_tags, run, link_chars, in_link, done = [], [], 0, False, 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > done:
-            run.append(unescape(html[done : markup.start()]))
-            link_chars += len(run[-1].strip()) if in_link else 0
-        done, tag, at_end = markup.end(), (markup[3] or "").lower(), not markup[0]
-        if tag == "a":
-            in_link = not markup[2]
-        if not (at_end or tag in _BLOCKS or tag in ("br", "hr")):
+    tokens, blocks, open_tags = [], [], []
+    run, link_chars, in_link = "", 0, False
+    parts = [*_MARKUP.split(html), None, "", "br", ""]
+    for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        if text:
+            run += unescape(text)
+            link_chars += len(text.strip()) if in_link else 0
+        tag = tag and tag.lower()
+        if tag not in _BREAKS:
+            in_link = not closes if tag == "a" else in_link
             continue
-        if block := " ".join("".join(run).split()):
-            yield LINK if 3 * link_chars > 2 * len(block) else TEXT, block
+        if run and (block := " ".join(run.split())):
+            tokens.append(LINK if 3 * link_chars > 2 * len(block) else TEXT)
+            blocks.append(block)
             in_link = False
-        run, link_chars = [], 0
-        if markup[2]:
+        run, link_chars = "", 0
+        if closes:
             while tag in open_tags:
-                yield CLOSE, open_tags[-1]
+                tokens.append(CLOSE)
                 if open_tags.pop() == tag:
                     break
         elif tag in _BLOCKS:
-            while open_tags and open_tags[-1] in ("p", *HEADINGS, *_ENDS.get(tag, "").split()):
-                yield CLOSE, open_tags.pop()
+            while open_tags and (open_tags[-1] in _ONE_BLOCK or open_tags[-1] in _ENDS.get(tag, ())):
+                tokens.append(CLOSE)
+                open_tags.pop()
             if len(open_tags) < _DEEPEST:
                 open_tags.append(tag)
-                yield OPEN, _label(tag, markup[4]) if markup[4] else tag
-    yield from ((CLOSE, tag) for tag in reversed(open_tags))
+                tokens.append(_label(tag, attributes) if attributes else tag)
+    return (*tokens, *[CLOSE] * len(open_tags)), blocks
 
 
 def _label(tag: str, attributes: str) -> str:

@@ -1,6 +1,7 @@
 """Extract the main text of web pages with a wrapper inferred from all pages of their host."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.columns import put_back, set_aside, text_column
-from hazecast.llm.html_tokens import HEADINGS, LINK, TEXT
-from hazecast.llm.wrappers import GROUP, Part, dump, generalize, load, read_page
+from hazecast.llm.html_tokens import HEADINGS, LINK, TEXT, tokens_of
+from hazecast.llm.wrappers import GROUP, Part, dump, generalize, load, outline_of, with_pages
 from hazecast.operators.joins import salted_join
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import materialize
@@ -24,6 +25,9 @@ TEMPLATE_PAGES = 3
 _LAYOUTS = "host string, layout long, pages long, wrapper string"
 _HOST_SHARES = 64
 
+# What a task has worked out for the short token streams that it met lately.
+_RECENT_LAYOUTS: dict[tuple[str, ...], tuple] = {}
+
 # Tags, and words in class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -68,9 +72,10 @@ def extract_main_text(
         texts, by_wrapper = [""] * len(htmls), dumped.fill_null("").dictionary_encode()
         numbers = by_wrapper.indices.to_pylist()
         for number, rows in groupby(sorted(range(len(htmls)), key=numbers.__getitem__), numbers.__getitem__):
-            wrapper = load(known) if (known := by_wrapper.dictionary[number].as_py()) else None
+            known = by_wrapper.dictionary[number].as_py()
+            main_text = extractor(load(known) if known else None)
             for row in rows:
-                texts[row] = main_text(htmls[row].as_py() or "", wrapper)
+                texts[row] = main_text(htmls[row].as_py() or "")
         return pa.array(texts, pa.string())
 
     joined = salted_join(_hosted(pages, url, html), wrappers.select("host", "wrapper"), ["host"], "html", "left")
@@ -78,13 +83,51 @@ def extract_main_text(
     return put_back(extracted, pages, "text", "n_chars")
 
 
-def main_text(html: str, wrapper: Part | None = None) -> str:
-    """The main text of one page. A wrapper in which no text varies, as from copies of one page, tells nothing."""
-    page, blocks = read_page(html)
-    content = _without_furniture(generalize(wrapper, page)) if wrapper else None
-    if not content or not _weight(content):
-        content = _without_furniture(page)
-    return "\n".join(blocks[number] for number in sorted(_article_blocks(_main_region(content))))
+def extractor(wrapper: Part | None = None) -> Callable[[str], str]:
+    """A function from a page to its main text. Pages of one layout are aligned with the wrapper once.
+
+    A page's own texts count only where the wrapper lacks one of its parts. A wrapper in which no text varies, as
+    from copies of one page, tells nothing.
+    """
+    chosen_parts: dict[int, list[int] | None] = {}
+
+    def main_text(html: str) -> str:
+        tokens, blocks = tokens_of(html)
+        outline, layout, texts = _layout_of(tokens)
+        if layout not in chosen_parts:
+            chosen = _chosen_blocks(generalize(wrapper, outline)) if wrapper else None
+            chosen_parts[layout] = chosen and [place for place, numbers in enumerate(texts) if numbers[0] in chosen]
+        if chosen_parts[layout] is not None:
+            chosen = [number for place in chosen_parts[layout] for number in texts[place]]
+        else:
+            page = with_pages(outline, [blocks])
+            chosen = (wrapper and _chosen_blocks(generalize(wrapper, page))) or _chosen_blocks(page) or ()
+        return "\n".join([blocks[number] for number in sorted(chosen)])
+
+    return main_text
+
+
+def _chosen_blocks(aligned: Part) -> set[int] | None:
+    """The page's blocks in the main region; ``None`` if no text varies or the size of one is unknown."""
+    content = _without_furniture(aligned)
+    if not _weight(content) or any(part.label == TEXT and not part.chars for part in aligned.walk()):
+        return None
+    return set(_article_blocks(_main_region(content)))
+
+
+def _layout_of(tokens: tuple[str, ...]) -> tuple[Part, int, list[list[int]]]:
+    """The tokens' outline, a hash of it that ignores how often parts repeat, and the blocks of each of its texts."""
+    if known := _RECENT_LAYOUTS.get(tokens):
+        return known
+    outline = outline_of(tokens)
+    shape = [(part.label, len(part.children), part.repeated) for part in outline.walk()]
+    layout = xxhash.xxh3_64_intdigest(repr(shape).encode()) >> 1
+    known = outline, layout, [part.blocks for part in outline.walk() if part.blocks]
+    if len(_RECENT_LAYOUTS) > 1000:
+        _RECENT_LAYOUTS.clear()
+    if len(tokens) <= 500:
+        _RECENT_LAYOUTS[tokens] = known
+    return known
 
 
 def _hosted(pages: DataFrame, url: str, html: str) -> DataFrame:
@@ -94,12 +137,14 @@ def _hosted(pages: DataFrame, url: str, html: str) -> DataFrame:
 
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        merged: dict[tuple[str, int], Part] = {}
+        alike, merged = defaultdict(list), {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page, _ = read_page(html.as_py() or "")
-            outline = repr([(part.label, len(part.children)) for part in page.walk()])
-            key = host, xxhash.xxh3_64_intdigest(outline.encode()) >> 1
-            merged[key] = generalize(merged[key], page) if key in merged else page
+            tokens, blocks = tokens_of(html.as_py() or "")
+            alike[host, tokens].append(blocks)
+        for (host, tokens), pages in alike.items():
+            outline, layout, _ = _layout_of(tokens)
+            counted, key = with_pages(outline, pages), (host, layout)
+            merged[key] = generalize(merged[key], counted) if key in merged else counted
         yield from _as_batches(merged.items())
 
 

@@ -6,11 +6,12 @@ differ become slots, neighbours that repeat become repeated groups, and what onl
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import count
 from typing import NamedTuple
 
-from hazecast.llm.html_tokens import CLOSE, OPEN, tokens_of
+from hazecast.llm.html_tokens import CLOSE, LINK, TEXT
 from hazecast.operators.tasks import ship_with_tasks
 
 GROUP = "#group"
@@ -32,7 +33,7 @@ class Part(NamedTuple):
     children: tuple["Part", ...] = ()
     optional: bool = False
     repeated: bool = False
-    pages: int = 1
+    pages: int = 0
     chars: int = 0
     checksum: int | None = None
     blocks: list[int] | None = None
@@ -70,26 +71,36 @@ def load(dumped: str) -> Part:
     return part(*json.loads(dumped))
 
 
-def read_page(html: str) -> tuple[Part, list[str]]:
-    """The expression of one page, and its blocks of text in order."""
-    labels, levels, blocks = [], [[]], []
-    for kind, value in tokens_of(html):
-        if kind == OPEN:
-            labels.append(value)
-            levels.append([])
-        elif kind == CLOSE:
+def outline_of(tokens: Sequence[str]) -> Part:
+    """The expression of one stream of tokens. It counts no page yet, so pages with equal tokens can share it."""
+    labels, levels, numbers = [], [[]], count()
+    for token in tokens:
+        if token in (TEXT, LINK):
+            levels[-1].append(Part(token, blocks=[next(numbers)]))
+        elif token == CLOSE:
             element = Part(labels.pop(), _fold_squares(levels.pop()), blocks=[])
             levels[-1].append(element)
         else:
-            levels[-1].append(Part(kind, chars=len(value), checksum=zlib.crc32(value.encode()), blocks=[len(blocks)]))
-            blocks.append(value)
-    return Part("body", _fold_squares(levels[0]), blocks=[]), blocks
+            labels.append(token)
+            levels.append([])
+    return Part("body", _fold_squares(levels[0]), blocks=[])
+
+
+def with_pages(outline: Part, pages: Sequence[Sequence[str]]) -> Part:
+    """The expression of pages that share an outline, given the blocks of each."""
+    texts = [blocks[number] for number in outline.blocks for blocks in pages]
+    return outline._replace(
+        children=tuple(with_pages(child, pages) for child in outline.children),
+        pages=len(pages),
+        chars=sum(map(len, texts)),
+        checksum=zlib.crc32(texts[0].encode()) if texts and texts.count(texts[0]) == len(texts) else None,
+    )
 
 
-def generalize(a: Part, b: Part, same_page: bool = False) -> Part:
+def generalize(a: Part, b: Part) -> Part:
     """The expression that matches what either of two with the same label matches."""
     children = tuple(
-        generalize(left, right, same_page) if left and right else (left or right)._replace(optional=True)
+        generalize(left, right) if left and right else (left or right)._replace(optional=True)
         for left, right in _align(a.children, b.children)
     )
     return Part(
@@ -97,14 +108,14 @@ def generalize(a: Part, b: Part, same_page: bool = False) -> Part:
         children,
         a.optional or b.optional,
         a.repeated or b.repeated,
-        a.pages if same_page else a.pages + b.pages,
+        a.pages + b.pages,
         a.chars + b.chars,
-        a.checksum if a.checksum == b.checksum else None,
+        a.checksum if a.checksum == b.checksum or not b.pages else None,
         b.blocks if a.blocks is None else a.blocks + (b.blocks or []),
     )
 
 
-def _outline(part: Part) -> tuple:
+def _contents(part: Part) -> tuple:
     return part.label, frozenset(child.label for child in part.children)
 
 
@@ -114,7 +125,7 @@ def _align(a: tuple[Part, ...], b: tuple[Part, ...]) -> Iterator[tuple[Part | No
         yield from zip(a, b)
         return
     a, b = _with_groups_of(a, b), _with_groups_of(b, a)
-    for _, a_first, a_end, b_first, b_end in _opcodes([*map(_outline, a)], [*map(_outline, b)]):
+    for _, a_first, a_end, b_first, b_end in _opcodes([*map(_contents, a)], [*map(_contents, b)]):
         left, right = a[a_first:a_end], b[b_first:b_end]
         for verdict, *span in _opcodes([part.label for part in left], [part.label for part in right]):
             ours, theirs = left[span[0] : span[1]], right[span[2] : span[3]]
@@ -147,7 +158,7 @@ def _with_groups_of(parts: tuple[Part, ...], other: tuple[Part, ...]) -> tuple[P
 def _fold_squares(parts: list[Part]) -> tuple[Part, ...]:
     """Turn each run of equal neighbours, or of equal sequences of neighbours, into one repeated part."""
     for width in range(1, min(_LONGEST_GROUP, len(parts) // 2) + 1):
-        keys = [_outline(part) if part.label in _ANONYMOUS else part.label for part in parts]
+        keys = [_contents(part) if part.label in _ANONYMOUS else part.label for part in parts]
         folded, at = [], 0
         while at < len(parts):
             end = at + width
@@ -168,7 +179,7 @@ def _generalize_all(instances: list[Part]) -> Part:
     middle = len(instances) // 2
     if not middle:
         return instances[0]
-    return generalize(_generalize_all(instances[:middle]), _generalize_all(instances[middle:]), same_page=True)
+    return generalize(_generalize_all(instances[:middle]), _generalize_all(instances[middle:]))
 
 
 ship_with_tasks(__name__)
