@@ -32,45 +32,51 @@ _SLOT_BITS, _BLOCK_BITS, _SCOPE_BITS = 26, 14, 10
 _LATTICE_SPREAD = 2
 _MOST_BUCKETS = 100_000
 
+_PIECES = "piece string, before string, edges array<struct<width: int, marks: array<long>>>"
+
 
 def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("word",)) -> DataFrame:
     """Add the ``ids`` of each normalized, non-empty ``word``. ``keys`` identify a row and include the word.
 
     Every substring up to the longest piece is joined to the piece table, which a vocabulary bounds. A character
     without a piece becomes its bytes, or the unknown id. The Viterbi fold keeps the best path to each of the
-    latest positions, newest first, so an edge of n characters extends the n-th path.
+    latest places, newest first, so an edge of n characters extends the n-th path.
     """
     longest, others = max(map(len, model.ids)), [name for name in words.columns if name not in keys]
-    pieces = frame_of(words.sparkSession, list(model.piece_table()), "piece string, loss double, marks array<long>")
+    pieces = frame_of(words.sparkSession, list(model.piece_table()), _PIECES)
     byte = "bigint(conv(hex(substring(binary(piece), n + 1, 1)), 16, 10))"
-    as_bytes = f"{ID_MARK} + shiftleft(n, {BYTE_SHIFT}) + {model.first_byte_id} + {byte}"
+    last_character = ID_MARK - (1 << PLACE_SHIFT)
+    as_bytes = f"{last_character} + shiftleft(n, {BYTE_SHIFT}) + {model.first_byte_id} + {byte}"
     fallback = (
-        f"array({ID_MARK + model.processor.unk_id()})"
+        f"array({last_character + model.processor.unk_id()})"
         if model.first_byte_id is None
         else f"transform(sequence(0, octet_length(piece) - 1), n -> {as_bytes})"
     )
-    marks = f"transform(coalesce(marks, {fallback}), mark -> mark + shiftleft(bigint(stop - width), {PLACE_SHIFT}))"
-    edges = (
+    path, marks = "paths[edge.width - 1]", "transform(edge.marks, mark -> mark + place.shift)"
+    extended = f"sort_array(concat({path}, {marks}))"
+    if model.is_unigram:
+        fallback = f"array_prepend({fallback}, 0L)"
+        extended = f"concat(array({path}[0] + edge.marks[0]), slice({path}, 2, size({path})), slice({marks}, 2, 4))"
+    edges = f"coalesce(edges, array(struct(1 AS width, {fallback} AS marks)))"
+    places = (
         words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(1, least(stop, {longest}))) AS width")
         .selectExpr("*", "substring(word, stop - width + 1, width) AS piece")
         .join(F.broadcast(pieces), "piece", "left")
-        .where("marks IS NOT NULL OR width = 1")
+        .where("IF(before IS NULL, width = 1, width = stop OR NOT contains(before, substring(word, stop - width, 1)))")
         .selectExpr(
             *keys,
             *(f"IF(stop = 1, {name}, NULL) AS {name}" for name in others),
-            f"struct(stop, width, coalesce(loss, 1e6) AS loss, {marks} AS marks) AS edge",
+            f"struct(shiftleft(bigint(stop), {PLACE_SHIFT}) AS shift, {edges} AS edges) AS place",
         )
     )
-    lattices = aggregate(edges, keys, "collect_list(edge) AS edges", *(f"first({n}, true) AS {n}" for n in others))
-    extended = """struct(paths[edge.width - 1].loss + edge.loss AS loss,
-                         sort_array(concat(paths[edge.width - 1].marks, edge.marks)) AS marks)"""
-    best = f"array_min(transform(filter(edges, edge -> edge.stop = place), edge -> {extended}))"
+    lattices = aggregate(places, keys, "collect_list(place) AS places", *(f"first({n}, true) AS {n}" for n in others))
+    best = f"array_min(transform(place.edges, edge -> {extended}))"
     viterbi = f"""aggregate(
-        sequence(1, length(word)),
-        array(struct(0D AS loss, CAST(array() AS array<long>) AS marks)),
+        sort_array(places),
+        array(array(0L)),
         (paths, place) -> slice(concat(array({best}), paths), 1, {longest}),
-        paths -> transform(filter(paths[0].marks, mark -> mark >= {ID_MARK}), mark -> int(mark % {1 << BYTE_SHIFT})))"""
+        paths -> transform(filter(paths[0], mark -> mark >= {ID_MARK}), mark -> int(mark & {(1 << BYTE_SHIFT) - 1})))"""
     return lattices.selectExpr(*words.columns, f"{viterbi} AS ids")
 
 

@@ -1,6 +1,8 @@
 """What a SentencePiece model file means for the lattice: a table of pieces, and where words begin."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -10,13 +12,14 @@ from sentencepiece import SentencePieceProcessor
 from hazecast.llm.batches import binary_runs, bounds_of
 from hazecast.operators.tasks import ship_with_tasks
 
-# A path through a word is a sorted array of marks. From the top, a mark's bits hold an order, a character's
+# A path through a word is an array of marks. From the top, a mark's bits hold an order, a character's
 # place, a byte's place in that character, and an id. A merge is ordered by its rank; ids come after all merges.
 ORDER_SHIFT, PLACE_SHIFT, BYTE_SHIFT = 40, 26, 24
 ID_MARK = 1 << 62
 
 LONGEST_WORD = 64
 
+_LOSS_UNITS = 1 << 32
 _PAIR_BITS = 22
 # How many characters each byte piece begins: none if it continues one.
 _BYTE_WIDTHS = {f"<0x{byte:02X}>": int(not 0x80 <= byte < 0xC0) for byte in range(256)}
@@ -35,23 +38,37 @@ class PieceModel:
         self._inside_a_piece[_pair_slots(*pairs.reshape(-1, 2).T)] = True
 
     def piece_table(self) -> Iterator[dict]:
-        """Per piece, what it adds to a path. The best path has the least ``loss``, then the least ``marks``.
+        """Per piece and ending of one: the ``edges`` that end with it, and the characters that may come ``before``.
 
-        A unigram piece adds its negative log probability. A BPE piece adds the merges that build it: of two
-        segmentations, BPE reaches the one that has the earliest merge which the other lacks.
+        Of the substrings that stop at one place in a word, only the longest in this table has another character
+        before it. Its row alone therefore gives all edges into that place.
+        """
+        marks, before = dict(self._piece_marks()), defaultdict(set)
+        for piece in marks:
+            for start in range(len(piece)):
+                before[piece[start:]].add(piece[:start][-1:])
+        for ending, characters in before.items():
+            pieces = (ending[start:] for start in range(len(ending)) if ending[start:] in marks)
+            edges = [{"width": len(piece), "marks": marks[piece]} for piece in pieces]
+            yield {"piece": ending, "before": "".join(characters), "edges": edges}
+
+    def _piece_marks(self) -> Iterator[tuple[str, list[int]]]:
+        """What each piece adds to a path, beside its id: its negative log probability, or the merges that build it.
+
+        Of two segmentations, BPE reaches the one that has the earliest merge which the other lacks. So for both
+        kinds of model the best path is the least array. Places count back from the end of the piece.
         """
         scores = {piece: self.processor.get_score(number) for piece, number in self.ids.items()}
-        if self._is_unigram():
-            for piece, number in self.ids.items():
-                yield {"piece": piece, "loss": -scores[piece], "marks": [ID_MARK + number]}
-            return
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         ranks = {piece: order[score] for piece, score in scores.items()}
         for piece, number in self.ids.items():
-            if (merges := _merge_marks(piece, ranks)) is not None:
-                yield {"piece": piece, "loss": 0.0, "marks": [*merges, ID_MARK + number]}
+            if self.is_unigram:
+                yield piece, [round(-scores[piece] * _LOSS_UNITS), ID_MARK + number]
+            elif (merges := _merge_marks(piece, ranks)) is not None:
+                yield piece, [mark - (len(piece) << PLACE_SHIFT) for mark in (*merges, ID_MARK + number)]
 
-    def _is_unigram(self) -> bool:
+    @cached_property
+    def is_unigram(self) -> bool:
         """Only unigram models can list several segmentations."""
         try:
             self.processor.nbest_encode("a", nbest_size=2)
