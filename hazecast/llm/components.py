@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazecast.llm.batches import together, whole_groups
+from hazecast.llm.batches import whole_groups
 from hazecast.operators.frames import aggregate
 from hazecast.operators.joins import salted_join
 from hazecast.operators.tasks import ship_with_tasks
@@ -14,7 +14,7 @@ from hazecast.storage.scratch import materialize
 
 LINKS = "node long, parent long"
 
-# Links that a task unites at a time.
+# Links that a task unites at a time. Fuller tasks save rounds.
 _CHUNK_LINKS = 500_000
 
 
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         lifted = salted_join(forest, above, ["parent"], "node", "left").selectExpr(
             "node", "coalesce(grandparent, parent) AS parent"
         )
-        forest = materialize(together(lifted, "node").mapInArrow(_contract, LINKS), "links")
+        by_node = lifted.repartition("node").coalesce(forest.count() // _CHUNK_LINKS + 1).sortWithinPartitions("node")
+        forest = materialize(by_node.mapInArrow(_contract, LINKS), "links")
         roles = forest.selectExpr("stack(2, node, true, parent, false) AS (member, is_child)")
         if not aggregate(roles, ["member"], "any(is_child) AND count(*) > 1 AS unsettled").where("unsettled").count():
             return forest

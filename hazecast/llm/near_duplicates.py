@@ -30,6 +30,8 @@ from hazecast.operators.joins import salted_join
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import materialize
 
+BROADCAST_IDS = 4_000_000
+
 _SLICE_BYTES = 4 << 20
 # What a document weighs in a task beside its shingles, counted in shingles.
 _ROW_WEIGHT = 32
@@ -45,12 +47,34 @@ def near_duplicate_groups(
     Rows that share an id are one document, for which the text with the least hash stands. A null id links with
     nothing and is kept. An empty table gives no rows, and other columns are ignored.
     """
+    return _groups(docs, plan, key, text).drop("n_rows")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, plan: ChosenPath = ChosenPath(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows that :func:`near_duplicate_groups` keeps, with all columns. Of rows equal in id and text, one stays."""
+    touched = _groups(docs, plan, key, text).where("NOT kept OR n_rows > 1").selectExpr("doc_id AS id", "kept")
+    touched = materialize(touched, "duplicates")
+    work = set_aside(docs, id=F.col(key).cast("long"), text_hash=F.xxhash64(text_column(text)))
+    repeated = _filter_ids(work, touched.where("kept"), "semi").union(work.where("id IS NULL"))
+    single = _filter_ids(work.where("id IS NOT NULL"), touched, "anti")
+    return put_back(single.union(repeated.dropDuplicates(["id", "text_hash"])), docs)
+
+
+def _filter_ids(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a written table. It leaves the rows in place if that is counted to be small."""
+    ids = listed.select("id")
+    return rows.join(ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "merge"), "id", how).select(rows.columns)
+
+
+def _groups(docs: DataFrame, plan: ChosenPath, key: str, text: str) -> DataFrame:
     texts = docs.select(F.col(key).cast("long").alias("id"), text_column(text).alias("text"))
     texts = texts.selectExpr("*", "xxhash64(text) AS text_hash")
     summary = "id long, text_hash long, n_shingles long, fingerprint binary, sketch binary, roots array<long>"
     sketched = texts.mapInArrow(lambda batches: _sketch(batches, plan), summary)
-    sketched = aggregate(sketched, ["id"], "min_by(struct(*), text_hash) AS doc").select("doc.*")
-    sketched = materialize(sketched, "sketches")
+    sketched = aggregate(sketched, ["id"], "min_by(struct(*), text_hash) AS doc", "count(*) AS n_rows")
+    sketched = materialize(sketched.select("doc.*", "n_rows"), "sketches")
     linkable = sketched.where("id IS NOT NULL AND n_shingles > 0")
     originals = aggregate(linkable, ["fingerprint"], "min_by(struct(*), id) AS doc", "count(*) AS copies")
     originals = materialize(originals.select("doc.*", "copies"), "originals")
@@ -61,24 +85,15 @@ def near_duplicate_groups(
     )
     component = "IF(least < id, least, id)"
     return salted_join(sketched, grouped, ["fingerprint"], "id", "left").selectExpr(
-        "id AS doc_id", "n_shingles", f"{component} AS component_id", f"{component} <=> id AS kept"
+        "id AS doc_id", "n_shingles", f"{component} AS component_id", f"{component} <=> id AS kept", "n_rows"
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, plan: ChosenPath = ChosenPath(), key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all columns. Of rows equal in id and text, one stays."""
-    dropped = near_duplicate_groups(docs, plan, key, text).where("NOT kept").selectExpr("doc_id AS id")
-    work = set_aside(docs, id=F.col(key).cast("long"), text_hash=F.xxhash64(text_column(text)))
-    return put_back(work.join(dropped.hint("merge"), "id", "anti").dropDuplicates(["id", "text_hash"]), docs)
-
-
 def _link(originals: DataFrame, texts: DataFrame, plan: ChosenPath) -> DataFrame:
     """The components of the documents with distinct sets."""
     members = originals.selectExpr("explode(roots) AS node", "1L AS depth", "id", "id AS label")
     suspects = _suspects(members, originals, plan)
-    sets = _shingle_table(originals.join(suspects.select("id").distinct(), "id"), texts, plan)
+    sets = _shingle_table(originals, _filter_ids(texts, suspects, "semi"), plan)
     forest, tiles = frame_of(texts.sparkSession, [], LINKS), []
     while True:
         forest = connected_components(forest.union(_confirm(_likeliest_pairs(suspects), sets, plan)))
@@ -113,14 +128,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], plan: ChosenPath) -> Iterator[pa.
         )
 
 
-def _shingle_table(wanted: DataFrame, texts: DataFrame, plan: ChosenPath) -> DataFrame:
+def _shingle_table(originals: DataFrame, texts: DataFrame, plan: ChosenPath) -> DataFrame:
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             sets = np.concatenate(list(shingle_sets(batch["text"], plan.shingle_words)))
             shingles = binary_runs(sets, bounds_of(batch["n_shingles"].to_numpy()))
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
-    rows = texts.join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    rows = texts.join(originals, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
     schema = "id long, n_shingles long, sketch binary, shingles binary"
     return materialize(rows.select("id", "n_shingles", "sketch", "text").mapInArrow(add_sets, schema), "shingles")
 
@@ -147,7 +162,7 @@ def _walk_tiles(rows: DataFrame, plan: ChosenPath, report: Callable[[dict, Walk]
 
 
 def _suspects(members: DataFrame, sketches: DataFrame, plan: ChosenPath) -> DataFrame:
-    """The members of nodes that may have a link there, with a likely ``partner`` if ``agreement`` is above 0.
+    """Per document that may have a link: the ``nodes`` where it may, and its likeliest ``partner`` if it got one.
 
     A node too large for a task is searched in random slices, which suggest partners but clear nobody. In any other,
     a small group of suspects moves to a leaf named after its least id, where the finds of all trees coincide.
@@ -172,13 +187,19 @@ def _suspects(members: DataFrame, sketches: DataFrame, plan: ChosenPath) -> Data
         "*", "xxhash64(node, pmod(xxhash64(node, id), slices)) AS tile"
     )
     schema = "node long, depth long, id long, n_shingles long, partner long, agreement long"
-    return materialize(_walk_tiles(rows, plan, report, schema), "suspects")
+    per_document = aggregate(
+        _walk_tiles(rows, plan, report, schema),
+        ["id", "n_shingles"],
+        "collect_set(struct(node, depth)) AS nodes",
+        "max(IF(agreement > 0, struct(agreement, partner), NULL)).partner AS partner",
+    )
+    return materialize(per_document, "suspects")
 
 
 def _likeliest_pairs(suspects: DataFrame) -> DataFrame:
     """A tile of two for each document with a likely partner."""
-    best = aggregate(suspects.where("agreement > 0"), ["id"], "max(struct(agreement, partner)).partner AS partner")
-    pairs = best.selectExpr("xxhash64(id, partner) AS tile", "explode(array(id, partner)) AS member")
+    partnered = suspects.where("partner IS NOT NULL")
+    pairs = partnered.selectExpr("xxhash64(id, partner) AS tile", "explode(array(id, partner)) AS member")
     return pairs.selectExpr("tile", "tile AS node", "0L AS depth", "member AS id", "member AS label")
 
 
@@ -194,12 +215,8 @@ def _confirm(tiles: DataFrame, sets: DataFrame, plan: ChosenPath) -> DataFrame:
 
 def _unsettled(suspects: DataFrame, forest: DataFrame, plan: ChosenPath) -> DataFrame:
     """The members of nodes that span several components, with the chunks it takes to hold the largest and the rest."""
-    members = (
-        suspects.select("node", "depth", "id", "n_shingles")
-        .repartition("id")
-        .distinct()
-        .join(forest.toDF("id", "parent"), "id", "left")
-        .selectExpr("node", "depth", "id", f"n_shingles + {_ROW_WEIGHT} AS weight", "coalesce(parent, id) AS label")
+    members = suspects.join(forest.toDF("id", "parent"), "id", "left").selectExpr(
+        "inline(nodes)", "id", f"n_shingles + {_ROW_WEIGHT} AS weight", "coalesce(parent, id) AS label"
     )
     components = aggregate(members, ["node", "label"], f"sum(least(weight, {plan.task_shingles})) AS weight")
     nodes = aggregate(

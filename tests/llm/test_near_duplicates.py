@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from hazecast.llm import components
 from hazecast.llm.chosen_path import SKETCH_TOKENS, ChosenPath, Walk
 from hazecast.llm.components import LINKS, connected_components
 from hazecast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -78,7 +79,8 @@ def test_a_large_group_costs_one_link_per_member():
     assert len(walk.links) == 1999 and len(set(walk.labels)) == 1
 
 
-def test_components_of_a_long_path_and_of_stars_spread_over_tasks(spark):
+def test_components_of_a_long_path_and_of_stars_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_CHUNK_LINKS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
