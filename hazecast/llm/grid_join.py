@@ -56,7 +56,7 @@ def near_duplicate_vectors(
     """
     epsilon = math.sqrt(2 - 2 * least_cosine) + _SLACK
     rows = vectors.select(F.col(key).cast("long"), vector, label or F.lit(0)).toDF("id", "vector", "label")
-    rows = aggregate(rows, ["id"], "min_by(struct(vector, label), xxhash64(vector, label)) AS row").select("id", "row.*")
+    rows = aggregate(rows, ["id"], "min_by(struct(*), xxhash64(vector, label)) AS row").select("row.*")
     fingerprint = f"IF({_USABLE}, concat(hex(xxhash64(label, vector)), '-', hex(xxhash64(vector, label))), NULL)"
     rows = rows.selectExpr("id", "vector", "xxhash64(label, size(vector)) AS family", f"{fingerprint} AS fingerprint")
     rows = materialize(rows, "vectors")

@@ -57,7 +57,8 @@ def test_an_empty_table(spark):
 
 def walk_over(texts, plan, seed=0):
     sets = list(shingle_sets(pa.array(texts), plan.shingle_words))
-    sketches = np.array([minwise_tokens(shingles, orderings(SKETCH_TOKENS, seed)) for shingles in sets]).astype(np.uint8)
+    multipliers = orderings(SKETCH_TOKENS, seed)
+    sketches = np.array([minwise_tokens(shingles, multipliers) for shingles in sets]).astype(np.uint8)
     return Walk(plan, sketches, np.array([len(shingles) for shingles in sets]), np.arange(len(texts)), sets)
 
 
@@ -85,7 +86,8 @@ def test_components_of_a_long_path_and_of_stars_spread_over_tasks(spark, monkeyp
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     path = random.Random(0).sample(range(-60, 60), 120)
-    links = [*pairwise(path), *((999, n) for n in range(100, 300)), *((n, 300) for n in range(300, 500)), (600, 601)] * 2
+    stars = [*((999, n) for n in range(100, 300)), *((n, 300) for n in range(300, 500))]
+    links = [*pairwise(path), *stars, (600, 601)] * 2
     rows = frame_of(session, [{"node": a, "parent": b} for a, b in links], LINKS).repartition(5)
     least = least_reachable({node for link in links for node in link}, links)
     assert rows_of(connected_components(rows)) == sorted((node, root) for node, root in least.items() if node != root)
