@@ -25,13 +25,15 @@ from hazecast.tracking.registry import Registry
 from hazecast.tracking.runs import fold_summaries, leaderboards
 from tests.support import hour, rmse, rows_of, stated, write_inputs
 
+# Every tree takes several Spark jobs. These many, with otherwise default settings, must already meet the bars.
+TREES = 35
 FEW_TREES = TreeSettings(n_estimators=3)
 
 
 @pytest.fixture(scope="module")
 def trained(spark, medium_features, tmp_path_factory):
     registry = Registry(spark, str(tmp_path_factory.mktemp("registry")))
-    return registry, run_training(medium_features, registry)
+    return registry, run_training(medium_features, registry, TreeSettings(n_estimators=TREES))
 
 
 def test_stages_cover_the_right_rows_and_beat_the_mean(trained, medium_tables):
@@ -44,7 +46,7 @@ def test_stages_cover_the_right_rows_and_beat_the_mean(trained, medium_tables):
         assert (row.fit_rows, row.scored_rows) == (len(fitted), len(scored))
         assert row.baseline_rmse == pytest.approx(rmse(scored.target - fitted.target.mean()))
         assert row.r2 == pytest.approx(1 - row.rmse**2 / scored.target.var(ddof=0))
-        assert row.mae <= row.rmse < row.baseline_rmse and 1 <= row.trees <= 200
+        assert row.mae <= row.rmse < row.baseline_rmse and 1 <= row.trees <= TREES
     assert stages["test"].rmse < 0.8 * stages["test"].baseline_rmse
 
 
@@ -73,7 +75,7 @@ def test_the_loaded_champion_forecasts_like_the_trained_model(trained):
 def test_the_learning_curve_ends_where_early_stopping_does(trained):
     curve = trained[1].learning_curve().toPandas()
     best = curve.test_rmse.idxmin() + 1
-    assert list(curve.iteration) == list(range(1, min(best + 30, 200) + 1))
+    assert list(curve.iteration) == list(range(1, min(best + 30, TREES) + 1))
     assert list(curve.iteration[curve.is_best]) == [best]
     assert curve.train_rmse.iloc[-1] < curve.train_rmse.iloc[0]
 

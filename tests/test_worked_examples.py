@@ -256,7 +256,8 @@ def test_cleaning_fills_three_cells_and_reports_the_rest(ask):
 def test_statistics_of_five_hours(ask):
     master = hours(pm25={-1: 0, 0: 3, 1: 4, 24: 5, 8760: 12.05}, owm_pm25={0: 1, 1: 8})
     assert ask("iqr_outliers", "q1 q3 outlier_count", "measure = 'pm25'", hourly_master=master) == [(3, 5, 1)] * 2
-    assert ask("seasonal_coverage", "month day_count year_count share", "hour_count > 0") == [(1, 1, 1, 0.2), (2, 3, 2, 0.8)]
+    months = ask("seasonal_coverage", "month day_count year_count share", "hour_count > 0")
+    assert months == [(1, 1, 1, 0.2), (2, 3, 2, 0.8)]
     assert ask("sensor_grid_delta", "row_count pair_count delta_mean delta_min") == [(5, 2, -1, -4)]
     assert ask("aqi_labels", "aqi_category banded_category", "pm25 > 12") == [("Hazardous", "Moderate")]
     counts = ask("aqi_category_distribution", "aqi_numeric hour_count banded_hour_count", "aqi_numeric IN (0, 1, 5)")
