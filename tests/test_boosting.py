@@ -126,7 +126,7 @@ def test_with_a_held_out_tail_the_scored_rows_have_no_say(spark):
 
 
 def test_a_failed_fit_of_all_cities_raises(spark):
-    with pytest.raises(Exception, match="Infinity"):
+    with pytest.raises(Exception, match="Labels MUST NOT be"):
         fit(spark, noisy_surface(100).assign(target=np.inf))
 
 

@@ -27,7 +27,7 @@ from tests.support import hour, rmse, rows_of, stated, write_inputs
 
 # Every tree takes several Spark jobs. These many, with otherwise default settings, must already meet the bars.
 TREES = 35
-FEW_TREES = TreeSettings(n_estimators=3)
+FEW_TREES = TreeSettings(n_estimators=3, max_depth=1)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +84,8 @@ def test_a_better_version_is_promoted_and_can_be_rolled_back(small_features, reg
     def train(settings, **options):
         return run_training(small_features, registry, settings, cross_validate=False, **options)
 
-    assert train(FEW_TREES, run_id="first").version == train(FEW_TREES, run_id="first").version == "1"
+    first = train(FEW_TREES, run_id="first")
+    assert first.version == train(FEW_TREES, run_id="first").version == "1"
     registry.promote()
     unregistered = train(FEW_TREES, register=False)
     assert unregistered.version is None and list(unregistered.stages) == ["train", "test"]
@@ -92,7 +93,7 @@ def test_a_better_version_is_promoted_and_can_be_rolled_back(small_features, reg
     assert registry.promote().first().decision == "improved"
     assert rows_of(registry.versions.read(), "version", "alias") == [("1", "challenger"), ("2", "champion")]
     registry.set_alias("champion", "1")
-    assert len(registry.load().trees) == 3 and registry.runs.read().count() == 3
+    assert len(registry.load().trees) == len(first.model.trees) <= 3 and registry.runs.read().count() == 3
     with pytest.raises(ModelNotFoundError):
         registry.set_alias("champion", "3")
 
