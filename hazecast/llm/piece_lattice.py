@@ -1,4 +1,4 @@
-"""SentencePiece encoding as joins and a fold over each distinct word's lattice, and decoding in SQL."""
+"""SentencePiece encoding as joins and a fold over each distinct word's lattice, and decoding."""
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hazecast.llm.batches import bounds_of, per_worker, run_bounds, text_slices
 from hazecast.llm.columns import put_back, set_aside, text_column
 from hazecast.llm.piece_model import BYTE_SHIFT, ID_MARK, PLACE_SHIFT, PieceModel
-from hazecast.operators.frames import aggregate, computed_once, frame_of
+from hazecast.operators.frames import aggregate, frame_of
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import scratch_path
 
@@ -39,8 +39,8 @@ def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("w
     """Add the ``ids`` of each normalized, non-empty ``word``. ``keys`` identify a row and include the word.
 
     Every substring up to the longest piece is joined to the piece table, which a vocabulary bounds. A character
-    without a piece becomes its bytes, or the unknown id. The Viterbi fold keeps the best path to each of the
-    latest places, newest first, so an edge of n characters extends the n-th path.
+    without a piece becomes its bytes, or the unknown id. The Viterbi fold lists the best path to each place so
+    far, so an edge of n characters extends the n-th path from the end.
     """
     longest, others = max(map(len, model.ids)), [name for name in words.columns if name not in keys]
     pieces = frame_of(words.sparkSession, list(model.piece_table()), _PIECES)
@@ -52,8 +52,9 @@ def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("w
         if model.first_byte_id is None
         else f"transform(sequence(0, octet_length(piece) - 1), n -> {as_bytes})"
     )
-    path, marks = "paths[edge.width - 1]", "transform(edge.marks, mark -> mark + place.shift)"
-    extended = f"sort_array(concat({path}, {marks}))"
+    path, marks = "element_at(paths, -edge.width)", "transform(edge.marks, mark -> mark + place.shift)"
+    without_merges = f"array_append({path}, edge.marks[0] + place.shift)"
+    extended = f"IF(size(edge.marks) = 1, {without_merges}, sort_array(concat({path}, {marks})))"
     if model.is_unigram:
         fallback = f"array_prepend({fallback}, 0L)"
         extended = f"concat(array({path}[0] + edge.marks[0]), slice({path}, 2, size({path})), slice({marks}, 2, 4))"
@@ -75,9 +76,10 @@ def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("w
     viterbi = f"""aggregate(
         sort_array(places),
         array(array(0L)),
-        (paths, place) -> slice(concat(array({best}), paths), 1, {longest}),
-        paths -> transform(filter(paths[0], mark -> mark >= {ID_MARK}), mark -> int(mark & {(1 << BYTE_SHIFT) - 1})))"""
-    return lattices.selectExpr(*words.columns, f"{viterbi} AS ids")
+        (paths, place) -> array_append(paths, {best}),
+        paths -> filter(element_at(paths, -1), mark -> mark >= {ID_MARK}))"""
+    ids = f"transform({viterbi}, mark -> int(mark & {(1 << BYTE_SHIFT) - 1})) AS ids"
+    return lattices.selectExpr(*words.columns, ids)
 
 
 def encode_pieces(
@@ -85,23 +87,26 @@ def encode_pieces(
     model_path: str,
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
+    read_back: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The columns ``keep`` and the SentencePiece ``ids`` of every row's whole text.
 
+    With ``read_back`` the ids are also decoded on the spot, as ``decoded``, so that the round trip can be checked.
     Texts are never shuffled. Each block is stored as its distinct words and their order, bucketed by block. Only
     the words travel to :func:`segment_words`, and their ids back to the blocks that asked.
 
     The ids are those of the model's own library, except that a model without byte pieces gives one unknown id
     per unknown character. A null or empty text has no ids. Every row gets a result, also a repeated one or one
-    with null columns, and an empty table gives none. A kept column named ``ids`` is replaced.
+    with null columns, and an empty table gives none. Kept columns named like a result are replaced.
     """
     spark, proto = docs.sparkSession, Path(model_path).read_bytes()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.struct(*keep).alias("kept"), F.coalesce(text_column(text), F.lit("")).alias("text"))
     layout = StructType.fromDDL("block long, words array<string>, word_counts binary, word_order binary")
     layout.add(texts.select(F.array("kept").alias("kept")).schema["kept"])
-    splitter = _splitter(per_worker(spark, PieceModel, proto), block_bytes)
+    model = per_worker(spark, PieceModel, proto)
+    splitter = _splitter(model, block_bytes)
     blocks = _bucketed(texts.mapInArrow(splitter, layout.toNullable()), "block", min(partitions, _MOST_BUCKETS))
 
     requests = (
@@ -119,9 +124,15 @@ def encode_pieces(
         .select("requests", "ids")
         .mapInArrow(_answers_by_block, "block long, slots binary, lengths binary, ids binary")
     )
-    result = blocks.selectExpr("kept[0] AS kept", "CAST(NULL AS array<int>) AS ids").schema
-    encoded = blocks.drop("words").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_assemble, result)
-    return encoded.select(*(F.col("kept")[name].alias(name) for name in keep if name.lower() != "ids"), "ids")
+    outputs = {"ids": "array<int>"} | ({"decoded": "string"} if read_back else {})
+    result = blocks.selectExpr("kept[0] AS kept", *(f"CAST(NULL AS {kind}) AS {n}" for n, kind in outputs.items()))
+    encoded = (
+        blocks.drop("words")
+        .groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(lambda slices, its: _assemble(slices, its, model() if read_back else None), result.schema)
+    )
+    return encoded.select(*(F.col("kept")[name].alias(name) for name in keep if name.lower() not in outputs), *outputs)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -130,13 +141,13 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
     Null ids give null. Control ids and ids outside the vocabulary add nothing, and bytes that form no character
     become U+FFFD. The word mark U+2581 in an encoded text comes back as a space.
     """
-    model = PieceModel(Path(model_path).read_bytes())
-    surfaces = f"split('{','.join(surface.hex() for surface in model.surfaces())}', ',')"
-    spelled = f"make_valid_utf8(string(unhex(array_join(transform(ids, id -> get({surfaces}, id)), ''))))"
-    prefixed = model.processor.normalize("a").startswith("\u2581")
-    work = set_aside(rows, ids=F.col(ids)).selectExpr("*", computed_once(spelled=spelled))
-    text = f"IF({prefixed} AND startswith(spelled, ' '), substring(spelled, 2), spelled) AS text"
-    return put_back(work.selectExpr("*", text), rows, "text")
+    model = per_worker(rows.sparkSession, PieceModel, Path(model_path).read_bytes())
+
+    @F.arrow_udf("string")
+    def decode(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([model().decode(batch[first : first + 256]) for first in range(0, len(batch), 256)])
+
+    return put_back(set_aside(rows, ids=F.col(ids)).withColumn("text", decode("ids")), rows, "text")
 
 
 def _bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -202,14 +213,15 @@ def _answers_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _assemble(slices: pa.Table, answers: pa.Table) -> pa.Table:
+def _assemble(slices: pa.Table, answers: pa.Table, reader: PieceModel | None) -> pa.Table:
     slots, lengths, ids = (_expand(*answers[name].to_pylist()) for name in ("slots", "lengths", "ids"))
     by_slot = pa.ListArray.from_arrays(bounds_of(lengths), ids).take(np.argsort(slots))
     parts = []
     for kept, word_counts, word_order in zip(slices["kept"], slices["word_counts"], slices["word_order"]):
         in_order = by_slot.take(_expand(word_order.as_py()))
         text_bounds = in_order.offsets.take(bounds_of(_expand(word_counts.as_py())))
-        parts.append(pa.table({"kept": kept.values, "ids": pa.ListArray.from_arrays(text_bounds, in_order.values)}))
+        columns = {"kept": kept.values, "ids": pa.ListArray.from_arrays(text_bounds, in_order.values)}
+        parts.append(pa.table(columns | ({"decoded": reader.decode(columns["ids"])} if reader else {})))
     return pa.concat_tables(parts)
 
 

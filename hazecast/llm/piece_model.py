@@ -1,5 +1,6 @@
 """What a SentencePiece model file means for the lattice: a table of pieces, and where words begin."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
@@ -7,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from hazecast.llm.batches import binary_runs, bounds_of
@@ -43,28 +45,45 @@ class PieceModel:
         Of the substrings that stop at one place in a word, only the longest in this table has another character
         before it. Its row alone therefore gives all edges into that place.
         """
-        marks, before = dict(self._piece_marks()), defaultdict(set)
-        for piece in marks:
+        marks, before, earliest = dict(self._piece_marks()), defaultdict(set), {}
+        for piece in sorted(marks, key=self._ranks.get):
             for start in range(len(piece)):
                 before[piece[start:]].add(piece[:start][-1:])
+                earliest.setdefault(piece[start:], self._ranks[piece])
+
+        def can_follow(context: str, piece: str) -> bool:
+            """Not if BPE joins the two characters at the border before either can be merged on its own side."""
+            across = self._ranks.get(context[-1:] + piece[0])
+            if self.is_unigram or len(context) < 2 or across is None:
+                return True
+            return across >= min(earliest.get(context[-2:], math.inf), self._first_merge(piece))
+
         for ending, characters in before.items():
-            pieces = (ending[start:] for start in range(len(ending)) if ending[start:] in marks)
+            splits = ((ending[:start], ending[start:]) for start in range(len(ending)))
+            pieces = (piece for context, piece in splits if piece in marks and can_follow(context, piece))
             edges = [{"width": len(piece), "marks": marks[piece]} for piece in pieces]
             yield {"piece": ending, "before": "".join(characters), "edges": edges}
 
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        scores = {piece: self.processor.get_score(number) for piece, number in self.ids.items()}
+        order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        return {piece: order[score] for piece, score in scores.items()}
+
+    def _first_merge(self, piece: str) -> float:
+        """A rank before which the piece's first character cannot have been merged within it."""
+        return min((self._ranks.get(piece[:end], math.inf) for end in range(2, len(piece) + 1)), default=math.inf)
+
     def _piece_marks(self) -> Iterator[tuple[str, list[int]]]:
         """What each piece adds to a path, beside its id: its negative log probability, or the merges that build it.
 
         Of two segmentations, BPE reaches the one that has the earliest merge which the other lacks. So for both
         kinds of model the best path is the least array. Places count back from the end of the piece.
         """
-        scores = {piece: self.processor.get_score(number) for piece, number in self.ids.items()}
-        order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        ranks = {piece: order[score] for piece, score in scores.items()}
         for piece, number in self.ids.items():
             if self.is_unigram:
-                yield piece, [round(-scores[piece] * _LOSS_UNITS), ID_MARK + number]
-            elif (merges := _merge_marks(piece, ranks)) is not None:
+                yield piece, [round(-self.processor.get_score(number) * _LOSS_UNITS), ID_MARK + number]
+            elif (merges := _merge_marks(piece, self._ranks)) is not None:
                 yield piece, [mark - (len(piece) << PLACE_SHIFT) for mark in (*merges, ID_MARK + number)]
 
     @cached_property
@@ -76,15 +95,25 @@ class PieceModel:
             return False
         return True
 
-    def surfaces(self) -> list[bytes]:
-        """The bytes that each id stands for."""
-        surfaces = [b""] * len(self.processor)
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        """The bytes that each id stands for, and last none."""
+        surfaces = [b""] * (len(self.processor) + 1)
         surfaces[self.processor.unk_id()] = " \u2047 ".encode()
         for piece, number in self.ids.items():
             surfaces[number] = piece.replace("\u2581", " ").encode()
         if self.first_byte_id is not None:
             surfaces[self.first_byte_id : self.first_byte_id + 256] = [bytes([byte]) for byte in range(256)]
-        return surfaces
+        return pa.array(surfaces)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        numbers, none = ids.flatten().fill_null(-1).to_numpy(), len(self.processor)
+        surfaces = self._surfaces.take(np.where((numbers < 0) | (numbers > none), none, numbers))
+        bounds = pa.array(bounds_of(ids.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        spelled = pc.binary_join(pa.ListArray.from_arrays(bounds, surfaces, mask=ids.is_null()), b"").to_pylist()
+        prefix = " " * self.processor.normalize("a").startswith("\u2581")
+        texts = [data and data.decode(errors="replace").removeprefix(prefix) for data in spelled]
+        return pa.array(texts, pa.string())
 
     def words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of the normalized texts in a row, and their number per text.

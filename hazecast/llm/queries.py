@@ -8,7 +8,7 @@ from hazecast.llm.grid_join import near_duplicate_vectors
 from hazecast.llm.language import fit_language_model, identify_languages
 from hazecast.llm.main_text import extract_main_text
 from hazecast.llm.near_duplicates import near_duplicate_groups
-from hazecast.llm.piece_lattice import decode_pieces, encode_pieces
+from hazecast.llm.piece_lattice import encode_pieces
 from hazecast.llm.quality import apply_quality_rules
 from hazecast.llm.secret_examples import starter_findings
 from hazecast.llm.secret_scan import fit_secret_forest, scan_secrets
@@ -47,9 +47,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = vocabulary_path(PIECE_MODEL)
     docs = read_corpus(spark, data_dir).selectExpr("doc_id", "text", "xxhash64(coalesce(text, '')) AS text_hash")
-    decoded = decode_pieces(encode_pieces(docs, model, keep=["doc_id", "text_hash"]), model)
-    return decoded.selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "xxhash64(text) = text_hash AS round_trip"
+    return encode_pieces(docs, model, keep=["doc_id", "text_hash"], read_back=True).selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "xxhash64(decoded) = text_hash AS round_trip"
     )
 
 
