@@ -11,16 +11,17 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from hazecast.errors import ConfigurationError
-from hazecast.llm.batches import per_worker, words_of
+from hazecast.llm.batches import binary_runs, bounds_of, per_worker, words_of
 from hazecast.operators.tasks import ship_with_tasks
 
-# Bytes of text to encode at a time, words that a worker remembers, and texts per call of the tokenizer.
+# Bytes of text to encode at a time, and words that a worker remembers.
 SLICE_BYTES = 8 << 20
 REMEMBERED_WORDS = 2_000_000
-_CALL_TEXTS = 1000
 
+_CALL_TEXTS, _LINE_WORDS = 1000, 40
+_PUNCTUATION = ".,;:!?*$%&#)"
 _IDS = pa.list_(pa.uint32())
-_PROBE = " Two  words,\tthen\r\nit's 42\v\f\n\nthe end. "
+_PROBE = f" Two  WORDS,\tthen\r\nit's 42\v\f\n\n{' '.join(f'Café{sign}' for sign in _PUNCTUATION)} "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -34,8 +35,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the tokenizer's own ids, without special tokens, truncation or padding.
 
-    A tokenizer that drops white space encodes each word on its own. Such a tokenizer is then asked once
-    per distinct word, which is several times faster than handing it the texts.
+    A tokenizer that marks word ends and drops case and white space encodes each word on its own, and apart from
+    the punctuation after it. Such a tokenizer is asked once per distinct word, which is many times faster than
+    handing it the texts. Any other gets the whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -43,14 +45,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ask(pa.array([_PROBE])).values == self._ask(pa.array(_PROBE.split())).values
+        numbers, mark = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(numbers.values()) + 1, bool)
+        self._ends_word[[number for token, number in numbers.items() if mark and token.endswith(mark)]] = True
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        in_parts = self._ask(_stems_and_tails(pa.array(probe.split())))
+        self._by_word = bool(mark) and in_parts.values == self._ask(pa.array([probe])).values
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and each text's bounds. Null is empty."""
         if self._by_word:
             words, word_bounds = words_of(texts)
-            encoded = self._recall(words.dictionary).take(words.indices)
+            parts = _stems_and_tails(words.dictionary).dictionary_encode()
+            of_parts = self._recall(parts.dictionary).take(parts.indices)
+            encoded = pa.ListArray.from_arrays(of_parts.offsets.to_numpy()[::2], of_parts.values).take(words.indices)
             bounds = encoded.offsets.to_numpy()[word_bounds]
         else:
             encoded = self._ask(texts.fill_null(""))
@@ -58,14 +67,21 @@ class Encoder:
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
         return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
+    def _ask(self, texts: pa.Array, per_call: int = _CALL_TEXTS) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
-        for first in range(0, len(texts), _CALL_TEXTS):
-            some = texts[first : first + _CALL_TEXTS].to_pylist()
+        for first in range(0, len(texts), per_call):
+            some = texts[first : first + per_call].to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
+    def _ask_in_lines(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters many to a text, which halves the cost, and part them again at the word ends."""
+        lines = pa.ListArray.from_arrays([*range(0, len(words), _LINE_WORDS), len(words)], words)
+        ids = self._ask(pc.binary_join(lines, " "), _CALL_TEXTS // _LINE_WORDS).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._ask(words)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the words met first stay: they are the frequent ones."""
         if len(self._words) > REMEMBERED_WORDS:
@@ -73,13 +89,26 @@ class Encoder:
         wanted = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = np.flatnonzero(places < 0)
+        lettered = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero((places < 0) & lettered), np.flatnonzero((places < 0) & ~lettered)
+        new = np.concatenate([plain, others])
         places[new] = len(self._words) + np.arange(len(new))
+        learned = [self._ask_in_lines(words.take(plain)), self._ask(words.take(others))]
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ask(words.take(new))])
+        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
         return self._word_ids.take(places)
 
 
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two strings per word: its letters with A-Z in lower case and its closing punctuation, or itself and nothing."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    is_plain = pc.utf8_is_alpha(stems)
+    spelled = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    starts = np.repeat(bounds_of(pc.binary_length(words).to_numpy()), 2)[:-1]
+    starts[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    return binary_runs(np.frombuffer(spelled.buffers()[2] or b"", np.uint8), starts).view(pa.string())
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Read a vocabulary file here and let tasks get an :class:`Encoder` for it; executors need no copy."""
     return per_worker(spark, Encoder, Path(path).read_text(encoding="utf-8"))
