@@ -29,7 +29,7 @@ INDEX_FILES = [
     "date,pm25\n2025-03-24,501\n2025-03-24,-1\n2025-03-24,77\n2025-03-24,77\n2025-03-24,+120.25\n2025-03-25,NaN",
     "o3,date,pm25\n1,2025-02-29,10\n1,2/30/2025,10\n1,13/1/2025,10\n1,2025-3-1,10\n1\n,,\n1,2025-03-06\n1,2/29/2024,.5",
     "date,pm25\n2025-03-07,N/A\n2025-03-07, n/a\n2025-03-07,-\n2025-03-07,--",
-    "date,pm25\n2025-03-07,NA\n2025-03-07,1e2\n2025-03-07,5d",
+    "date,pm25\n2025-03-07,NA\n2025-03-07,1e2\n2025-03-07,5d\n2025-03-29,160",
 ]
 
 REQUEST_TEXTS = [
