@@ -7,6 +7,7 @@ given. Null or empty texts, repeated rows, extra columns and an empty table are
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.batches import prefer_small_batches
 from hazecast.llm.boilerplate import drop_boilerplate_lines
 from hazecast.llm.columns import SPACE, put_back, set_aside
 from hazecast.llm.language import fit_language_model, identify_languages
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the documents' own labels. If there are none, only the texts without a letter go.
     """
+    prefer_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -38,6 +40,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: a row per piece with its ids, its sequence of 4,096 tokens and its offset there."""
+    prefer_small_batches(spark)
     packed = pack(checksummed_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

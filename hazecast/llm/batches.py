@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators.tasks import ship_with_tasks
 
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send ``BATCH_BYTES`` to Python at a time, unless its owner has chosen a size.
+
+    Spark's default is eight times that, and a task holds each batch several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def per_worker(spark: SparkSession, build: Callable[[Any], Any], source: Any) -> Callable[[], Any]:
     """A function for tasks that returns ``build(source)``, built once per Python worker.
@@ -39,10 +52,14 @@ def run_bounds(keys: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` holds at most ``limit`` bytes and one more text."""
+    """The same rows, in batches whose ``text`` holds at most ``limit`` bytes and one more text.
+
+    A worker outlives its task, so the memory that Arrow used for the slices is given back after the last.
+    """
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         yield from (batch[first:end] for first, end in pairwise(run_bounds(starts // limit)) if end > first)
+    pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -23,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A round moves every link from the parent to the parent's least parent, then unites the links of each node
     (large-star and small-star; Kiveris et al., 2014). Tasks also unite whatever else they hold, so few rounds are
-    needed. A node with many children stays spread over tasks. Every round is written to the shared folder.
+    needed. A node with many children stays spread over tasks. Every round is written to the shared folder, and so
+    are the given links: a task that found them in Python would otherwise need a second worker to unite them.
     """
-    forest = materialize(links.mapInArrow(_contract, LINKS), "links")
+    forest = materialize(materialize(links, "links").mapInArrow(_contract, LINKS), "links")
     while True:
         above = aggregate(forest, ["node"], "min(parent)").toDF("parent", "grandparent")
         lifted = salted_join(forest, above, ["parent"], "node", "left").selectExpr(
