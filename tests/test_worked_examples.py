@@ -14,6 +14,8 @@ from tests.support import NAN, hour, rows_of, write_inputs
 
 CITY = {"city_id": 1, "name": "One", "latitude": 0.0, "longitude": 0.0}
 KM = 180 / math.pi / 6371
+# Midnight on 30 March, which the weekly queries run for.
+RUN_HOUR = 57 * 24
 
 
 @pytest.fixture
@@ -297,3 +299,30 @@ def test_a_trial_on_the_median_goes_on_and_one_above_it_stops(ask):
     assert ask("tuning_study_summary", "trial_count best_cv_mean_rmse max_depth") == [(13, 4.2, 12)]
     assert ask("cv_summary", "cv_mean_rmse cv_std_rmse worst_fold", "run_id = 'a'") == [(2, 1, 2)]
     assert ask("model_leaderboard", "place run_id") == [(1, "b"), (2, "a")]
+
+
+def test_recent_history_looks_at_192_rows_and_keeps_96_readings(ask):
+    master = hours(1, pm25=range(100)) + hours(2, pm25=[5, -1] + [NAN] * 191) + hours(3, pm25=[5] + [None] * 192)
+    ends = ask("recent_history", "city_id recency pm25", "recency = 1 OR recency >= 96", hourly_master=master)
+    assert ends == [(1, 1, 99), (1, 96, 4), (2, 1, -1)]
+
+
+def test_a_backfill_takes_ninety_days_of_sensors_and_replaces_rows_whole(ask):
+    first = RUN_HOUR - 90 * 24
+    readings = [reading(first - 1, 1), reading(first, 2), reading(0, 3), reading(RUN_HOUR, 4), reading(RUN_HOUR + 1, 5)]
+    tables = {"sensor_readings": readings, "hourly_master": hours(pm25=[8, 9], humidity=[50, NAN])}
+    assert ask("backfill_history", "ts pm25 humidity", **tables) == [
+        (hour(first), 2, None), (hour(0), 3, None), (hour(1), 9, None), (hour(RUN_HOUR), 4, None)
+    ]
+
+
+def test_each_missed_week_builds_on_the_master_that_the_one_before_left(ask):
+    """The first two weeks share an hour, and in the third a row without PM2.5 replaces one that had it."""
+    readings = [reading(RUN_HOUR - 14 * 24, 7), reading(RUN_HOUR - 1, 20, param_name="pm10")]
+    tables = {"sensor_readings": readings, "hourly_master": hours(pm25={0: NAN, RUN_HOUR - 1: 9})}
+    counts = "run_date rows_ingested rows_added rows_replaced master_rows pm25_rows pm25_erased"
+    assert ask("catch_up_missed_weeks", counts, **tables) == [
+        (date(2025, 3, 16), 1, 1, 0, 3, 2, 0),
+        (date(2025, 3, 23), 1, 0, 1, 3, 2, 0),
+        (date(2025, 3, 30), 1, 0, 1, 3, 1, 1),
+    ]
