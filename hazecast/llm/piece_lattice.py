@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from hazecast.llm.batches import bounds_of, per_worker, run_bounds, text_slices
 from hazecast.llm.columns import put_back, set_aside, text_column
-from hazecast.llm.piece_model import BYTE_SHIFT, ID_MARK, PLACE_SHIFT, PieceModel
+from hazecast.llm.piece_model import BYTE_SHIFT, ID_MARK, PLACE_SHIFT, TAIL_CHARS, PieceModel
 from hazecast.operators.frames import aggregate, frame_of
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import scratch_path
@@ -33,36 +33,30 @@ _LATTICE_SPREAD = 2
 _MOST_BUCKETS = 100_000
 
 _PIECES = "piece string, before string, edges array<struct<width: int, marks: array<long>>>"
+_REACHES = "tail string, lead_ins string, reaches array<int>"
 
 
 def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("word",)) -> DataFrame:
     """Add the ``ids`` of each normalized, non-empty ``word``. ``keys`` identify a row and include the word.
 
-    Every substring up to the longest piece is joined to the piece table, which a vocabulary bounds. A character
+    Every substring that may be a piece is joined to the piece table, which a vocabulary bounds. A character
     without a piece becomes its bytes, or the unknown id. The Viterbi fold lists the best path to each place so
-    far, so an edge of n characters extends the n-th path from the end.
+    far, so an edge of n characters extends the n-th path from the end. BPE builds each of its pieces whole, so an
+    edge from the start of the word has no rival.
     """
-    longest, others = max(map(len, model.ids)), [name for name in words.columns if name not in keys]
+    others = [name for name in words.columns if name not in keys]
     pieces = frame_of(words.sparkSession, list(model.piece_table()), _PIECES)
-    byte = "bigint(conv(hex(substring(binary(piece), n + 1, 1)), 16, 10))"
-    last_character = ID_MARK - (1 << PLACE_SHIFT)
-    as_bytes = f"{last_character} + shiftleft(n, {BYTE_SHIFT}) + {model.first_byte_id} + {byte}"
-    fallback = (
-        f"array({last_character + model.processor.unk_id()})"
-        if model.first_byte_id is None
-        else f"transform(sequence(0, octet_length(piece) - 1), n -> {as_bytes})"
-    )
+    fallback = _marks_without_a_piece(model)
     path, marks = "element_at(paths, -edge.width)", "transform(edge.marks, mark -> mark + place.shift)"
     without_merges = f"array_append({path}, edge.marks[0] + place.shift)"
     extended = f"IF(size(edge.marks) = 1, {without_merges}, sort_array(concat({path}, {marks})))"
+    rivals = "IF(get(edges, 0).width = stop, slice(edges, 1, 1), edges)"
     if model.is_unigram:
-        fallback = f"array_prepend({fallback}, 0L)"
+        rivals, fallback = "edges", f"array_prepend({fallback}, 0L)"
         extended = f"concat(array({path}[0] + edge.marks[0]), slice({path}, 2, size({path})), slice({marks}, 2, 4))"
-    edges = f"coalesce(edges, array(struct(1 AS width, {fallback} AS marks)))"
+    edges = f"coalesce({rivals}, array(struct(1 AS width, {fallback} AS marks)))"
     places = (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode(sequence(1, least(stop, {longest}))) AS width")
-        .selectExpr("*", "substring(word, stop - width + 1, width) AS piece")
+        _substrings(words, model)
         .join(F.broadcast(pieces), "piece", "left")
         .where("IF(before IS NULL, width = 1, width = stop OR NOT contains(before, substring(word, stop - width, 1)))")
         .selectExpr(
@@ -150,6 +144,37 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
     return put_back(set_aside(rows, ids=F.col(ids)).withColumn("text", decode("ids")), rows, "text")
 
 
+def _substrings(words: DataFrame, model: PieceModel) -> DataFrame:
+    """A row for each ``piece`` of ``width`` characters that may be the longest ending of a piece at its ``stop``.
+
+    The last few characters tell which widths are possible, so most substrings are never cut out.
+    """
+    reaches = frame_of(words.sparkSession, list(model.reach_table()), _REACHES)
+    tail = f"IF(stop >= {TAIL_CHARS}, substring(word, stop - {TAIL_CHARS - 1}, {TAIL_CHARS}), NULL) AS tail"
+    previous = f"substring(word, stop - {TAIL_CHARS}, 1)"
+    reach = f"IF(stop > {TAIL_CHARS}, get(reaches, instr(lead_ins, {previous}) - 1), NULL) AS reach"
+    tail_width = f"{TAIL_CHARS} - int(lead_ins IS NULL)"
+    narrowest = f"IF(lead_ins IS NULL, 1, {TAIL_CHARS} + int(reach IS NOT NULL))"
+    return (
+        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
+        .selectExpr("*", tail)
+        .join(F.broadcast(reaches), "tail", "left")
+        .selectExpr("*", reach)
+        .selectExpr("*", f"explode(sequence({narrowest}, least(stop, coalesce(reach, {tail_width})))) AS width")
+        .selectExpr(*words.columns, "stop", "width", "substring(word, stop - width + 1, width) AS piece")
+    )
+
+
+def _marks_without_a_piece(model: PieceModel) -> str:
+    """SQL for the marks of the character in ``piece``. A lambda would take its whole step out of generated code."""
+    last_character = ID_MARK - (1 << PLACE_SHIFT)
+    if model.first_byte_id is None:
+        return f"array({last_character + model.processor.unk_id()})"
+    byte = "bigint(conv(hex(substring(binary(piece), {}, 1)), 16, 10))"
+    marks = (f"{last_character + (n << BYTE_SHIFT) + model.first_byte_id} + {byte.format(n + 1)}" for n in range(4))
+    return f"slice(array({', '.join(marks)}), 1, octet_length(piece))"
+
+
 def _bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Write rows to the shared folder so that grouping by ``key`` needs no shuffle. No catalog entry stays."""
     spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"

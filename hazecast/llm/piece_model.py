@@ -20,9 +20,13 @@ ORDER_SHIFT, PLACE_SHIFT, BYTE_SHIFT = 40, 26, 24
 ID_MARK = 1 << 62
 
 LONGEST_WORD = 64
+# The last characters before a place, which bound the length of the pieces that can stop there.
+TAIL_CHARS = 3
 
 _LOSS_UNITS = 1 << 32
 _PAIR_BITS = 22
+# The field by which a model file says that its normalizer replaces no characters.
+_IDENTITY_NORMALIZER = b"\n\x08identity\x12\x00"
 # How many characters each byte piece begins: none if it continues one.
 _BYTE_WIDTHS = {f"<0x{byte:02X}>": int(not 0x80 <= byte < 0xC0) for byte in range(256)}
 
@@ -38,6 +42,7 @@ class PieceModel:
         pairs = np.array([[ord(a), ord(b)] for piece in self.ids for a, b in pairwise(piece)], np.uint32)
         self._inside_a_piece = np.zeros(1 << _PAIR_BITS, bool)
         self._inside_a_piece[_pair_slots(*pairs.reshape(-1, 2).T)] = True
+        self._only_marks_spaces = _IDENTITY_NORMALIZER in proto and model.normalize(" a  b ") == _mark_spaces(" a  b ")
 
     def piece_table(self) -> Iterator[dict]:
         """Per piece and ending of one: the ``edges`` that end with it, and the characters that may come ``before``.
@@ -45,7 +50,7 @@ class PieceModel:
         Of the substrings that stop at one place in a word, only the longest in this table has another character
         before it. Its row alone therefore gives all edges into that place.
         """
-        marks, before, earliest = dict(self._piece_marks()), defaultdict(set), {}
+        marks, before, earliest = self._marks, defaultdict(set), {}
         for piece in sorted(marks, key=self._ranks.get):
             for start in range(len(piece)):
                 before[piece[start:]].add(piece[:start][-1:])
@@ -64,6 +69,19 @@ class PieceModel:
             edges = [{"width": len(piece), "marks": marks[piece]} for piece in pieces]
             yield {"piece": ending, "before": "".join(characters), "edges": edges}
 
+    def reach_table(self) -> Iterator[dict]:
+        """Per ``tail`` of a piece: the characters that lead into it, and for each the longest piece that ends so."""
+        longest = defaultdict(dict)
+        for piece in sorted(self._marks, key=len):
+            if len(piece) >= TAIL_CHARS:
+                longest[piece[-TAIL_CHARS:]] |= dict.fromkeys(piece[:-TAIL_CHARS][-1:], len(piece))
+        for tail, reaches in longest.items():
+            yield {"tail": tail, "lead_ins": "".join(reaches), "reaches": list(reaches.values())}
+
+    @cached_property
+    def _marks(self) -> dict[str, list[int]]:
+        return dict(self._piece_marks())
+
     @cached_property
     def _ranks(self) -> dict[str, int]:
         scores = {piece: self.processor.get_score(number) for piece, number in self.ids.items()}
@@ -121,7 +139,7 @@ class PieceModel:
         A word ends between two characters that no piece has side by side, so words can be encoded apart. A run
         of over ``LONGEST_WORD`` characters without such a place is divided where the model's library divides it.
         """
-        normalized = [self.processor.normalize(text) for text in texts]
+        normalized = list(map(_mark_spaces if self._only_marks_spaces else self.processor.normalize, texts))
         joined, text_bounds = "".join(normalized), bounds_of([len(text) for text in normalized])
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         begins = np.zeros(len(points) + 1, bool)
@@ -139,6 +157,11 @@ class PieceModel:
         return words.dictionary_encode(), np.diff(np.searchsorted(cuts, text_bounds))
 
 
+def _mark_spaces(text: str) -> str:
+    """All that an identity normalizer with a dummy prefix does, at a fraction of its cost."""
+    return text and "\u2581" + text.replace(" ", "\u2581")
+
+
 def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of two code points. A collision only leaves two words joined."""
     return (first * np.uint32(0x9E3779B1) + second * np.uint32(0x85EBCA6B)) >> (32 - _PAIR_BITS)
