@@ -1,11 +1,13 @@
 import inspect
 import random
 import struct
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from hazecast.llm.piece_lattice import decode_pieces, encode_pieces
+from hazecast.llm.piece_model import PieceModel
 from hazecast.operators.frames import frame_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, vocabulary, with_clashes
 from tests.support import rows_of
@@ -50,6 +52,14 @@ def test_a_unigram_model_gets_its_most_probable_segmentation(spark, unigram_mode
         assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, best)))
 
 
+def test_the_words_spell_the_librarys_normalized_text(unigram_model):
+    texts = [*filter(None, ODD_TEXTS), "", "  a  b  ", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10100)]))]
+    for path in (MODEL, unigram_model):
+        model = PieceModel(Path(path).read_bytes())
+        words, _ = model.words(texts)
+        assert "".join(words.to_pylist()) == "".join(map(model.processor.normalize, texts))
+
+
 def test_repeated_rows_null_ids_wordless_blocks_and_an_empty_table(spark, unigram_model):
     docs = documents(spark, [{"doc_id": doc_id, "text": None} for doc_id in (5, 5, None)])
     assert rows_of(encode_pieces(docs, unigram_model)) == [(None, []), (5, []), (5, [])]
