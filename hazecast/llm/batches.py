@@ -1,5 +1,6 @@
 """Helpers for code that runs on Arrow batches inside tasks and must keep its memory bounded."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -10,10 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators.tasks import ship_with_tasks
+from hazecast.storage.scratch import scratch_path
 
 BATCH_BYTES = 8 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MOST_BUCKETS = 100_000
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -75,6 +78,24 @@ def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
 
 
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, without copying them, and the bounds of each. None may be null."""
+    _, offsets, data = (wide := strings.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Write rows to the shared folder so that grouping by ``key`` needs no shuffle. No catalog entry stays."""
+    spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
+    options = {"path": scratch_path(spark, "blocks"), "compression": "zstd", "parquet.enable.dictionary": False}
+    rows.write.format("parquet").options(**options).bucketBy(buckets, key).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def together(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Put the rows of each key next to each other, as :func:`whole_groups` needs them."""
     return rows.repartition(key).sortWithinPartitions(key, *order)

@@ -17,6 +17,11 @@ def set_aside(rows: DataFrame, **inputs: Column) -> DataFrame:
     return rows.select("*", *inputs.values()).toDF(*aside, *inputs)
 
 
+def without_input(work: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Leave out the set-aside column that a result will replace, so that it is not stored on the way."""
+    return work.drop(*(f"_input{position}" for position, own in enumerate(rows.columns) if own.lower() == name))
+
+
 def put_back(work: DataFrame, rows: DataFrame, *outputs: str) -> DataFrame:
     """Undo :func:`set_aside` of ``rows``. An output takes the place of a column of its name, or else comes last."""
     chosen = {

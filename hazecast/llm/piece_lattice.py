@@ -1,6 +1,5 @@
 """SentencePiece encoding as joins and a fold over each distinct word's lattice, and decoding."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
 from pathlib import Path
@@ -13,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.llm.batches import bounds_of, per_worker, run_bounds, text_slices
+from hazecast.llm.batches import bounds_of, bucketed, per_worker, run_bounds, text_slices
 from hazecast.llm.columns import put_back, set_aside, text_column
 from hazecast.llm.piece_model import BYTE_SHIFT, ID_MARK, PLACE_SHIFT, TAIL_CHARS, PieceModel
 from hazecast.operators.frames import aggregate, frame_of
 from hazecast.operators.tasks import ship_with_tasks
-from hazecast.storage.scratch import scratch_path
 
 # A block is a run of texts that share one list of distinct words; it is built and read a slice at a time.
 BLOCK_BYTES = 32 << 20
@@ -30,7 +28,6 @@ _SLOT_BITS, _BLOCK_BITS, _SCOPE_BITS = 26, 14, 10
 
 # A word has dozens of edges, so lattices are built in this many times the session's shuffle partitions.
 _LATTICE_SPREAD = 2
-_MOST_BUCKETS = 100_000
 
 _PIECES = "piece string, before string, edges array<struct<width: int, marks: array<long>>>"
 _REACHES = "tail string, lead_ins string, reaches array<int>"
@@ -101,7 +98,7 @@ def encode_pieces(
     layout.add(texts.select(F.array("kept").alias("kept")).schema["kept"])
     model = per_worker(spark, PieceModel, proto)
     splitter = _splitter(model, block_bytes)
-    blocks = _bucketed(texts.mapInArrow(splitter, layout.toNullable()), "block", min(partitions, _MOST_BUCKETS))
+    blocks = bucketed(texts.mapInArrow(splitter, layout.toNullable()), "block")
 
     requests = (
         blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
@@ -175,16 +172,6 @@ def _marks_without_a_piece(model: PieceModel) -> str:
     return f"slice(array({', '.join(marks)}), 1, octet_length(piece))"
 
 
-def _bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Write rows to the shared folder so that grouping by ``key`` needs no shuffle. No catalog entry stays."""
-    spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    options = {"path": scratch_path(spark, "blocks"), "compression": "zstd", "parquet.enable.dictionary": False}
-    rows.write.format("parquet").options(**options).bucketBy(buckets, key).saveAsTable(name)
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return stored
-
-
 def _splitter(model: Callable[[], PieceModel], block_bytes: int) -> Callable:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, held, size = count(TaskContext.get().partitionId() << _BLOCK_BITS), [], 0

@@ -10,6 +10,7 @@ from hazecast.llm.main_text import extract_main_text
 from hazecast.llm.near_duplicates import near_duplicate_groups
 from hazecast.llm.piece_lattice import encode_pieces
 from hazecast.llm.quality import apply_quality_rules
+from hazecast.llm.repeats import drop_repeats
 from hazecast.llm.secret_examples import starter_findings
 from hazecast.llm.secret_scan import fit_secret_forest, scan_secrets
 from hazecast.llm.token_store import write_token_store
@@ -93,3 +94,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text."""
     return extract_main_text(read_corpus(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings that also start earlier, and a digest of what remains."""
+    cleaned = drop_repeats(read_corpus(spark, data_dir).select("doc_id", "text"), as_bytes=True)
+    return cleaned.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(text, 256) AS kept_sha256"
+    )
