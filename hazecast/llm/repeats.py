@@ -10,7 +10,7 @@ each group leaves one, so the passes end however often a text was copied.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise, repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ _ANCHOR_SHARES = (0.32, 0.75)
 # Bytes of text to cut at a time; segments whose transforms share a file; and distinct segments in one transform.
 _SLICE_BYTES = 2 << 20
 _LOAD_SEGMENTS = 30_000
-_COLLECTION_SEGMENTS = 1024
+_COLLECTION_SEGMENTS = 2048
 
 # A document's address is its task's number above this many bits, and below them the bytes that the task had before.
 _TASK_SHIFT = 40
@@ -169,7 +169,7 @@ def _judge(length: int, next_width: int, group_segments: int, folder: str) -> Ca
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in whole_groups(batches, "anchor", _LOAD_SEGMENTS):
-            row, start, size, repeated = _judged_runs(load, length, folder)
+            row, start, size, repeated = map(np.concatenate, zip(*_judged_runs(load, length, folder)))
             first = load["start"].to_numpy()[row] + start
             ranges = pa.table({"address": load["address"].take(row), "start": first, "stop": first + size})
             goes_on = ~repeated & (load["weight"].to_numpy()[row] > group_segments)
@@ -180,32 +180,33 @@ def _judge(length: int, next_width: int, group_segments: int, folder: str) -> Ca
     return judge
 
 
-def _judged_runs(load: pa.RecordBatch, length: int, folder: str) -> tuple[np.ndarray, ...]:
+def _judged_runs(load: pa.RecordBatch, length: int, folder: str) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of windows that all have an earlier equal in their group, or all none: row, offset, bytes, and which.
 
-    Equal segments enter a transform once, at the place of the earliest.
+    Equal segments are combined first and enter a transform once, at the place of the earliest. If they were all that
+    their anchor weighs, nothing is left to compare that one with.
     """
-    distinct = load["text"].dictionary_encode()
-    string, sizes = distinct.indices.to_numpy(), pc.binary_length(distinct.dictionary).to_numpy()
-    places = _corpus_places(load)
-    order = np.argsort(places)
-    earliest = order[np.unique(string[order], return_index=True)[1]]
-
-    groups = run_bounds(load["anchor"].to_numpy()[np.unique(string, return_index=True)[1]])
-    cuts = groups[run_bounds(groups[:-1] // _COLLECTION_SEGMENTS)]
-    collections = [Collection(distinct.dictionary[first:end], length) for first, end in pairwise(cuts)]
+    string, places = load["text"].dictionary_encode().indices.to_numpy(), _corpus_places(load)
+    sizes, order = pc.binary_length(load["text"]).to_numpy(), np.argsort(places)
+    earliest = np.sort(order[np.unique(string[order], return_index=True)[1]])
     later = np.delete(np.arange(len(load)), earliest)
-    runs = [(later, np.zeros_like(later), sizes[string[later]], np.ones(len(later), bool))]
-    for arrays, collection, (first, end) in zip(build_transforms(collections, folder), collections, pairwise(cuts)):
-        classes, windows = collection.window_classes(*arrays), sizes[first:end] - length + 1
-        row = np.repeat(earliest[first:end], windows)
+    yield later, np.zeros_like(later), sizes[later], np.ones(len(later), bool)
+
+    members = earliest[np.bincount(string)[string[earliest]] < load["weight"].to_numpy()[earliest]]
+    if not len(members):
+        return
+    groups = run_bounds(load["anchor"].to_numpy()[members])
+    shares = np.split(members, groups[run_bounds(groups[:-1] // _COLLECTION_SEGMENTS)[1:-1]])
+    collections = [Collection(load["text"].take(share), length) for share in shares]
+    for arrays, collection, share in zip(build_transforms(collections, folder), collections, shares):
+        classes, windows = collection.window_classes(*arrays), sizes[share] - length + 1
+        row = np.repeat(share, windows)
         offset = np.arange(len(row)) - np.repeat(bounds_of(windows)[:-1], windows)
         least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, classes, places[row] + offset)
         repeated = least[classes] < places[row] + offset
         bounds = run_bounds(2 * row + repeated)
-        runs.append((row[bounds[:-1]], offset[bounds[:-1]], np.diff(bounds) + length - 1, repeated[bounds[:-1]]))
-    return tuple(map(np.concatenate, zip(*runs)))
+        yield row[bounds[:-1]], offset[bounds[:-1]], np.diff(bounds) + length - 1, repeated[bounds[:-1]]
 
 
 def _corpus_places(load: pa.RecordBatch) -> np.ndarray:
