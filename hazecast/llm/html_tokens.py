@@ -7,8 +7,21 @@ from hazecast.operators.tasks import ship_with_tasks
 
 CLOSE, TEXT, LINK = "/", "#text", "#link"
 
-# Elements nested deeper only separate blocks of text.
-_DEEPEST = 48
+# Marks in a label: the element is named as something beside an article, is named as a header, or is not shown.
+BESIDE, HEADER, HIDDEN = "#beside", "#header", "#hidden"
+
+# Words that name what surrounds an article, and words of mere layout that may go with them, as in "comments-area".
+# With any other word, as in "related-work" or "has-comments", a name says nothing.
+_BESIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form global header icons "
+    "inline inner item items left link links list main mobile outer page panel post posts primary right secondary "
+    "section signup site slot sticky stories sub thread tools top unit user wrap wrapper zone".split()
+)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # HTML's elements that start a new block of text; all others flow with the text around them.
@@ -30,7 +43,7 @@ _MARKUP = re.compile(
     r"|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"""(?:^|["'])\s*hidden\s*(?:=|$)|display\s*:\s*none""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -38,7 +51,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 def tokens_of(html: str) -> tuple[tuple[str, ...], list[str]]:
     """The page's tokens, and the block of text for each ``TEXT`` token, or ``LINK`` if it is mostly link text.
 
-    An element opens with its label, the tag and the words of its class, id and role, and ends with ``CLOSE``.
+    An element opens with its label, the tag with the words of its class and its marks, and ends with ``CLOSE``.
     Scripts, styles and comments are skipped. Missing end tags are supplied and stray ones ignored. Blocks have
     references decoded and white space made single.
     """
@@ -67,15 +80,21 @@ def tokens_of(html: str) -> tuple[tuple[str, ...], list[str]]:
             while open_tags and (open_tags[-1] in _ONE_BLOCK or open_tags[-1] in _ENDS.get(tag, ())):
                 tokens.append(CLOSE)
                 open_tags.pop()
-            if len(open_tags) < _DEEPEST:
-                open_tags.append(tag)
-                tokens.append(_label(tag, attributes) if attributes else tag)
+            open_tags.append(tag)
+            tokens.append(_label(tag, attributes) if attributes else tag)
     return (*tokens, *[CLOSE] * len(open_tags)), blocks
 
 
 def _label(tag: str, attributes: str) -> str:
-    words = {word.lower() for names in _NAMING.findall(attributes) for word in _NAME_WORD.findall(names)}
-    return " ".join([tag, *sorted(words), *["#hidden"] * bool(_HIDING.search(attributes))])
+    """Ids often differ from page to page, so they add marks only. A heading is named after its text, not its role."""
+    label = {HIDDEN} if _HIDING.search(attributes) else set()
+    for attribute, names in _NAMING.findall(attributes):
+        for name in names.split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            label |= words if attribute.lower() == "class" else set()
+            if tag not in HEADINGS and words - _BESIDE_WORDS <= _LAYOUT_WORDS:
+                label |= {BESIDE} if words & _BESIDE_WORDS else {HEADER} if "header" in words else set()
+    return " ".join([tag, *sorted(label)])
 
 
 ship_with_tasks(__name__)

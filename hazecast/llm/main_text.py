@@ -10,35 +10,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.article_region import article_blocks
 from hazecast.llm.columns import put_back, set_aside, text_column
-from hazecast.llm.html_tokens import HEADINGS, LINK, TEXT, tokens_of
-from hazecast.llm.wrappers import GROUP, Part, dump, generalize, load, outline_of, with_pages
+from hazecast.llm.html_tokens import tokens_of
+from hazecast.llm.wrappers import Part, dump, generalize, load, outline_of, with_pages
 from hazecast.operators.joins import salted_join
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import materialize
 
-# A wrapper stops growing at this size. A layout that it then lacks is aligned with it when its page is extracted.
-MOST_PARTS = 2000
-# A text that is the same on this many pages, and never differs, belongs to the template.
-TEMPLATE_PAGES = 3
-
 _LAYOUTS = "host string, layout long, pages long, wrapper string"
 _HOST_SHARES = 64
 
 # What a task has worked out for the short token streams that it met lately.
 _RECENT_LAYOUTS: dict[tuple[str, ...], tuple] = {}
 
-# Tags, and words in class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "#hidden ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
-)
-_PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
-_PROSE = _PARAGRAPHS | {"li", "dt", "dd", "th", "td", "caption", "figcaption"}
-_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Per ``host``: its number of ``pages`` and their ``wrapper``, which ``wrappers.load`` reads.
@@ -57,9 +42,10 @@ def extract_main_text(
     """Add each page's main ``text``, its blocks joined by line feeds, and ``n_chars``.
 
     The page is aligned with its host's wrapper, from ``wrappers`` or else inferred from these pages. The main
-    region is the article element, or else the one whose slots hold most of the text that varies between pages.
-    Menus, notices, adverts, forms and comments are left out, as known by their markup or by being the same on
-    every page. Nothing else is dropped, however long the page.
+    region is the one whose slots hold most of the text that varies between pages; an article element has a head
+    start, and regions of about equal weight all stay. Within it go only the parts whose tag or whole name marks a menu,
+    notice, advert, form or comment, the template's own texts outside of prose, and closing records that repeat on
+    several pages, as reader comments do. A page may be of any length and depth.
 
     Null or empty html gives an empty text. A page without a host, or alone on it, is judged by its own markup.
     Repeated rows get the same text, an empty table gives no rows, and columns named like a result are replaced.
@@ -95,26 +81,18 @@ def extractor(wrapper: Part | None = None) -> Callable[[str], str]:
         tokens, blocks = tokens_of(html)
         outline, layout, texts = _layout_of(tokens)
         if layout not in chosen_parts:
-            chosen = _chosen_blocks(generalize(wrapper, outline)) if wrapper else None
+            chosen = article_blocks(generalize(wrapper, outline)) if wrapper else None
             chosen_parts[layout] = chosen and [place for place, numbers in enumerate(texts) if numbers[0] in chosen]
         if chosen_parts[layout] is not None:
             chosen = [number for place in chosen_parts[layout] for number in texts[place]]
         else:
             page = with_pages(outline, [blocks])
-            chosen = (wrapper and _chosen_blocks(generalize(wrapper, page))) or _chosen_blocks(page) or ()
+            chosen = (wrapper and article_blocks(generalize(wrapper, page))) or article_blocks(page) or ()
         return "\n".join([blocks[number] for number in sorted(chosen)])
 
     return main_text
 
 
-def _chosen_blocks(aligned: Part) -> set[int] | None:
-    """The page's blocks in the main region; ``None`` if no text varies or the size of one is unknown."""
-    content = _without_furniture(aligned)
-    if not _weight(content) or any(part.label == TEXT and not part.chars for part in aligned.walk()):
-        return None
-    return set(_article_blocks(_main_region(content)))
-
-
 def _layout_of(tokens: tuple[str, ...]) -> tuple[Part, int, list[list[int]]]:
     """The tokens' outline, a hash of it that ignores how often parts repeat, and the blocks of each of its texts."""
     if known := _RECENT_LAYOUTS.get(tokens):
@@ -151,14 +129,10 @@ def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _aligned(layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold the wrappers of each key into one, holding only that one in memory."""
 
-    def widen(wrapper: Part, other: Part) -> Part:
-        wider = generalize(wrapper, other)
-        return wider if sum(1 for _ in wider.walk()) <= MOST_PARTS else wrapper
-
     def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Part]]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for key, group in groupby(rows, lambda row: (row["host"], row["layout"] if "layout" in keys else 0)):
-            yield key, reduce(widen, (load(row["wrapper"]) for row in group))
+            yield key, reduce(generalize, (load(row["wrapper"]) for row in group))
 
     ordered = layouts.repartition(*keys).sortWithinPartitions(*keys, F.desc("pages"), "wrapper")
     return ordered.mapInArrow(lambda batches: _as_batches(folded(batches)), _LAYOUTS)
@@ -168,69 +142,8 @@ def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Part]]) -> Iterator[pa
     records = (
         {"host": host, "layout": layout, "pages": wrapper.pages, "wrapper": dump(wrapper)}
         for (host, layout), wrapper in wrappers
-        if sum(1 for _ in wrapper.walk()) <= MOST_PARTS
     )
     return (pa.RecordBatch.from_pylist(some) for some in batched(records, 256))
 
 
-def _is_template(text: Part) -> bool:
-    return text.checksum is not None and text.pages >= TEMPLATE_PAGES
-
-
-def _chars(part: Part) -> int:
-    return sum(inner.chars for inner in part.walk() if inner.label == TEXT)
-
-
-def _weight(part: Part) -> float:
-    """The characters that vary between pages. Repeated records, such as comments and teasers, count little."""
-    if part.label == TEXT:
-        return 0 if _is_template(part) else part.chars
-    is_record = part.repeated and len(part.children) > 1 and part.tag in ("article", "div", "li")
-    return sum(map(_weight, part.children)) * (0.1 if is_record else 1)
-
-
-def _without_furniture(part: Part, in_article: bool = False) -> Part:
-    in_article = in_article or part.tag in ("article", "main")
-    staying = (child for child in part.children if not _is_furniture(child, part, in_article))
-    return part._replace(children=tuple(_without_furniture(child, in_article) for child in staying))
-
-
-def _is_furniture(part: Part, parent: Part, in_article: bool) -> bool:
-    tag, *words = part.label.split()
-    heads_page = not in_article and "header" in (tag, *words)
-    if tag not in _FURNITURE_TAGS and not heads_page and _FURNITURE_WORDS.isdisjoint(words):
-        return False
-    # A form around the whole page, or a layout "with sidebar", holds the article instead of standing beside it.
-    inside = {inner.tag for inner in part.walk()}
-    is_large = "article" in inside or 2 * _chars(part) > _chars(parent)
-    return not (tag in _CONTAINERS and ("main" in inside or ("h1" in inside and is_large)))
-
-
-def _main_region(part: Part) -> Part:
-    articles = [inner for inner in part.walk() if inner.tag == "article" and inner.blocks is not None]
-    if lone := [article for article in articles if not article.repeated]:
-        return max(lone, key=_weight)
-    while weights := [(_weight(child) / child.pages, child) for child in part.children if child.blocks is not None]:
-        weight, heaviest = max(weights, key=lambda pair: pair[0])
-        varying = (child for weight, child in weights if weight)
-        has_prose = any(child.label in _PARAGRAPHS or child.tag in ("h1", GROUP) for child in varying)
-        dominant = weight > 0.6 * sum(weight for weight, _ in weights)
-        if has_prose or not dominant or heaviest.repeated or heaviest.tag not in _CONTAINERS:
-            break
-        part = heaviest
-    return part
-
-
-def _article_blocks(part: Part) -> Iterator[int]:
-    has_text = any(child.label == TEXT for child in part.children)
-    for child in part.children:
-        if child.blocks is None:
-            continue
-        if child.label == LINK and not (has_text or part.tag in _PARAGRAPHS):
-            continue
-        if not _is_template(child) or part.label in _PROSE or part.tag in HEADINGS:
-            yield from child.blocks
-            yield from _article_blocks(child)
-
-
 ship_with_tasks(__name__)

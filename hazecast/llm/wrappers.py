@@ -2,11 +2,14 @@
 
 A page is first its own expression. Aligning two expressions gives one that matches the pages of both: texts that
 differ become slots, neighbours that repeat become repeated groups, and what only one side has becomes optional.
+Nothing here recurses along the nesting, so a page may be of any depth.
 """
 
 import json
+import operator
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import count
 from typing import NamedTuple
@@ -16,6 +19,11 @@ from hazecast.operators.tasks import ship_with_tasks
 
 GROUP = "#group"
 
+# More neighbours than this follow no template. They become the group ``(a? b? c? ...)*``, which matches them in any
+# order. It keeps every page and count, and a wrapper then grows with the kinds of nesting and not with the pages.
+MOST_NEIGHBOURS = 64
+MIXED = f"{GROUP} mixed"
+
 # The most neighbours that can repeat together, like a heading and its paragraphs.
 _LONGEST_GROUP = 3
 # Without a name these say nothing about their role, so neighbours repeat only if their contents are alike too.
@@ -42,33 +50,47 @@ class Part(NamedTuple):
     def tag(self) -> str:
         return self.label.partition(" ")[0]
 
+    @property
+    def kind(self) -> tuple[str, ...]:
+        """The tag and the marks, without the words of the class."""
+        return self.tag, *(word for word in self.label.split()[1:] if word[0] == "#")
+
     def walk(self) -> Iterator["Part"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (part := waiting.pop())
+            waiting += part.children[::-1]
+
+    def fold[Value](self, combine: Callable[["Part", list[Value]], Value]) -> Value:
+        """The value of this part, where ``combine`` makes that of any part from those of its children."""
+        values = []
+        for part in reversed(list(self.walk())):
+            values.append(combine(part, [values.pop() for _ in part.children]))
+        return values[0]
 
     def expression(self) -> str:
         """The usual notation, such as ``<ul>(<li>#PCDATA</li>)+</ul>``."""
-        inner = "".join(child.expression() for child in self.children)
-        if self.chars:
-            inner = "#PCDATA" if self.checksum is None else "#LITERAL"
-        elif self.tag != GROUP:
-            inner = f"<{self.label}>{inner}</{self.tag}>"
-        return f"({inner}){' ?+*'[self.optional + 2 * self.repeated]}" if self.optional or self.repeated else inner
 
+        def written(part: Part, children: list[str]) -> str:
+            inner = "".join(children)
+            if part.chars:
+                inner = "#PCDATA" if part.checksum is None else "#LITERAL"
+            elif part.tag != GROUP:
+                inner = f"<{part.label}>{inner}</{part.tag}>"
+            return f"({inner}){' ?+*'[part.optional + 2 * part.repeated]}" if part.optional or part.repeated else inner
 
-def dump(part: Part) -> str:
-    def plain(part: Part) -> list:
-        return [part.label, [plain(child) for child in part.children], *part[2:-1]]
+        return self.fold(written)
 
-    return json.dumps(plain(part), separators=(",", ":"))
 
+def dump(wrapper: Part) -> str:
+    return json.dumps([[part.label, len(part.children), *part[2:-1]] for part in wrapper.walk()], separators=(",", ":"))
 
-def load(dumped: str) -> Part:
-    def part(label: str, children: list, *facts: int) -> Part:
-        return Part(label, tuple(part(*child) for child in children), *facts)
 
-    return part(*json.loads(dumped))
+def load(dumped: str) -> Part:
+    parts = []
+    for label, children, *facts in reversed(json.loads(dumped)):
+        parts.append(Part(label, tuple(parts.pop() for _ in range(children)), *facts))
+    return parts[0]
 
 
 def outline_of(tokens: Sequence[str]) -> Part:
@@ -88,31 +110,67 @@ def outline_of(tokens: Sequence[str]) -> Part:
 
 def with_pages(outline: Part, pages: Sequence[Sequence[str]]) -> Part:
     """The expression of pages that share an outline, given the blocks of each."""
-    texts = [blocks[number] for number in outline.blocks for blocks in pages]
-    return outline._replace(
-        children=tuple(with_pages(child, pages) for child in outline.children),
-        pages=len(pages),
-        chars=sum(map(len, texts)),
-        checksum=zlib.crc32(texts[0].encode()) if texts and texts.count(texts[0]) == len(texts) else None,
-    )
-
-
-def generalize(a: Part, b: Part) -> Part:
-    """The expression that matches what either of two with the same label matches."""
-    children = tuple(
-        generalize(left, right) if left and right else (left or right)._replace(optional=True)
-        for left, right in _align(a.children, b.children)
-    )
-    return Part(
-        a.label,
-        children,
-        a.optional or b.optional,
-        a.repeated or b.repeated,
-        a.pages + b.pages,
-        a.chars + b.chars,
-        a.checksum if a.checksum == b.checksum or not b.pages else None,
-        b.blocks if a.blocks is None else a.blocks + (b.blocks or []),
-    )
+
+    def counted(part: Part, children: list[Part]) -> Part:
+        texts = [blocks[number] for number in part.blocks for blocks in pages]
+        checksum = zlib.crc32(texts[0].encode()) if texts and texts.count(texts[0]) == len(texts) else None
+        return part._replace(children=tuple(children), pages=len(pages), chars=sum(map(len, texts)), checksum=checksum)
+
+    return outline.fold(counted)
+
+
+def generalize(first: Part, second: Part, pages_of: Callable[[int, int], int] = operator.add) -> Part:
+    """The expression that matches what either of two of the same kind matches. It keeps the class words they share."""
+    waiting, pairs, parts = [(first, second)], [], []
+    while waiting:
+        a, b = waiting.pop()
+        children = _paired_children(a, b) if a and b else []
+        pairs.append((a, b, len(children)))
+        waiting += children[::-1]
+    for a, b, children in reversed(pairs):
+        if not (a and b):
+            parts.append((a or b)._replace(optional=True))
+            continue
+        merged = Part(
+            a.label if a.label == b.label else " ".join(word for word in a.label.split() if word in b.label.split()),
+            tuple(parts.pop() for _ in range(children)),
+            a.optional or b.optional,
+            a.repeated or b.repeated,
+            pages_of(a.pages, b.pages),
+            a.chars + b.chars,
+            a.checksum if a.checksum == b.checksum or not b.pages else None,
+            b.blocks if a.blocks is None else a.blocks + (b.blocks or []),
+        )
+        parts.append(merged)
+    return parts[0]
+
+
+def _paired_children(a: Part, b: Part) -> list[tuple[Part | None, Part | None]]:
+    both = (*a.children, *b.children)
+    if a.label == MIXED:
+        ours, theirs = _members(a.children, both), _members(b.children, both)
+        return [(ours.get(key), theirs.get(key)) for key in ours | theirs]
+    if all(part.label != MIXED for part in both):
+        pairs = list(_align(a.children, b.children))
+        if len(pairs) <= MOST_NEIGHBOURS:
+            return pairs
+    return [tuple(_mixed(side.children) if side.children else None for side in (a, b))]
+
+
+def _mixed(parts: Sequence[Part]) -> Part:
+    if parts[0].label == MIXED:
+        return parts[0]
+    while any(part.tag == GROUP for part in parts):
+        parts = [member for part in parts for member in (part.children if part.tag == GROUP else [part])]
+    return _group(list(_members(parts, parts).values()))._replace(label=MIXED, optional=True, repeated=True)
+
+
+def _members(parts: Sequence[Part], among: Sequence[Part]) -> dict[Hashable, Part]:
+    """One optional part for all of each label; or of each kind, if ``among`` has too many labels."""
+    by_label, alike = len({part.label for part in among}) <= MOST_NEIGHBOURS, defaultdict(list)
+    for part in parts:
+        alike[part.label if by_label else part.kind].append(part)
+    return {key: _generalize_all(instances)._replace(optional=True) for key, instances in alike.items()}
 
 
 def _contents(part: Part) -> tuple:
@@ -120,26 +178,35 @@ def _contents(part: Part) -> tuple:
 
 
 def _align(a: tuple[Part, ...], b: tuple[Part, ...]) -> Iterator[tuple[Part | None, Part | None]]:
-    """Pair neighbours in order: first those alike in label and contents, then between them those of equal label."""
+    """Pair neighbours in order: those alike in label and contents, between them those of equal label, and then those
+    of one kind that share a word of their class.
+    """
     if [part.label for part in a] == [part.label for part in b]:
         yield from zip(a, b)
         return
-    a, b = _with_groups_of(a, b), _with_groups_of(b, a)
-    for _, a_first, a_end, b_first, b_end in _opcodes([*map(_contents, a)], [*map(_contents, b)]):
-        left, right = a[a_first:a_end], b[b_first:b_end]
-        for verdict, *span in _opcodes([part.label for part in left], [part.label for part in right]):
-            ours, theirs = left[span[0] : span[1]], right[span[2] : span[3]]
-            if verdict == "equal":
-                yield from zip(ours, theirs)
-            else:
-                yield from [*((part, None) for part in ours), *((None, part) for part in theirs)]
+    keys = (_contents, operator.attrgetter("label"), operator.attrgetter("kind"))
+    for left, right in _pairs(_with_groups_of(a, b), _with_groups_of(b, a), keys):
+        if left and right and left.label != right.label and not _share_a_class(left, right):
+            yield from [(left, None), (None, right)]
+        else:
+            yield left, right
+
+
+def _pairs(a: Sequence[Part], b: Sequence[Part], keys: Sequence[Callable]) -> Iterator[tuple[Part | None, Part | None]]:
+    if not (a and b and keys):
+        yield from [*((part, None) for part in a), *((None, part) for part in b)]
+        return
+    matcher = SequenceMatcher(None, [*map(keys[0], a)], [*map(keys[0], b)], autojunk=False)
+    for verdict, a_first, a_end, b_first, b_end in matcher.get_opcodes():
+        ours, theirs = a[a_first:a_end], b[b_first:b_end]
+        yield from zip(ours, theirs) if verdict == "equal" else _pairs(ours, theirs, keys[1:])
 
 
-def _opcodes(a: list, b: list) -> list[tuple]:
-    return [("equal", 0, len(a), 0, len(b))] if a == b else SequenceMatcher(None, a, b).get_opcodes()
+def _share_a_class(a: Part, b: Part) -> bool:
+    return a.tag != GROUP and not set(a.label.split()[1:]).isdisjoint(b.label.split()[1:])
 
 
-def _group(parts: tuple[Part, ...] | list[Part]) -> Part:
+def _group(parts: Sequence[Part]) -> Part:
     label = " ".join([GROUP, *(f"<{part.label.replace(' ', '.')}>" for part in parts)])
     present = any(part.blocks is not None for part in parts)
     return Part(label, tuple(parts), pages=max(part.pages for part in parts), blocks=[] if present else None)
@@ -172,14 +239,15 @@ def _fold_squares(parts: list[Part]) -> tuple[Part, ...]:
                 folded.append(_generalize_all(instances)._replace(repeated=True))
                 at = end
         parts = folded
-    return tuple(parts)
+    return tuple(parts) if len(parts) <= MOST_NEIGHBOURS else (_mixed(parts),)
 
 
 def _generalize_all(instances: list[Part]) -> Part:
+    """One part for several of the same pages."""
     middle = len(instances) // 2
     if not middle:
         return instances[0]
-    return generalize(_generalize_all(instances[:middle]), _generalize_all(instances[middle:]))
+    return generalize(_generalize_all(instances[:middle]), _generalize_all(instances[middle:]), max)
 
 
 ship_with_tasks(__name__)
