@@ -14,9 +14,9 @@ from hazecast.errors import ConfigurationError
 from hazecast.llm.batches import binary_runs, bounds_of, per_worker, words_of
 from hazecast.operators.tasks import ship_with_tasks
 
-# Bytes of text to encode at a time, and words that a worker remembers.
+# Bytes of text to encode at a time, and of words and their ids that a worker remembers.
 SLICE_BYTES = 8 << 20
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_BYTES = 64 << 20
 
 _CALL_TEXTS, _LINE_WORDS = 1000, 40
 _PUNCTUATION = ".,;:!?*$%&#)"
@@ -84,8 +84,9 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the words met first stay: they are the frequent ones."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words, self._word_ids = self._words[: REMEMBERED_WORDS // 2], self._word_ids[: REMEMBERED_WORDS // 2]
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         wanted = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
@@ -100,9 +101,12 @@ class Encoder:
 
 
 def _stems_and_tails(words: pa.Array) -> pa.Array:
-    """Two strings per word: its letters with A-Z in lower case and its closing punctuation, or itself and nothing."""
+    """Two strings per word: its letters with A-Z in lower case and its closing punctuation, or itself and nothing.
+
+    Only an ASCII letter is sure to stay a letter. In lower case, İ ends in a mark that joins the punctuation after it.
+    """
     stems = pc.ascii_rtrim(words, _PUNCTUATION)
-    is_plain = pc.utf8_is_alpha(stems)
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.string_is_ascii(pc.utf8_slice_codeunits(stems, -1)))
     spelled = pc.if_else(is_plain, pc.ascii_lower(words), words)
     starts = np.repeat(bounds_of(pc.binary_length(words).to_numpy()), 2)[:-1]
     starts[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()

@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from hazecast.errors import ConfigurationError
@@ -20,7 +21,7 @@ def sequences_of(patterns):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_ids_also_after_forgetting_words(name, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
     with open(vocabulary(name)) as file:
         encoder = tokens.Encoder(file.read())
     for texts in (ODD_TEXTS, [None], [prose(1, 200)], [prose(1, 300), *ODD_TEXTS]):
@@ -28,6 +29,45 @@ def test_the_encoder_gives_the_tokenizers_ids_also_after_forgetting_words(name,
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [token_ids(t, name) + [7] for t in texts]
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return tokens.Encoder(Path(vocabulary()).read_text())
+
+
+def assert_encodes_like_the_library(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()), 7)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [token_ids(text) + [7] for text in texts]
+
+
+TRICKY = st.sampled_from("İIıΣßǅK\u0307\u0338\u00a0\u0085\x1cas'  .,!)<") | st.characters(categories=[*"LMNPSZ"])
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(TRICKY, max_size=12), min_size=1, max_size=20))
+@example(["GELDİ.", "İSTANBUL'DA, İYİ!"])
+def test_any_letters_marks_and_punctuation_get_the_tokenizers_ids(word_encoder, texts):
+    assert_encodes_like_the_library(word_encoder, texts)
+
+
+def test_every_cased_letter_before_punctuation(word_encoder):
+    letters = [letter for letter in map(chr, range(0x20000)) if letter.lower() != letter.upper()]
+    assert_encodes_like_the_library(word_encoder, [f"A{letter}. {letter}A!" for letter in letters])
+
+
+def fewest_sequences(lengths, capacity, filled=()):
+    """By trying every sequence for every piece."""
+    if not lengths:
+        return len(filled)
+    grown = {tuple(sorted((*filled[:n], used + lengths[0], *filled[n + 1 :]))) for n, used in enumerate((*filled, 0))}
+    return min(fewest_sequences(lengths[1:], capacity, choice) for choice in grown if choice[-1] <= capacity)
+
+
+def test_plans_are_nearly_always_as_short_as_those_of_an_exhaustive_search():
+    cases = np.random.default_rng(0).integers(2, 15, (200, 8)).tolist()
+    excess = [sequences_of(plan_sequences(np.bincount(one, minlength=21))) - fewest_sequences(one, 20) for one in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 6
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 0, 0, 1, 2, 3, 7, 10**12]), min_size=1, max_size=40))
 def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts):
