@@ -44,6 +44,7 @@ _ISSUED_KEYS = (
     "concat('AIza', left(mixed, 35))",
     "concat('eyJ', left(mixed, 33), '.eyJ', reverse(mixed), '.', right(mixed, 43))",
     r"concat('-----BEGIN PRIVATE KEY-----\n', repeat(base64, 12), '\n-----END PRIVATE KEY-----')",
+    r"concat('-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n', repeat(concat(left(base64, 64), '\n'), 1 + int(id % 30)))",
 )
 _RANDOM_CODES = (
     _cut("hex", 12, 24),
@@ -56,6 +57,7 @@ _PASSWORDS = (
     _cut("mixed", 8, 16),
     f"concat(initcap({_cut('letters', 5, 9)}), left(digits, 3), '!')",
     f"concat({_cut('letters', 6, 10)}, left(digits, 2))",
+    f"concat(left(mixed, 5), {_pick('&;,(<# ', 'sign')}, {_cut('reverse(mixed)', 3, 12)})",
 )
 _PLACEHOLDERS = (
     "concat('your_', words[0], '_key_here')",

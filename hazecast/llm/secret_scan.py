@@ -4,13 +4,13 @@ MLlib fits the forest, which is then written out as a SQL expression. A scan is
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.errors import EmptyStageError
 from hazecast.llm.columns import let, put_back, quoted, set_aside, text_column
-from hazecast.operators.fitted_trees import Tree, read_trees, tree_sql
+from hazecast.operators.fitted_trees import Tree, read_trees
 from hazecast.operators.frames import computed_once
 from hazecast.storage.scratch import cached
 
@@ -19,25 +19,39 @@ REDACTED = "[REDACTED]"
 # Characters on either side of a candidate that count as its neighbourhood.
 _NEAR = 40
 
-# What may be a credential: a private key, the password in a URL, an assigned value, or a long run that is no word.
-_CANDIDATE = quoted(
-    r"(?<![A-Za-z0-9_])(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]{0,16384}?-----END [A-Z ]{0,20}PRIVATE KEY-----"
-    r"""|(?<=:)(?!//)[^\s:@"']{4,}+(?=@)"""
-    r"""|(?:(?<=[=:] ?["']?)|(?<=[sr] )(?<=(?i:bearer|(?:password|secret|token|key) is) ))"""
-    r"""(?!//)[^\s"'`,;:=&<>(){}\[\]]{6,}(?<!\.)(?:={1,2}(?![^\s,;&]))?"""
-    r"|(?=[\w+][a-z_+/-]{0,64}+[A-Z0-9])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![^\s,;&]))?"
-    r")"
-)
-
-# The publicly documented beginnings of the keys that common services issue.
-_ISSUED = r"^(A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|npm_|hf_|eyJ|-----BEGIN)"
-
 # Words that introduce a credential, that introduce a harmless code, and that mark an example.
-_CREDENTIAL_WORDS = "pass(word|wd|phrase)?|pwd|secret|token|key|auth(orization)?|credentials?|bearer"
+_CREDENTIAL_WORDS = "password|passwd|passphrase|pass|pwd|secret|token|key|authorization|auth|credentials?|bearer"
 _HARMLESS_WORDS = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|uuid|id|version|number|order|card|file"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
 
+# A private key of any length, through its END line or else through the last of its lines that is there.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z0-9]++ ){0,3}PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----"
+    r"|(?:(?:\s|\\[rn])*+(?:(?:Version|Comment|Proc-Type|DEK-Info): [^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+"
+    r"""|[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\\"']|\z))))++)"""
+)
+# All between the quotes, where a value is assigned to a credential's name.
+_QUOTED_VALUE = (
+    rf"""(?<=[A-Za-z])(?=["']?[ \t]*+[=:])(?<=(?i:{_CREDENTIAL_WORDS}))["']?[ \t]*+[=:][ \t]*+"""
+    r"""(?:"(?:[^"\\\r\n]|\\.){6,}+(?=")|'(?:[^'\\\r\n]|\\.){6,}+(?='))"""
+)
+_URL_PASSWORD = r"""(?<=:)(?!//)[^\s:@"']{4,}+(?=@)"""
+_PADDING = r"(?:={1,2}(?![^\s,;&]))?"
+_ASSIGNED_VALUE = (
+    r"""(?:(?<=[=:])|(?<=[srSR][ \t])(?<=(?i:bearer|(?:password|secret|token|key) is)[ \t]))[ \t]*+["']?"""
+    r"""(?!//)[^\s"'`,;:=&<>(){}\[\]]{6,}(?<!\.)""" + _PADDING
+)
+# A long run that is no word. It is tried from its start only, so that looking through all of it stays linear.
+_LONG_CODE = r"(?<![+/-])(?=[\w+/-][a-z_+/-]*+[A-Z0-9])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}" + _PADDING
+_CANDIDATE = quoted(rf"(?<!\w)(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_CODE})|{_QUOTED_VALUE}")
+
+# Patterns cannot look back over any number of blanks, so a match begins with this lead to its value.
+_LEAD = quoted(r"""^(?:["']?[ \t]*+[=:][ \t]*+["']|[ \t]*+["']?)""")
+
+# The publicly documented beginnings of the keys that common services issue.
+_ISSUED = r"^[/-]*(A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|npm_|hf_|eyJ|-----BEGIN)"
+
 # Words of which names, settings and placeholders are made.
 DICTIONARY = (
     "access account address admin api application array auth base buffer build cache change class client code config "
@@ -80,24 +94,35 @@ FEATURES = {
 _FEATURE_ARRAY = f"array({', '.join(f'double({feature})' for feature in FEATURES.values())})"
 
 
-def fit_secret_forest(findings: DataFrame, trees: int = 20, depth: int = 10, seed: int = 0) -> list[Tree]:
-    """Learn from all reviewed findings: ``value``, ``before``, ``after``, ``path`` and the verdict ``is_secret``.
+def _just_before(text: str) -> str:
+    return rf"right(regexp_replace({text}, '[ \t]+', ' '), {_NEAR})"
+
+
+def with_features(findings: DataFrame) -> DataFrame:
+    """Add the vector ``features`` to findings of ``value``, ``before``, ``after`` and ``path``; null is empty."""
+    known = findings.fillna("", ["value", "before", "after", "path"])
+    near = known.withColumns({"before": F.expr(_just_before("before")), "after": F.expr(f"left(after, {_NEAR})")})
+    return near.withColumn("features", array_to_vector(F.expr(_FEATURE_ARRAY)))
+
+
+def fit_forest_model(
+    findings: DataFrame, trees: int = 20, depth: int = 10, seed: int = 0
+) -> RandomForestRegressionModel:
+    """Learn from all reviewed findings and their verdict ``is_secret``; those without one are left out.
 
-    A leaf holds the share of true secrets among its findings. Null texts count as empty, and findings without a
-    verdict are left out. The forest is plain data that can be saved as JSON.
+    A leaf holds the share of true secrets among its findings.
     """
-    rows = findings.where("is_secret IS NOT NULL").selectExpr(
-        "coalesce(value, '') AS value",
-        f"right(coalesce(before, ''), {_NEAR}) AS before",
-        f"left(coalesce(after, ''), {_NEAR}) AS after",
-        "coalesce(path, '') AS path",
-        "double(is_secret) AS label",
-    )
+    rows = with_features(findings.where("is_secret IS NOT NULL")).selectExpr("features", "double(is_secret) AS label")
     learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-    with cached(rows.select(array_to_vector(F.expr(_FEATURE_ARRAY)).alias("features"), "label")) as examples:
+    with cached(rows) as examples:
         if not examples.count():
             raise EmptyStageError("there are no labelled findings to learn from")
-        return read_trees(learner.fit(examples))
+        return learner.fit(examples)
+
+
+def fit_secret_forest(findings: DataFrame, **settings: int) -> list[Tree]:
+    """The forest of :func:`fit_forest_model` as plain data, which can be saved as JSON."""
+    return read_trees(fit_forest_model(findings, **settings))
 
 
 def scan_secrets(
@@ -107,22 +132,26 @@ def scan_secrets(
 
     ``findings`` lists every candidate of the whole text: its ``start`` (from 0) and ``length`` in code points, the
     forest's ``score``, and ``is_secret`` if that is ``least_score`` or more. It never holds the value itself.
+    Texts and values may be of any length.
 
     A null text stays null and, like an empty one, has no findings. A null path counts as empty. Each row is scanned
     alone, so repeated rows agree and an empty table gives no rows. Columns named like a result are replaced.
     """
     place = F.coalesce(text_column(path), F.lit("")) if path else F.lit("")
-    votes = " + ".join(tree_sql(tree, [f"features[{n}]" for n in range(len(FEATURES))]) for tree in forest)
+    votes = " + ".join(_tree_sql(tree, [f"features[{n}]" for n in range(len(FEATURES))]) for tree in forest)
     score = let("features", _FEATURE_ARRAY, f"({votes}) / {len(forest)}")
-    score = let("before", f"right(concat_ws('', get(gaps, n - 1), get(candidates, n - 1), gaps[n]), {_NEAR})", score)
+    score = let("before", _just_before("concat_ws('', get(gaps, n - 1), get(candidates, n - 1), gaps[n])"), score)
     score = let("after", f"left(gaps[n + 1], {_NEAR})", score)
     secret = f"get(scores, n) >= {least_score}D"
     finding = f"ends[n] - length(value) AS start, length(value) AS length, scores[n] AS score, {secret} AS is_secret"
     parts = f"transform(gaps, (gap, n) -> concat_ws('', gap, IF({secret}, '{REDACTED}', get(candidates, n))))"
+    values = f"transform(matches, one -> regexp_replace(one, {_LEAD}, ''))"
+    lead = f"regexp_extract(one, {_LEAD}, 0)"
+    gaps = f"zip_with(split(text, {_CANDIDATE}), matches, (gap, one) -> concat_ws('', gap, {lead}))"
     scanned = (
         set_aside(docs, text=text_column(text), path=place)
-        .selectExpr("*", computed_once(candidates=f"regexp_extract_all(coalesce(text, ''), {_CANDIDATE}, 0)"))
-        .selectExpr("*", computed_once(gaps=f"IF(size(candidates) > 0, split(text, {_CANDIDATE}), NULL)"))
+        .selectExpr("*", computed_once(matches=f"regexp_extract_all(coalesce(text, ''), {_CANDIDATE}, 0)"))
+        .selectExpr("*", computed_once(candidates=values, gaps=f"IF(size(matches) > 0, {gaps}, NULL)"))
         .selectExpr(
             "*",
             computed_once(
@@ -140,6 +169,14 @@ def scan_secrets(
     return put_back(scanned, docs, "text", "findings", "n_secrets")
 
 
+def _tree_sql(tree: Tree, features: list[str]) -> str:
+    """An expression for the tree's value, given one expression per feature."""
+    if not isinstance(tree, list):
+        return f"{tree!r}D"
+    feature, threshold, low, high = tree
+    return f"IF({features[feature]} <= {threshold!r}D, {_tree_sql(low, features)}, {_tree_sql(high, features)})"
+
+
 def _running_sums(numbers: str) -> str:
     """Prefix sums by doubling, since appending to an array would copy it once per element."""
     strides = "transform(sequence(0, int(log2(size(numbers) + 1))), bit -> shiftleft(1, bit))"
