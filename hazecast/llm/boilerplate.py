@@ -21,6 +21,7 @@ def drop_boilerplate_lines(
     least_pages: int = LEAST_PAGES,
     host: str = "source",
     text: str = "text",
+    count_copies: bool = True,
 ) -> DataFrame:
     """Give each row a ``text`` without its host's boilerplate, with ``n_lines`` before and ``n_dropped``.
 
@@ -29,7 +30,8 @@ def drop_boilerplate_lines(
     space around them, count once per page and go everywhere they occur on that host. Blank lines stay.
 
     Every row is a page, also a repeated one or one with a null text, which stays null. Rows without a host form one
-    host. An empty table gives no rows, and columns named like a result are replaced.
+    host. An empty table gives no rows, and columns named like a result are replaced. Without ``count_copies``, a
+    host's equal texts count as one page, so that copies of an article do not make it boilerplate.
 
     Only hashes of lines are counted. A host has fewer boilerplate lines than its mean page has lines, divided by
     ``ratio``, however many pages it has. They travel as one sorted array, in which each line is looked up by
@@ -37,8 +39,10 @@ def drop_boilerplate_lines(
     """
     pages = set_aside(docs, host=F.xxhash64(text_column(host)), text=text_column(text))
     keys = f"array_remove(array_distinct(transform({_LINES}, line -> {_LINE_KEY})), xxhash64(''))"
-    counts = aggregate(pages.selectExpr("host", f"explode({keys}) AS key"), ["host", "key"], "count(*) AS holders")
-    totals = aggregate(pages, ["host"], "count(*) AS pages")
+    tally, marked = "count(*)" if count_copies else "count(DISTINCT page)", pages.withColumn("page", F.xxhash64("text"))
+    lines = marked.selectExpr("host", "page", f"explode({keys}) AS key")
+    counts = aggregate(lines, ["host", "key"], f"{tally} AS holders")
+    totals = aggregate(marked, ["host"], f"{tally} AS pages")
     frequent = salted_join(counts.where(f"holders >= {least_pages}"), totals, ["host"], "key", "left")
     listed = aggregate(frequent.where(f"holders / pages > {ratio}D"), ["host"], "sort_array(collect_list(key)) AS keys")
     strides = "transform(sequence(int(log2(size(keys))) + 1, 0), bit -> shiftleft(1, bit)) AS strides"

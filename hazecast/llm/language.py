@@ -28,8 +28,10 @@ _LONGEST_GRAM = 4
 # ASCII characters other than letters say little about the language and become spaces.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
-# Tasks that each fit on a share of the sample and whose weights are averaged; rows of a language that all of them get.
-_TRAINERS, _SHARED_ROWS = 4, 50
+# Tasks that each fit on a share of the sample and whose weights are averaged: one per language, within these bounds.
+_FEWEST_TRAINERS, _MOST_TRAINERS = 4, 16
+# Rows of a language that all of them get.
+_SHARED_ROWS = 50
 _BATCH, _LEAST_STEPS, _PASSES, _STEP_SIZE = 64, 80, 2, 0.5
 
 
@@ -84,7 +86,8 @@ def fit_language_model(
     if len(languages) < 2:
         return LanguageModel(languages)
     numbered = [{"lang": lang, "language": number, "texts": max(1, n)} for number, (lang, n) in enumerate(counts)]
-    trainers = f"IF(place <= {_SHARED_ROWS}, sequence(0, {_TRAINERS - 1}), array(place % {_TRAINERS}))"
+    tasks = min(max(len(languages), _FEWEST_TRAINERS), _MOST_TRAINERS)
+    trainers = f"IF(place <= {_SHARED_ROWS}, sequence(0, {tasks - 1}), array(place % {tasks}))"
     sizes = frame_of(docs.sparkSession, numbered, "lang string, language int, texts long")
     fitted = (
         labelled.join(F.broadcast(sizes), "lang")
@@ -94,6 +97,7 @@ def fit_language_model(
         .selectExpr("language", "text", "row_number() OVER (PARTITION BY language ORDER BY draw) AS place")
         .where(f"place <= {rows_per_language}")
         .selectExpr("*", f"explode({trainers}) AS trainer")
+        .repartitionById(tasks, F.col("trainer"))
         .groupBy("trainer")
         .applyInArrow(lambda rows: _train(rows, len(languages)), "trainer long, weights binary, reliability binary")
     )

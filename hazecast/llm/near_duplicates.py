@@ -30,7 +30,7 @@ from hazecast.operators.joins import salted_join
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import materialize
 
-BROADCAST_IDS = 4_000_000
+BROADCAST_IDS = 500_000
 
 _SLICE_BYTES = 4 << 20
 # What a document weighs in a task beside its shingles, counted in shingles.

@@ -90,7 +90,8 @@ def measure(docs: DataFrame, names: Collection[str], text: str = "text") -> Data
 def order_rules(costs: Mapping[str, float], verdicts: Mapping[frozenset[str], int]) -> list[Step]:
     """Order rules greedily by rejection per cost, given how many rows fail each combination of rules.
 
-    A rule is credited only with the rows that reach it, so one that repeats a cheaper rule moves back.
+    A rule is credited only with the rows that reach it, so one that repeats a cheaper rule moves back. Of rules
+    that tie, the cheaper comes first, and then the first in the alphabet.
     """
     waiting, steps = dict(costs), []
     while waiting:

@@ -1,3 +1,7 @@
+import random
+
+import pytest
+
 from hazecast.llm.boilerplate import drop_boilerplate_lines
 from tests.llm.corpus import documents, with_clashes
 from tests.support import rows_of
@@ -29,5 +33,22 @@ def test_repeated_rows_count_each_time_and_long_pages_are_searched_whole(spark):
     assert cleaned(spark, pages) == [("", 50_000, 50_000), ("", 50_000, 50_000), ("own", 50_001, 50_000)]
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_random_hosts_equal_counting_page_by_page(spark, count_copies):
+    draw = random.Random(0)
+    lines = ["", " ", *(f"{' ' * (number % 2)}line {number // 2}" for number in range(60))]
+    texts = ("\n".join(draw.choices(lines, range(len(lines), 0, -1), k=draw.randrange(1, 9))) for _ in range(150))
+    pages = [(draw.choice(["a", "a", "b", None]), text) for text in texts]
+    pages += pages[:5] * 20
+
+    def stays(host, line):
+        own = [text for other, text in (pages if count_copies else set(pages)) if other == host]
+        holders = sum(line.strip() in map(str.strip, text.split("\n")) for text in own)
+        return not line.strip() or holders < 3 or holders / len(own) <= 0.15
+
+    expected = ["\n".join(line for line in text.split("\n") if stays(host, line)) for host, text in pages]
+    assert [text for text, _, _ in cleaned(spark, pages, ratio=0.15, count_copies=count_copies)] == expected
+
+
 def test_an_empty_table(spark):
     assert cleaned(spark, []) == []

@@ -39,6 +39,11 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert rows_of(near_duplicate_vectors(embeddings(spark, rows))) == expected
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = embeddings(spark, [(0, [1, 0, 0, 0], 1), (1, [1, 1, 1, 1], 1), (2, [1, -1, -1, -1.001], 1)])
+    assert rows_of(near_duplicate_vectors(rows, least_cosine=0.5), "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_an_empty_table(spark):
     assert not near_duplicate_vectors(embeddings(spark, [])).collect()
 

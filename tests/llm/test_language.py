@@ -1,3 +1,7 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -36,6 +40,27 @@ def test_unseen_texts_of_any_length_get_their_language(spark):
     assert not identify_languages(docs.limit(0), model).collect()
 
 
+def nearest_codeword(model, text):
+    """The language and its probability, n-gram by n-gram and bit by bit."""
+    data = b" ".join([b"", *re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()), b""])
+    grams = [data[at : at + size] for size in range(1, 5) for at in range(len(data) - size + 1)]
+    slots = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 18 for gram in grams)
+    margins = sum(math.sqrt(count / len(grams)) * model.weights[slot] for slot, count in slots.items())
+    odds = {}
+    for language, signs, trust in zip(model.languages, codewords(len(model.languages)), model.reliability):
+        losses = (weight * math.log1p(math.exp(-sign * margin)) for weight, sign, margin in zip(trust, signs, margins))
+        odds[language] = math.exp(-2 * sum(losses) / sum(trust))
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
+
+
+def test_predictions_equal_decoding_every_codeword_by_hand(spark):
+    draw = np.random.default_rng(0)
+    model = LanguageModel(tuple("abcde"), draw.normal(0, 3, (1 << 14, 15)), draw.uniform(0.5, 1, (5, 15)))
+    texts = [f"{prose(seed, 1 + seed, lang).title()}, 42!" for lang in SYLLABLES for seed in range(15)]
+    found = rows_of(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    assert found == [(number, *nearest_codeword(model, text)) for number, text in enumerate(texts)]
+
+
 def test_ties_and_models_with_one_language_or_none(spark):
     docs = documents(spark, [{"text": "words", "lang": "en"}])
     clueless = LanguageModel(("de", "en"), np.zeros((1 << 14, 1), np.float32), np.ones((2, 1)))
