@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.llm.batches import bounds_of, bucketed, per_worker, run_bounds, text_slices
-from hazecast.llm.columns import put_back, set_aside, text_column
-from hazecast.llm.piece_model import BYTE_SHIFT, ID_MARK, PLACE_SHIFT, TAIL_CHARS, PieceModel
-from hazecast.operators.frames import aggregate, frame_of
+from hazecast.llm.columns import let, put_back, set_aside, text_column
+from hazecast.llm.piece_model import BYTE_SHIFT, ID_MARK, MERGE_PLACE_SHIFT, PLACE_SHIFT, TAIL_CHARS, PieceModel
+from hazecast.operators.frames import aggregate, computed_once, frame_of
 from hazecast.operators.tasks import ship_with_tasks
 
 # A block is a run of texts that share one list of distinct words; it is built and read a slice at a time.
@@ -28,49 +28,92 @@ _SLOT_BITS, _BLOCK_BITS, _SCOPE_BITS = 26, 14, 10
 
 # A word has dozens of edges, so lattices are built in this many times the session's shuffle partitions.
 _LATTICE_SPREAD = 2
+# A word is cut into substrings, and folded, this many characters at a time.
+_STRETCH_CHARS = 32
 
 _PIECES = "piece string, before string, edges array<struct<width: int, marks: array<long>>>"
 _REACHES = "tail string, lead_ins string, reaches array<int>"
 
 
-def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("word",)) -> DataFrame:
-    """Add the ``ids`` of each normalized, non-empty ``word``. ``keys`` identify a row and include the word.
+def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str]) -> DataFrame:
+    """Replace each normalized, non-empty ``word`` by its ``ids``. ``keys`` identify a row.
 
     Every substring that may be a piece is joined to the piece table, which a vocabulary bounds. A character
-    without a piece becomes its bytes, or the unknown id. The Viterbi fold lists the best path to each place so
-    far, so an edge of n characters extends the n-th path from the end. BPE builds each of its pieces whole, so an
-    edge from the start of the word has no rival.
+    without a piece becomes its bytes, or the unknown id. BPE builds each of its pieces whole, so an edge from the
+    start of the word has no rival.
     """
-    others = [name for name in words.columns if name not in keys]
+    others = [name for name in words.columns if name not in (*keys, "word")]
     pieces = frame_of(words.sparkSession, list(model.piece_table()), _PIECES)
-    fallback = _marks_without_a_piece(model)
-    path, marks = "element_at(paths, -edge.width)", "transform(edge.marks, mark -> mark + place.shift)"
-    without_merges = f"array_append({path}, edge.marks[0] + place.shift)"
-    extended = f"IF(size(edge.marks) = 1, {without_merges}, sort_array(concat({path}, {marks})))"
-    rivals = "IF(get(edges, 0).width = stop, slice(edges, 1, 1), edges)"
+    rivals, fallback = "IF(get(edges, 0).width = stop, slice(edges, 1, 1), edges)", _marks_without_a_piece(model)
     if model.is_unigram:
         rivals, fallback = "edges", f"array_prepend({fallback}, 0L)"
-        extended = f"concat(array({path}[0] + edge.marks[0]), slice({path}, 2, size({path})), slice({marks}, 2, 4))"
     edges = f"coalesce({rivals}, array(struct(1 AS width, {fallback} AS marks)))"
     places = (
-        _substrings(words, model)
+        _substrings(_stretches(words, model), model)
         .join(F.broadcast(pieces), "piece", "left")
         .where("IF(before IS NULL, width = 1, width = stop OR NOT contains(before, substring(word, stop - width, 1)))")
         .selectExpr(
             *keys,
             *(f"IF(stop = 1, {name}, NULL) AS {name}" for name in others),
-            f"struct(shiftleft(bigint(stop), {PLACE_SHIFT}) AS shift, {edges} AS edges) AS place",
+            f"struct(bigint(skipped + stop) AS stop, {edges} AS edges) AS place",
+        )
+    )
+    firsts = (f"first({name}, true) AS {name}" for name in others)
+    lattices = aggregate(places, keys, "collect_list(place) AS unordered", *firsts)
+    ids = f"transform({_best_id_marks(model)}, mark -> int(mark & {(1 << BYTE_SHIFT) - 1})) AS ids"
+    return lattices.selectExpr("*", computed_once(places="sort_array(unordered)")).selectExpr(*keys, *others, ids)
+
+
+def _best_id_marks(model: PieceModel) -> str:
+    """The Viterbi fold over ``places``. It lists the best path to each place, so an edge of n characters extends the
+    n-th path from the end.
+
+    After each stretch, only the paths that a piece can reach back to stay. What they all share can decide nothing
+    any more and is set aside, so a step costs no more at the end of a long word than at its start.
+    """
+    path, id_shift = "element_at(paths, -edge.width)", f"shiftleft(place.stop, {PLACE_SHIFT})"
+    shift = f"IF(mark > {ID_MARK // 2}, {id_shift}, shiftleft(place.stop, {MERGE_PLACE_SHIFT}))"
+    marks = f"transform(edge.marks, mark -> mark + {shift})"
+    without_merges = f"array_append({path}, edge.marks[0] + {id_shift})"
+    extended = f"IF(size(edge.marks) = 1, {without_merges}, sort_array(concat({path}, {marks})))"
+    may_settle = "recent[0]"
+    if model.is_unigram:
+        extended = f"concat(array({path}[0] + edge.marks[0]), slice({path}, 2, size({path})), slice({marks}, 2, 4))"
+        may_settle = "slice(recent[0], 2, size(recent[0]))"
+    stretch, reach = _stretch_chars(model), model.longest_piece
+    walked = f"""aggregate(slice(places, first, {stretch}), state.paths,
+        (paths, place) -> array_append(paths, array_min(transform(place.edges, edge -> {extended}))))"""
+    pruned = f"""struct(concat(state.settled, filter(shared, mark -> mark >= {ID_MARK})) AS settled,
+        transform(recent, one -> array_except(one, shared)) AS paths)"""
+    pruned = let("shared", f"aggregate(recent, {may_settle}, (so_far, one) -> array_intersect(so_far, one))", pruned)
+    pruned = let("recent", f"slice({walked}, -{reach}, {reach})", pruned)
+    return f"""aggregate(
+        sequence(1, size(places), {stretch}),
+        struct(CAST(array() AS array<long>) AS settled, array(array(-1L)) AS paths),
+        (state, first) -> IF(first + {stretch} > size(places), struct(state.settled, {walked} AS paths), {pruned}),
+        state -> sort_array(concat(state.settled, filter(element_at(state.paths, -1), mark -> mark >= {ID_MARK}))))"""
+
+
+def _stretch_chars(model: PieceModel) -> int:
+    return max(_STRETCH_CHARS, model.longest_piece)
+
+
+def _stretches(words: DataFrame, model: PieceModel) -> DataFrame:
+    """A row per stretch of each word, since finding a substring costs as much as all that lies before it.
+
+    A later stretch begins with the ``context`` that a piece can reach back into, after ``skipped`` characters.
+    """
+    stretch, reach = _stretch_chars(model), max(model.longest_piece, TAIL_CHARS)
+    return (
+        words.selectExpr("* EXCEPT (word)", computed_once(parts=f"regexp_extract_all(word, '(?s).{{1,{stretch}}}', 0)"))
+        .selectExpr("*", "posexplode(parts) AS (part, own)")
+        .selectExpr(
+            "* EXCEPT (parts, part, own)",
+            f"concat_ws('', right(get(parts, part - 1), {reach}), own) AS word",
+            f"IF(part > 0, {reach}, 0) AS context",
+            f"greatest(part * {stretch} - {reach}, 0) AS skipped",
         )
     )
-    lattices = aggregate(places, keys, "collect_list(place) AS places", *(f"first({n}, true) AS {n}" for n in others))
-    best = f"array_min(transform(place.edges, edge -> {extended}))"
-    viterbi = f"""aggregate(
-        sort_array(places),
-        array(array(0L)),
-        (paths, place) -> array_append(paths, {best}),
-        paths -> filter(element_at(paths, -1), mark -> mark >= {ID_MARK}))"""
-    ids = f"transform({viterbi}, mark -> int(mark & {(1 << BYTE_SHIFT) - 1})) AS ids"
-    return lattices.selectExpr(*words.columns, ids)
 
 
 def encode_pieces(
@@ -88,8 +131,9 @@ def encode_pieces(
     the words travel to :func:`segment_words`, and their ids back to the blocks that asked.
 
     The ids are those of the model's own library, except that a model without byte pieces gives one unknown id
-    per unknown character. A null or empty text has no ids. Every row gets a result, also a repeated one or one
-    with null columns, and an empty table gives none. Kept columns named like a result are replaced.
+    per unknown character. Of equal merges the leftmost comes first, and of equally probable segmentations the one
+    whose first differing piece has the smaller id. A null or empty text has no ids. Every row gets a result, also a
+    repeated one or one with null columns, and an empty table gives none. Kept columns named like a result are replaced.
     """
     spark, proto = docs.sparkSession, Path(model_path).read_bytes()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,14 +148,16 @@ def encode_pieces(
         blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
         .selectExpr(
             "word",
-            f"shiftright(block, {_BLOCK_BITS + _SCOPE_BITS}) AS scope",
+            f"xxhash64(word, shiftright(block, {_BLOCK_BITS + _SCOPE_BITS})) AS home",
             f"shiftleft(block, {_SLOT_BITS}) + slot AS request",
         )
-        .repartition(partitions * _LATTICE_SPREAD, "word", "scope")
+        .repartition(partitions * _LATTICE_SPREAD, "home")
     )
-    asked = aggregate(requests, ["word", "scope"], "collect_list(request) AS requests")
+    asked = aggregate(requests, ["home", "word"], "collect_list(request) AS requests")
+    # Words stay in their task from here to their ids, so a number within it can stand for a word of any length.
+    numbered = asked.selectExpr("*", "monotonically_increasing_id() AS number")
     answers = (
-        segment_words(asked, PieceModel(proto), ["word", "scope"])
+        segment_words(numbered, PieceModel(proto), ["home", "number"])
         .select("requests", "ids")
         .mapInArrow(_answers_by_block, "block long, slots binary, lengths binary, ids binary")
     )
@@ -153,7 +199,7 @@ def _substrings(words: DataFrame, model: PieceModel) -> DataFrame:
     tail_width = f"{TAIL_CHARS} - int(lead_ins IS NULL)"
     narrowest = f"IF(lead_ins IS NULL, 1, {TAIL_CHARS} + int(reach IS NOT NULL))"
     return (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
+        words.selectExpr("*", "explode(sequence(context + 1, length(word))) AS stop")
         .selectExpr("*", tail)
         .join(F.broadcast(reaches), "tail", "left")
         .selectExpr("*", reach)

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,13 @@ from sentencepiece import SentencePieceProcessor
 from hazecast.llm.batches import binary_runs, bounds_of
 from hazecast.operators.tasks import ship_with_tasks
 
-# A path through a word is an array of marks. From the top, a mark's bits hold an order, a character's
-# place, a byte's place in that character, and an id. A merge is ordered by its rank; ids come after all merges.
-ORDER_SHIFT, PLACE_SHIFT, BYTE_SHIFT = 40, 26, 24
+# A path through a word is an array of marks. A merge's mark holds its rank, the place of its first character, and
+# how many merges of that rank began there before. After all merges come the marks of the ids, each below its
+# character's place and its byte's place in that.
+ORDER_SHIFT, MERGE_PLACE_SHIFT = 40, 9
+PLACE_SHIFT, BYTE_SHIFT = 26, 24
 ID_MARK = 1 << 62
 
-LONGEST_WORD = 64
 # The last characters before a place, which bound the length of the pieces that can stop there.
 TAIL_CHARS = 3
 
@@ -27,8 +28,6 @@ _LOSS_UNITS = 1 << 32
 _PAIR_BITS = 22
 # The field by which a model file says that its normalizer replaces no characters.
 _IDENTITY_NORMALIZER = b"\n\x08identity\x12\x00"
-# How many characters each byte piece begins: none if it continues one.
-_BYTE_WIDTHS = {f"<0x{byte:02X}>": int(not 0x80 <= byte < 0xC0) for byte in range(256)}
 
 
 class PieceModel:
@@ -38,6 +37,7 @@ class PieceModel:
         self.processor = model = SentencePieceProcessor(model_proto=proto)
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         self.ids = {model.id_to_piece(n): n for n in range(len(model)) if not any(test(n) for test in special)}
+        self.longest_piece = max(map(len, self.ids), default=1)
         self.first_byte_id = next((n for n in range(len(model)) if model.is_byte(n)), None)
         pairs = np.array([[ord(a), ord(b)] for piece in self.ids for a, b in pairwise(piece)], np.uint32)
         self._inside_a_piece = np.zeros(1 << _PAIR_BITS, bool)
@@ -99,10 +99,11 @@ class PieceModel:
         kinds of model the best path is the least array. Places count back from the end of the piece.
         """
         for piece, number in self.ids.items():
+            id_mark = ID_MARK + number - (len(piece) << PLACE_SHIFT)
             if self.is_unigram:
-                yield piece, [round(-self.processor.get_score(number) * _LOSS_UNITS), ID_MARK + number]
+                yield piece, [round(-self.processor.get_score(number) * _LOSS_UNITS), id_mark]
             elif (merges := _merge_marks(piece, self._ranks)) is not None:
-                yield piece, [mark - (len(piece) << PLACE_SHIFT) for mark in (*merges, ID_MARK + number)]
+                yield piece, [*(mark - (len(piece) << MERGE_PLACE_SHIFT) for mark in merges), id_mark]
 
     @cached_property
     def is_unigram(self) -> bool:
@@ -136,8 +137,7 @@ class PieceModel:
     def words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of the normalized texts in a row, and their number per text.
 
-        A word ends between two characters that no piece has side by side, so words can be encoded apart. A run
-        of over ``LONGEST_WORD`` characters without such a place is divided where the model's library divides it.
+        A word ends between two characters that no piece has side by side, so words can be encoded apart.
         """
         normalized = list(map(_mark_spaces if self._only_marks_spaces else self.processor.normalize, texts))
         joined, text_bounds = "".join(normalized), bounds_of([len(text) for text in normalized])
@@ -146,12 +146,6 @@ class PieceModel:
         begins[1:-1] = ~self._inside_a_piece.take(_pair_slots(points[:-1], points[1:]))
         begins[text_bounds] = True
         cuts = np.flatnonzero(begins)
-        too_long = np.diff(cuts) > LONGEST_WORD
-        for number in np.unique(np.searchsorted(text_bounds, cuts[:-1][too_long], "right") - 1):
-            pieces = self.processor.encode(texts[number], out_type=str)
-            ends = text_bounds[number] + np.cumsum([_BYTE_WIDTHS.get(piece, len(piece)) for piece in pieces])
-            begins[ends[too_long[np.searchsorted(cuts, ends) - 1]]] = True
-        cuts = np.flatnonzero(begins)
         data = np.frombuffer(joined.encode() + b" ", np.uint8)
         words = binary_runs(data, np.flatnonzero(data & 0xC0 != 0x80)[cuts]).view(pa.string())
         return words.dictionary_encode(), np.diff(np.searchsorted(cuts, text_bounds))
@@ -175,7 +169,8 @@ def _merge_marks(piece: str, ranks: dict[str, int]) -> list[int] | None:
         rank, start, cut = min((span for span in spans if span[0] is not None), default=(None, 0, 0))
         if rank is None:
             return None
-        marks.append(rank << ORDER_SHIFT | start << PLACE_SHIFT)
+        mark = rank << ORDER_SHIFT | start << MERGE_PLACE_SHIFT
+        marks.append(next(free for free in count(mark) if free not in marks))
         cuts.remove(cut)
     return marks
 

@@ -20,6 +20,7 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark):
     texts = [*ODD_TEXTS, inspect.getsource(random), prose(0, 30_000), "a" * 20_000, "x 🦜" + "ther" * 300 + " é"]
     texts += [f"a{' ' * n}b{'=' * n} {'o' * n}" for n in range(1, 70)]
     texts += ["".join(draw.choices("aeintsé -=.\n1語", k=200)) for _ in range(100)]
+    texts += ["".join(draw.choices("aeinst", k=3000)), "=" * 1001, "ое" * 100]
     encoded = encode_pieces(with_clashes(documents(spark, texts), "ids", "kept"), MODEL, block_bytes=20_000)
     library = SentencePieceProcessor(model_file=MODEL)
     expected = [(number, library.encode(text or ""), text or "") for number, text in enumerate(texts)]
@@ -46,6 +47,7 @@ def unigram_model(tmp_path):
 def test_a_unigram_model_gets_its_most_probable_segmentation(spark, unigram_model):
     draw, library = random.Random(2), SentencePieceProcessor(model_file=unigram_model)
     texts = ["".join(draw.choices("aaabbbccc ", k=40)) for _ in range(50)] + ["ab?ca"]
+    texts += ["".join(draw.choices("abc", k=3000)), "ab" * 300]
     for doc_id, ids in rows_of(encode_pieces(documents(spark, texts), unigram_model)):
         best = library.encode(texts[doc_id])
         assert library.decode(ids) == library.decode(best)
@@ -60,6 +62,12 @@ def test_the_words_spell_the_librarys_normalized_text(unigram_model):
         assert "".join(words.to_pylist()) == "".join(map(model.processor.normalize, texts))
 
 
+def test_a_long_run_reaches_the_lattice_whole_without_the_librarys_encoder(monkeypatch):
+    monkeypatch.delattr(SentencePieceProcessor, "encode")
+    words, _ = PieceModel(Path(MODEL).read_bytes()).words(["a" * 20_000])
+    assert words.to_pylist() == ["▁" + "a" * 20_000]
+
+
 def test_repeated_rows_null_ids_wordless_blocks_and_an_empty_table(spark, unigram_model):
     docs = documents(spark, [{"doc_id": doc_id, "text": None} for doc_id in (5, 5, None)])
     assert rows_of(encode_pieces(docs, unigram_model)) == [(None, []), (5, []), (5, [])]
