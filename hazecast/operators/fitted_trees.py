@@ -1,7 +1,7 @@
-"""The trees of a fitted MLlib ensemble as plain data that can be saved, cut and turned into SQL."""
+"""The trees of a fitted MLlib ensemble as plain data that can be saved and cut."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 
@@ -20,11 +20,3 @@ def read_trees(model: GBTRegressionModel | RandomForestRegressionModel) -> list[
 def _next_tree(nodes: Iterator[re.Match]) -> Tree:
     feature, threshold, value = next(nodes).groups()
     return float(value) if value else [int(feature), float(threshold), _next_tree(nodes), _next_tree(nodes)]
-
-
-def tree_sql(tree: Tree, features: Sequence[str]) -> str:
-    """An expression for the tree's value, given one expression per feature."""
-    if not isinstance(tree, list):
-        return f"{tree!r}D"
-    feature, threshold, low, high = tree
-    return f"IF({features[feature]} <= {threshold!r}D, {tree_sql(low, features)}, {tree_sql(high, features)})"

@@ -23,8 +23,8 @@ def as_columns(batch: pa.RecordBatch | pa.Table, names: Sequence[str], dtype: ty
 class Output:
     """The declared result of an Arrow function: its Spark schema, and a way to build it from records."""
 
-    def __init__(self, fields: str):
-        self.schema = StructType.fromDDL(fields)
+    def __init__(self, fields: str | StructType):
+        self.schema = StructType.fromDDL(fields) if isinstance(fields, str) else fields
         self._arrow_schema = to_arrow_schema(self.schema)
 
     def table(self, records: Iterable[Mapping]) -> pa.Table:
