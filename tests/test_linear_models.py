@@ -7,7 +7,7 @@ import pytest
 
 from hazecast.features.definitions import FEATURES
 from hazecast.jobs.train import read_features
-from hazecast.models.evaluation import evaluate_ridge
+from hazecast.models.evaluation import evaluate_pretrained, evaluate_ridge
 from hazecast.models.ridge import predict_with
 from hazecast.models.rolling_origin import PretrainedModel, pretrained_backtest, same_hour_median_backtest
 from hazecast.models.seasonal import forecast_holdouts
@@ -127,7 +127,17 @@ def test_a_pretrained_model_continues_the_actuals_before_each_chunk(daily_wave):
             for draw in draws:
                 path.append(sum(w * x for w, x in zip(model.weights, reversed(path))) + model.noise * draw)
             paths.append(np.expm1(np.array(path[-24:]) + context.mean()))
-        assert rows.predicted.to_numpy() == pytest.approx(np.median(paths, axis=0)[: len(rows)])
+        assert rows.predicted.to_numpy() == pytest.approx(np.sort(paths, axis=0)[9, : len(rows)])
+
+
+def test_a_pretrained_model_is_compared_on_the_pooled_test_rows(spark, small_tables, small_features, tmp_path):
+    # A made-up model that repeats the last value.
+    data = write_inputs(tmp_path, pretrained_models=[{"model_id": 1, "weights": [1], "noise": 1e-12}])
+    matrix = TrainingMatrix.of(read_features(spark, small_features))
+    scores = evaluate_pretrained(matrix, f"{data}/pretrained_models.parquet", chunk_rows=1)
+    rows = stated(small_tables, "training_matrix").sort_values("ts")
+    previous = rows.groupby("city_id").target.shift().fillna(rows.target[rows.split == "train"].mean())
+    assert scores["test"]["rmse"] == pytest.approx(rmse((previous - rows.target)[rows.split == "test"]))
 
 
 def test_series_models_are_ranked_by_their_own_backtests(spark, awkward_tables):
