@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from hazecast.errors import EmptyStageError
 from hazecast.features.by_rows import LEAK_FREE_SCHEMA
 from hazecast.functions.metrics import rmse
 from hazecast.jobs.reports import log_counts
-from hazecast.models.boosting import fit_boosted, fit_stages
+from hazecast.models.boosting import UNUSED_SETTINGS, BoostedFit, fit_boosted, fit_stages
 from hazecast.models.evaluation import METRICS, boosted_stage_scores, logged_metrics
 from hazecast.models.forecaster import Forecaster, split_importance
 from hazecast.models.intervals import COVERAGE, ErrorBand
-from hazecast.models.per_city import fit_per_city
+from hazecast.models.per_city import SETTINGS, fit_per_city
 from hazecast.models.splits import Split, TrainingMatrix
 from hazecast.models.trees import TreeSettings
 from hazecast.operators.frames import frame_of
@@ -22,6 +23,7 @@ from hazecast.storage import files
 from hazecast.storage.scratch import materialize
 from hazecast.storage.table import read_table
 from hazecast.tracking.registry import Registry, Run, new_run_id, new_session_id
+from hazecast.tracking.runs import entries
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +41,12 @@ class Training:
     run: Run
     version: str | None
     matrix: TrainingMatrix
-    model: Forecaster
+    final: BoostedFit
     stages: dict[str, dict]
-    curve: list[tuple[float, float]]
+
+    @property
+    def model(self) -> Forecaster:
+        return self.final.model
 
     def stage_scores(self) -> DataFrame:
         """The errors of each fold's model, and of the final model on the training and the test rows."""
@@ -51,8 +56,8 @@ class Training:
     def learning_curve(self) -> DataFrame:
         """The final model's errors after each tree, up to where early stopping ended it."""
         records = [
-            {"iteration": number, "train_rmse": train, "test_rmse": test, "is_best": number == len(self.model.trees)}
-            for number, (train, test) in enumerate(self.curve, start=1)
+            {"iteration": number, "train_rmse": train, "test_rmse": test, "is_best": number == self.final.kept}
+            for number, (train, test) in enumerate(self.final.curve, start=1)
         ]
         schema = "iteration int, train_rmse double, test_rmse double, is_best boolean"
         return frame_of(self.matrix.rows.sparkSession, records, schema)
@@ -88,11 +93,13 @@ def run_training(
     model = final.model
 
     sizes = {"train_rows": matrix.train_rows, "test_rows": matrix.test_rows}
-    params = asdict(settings) | asdict(split) | sizes | {"feature_cols": list(matrix.features)}
-    metrics = logged_metrics(stages) | {"best_iteration": len(model.trees)}
+    lists = {"feature_cols": list(matrix.features), "unused_settings": list(UNUSED_SETTINGS)}
+    params = asdict(settings) | asdict(split) | sizes | lists
+    metrics = logged_metrics(stages) | {"best_iteration": final.kept, "trees_grown": sum(final.budgets)}
     run = Run("training", "boosted", params, metrics, run_id=run_id or new_run_id())
     registry.record([run])
     registry.save(run.run_id, model)
+    registry.save_pipeline(run.run_id, final.pipeline)
     report = registry.report_path(run.run_id, "feature_importance.csv")
     if not files.exists(spark, report):
         files.publish_text(spark, report, split_importance(spark, model).toArrow().to_pandas().to_csv(index=False))
@@ -104,7 +111,7 @@ def run_training(
         for segment in segments
         if matrix.scored_rows(segment) and not matrix.cuts[segment]
     }
-    return Training(run, version, matrix, model, unfitted | stages, final.curve)
+    return Training(run, version, matrix, final, unfitted | stages)
 
 
 def run_interval_training(
@@ -120,10 +127,10 @@ def run_interval_training(
     if held_back * (1 - coverage) < 2:
         raise EmptyStageError(f"{matrix.train_rows} training rows are too few to learn bounds that hold {coverage:.0%}")
     fit_rows = matrix.train_rows - held_back
-    model = fit_boosted(matrix.train, matrix.features, fit_rows, settings).model
+    fit = fit_boosted(matrix.train, matrix.features, fit_rows, settings)
 
     def forecast(rows: DataFrame) -> DataFrame:
-        predictions = model.predict(rows, ["city_id", "ts", "target"])
+        predictions = fit.pipeline.predict(rows, ["city_id", "ts", "target"])
         return predictions.selectExpr("* EXCEPT (predicted)", "round(predicted, 2) AS pm25_predicted")
 
     band = ErrorBand.of(forecast(matrix.train.where(f"row_idx >= {fit_rows}")), coverage)
@@ -137,7 +144,8 @@ def run_interval_training(
     params = asdict(settings) | {"coverage": coverage, "feature_cols": list(matrix.features)}
     run = Run("training", "boosted_with_bounds", params, log_counts("bounds on the holdout", report))
     registry.record([run])
-    registry.save(run.run_id, model)
+    registry.save(run.run_id, fit.model)
+    registry.save_pipeline(run.run_id, fit.pipeline)
     registry.save_band(run.run_id, band)
     registry.register(run.run_id)
     return holdout
@@ -148,16 +156,33 @@ def run_city_training(features_path: str, registry: Registry, settings: TreeSett
 
     A city whose fit fails is recorded as a failed run and has null scores.
     """
-    session_id = new_session_id()
-    fits = fit_per_city(read_features(registry.spark, features_path), settings)
-    fits = materialize(fits.selectExpr("*", f"concat('{session_id:x}-', city_id) AS run_id"), "city-models")
+    fits = register_city_models(fit_per_city(read_features(registry.spark, features_path), settings), registry)
+    return fits.selectExpr(
+        "city_id",
+        "fit_rows AS train_rows",
+        "scored_rows AS test_rows",
+        "size(features) AS feature_count",
+        "baseline_rmse",
+        "fit_rmse AS train_rmse",
+        "rmse AS test_rmse",
+        "mae AS test_mae",
+        "array_size(trees) AS trees",
+    )
 
-    def entries(values: dict[str, str]) -> str:
-        return f"array({', '.join(f'struct({name!r} AS name, {value} AS value)' for name, value in values.items())})"
 
-    params = {name: f"'{value}'" for name, value in asdict(settings).items()}
-    params["feature_cols"] = r"concat('[\'', array_join(features, '\', \''), '\']')"
+def register_city_models(
+    fits: DataFrame, registry: Registry, run_name: str = "boosted", more_params: Sequence[str] = ()
+) -> DataFrame:
+    """Record each city's fit as a run, then save and register those that succeeded. Returns the fits as written."""
+    session_id = new_session_id()
+    fits = materialize(fits.selectExpr("*", f"concat('{session_id:x}-', city_id) AS run_id"), "city-models")
+    params = {name: f"string({name})" for name in (*SETTINGS, *more_params)} | {
+        "feature_cols": r"concat('[\'', array_join(features, '\', \''), '\']')",
+        # A city's own learner honours every setting.
+        "unused_settings": "'[]'",
+    }
     metrics = {f"train_{name}": f"fit_{name}" for name in METRICS} | {f"test_{name}": name for name in METRICS}
+    metrics |= {"best_iteration": "double(array_size(trees))", "trees_grown": "double(trees_grown)"}
     registry.record(
         fits.selectExpr(
             "run_id",
@@ -165,7 +190,7 @@ def run_city_training(features_path: str, registry: Registry, settings: TreeSett
             "'training' AS experiment",
             f"{session_id}L AS session_id",
             "0 AS seq",
-            "'boosted' AS run_name",
+            f"'{run_name}' AS run_name",
             "if(base_score IS NULL, 'FAILED', 'FINISHED') AS status",
             "current_timestamp() AS started_at",
             f"{entries(params)} AS params",
@@ -175,14 +200,4 @@ def run_city_training(features_path: str, registry: Registry, settings: TreeSett
     fitted = fits.where("base_score IS NOT NULL")
     registry.save_all(fitted)
     registry.register_all(fitted)
-    return fits.selectExpr(
-        "city_id",
-        "fit_rows AS train_rows",
-        "scored_rows AS test_rows",
-        "size(features) AS feature_count",
-        "baseline_rmse",
-        "fit_rmse AS train_rmse",
-        "rmse AS test_rmse",
-        "mae AS test_mae",
-        "array_size(trees) AS trees",
-    )
+    return fits

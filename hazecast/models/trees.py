@@ -1,8 +1,8 @@
 """The array arithmetic of one regression tree. Every model is stored as such trees, and a city's own is grown here."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -30,6 +30,11 @@ class TreeSettings:
     patience: int = 30
     seed: int = 42
 
+    @classmethod
+    def from_saved(cls, saved: Mapping[str, Any]) -> "TreeSettings":
+        """Settings from a file. A search adds the list of those that were ``unused``, which is only for readers."""
+        return cls(**{name: value for name, value in saved.items() if name != "unused"})
+
     def leaf_values(self, residual_sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """What leaves add to the forecast: their mean residual, shrunk by both penalties and the learning rate."""
         return self.learning_rate * np.sign(residual_sums) * self._pull(residual_sums) / self._weight(counts)

@@ -1,4 +1,7 @@
-"""The library's own record of runs, saved models and model versions: three tables in one folder."""
+"""The library's own record of runs, saved models and model versions: three tables in one folder.
+
+A model of all cities is also saved there as a Spark ML pipeline, which is what serving loads.
+"""
 
 import uuid
 from collections.abc import Iterable, Mapping
@@ -14,6 +17,7 @@ from hazecast.errors import ModelNotFoundError
 from hazecast.functions.values import quoted
 from hazecast.models.forecaster import STORED_MODEL_FIELDS, Forecaster
 from hazecast.models.intervals import ErrorBand
+from hazecast.models.pipeline import ScoringPipeline
 from hazecast.operators.frames import aggregate, frame_of
 from hazecast.settings import PROMOTION_THRESHOLD
 from hazecast.storage import files
@@ -31,6 +35,7 @@ from hazecast.tracking.aliases import (
 ALL_CITIES = -1
 
 _BAND_FILE = "error_band.json"
+_PIPELINE_FILE = "pipeline.json"
 _MODEL_KEY_FIELDS = "run_id string, city_id bigint"
 _VERSION_SCHEMA = "city_id bigint, version string, run_id string, alias string, created_at timestamp"
 
@@ -66,14 +71,17 @@ class Run:
 
 
 class Registry:
-    """Every write skips the run ids that are there already, so a repeated job adds nothing twice."""
+    """Every write skips the run ids that are there already, so a repeated job adds nothing twice.
+
+    The seeds name an existing run log and table of model versions to carry on from; they are never changed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, run_seed: str | None = None, version_seed: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.runs = Table(spark, f"{folder}/runs", schemas.TABLES["training_runs"])
+        self.runs = Table(spark, f"{folder}/runs", schemas.TABLES["training_runs"], seed=run_seed)
         self.models = Table(spark, f"{folder}/models", f"{_MODEL_KEY_FIELDS}, {STORED_MODEL_FIELDS}")
-        self.versions = Table(spark, f"{folder}/model_versions", _VERSION_SCHEMA)
+        self.versions = Table(spark, f"{folder}/model_versions", _VERSION_SCHEMA, seed=version_seed)
 
     def report_path(self, run_id: str, name: str) -> str:
         return f"{self.folder}/reports/{run_id}/{name}"
@@ -88,6 +96,13 @@ class Registry:
         record = {"run_id": run_id, "city_id": ALL_CITIES, **model.as_record()}
         self.save_all(frame_of(self.spark, [record], self.models.schema))
 
+    def save_pipeline(self, run_id: str, pipeline: ScoringPipeline) -> None:
+        """Write a run's pipeline to a new folder, and only then the file that names it, so a stop leaves no half."""
+        if not files.exists(self.spark, pointer := self.report_path(run_id, _PIPELINE_FILE)):
+            folder = f"pipelines/{uuid.uuid4().hex}"
+            pipeline.save(f"{self.folder}/{folder}")
+            files.publish_json(self.spark, pointer, {"folder": folder, "features": pipeline.features})
+
     def save_all(self, models: DataFrame) -> None:
         self.models.append(_unseen(models, self.models.read()))
 
@@ -111,10 +126,11 @@ class Registry:
             )
         )
 
-    def promote(self, threshold: float = PROMOTION_THRESHOLD) -> DataFrame:
-        """Let each newest version challenge its champion, move the aliases, and return the decisions."""
+    def promote(self, threshold: float = PROMOTION_THRESHOLD, cities: DataFrame | None = None) -> DataFrame:
+        """Let the newest version of each city, or of the given ones, challenge its champion; return the decisions."""
         versions = self.versions.read()
-        decisions = promotion_decisions(versions, self.runs.read(), threshold)
+        contested = versions if cities is None else versions.join(cities.select("city_id"), "city_id", "left_semi")
+        decisions = promotion_decisions(contested, self.runs.read(), threshold)
         self.versions.overwrite(moved_aliases(versions, decisions))
         return decisions
 
@@ -160,6 +176,14 @@ class Registry:
     def load(self, alias: str = CHAMPION, city_id: int = ALL_CITIES) -> Forecaster:
         return Forecaster.from_arrow(self.holder(alias, city_id))
 
+    def load_scorer(self, alias: str = CHAMPION) -> ScoringPipeline | Forecaster:
+        """The all-city model that holds the alias: its pipeline, or its arrays if it was saved without one."""
+        stored = self.holder(alias)
+        pointer = self.report_path(stored["run_id"][0].as_py(), _PIPELINE_FILE)
+        if not files.exists(self.spark, pointer):
+            return Forecaster.from_arrow(stored)
+        return ScoringPipeline.load(f"{self.folder}/{files.read_json(self.spark, pointer)['folder']}")
+
     def save_band(self, run_id: str, band: ErrorBand) -> None:
         files.publish_json(self.spark, self.report_path(run_id, _BAND_FILE), asdict(band))
 

@@ -1,15 +1,23 @@
 """Reading the run log, in which each run lists its parameters and metrics as name-value entries."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from hazecast.functions.values import nan_as_null
+from hazecast.functions.values import nan_as_null, quoted
 from hazecast.operators.frames import computed_once, named
 from hazecast.operators.numbering import with_place
 from hazecast.settings import FOLD_COUNT
 
 
-def _last_entry(entries: str, name: str) -> str:
-    return f"try_element_at(filter({entries}, entry -> entry.name = '{name}'), -1).value"
+def entries(values: Mapping[str, str]) -> str:
+    """A run's list of parameters or metrics, from an expression per name."""
+    listed = (f"struct({quoted([name])} AS name, {value} AS value)" for name, value in values.items())
+    return f"array({', '.join(listed)})"
+
+
+def _last_entry(column: str, name: str) -> str:
+    return f"try_element_at(filter({column}, entry -> entry.name = '{name}'), -1).value"
 
 
 def metric(name: str) -> str:

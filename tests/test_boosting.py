@@ -12,6 +12,7 @@ from hazecast.models import boosting
 from hazecast.models.boosting import fit_boosted
 from hazecast.models.forecaster import Forecaster
 from hazecast.models.per_city import fit_per_city
+from hazecast.models.pipeline import ScoringPipeline
 from hazecast.models.trees import TreeSettings, best_round, bin_features, grow_tree
 from tests.support import rmse, rows_of
 
@@ -117,6 +118,33 @@ def test_the_model_is_cut_at_its_best_round(spark):
     assert len(outcome.model.trees) == np.argmin([scored for _, scored in outcome.curve]) + 1 == len(outcome.curve) - 3
 
 
+def test_budgets_double_up_to_the_number_of_trees():
+    budgets = [boosting.tree_budgets(TreeSettings(n_estimators=count)) for count in (3, 200, 450, 1000)]
+    assert budgets == [[3], [200], [225, 450], [125, 250, 500, 1000]]
+
+
+def test_stopping_early_grows_few_trees_and_gives_the_model_of_one_long_fit(spark, monkeypatch):
+    rows, settings = noisy_surface(400), TreeSettings(n_estimators=1024, learning_rate=0.3, max_depth=2, patience=2)
+    stopped = fit(spark, rows, settings)
+    assert len(stopped.budgets) > 1 and sum(stopped.budgets) < 6 * stopped.kept < 300
+    monkeypatch.setattr(boosting, "tree_budgets", lambda _: [stopped.budgets[-1] + 10])
+    whole = fit(spark, rows, settings)
+    columns = rows[NAMES].to_numpy(np.float32).T
+    assert whole.kept == stopped.kept and whole.model.apply(columns) == pytest.approx(stopped.model.apply(columns))
+
+
+def test_a_saved_pipeline_holds_the_kept_trees_and_forecasts_like_the_arrays(spark, tmp_path):
+    rows = noisy_surface(300)
+    outcome = fit(spark, rows, TreeSettings(n_estimators=15, learning_rate=1.0, patience=3))
+    outcome.pipeline.save(str(tmp_path / "pipeline"))
+    loaded = ScoringPipeline.load(str(tmp_path / "pipeline"))
+    assert loaded.features == tuple(NAMES) and loaded.stages.stages[2].getNumTrees == outcome.kept < 15
+    holed = rows.assign(b=np.nan, c=rows.c.where(rows.row_idx % 2 == 0))
+    reshaped = spark.createDataFrame(holed).selectExpr("d", "0 AS extra", "nvl(c, double('NaN')) AS c", "row_idx", "a")
+    expected = [walk(outcome.model, values) for values in holed[NAMES].to_numpy()]
+    assert [row[-1] for row in rows_of(loaded.predict(reshaped, ["row_idx", "a"]))] == pytest.approx(expected)
+
+
 def test_with_a_held_out_tail_the_scored_rows_have_no_say(spark):
     rows, few = noisy_surface(1000), replace(QUICK, n_estimators=20, learning_rate=0.3)
     spoiled = rows.assign(target=rows.target.where(rows.row_idx < 800, 2.0))
