@@ -6,20 +6,23 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.features.definitions import FEATURES
+from hazecast.functions import clock
+from hazecast.jobs.city_experiments import run_city_comparison, run_tuned_retraining
 from hazecast.jobs.experiments import run_comparison, run_tuning
 from hazecast.jobs.retrain import WeeklyRetrain
 from hazecast.jobs.service import Service
 from hazecast.jobs.train import Training, read_features, run_city_training, run_interval_training, run_training
-from hazecast.models import ridge, rolling_origin, seasonal
+from hazecast.models import changepoints, ridge, rolling_origin, seasonal
 from hazecast.models.evaluation import score_series_models
 from hazecast.models.forecaster import split_importance
-from hazecast.models.search import TRIAL_COUNT
+from hazecast.models.search import SHORT_SEARCH, TRIAL_COUNT, SearchPlan
 from hazecast.models.splits import TrainingMatrix
 from hazecast.models.trees import TreeSettings
 from hazecast.plans.master import RUN_DATE
+from hazecast.plans.serving import FORECAST_NOW
 from hazecast.plans.staging import staged_features
 from hazecast.serving import trained
-from hazecast.sources.inputs import existing_input_path, read_input, read_inputs
+from hazecast.sources.inputs import existing_input_path, input_path, read_input, read_inputs
 from hazecast.storage.scratch import scratch_path
 from hazecast.storage.table import write_table
 from hazecast.tracking.aliases import CHAMPION
@@ -64,6 +67,15 @@ def pooled_request_forecasts(spark: SparkSession, data_dir: str, settings: TreeS
     return service.answer(read_input(spark, data_dir, "forecast_requests")).drop("forecast_id")
 
 
+def pipeline_city_forecasts(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Every city's forecast from the current hour, by a new champion's saved Spark ML pipeline, all in the JVM."""
+    registry = _fresh_registry(spark)
+    _crown(registry, data_dir, settings)
+    master, cities = read_inputs(spark, data_dir, "hourly_master", "cities")
+    asked = cities.selectExpr("city_id", f"{clock.hour_start(clock.instant(FORECAST_NOW))} AS prediction_time")
+    return trained.respond(registry, asked, master, cities)
+
+
 def train_serve_monitor(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Train and promote a model, then forecast every city hourly for two weeks; each forecast with its day's drift."""
     return Service(spark, data_dir, scratch_path(spark, "service")).run(SERVICE_START, SERVICE_DAYS, settings)
@@ -76,7 +88,25 @@ def boosted_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str, trial_count: int = TRIAL_COUNT) -> DataFrame:
     """Search tree settings for the lowest walk-forward error; every trial with its outcome."""
-    return run_tuning(staged_features(spark, data_dir), _fresh_registry(spark), trial_count)
+    return run_tuning(staged_features(spark, data_dir), _fresh_registry(spark), SearchPlan(trial_count))
+
+
+def tune_small_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search with twelve trials of up to thirty trees, four at a time; every trial with its outcome."""
+    return run_tuning(staged_features(spark, data_dir), _fresh_registry(spark), SHORT_SEARCH)
+
+
+def retrain_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each searched city with its best settings, stopping early; whether the model replaces its champion."""
+    seeds = (input_path(data_dir, name) for name in ("training_runs", "model_versions"))
+    registry = Registry(spark, scratch_path(spark, "registry"), *seeds)
+    return run_tuned_retraining(staged_features(spark, data_dir), registry)
+
+
+def compare_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, two boosted models, ridge, the seasonal and the pretrained model, ranked on the same test rows."""
+    pretrained = read_input(spark, data_dir, "pretrained_models")
+    return run_city_comparison(staged_features(spark, data_dir), _fresh_registry(spark), pretrained)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +147,11 @@ def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.forecast_holdouts(read_input(spark, data_dir, "hourly_master"))
 
 
+def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each city's PM2.5 trend changed and by how much, chosen from 25 candidate times by an L1 penalty."""
+    return changepoints.trend_changes(read_input(spark, data_dir, "hourly_master"))
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's holdout as forecast, 24 rows at a time, by the median of the same hour on recent days."""
     return rolling_origin.same_hour_median_backtest(read_input(spark, data_dir, "hourly_master"))

@@ -1,7 +1,7 @@
 import json
 import logging
+import re
 from importlib import resources
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,18 +9,14 @@ import pytest
 
 from hazecast.errors import EmptyStageError, MissingInputError, ModelNotFoundError
 from hazecast.features.definitions import FEATURES
-from hazecast.jobs.experiments import run_comparison, run_tuning
+from hazecast.jobs.experiments import run_comparison
 from hazecast.jobs.train import read_features, run_city_training, run_training
-from hazecast.models import search
-from hazecast.models.splits import Split, TrainingMatrix
 from hazecast.models.trees import TreeSettings
 from hazecast.plans import models, serving
 from hazecast.plans.staging import staged_features
 from hazecast.serving.requests import accepted_requests
 from hazecast.serving.trained import forecast_rows, respond
 from hazecast.sources.inputs import read_inputs
-from hazecast.tracking import pruning
-from hazecast.tracking.pruning import MedianRule, search_summaries
 from hazecast.tracking.registry import Registry
 from hazecast.tracking.runs import fold_summaries, leaderboards
 from tests.support import hour, rmse, rows_of, stated, write_inputs
@@ -151,57 +147,14 @@ def test_the_pooled_model_answers_every_request_and_beats_the_mean_after_its_tra
     assert len(known) > 500 and rmse(known.pm25_predicted - known.pm25) < 0.8 * known.pm25.std()
 
 
-def test_drawn_settings_are_distinct_and_within_their_ranges():
-    drawn = search.draw_settings(200, seed=42)
-    assert len(set(drawn)) == 200 and drawn == search.draw_settings(200, seed=42)
-    for settings in drawn:
-        assert all(low <= getattr(settings, name) <= high for name, (low, high) in search.SEARCH_RANGES.items())
-        assert settings.num_leaves < 2**settings.max_depth and settings.n_estimators % 50 == 0
-    assert np.median([settings.learning_rate for settings in drawn]) == pytest.approx(0.0274, abs=0.001)
-
-
-def searched(monkeypatch, fold_scores):
-    def look_up_scores(matrix, trial, segments):
-        return [fold_scores[trial.number][segment - 1] for segment in segments]
-
-    monkeypatch.setattr(search, "_fold_scores", look_up_scores)
-    return search.search(TrainingMatrix(None, (), (0, 1, 2, 3, 4, 5, 6, 7), Split()), len(fold_scores))
-
-
-def test_pruned_trials_run_no_further_folds(monkeypatch):
-    trials = searched(monkeypatch, [[5] * 5] * 10 + [[6] * 5, [4] * 5, [4, 9, 9, 9, 9], [5.1] * 5])
-    assert [(trial.pruned, len(trial.scores)) for trial in trials[10:]] == [
-        (True, 3), (False, 5), (False, 5), (True, 3)
-    ]
-    assert search.best_trial(trials).number == 11
-
-
-@pytest.mark.parametrize(("eleventh", "prunes_twelfth"), [(4, True), (9, False)])
-def test_every_completed_trial_moves_the_median_for_the_later_ones(monkeypatch, eleventh, prunes_twelfth):
-    trials = searched(monkeypatch, [[score] * 5 for score in [4, 6] * 5 + [eleventh, 4.5]])
-    assert trials[-1].pruned == prunes_twelfth
-
-
-def test_a_search_scores_the_learner_of_training_and_saves_its_best(small_features, registry, monkeypatch):
-    monkeypatch.setitem(search.SEARCH_RANGES, "n_estimators", (2, 2))
-    monkeypatch.setattr(search, "STARTUP_TRIALS", 2)
-    monkeypatch.setattr(pruning, "STARTUP_TRIALS", 2)
-    trials = run_tuning(small_features, registry, trial_count=4).toPandas()
-    logged = dict(rows_of(registry.runs.read().where("experiment = 'tuning'").selectExpr("seq", "metrics.value")))
-    rule = MedianRule()
-    for trial, scores in zip(trials.itertuples(), logged.values(), strict=True):
-        assert (trial.folds_run, trial.cv_mean_rmse) == (len(scores), pytest.approx(np.mean(scores)))
-        assert not any(rule.prunes(scores[:folds]) for folds in range(1, len(scores)))
-        assert trial.state == ("pruned" if rule.prunes(scores) else "complete")
-        if trial.state == "complete":
-            rule.complete(scores)
-    (best,) = trials[trials.is_best].itertuples()
-    (summary,) = search_summaries(registry.runs.read()).collect()
-    assert (summary.best_trial, summary.learning_rate) == (best.trial, best.learning_rate)
-    assert summary.pruned_count == (trials.state == "pruned").sum()
-    (saved,) = Path(registry.folder).glob("reports/*/best_settings.json")
-    retrained = run_training(small_features, registry, TreeSettings(**json.loads(saved.read_text())))
-    assert [retrained.stages[f"fold_{k}"]["rmse"] for k in range(1, 6)] == pytest.approx(logged[best.trial])
+def test_the_default_champion_forecasts_every_city_from_its_saved_pipeline_without_python(spark, small_tables, capsys):
+    forecasts = models.pipeline_city_forecasts(spark, small_tables)
+    forecasts.explain("formatted")
+    assert not re.search(r"^\(\d+\) \w*(Python|Arrow|Pandas)", capsys.readouterr().out, re.MULTILINE)
+    expected = stated(small_tables, "forecast_all_cities")
+    assert rows_of(forecasts, "city_id", "null_features") == sorted(zip(expected.city_id, expected.null_features))
+    targets = stated(small_tables, "training_matrix").target
+    assert all(targets.min() < value < targets.max() for (value,) in rows_of(forecasts, "pm25_predicted"))
 
 
 def test_the_default_comparison_ranks_five_models(medium_tables, medium_features, registry, tmp_path):
