@@ -1,4 +1,4 @@
-"""Stretches of days by which a table is split, so that jobs read and compact only those that they touch."""
+"""Stretches of days by which a table is split, so that jobs read only the periods and cities that they touch."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -12,6 +12,9 @@ from hazecast.functions import clock
 _FIRST_DATE = "1900-01-01"
 _LAST_DATE = "2200-01-01"
 
+# Up to this many cities are named one by one in a filter.
+LISTED_CITIES = 1000
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -49,3 +52,11 @@ class Periods:
 
     def shifted(self, starts: Collection[date], steps: int) -> set[date]:
         return {start + timedelta(days=steps * self.days) for start in starts}
+
+
+def among_cities_of(rows: DataFrame) -> str:
+    """A filter that keeps at least the cities of ``rows``. Unlike a join, it reaches the scans below a merge."""
+    cities = [city for (city,) in rows.select("city_id").distinct().take(LISTED_CITIES + 1)]
+    if len(cities) > LISTED_CITIES:
+        return "city_id BETWEEN {}L AND {}L".format(*rows.selectExpr("min(city_id)", "max(city_id)").first())
+    return f"city_id IN ({', '.join(f'{city}L' for city in sorted(cities))})" if cities else "false"

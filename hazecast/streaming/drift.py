@@ -6,7 +6,7 @@ from hazecast.monitoring.accuracy import matched_forecasts
 from hazecast.monitoring.drift import DRIFT_SCHEMA, rolling_drift
 from hazecast.operators.joins import salted_join
 from hazecast.settings import DRIFT_WINDOW_DAYS
-from hazecast.storage.periods import Periods
+from hazecast.storage.periods import Periods, among_cities_of
 from hazecast.storage.table import Merging, Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
 
@@ -33,11 +33,11 @@ class DriftMonitor(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         periods = self.errors.periods
-        touched = periods.of(batch.rows)
-        actuals = self.master.where(Periods("ts", periods.days).among(touched))
-        batch.upsert_into(self.errors, matched_forecasts(batch.rows, actuals), Merging(["forecast_id"]))
+        touched, cities = periods.of(batch.rows), among_cities_of(batch.rows)
+        actuals = self.master.where(Periods("ts", periods.days).among(touched)).where(cities)
+        batch.upsert_into(self.errors, matched_forecasts(batch.rows, actuals), Merging(["city_id", "forecast_id"]))
         revised = touched | periods.shifted(touched, 1)
-        errors = self.errors.read(revised | periods.shifted(touched, -1))
+        errors = self.errors.read(revised | periods.shifted(touched, -1)).where(cities)
         of_these_cities = salted_join(errors, batch.rows.select("city_id").distinct(), ["city_id"], "forecast_id")
         drift = rolling_drift(of_these_cities, self.baselines).where(self.drift.periods.among(revised))
         batch.upsert_into(self.drift, drift, Merging(["city_id", "utc_date"]))

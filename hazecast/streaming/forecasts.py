@@ -14,7 +14,7 @@ from hazecast.operators.joins import salted_join
 from hazecast.serving.forecasts import FORECAST_COLUMNS, answered_requests, forecast_at, unanswerable_requests
 from hazecast.serving.requests import accepted_requests
 from hazecast.settings import HORIZON_HOURS, HOUR_KEY
-from hazecast.storage.periods import Periods
+from hazecast.storage.periods import Periods, among_cities_of
 from hazecast.storage.scratch import materialize
 from hazecast.storage.table import Merging, Table
 from hazecast.streaming.feed import MicroBatch, StreamJob
@@ -45,17 +45,21 @@ class HourlyForecasts(StreamJob):
         periods = Periods("ts", self.table.periods.days)
         if not batch.is_new_to(self.table) or not (touched := periods.of(batch.rows)):
             return
-        earliest = aggregate(batch.rows, ["city_id"], "min(ts) AS earliest")
+        earliest, cities = aggregate(batch.rows, ["city_id"], "min(ts) AS earliest"), among_cities_of(batch.rows)
+
+        def stored(starts: Collection[date]) -> DataFrame:
+            return self.master.read(starts).where(cities)
+
         if self.closings.version().number:
-            changed = salted_join(self.master.read(MASTER_PERIODS.of(batch.rows)), earliest, ["city_id"], "ts")
+            changed = salted_join(stored(MASTER_PERIODS.of(batch.rows)), earliest, ["city_id"], "ts")
             batch.upsert_into(self.closings, closings_of(changed), Merging(CLOSING_KEY))
         else:
             self.closings.overwrite(closings_of(self.master.read()), batch.receipt)
-        recent = self.table.read().where(f"prediction_time >= {clock.instant(min(touched))}")
+        recent = self.table.read().where(f"{cities} AND prediction_time >= {clock.instant(min(touched))}")
         issued = recent.selectExpr("city_id", "prediction_time AS ts")
         outdated = salted_join(issued, earliest, ["city_id"], "ts").where("ts >= earliest").drop("earliest")
         anchors = materialize(outdated.unionByName(batch.rows.select(*HOUR_KEY)).distinct(), "anchors")
-        history = history_for(anchors, self.master.read, self.closings.read())
+        history = history_for(anchors, stored, self.closings.read().where(cities))
         forecasts = forecast_at(anchors, history, self.versions).selectExpr(
             "city_id",
             "ts AS prediction_time",

@@ -11,9 +11,11 @@ from hazecast.features.closings import closings_of, history_for
 from hazecast.features.point_in_time import features_at
 from hazecast.history.master import MASTER_PERIODS, UpsertMode, master_table, store_hours
 from hazecast.history.merge import HourlyFeeds, ingest_windows
+from hazecast.storage import periods
+from hazecast.storage.periods import among_cities_of
 from hazecast.storage.table import compact_table, read_table
 from hazecast.streaming import wiring
-from hazecast.streaming.feed import MicroBatch
+from hazecast.streaming.feed import MOST_DELTAS, MicroBatch
 from tests.support import hour, rows_of, table, write_inputs
 
 
@@ -36,6 +38,27 @@ def test_a_batch_of_one_row_writes_one_row_per_table_however_many_cities_are_sto
     assert job.read().count() == 200
 
 
+def test_over_fifty_batches_no_read_opens_more_than_a_few_files_and_a_city_is_picked_before_the_merge(
+    spark, tmp_path, capsys
+):
+    job, files = wiring.master(spark, str(tmp_path / "no data"), str(tmp_path)), []
+    for number in range(50):
+        record = {"city_id": number % 7, "ts": hour(0), "ingested_at": hour(number), "co": number}
+        rows = table(spark, job.source, [record])
+        job.apply(MicroBatch(rows, number, "feed"))
+        files.append(len(job.read().inputFiles()))
+    assert max(files) <= MOST_DELTAS and rows_of(job.read(), "co") == [(number,) for number in range(43, 50)]
+    job.read().where(among_cities_of(rows)).explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert job.table.version().unmerged and pushed and all("EqualTo(city_id,0)" in line for line in pushed)
+
+
+def test_many_cities_are_kept_by_their_range(spark, monkeypatch):
+    monkeypatch.setattr(periods, "LISTED_CITIES", 2)
+    cities = spark.range(3, 6).toDF("city_id")
+    assert [among_cities_of(rows) for rows in (cities, cities.limit(0))] == ["city_id BETWEEN 3L AND 5L", "false"]
+
+
 def test_every_reader_sees_deltas_merged_in_order_before_and_after_compaction(spark, tmp_path):
     def hours(*records):
         return table(spark, "hourly_master", [{"city_id": 1, "ts": hour(0)} | record for record in records])
