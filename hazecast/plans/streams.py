@@ -1,6 +1,6 @@
 """Queries that read an input table as a stream, process all of it, and return the table that results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,9 @@ from hazecast.sources.inputs import input_path
 from hazecast.storage.scratch import scratch_path
 from hazecast.streaming import wiring
 from hazecast.streaming.feed import Feed, StreamJob
+from hazecast.streaming.replay import replay
+
+Build = Callable[[SparkSession, str, str], StreamJob]
 
 
 def stream_sensor_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,28 @@ def stream_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, wiring.drift)
 
 
-def _drain(spark: SparkSession, data_dir: str, build: Callable[[SparkSession, str, str], StreamJob]) -> DataFrame:
+def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast's outcome and drift alert, completed and revised as its measurement streams in after it."""
+    arrivals = {"forecast_log": "served_at", "hourly_master": "ts", "hourly_batches": "ingested_at"}
+    return _replay(spark, data_dir, wiring.live_monitor, arrivals)
+
+
+def stream_settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final outcome per forecast from a join of two streams: its measurement, or none after two days."""
+    return _replay(spark, data_dir, wiring.settlement, {"forecast_log": "prediction_time", "hourly_master": "ts"})
+
+
+def stream_score_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final forecast for every streamed hour as soon as it closes, with the rows that came too late counted."""
+    return _replay(spark, data_dir, wiring.closed_hours, {"hourly_batches": "ingested_at"})
+
+
+def _replay(spark: SparkSession, data_dir: str, build: Build, arrivals: Mapping[str, str]) -> DataFrame:
+    workspace = scratch_path(spark, "stream")
+    return replay(build(spark, data_dir, workspace), data_dir, f"{workspace}/replay", arrivals)
+
+
+def _drain(spark: SparkSession, data_dir: str, build: Build) -> DataFrame:
     workspace = scratch_path(spark, "stream")
     job = build(spark, data_dir, workspace)
     job.follow(Feed(input_path(data_dir, job.source), f"{workspace}/checkpoint")).awaitTermination()

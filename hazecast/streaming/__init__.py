@@ -1,6 +1,7 @@
 """Streaming jobs that keep tables up to date as files arrive.
 
 Feeds correct themselves weeks later and no late row may be dropped, so there is no point at which Spark
-could forget a key's state. These jobs therefore keep their state in the output table: each micro-batch is
-merged into the periods that it touches, and old periods cost storage only.
+could forget a key's state. Most jobs therefore keep their state in the output table: each micro-batch is
+merged into the periods that it touches, and old periods cost storage only. The two jobs whose rows are
+final, ``closed_hours`` and ``settlement``, set a deadline instead and leave their bounded state to Spark.
 """
