@@ -10,12 +10,16 @@ from hazecast.operators.frames import aggregate, computed_once
 from hazecast.operators.joins import salted_join
 from hazecast.settings import HOUR_KEY, POLLUTANTS
 
-_TIME = clock.parse_instant("period.datetime_from.utc", clock.SECOND_PATTERN + r"(?:\.\d+)?")
 _POLLUTANT = """lower(CASE WHEN param_name != '' THEN param_name
                            WHEN parameter.name != '' THEN parameter.name ELSE 'unknown' END)"""
 _IS_TRACKED = f"pollutant IN ({quoted(POLLUTANTS)})"
 
 
+def record_time(text: str = "period.datetime_from.utc") -> str:
+    """A record's time from its ISO text, with optional fraction and zone; null if it is not valid."""
+    return clock.parse_instant(text, clock.SECOND_PATTERN + r"(?:\.\d+)?")
+
+
 def may_cover(first: datetime, last: datetime) -> str:
     """A test that keeps every record of the hours from ``first`` through ``last``, and reaches a Parquet scan.
 
@@ -35,7 +39,7 @@ def flatten_records(records: DataFrame, pollutant: str | None = None) -> DataFra
         records = records.where(f"{_POLLUTANT} = {quoted([pollutant])}")
     return records.selectExpr(
         "* EXCEPT (period, value, parameter, param_name)",
-        computed_once(ts=_TIME, pollutant=_POLLUTANT, value=nan_as_null("value")),
+        computed_once(ts=record_time(), pollutant=_POLLUTANT, value=nan_as_null("value")),
     )
 
 
