@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from hazecast.functions import clock
-from hazecast.functions.values import null_mask, possible_or_null
-from hazecast.history.master import usable_hours
+from hazecast.functions.values import is_possible, null_mask, possible_or_null
+from hazecast.history.master import normalized, usable_hours
 from hazecast.operators.chunks import Chunks, hours_between, split_by_rows, split_by_time, time_chunk
 from hazecast.operators.frames import aggregate, look_up, named
 from hazecast.settings import HOUR_KEY, MEASURES, WEATHER_FILL_LIMIT, WEATHER_MEASURES
@@ -23,12 +23,25 @@ def chunk_history(rows: DataFrame, before: int, after: int = 0) -> Chunks:
 def clean_chunks(master: DataFrame, before: int = 0, after: int = 0, fill_limit: int = WEATHER_FILL_LIMIT) -> Chunks:
     """The cleaned history, still in chunks, so that windows over PM2.5 can share the fill's shuffle."""
     chunks = chunk_history(blank_impossible(usable_hours(master)), max(before, fill_limit), after)
+    return chunks.add(**{name: _latest(name, chunks, fill_limit) for name in WEATHER_MEASURES})
 
-    def latest(name: str) -> str:
-        earlier = (f"lag({name}, {steps}) {chunks.over()}" for steps in range(1, fill_limit + 1))
-        return f"coalesce({', '.join([name, *earlier])})"
 
-    return chunks.add(**{name: latest(name) for name in WEATHER_MEASURES})
+def with_cleaned_values(master: DataFrame, fill_limit: int = WEATHER_FILL_LIMIT) -> DataFrame:
+    """Every stored row as it is, whether it is ``kept``, and the struct ``cleaned`` of its measures if so.
+
+    The rows to drop form a series of their own, so they come through the same shuffle and no fill sees them.
+    """
+    rows = normalized(master, f"coalesce({is_possible('pm25')}, false) AS kept")
+    chunks = split_by_rows(rows, fill_limit, keys=("city_id", "kept"))
+    cleaned = {name: possible_or_null(name) for name in MEASURES}
+    cleaned |= {name: _latest(cleaned[name], chunks, fill_limit) for name in WEATHER_MEASURES}
+    marked = chunks.add(cleaned=f"if(kept, struct({', '.join(named(cleaned))}), NULL)").own_rows()
+    return marked.select(*rows.columns, "cleaned")
+
+
+def _latest(value: str, chunks: Chunks, fill_limit: int) -> str:
+    earlier = (f"lag({value}, {steps}) {chunks.over()}" for steps in range(1, fill_limit + 1))
+    return f"coalesce({', '.join([value, *earlier])})"
 
 
 def clean(master: DataFrame, fill_limit: int = WEATHER_FILL_LIMIT) -> DataFrame:

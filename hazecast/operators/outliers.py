@@ -17,7 +17,7 @@ SORTED_GROUP_ROWS = 100_000
 FENCE_TOLERANCE = 1e-9
 
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
-_FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_fence", "q3 + 1.5D * (q3 - q1) AS upper_fence")
+FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_fence", "q3 + 1.5D * (q3 - q1) AS upper_fence")
 
 
 def outliers(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], spread_by: str) -> DataFrame:
@@ -50,13 +50,13 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
         lists.selectExpr(*keys, one_row_each("measure", cells))
         .where("value_count > 0")
         .selectExpr("*", *quartiles)
-        .selectExpr("*", *_FENCES)
+        .selectExpr("*", *FENCES)
         .selectExpr("* EXCEPT (ordered)", f"bigint(size(filter(ordered, x -> {_is_outside('x')}))) AS outlier_count")
     )
 
 
 def _by_bracketing(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], spread_by: str) -> DataFrame:
-    quartiles = exact_quantiles(rows, keys, measures, _QUARTILES, spread_by).selectExpr("*", *_FENCES)
+    quartiles = exact_quantiles(rows, keys, measures, _QUARTILES, spread_by).selectExpr("*", *FENCES)
     summary = "struct(value_count, q1, q3, lower_fence, upper_fence)"
     fences = aggregate(
         quartiles, keys, *(f"max(if(measure = '{name}', {summary}, NULL)) AS _{name}" for name in measures)
@@ -86,6 +86,6 @@ def approximate_outliers(rows: DataFrame, key: str, names: Sequence[str]) -> Dat
         rows, [key], "count(*) AS value_count", f"percentile_approx(value, array(0.25D, 0.75D), {SKETCH_ACCURACY}) AS q"
     ).selectExpr(key, "value_count", "q[0] AS q1", "q[1] AS q3")
     fences = frame_of(rows.sparkSession, [row.asDict() for row in sketched.collect()], sketched.schema)
-    fences = F.broadcast(fences.selectExpr("*", *_FENCES))
+    fences = F.broadcast(fences.selectExpr("*", *FENCES))
     beyond = "count_if(value < lower_fence OR value > upper_fence) AS outlier_count"
     return fences.join(aggregate(rows.join(fences, key), [key], beyond), key)

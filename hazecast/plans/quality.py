@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.history import cleaning, quality, statistics
+from hazecast.history import cleaning, quality, statistics, summaries
 from hazecast.jobs.prepare import run_cleaning
 from hazecast.operators.outliers import outliers
 from hazecast.settings import MEASURES
@@ -17,6 +17,12 @@ def clean_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def cleaning_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, what a cleaning run did and its statistics before and after, all observed during the write."""
+    _, report = run_cleaning(spark, input_path(data_dir, "hourly_master"), scratch_path(spark, "cleaned"))
+    return report.per_measure(spark)
+
+
 def fill_short_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather with gaps of up to three clock hours filled, and longer gaps left wholly alone."""
     return cleaning.fill_short_gaps(_master(spark, data_dir))
@@ -57,6 +63,13 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers(_both_stages(spark, data_dir), statistics.STAGE_KEY, MEASURES, spread_by="ts")
 
 
+def span_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and outlier fences per city, measure and calendar span, from written monthly summaries alone."""
+    table = summaries.summary_table(spark, scratch_path(spark, "summaries"))
+    summaries.refresh_summaries(table, _master(spark, data_dir))
+    return summaries.calendar_fences(table.read())
+
+
 def seasonal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each calendar month a city's history covers, to reveal seasons that a model never saw."""
     return statistics.month_coverage(_master(spark, data_dir))
