@@ -1,8 +1,9 @@
-"""The domain's scalar functions for people who write SQL."""
+"""The domain's scalar and table functions for people who write SQL."""
 
 from pyspark.sql import SparkSession
 
-from hazecast.functions import aqi, geo
+from hazecast.functions import aqi, clock, daily_pattern, geo
+from hazecast.functions.values import nan_as_null
 
 SQL_FUNCTIONS = {
     "aqi_number(pm25 DOUBLE)": aqi.band_number("pm25"),
@@ -15,8 +16,28 @@ SQL_FUNCTIONS = {
     ),
 }
 
+_BAND_ROWS = ", ".join(
+    f"({number}, '{name}', {indices[0]}, {indices[1]}, {low}D, {high}D)"
+    for number, (name, indices, (low, high)) in enumerate(aqi.BANDS)
+)
+
+# Each is called like a table, or per row of another: FROM days, LATERAL day_hours(utc_date, pm25).
+SQL_TABLE_FUNCTIONS = {
+    "day_hours(utc_date DATE, day_mean DOUBLE) RETURNS TABLE (ts TIMESTAMP, pm25 DOUBLE)": f"""
+        SELECT {daily_pattern.hour_start("utc_date", "hour")},
+               {daily_pattern.hour_value(nan_as_null("day_mean"), "weight")}
+        FROM {daily_pattern.WEIGHTED_HOURS} AS pattern (hour, weight)""",
+    "hours_between(first_ts TIMESTAMP, last_ts TIMESTAMP) RETURNS TABLE (ts TIMESTAMP)": f"""
+        SELECT timestamp_seconds(hour * {clock.HOUR_SECONDS})
+        FROM explode(if(first_ts <= last_ts, sequence({clock.epoch_hour("first_ts")}, {clock.epoch_hour("last_ts")}),
+                        NULL)) AS hours (hour)""",
+    """aqi_bands() RETURNS TABLE (
+        aqi_number INT, aqi_category STRING, index_low INT, index_high INT, pm25_low DOUBLE, pm25_high DOUBLE)""": f"""
+        SELECT * FROM VALUES {_BAND_ROWS}""",
+}
+
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Define the functions for this session. Spark inlines their bodies, so no Python runs per row."""
-    for signature, body in SQL_FUNCTIONS.items():
+    for signature, body in (SQL_FUNCTIONS | SQL_TABLE_FUNCTIONS).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

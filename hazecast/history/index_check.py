@@ -1,4 +1,4 @@
-"""How well the converted daily index agrees with the sensors."""
+"""Reports on the converted daily index, written with the functions that SQL users call."""
 
 from pyspark.sql import DataFrame
 
@@ -32,3 +32,14 @@ def compare_index_with_sensors(index_files: DataFrame, records: DataFrame) -> Da
         f"{metrics.rmse('day_mean', 'sensor')} AS flat_rmse",
         "count_if(agrees) AS category_hits",
     )
+
+
+def category_hours(index_files: DataFrame) -> DataFrame:
+    """Per city, date and category: the hours that the typical daily pattern puts in it, the first and the highest."""
+    register_sql_functions(index_files.sparkSession)
+    statement = """
+        SELECT city_id, utc_date, aqi_category, count(*) AS hour_count, min(ts) AS first_ts, max(pm25) AS peak_pm25
+        FROM (SELECT city_id, utc_date, hours.*, aqi_banded_category(hours.pm25) AS aqi_category
+              FROM {days} AS days, LATERAL day_hours(days.utc_date, days.pm25) AS hours)
+        GROUP BY ALL"""
+    return index_files.sparkSession.sql(statement, days=daily_concentrations(parse_lines(index_files)))

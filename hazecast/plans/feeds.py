@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.values import is_possible
-from hazecast.history.index_check import compare_index_with_sensors
+from hazecast.history.index_check import category_hours, compare_index_with_sensors
 from hazecast.history.merge import HourlyFeeds
 from hazecast.jobs.reports import log_counts
 from hazecast.operators.outliers import approximate_outliers
@@ -53,6 +53,11 @@ def daily_index_vs_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_index_with_sensors(*read_inputs(spark, data_dir, "daily_index_files", "sensor_readings"))
 
 
+def daily_index_category_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of each indexed day in each air-quality category, by the SQL table function ``day_hours``."""
+    return category_hours(read_input(spark, data_dir, "daily_index_files"))
+
+
 def daily_index_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily index file, whether it can be read and why its lines are dropped."""
     return daily_index.check_files(_index_lines(spark, data_dir))

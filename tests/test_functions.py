@@ -6,7 +6,7 @@ from hazecast.functions import aqi, clock, geo, metrics
 from hazecast.functions.catalog import register_sql_functions
 from hazecast.functions.values import null_mask, quoted, strip
 from hazecast.operators.frames import frame_of
-from tests.support import NAN
+from tests.support import NAN, hour, rows_of
 
 
 def evaluate(spark, expression, values, kind="double"):
@@ -77,3 +77,18 @@ def test_sql_functions_are_inlined(spark):
         "SELECT aqi_category(aqi_to_concentration(id * 100)), aqi_banded_category(12.05) FROM range(1, 2)"
     )
     assert tuple(result.first()) == ("Moderate", "Moderate")
+
+
+def test_table_functions_for_sql_users(cluster_like):
+    register_sql_functions(cluster_like)
+    days = "VALUES (1, 10D), (2, double('NaN')) AS days (day, mean), LATERAL day_hours(DATE '2025-02-01', mean)"
+    facts = "day, min(ts), count(*), round(avg(pm25), 2), max_by(ts, pm25)"
+    spread = cluster_like.sql(f"SELECT {facts} FROM {days} GROUP BY day")
+    assert rows_of(spread) == [(1, hour(0), 24, 10, hour(8)), (2, hour(0), 24, None, None)]
+
+    def hours_between(first, last):
+        return rows_of(cluster_like.sql(f"FROM hours_between(TIMESTAMP '{hour(first)}', TIMESTAMP '{hour(last)}')"))
+
+    assert hours_between(0.5, 2) == [(hour(0),), (hour(1),), (hour(2),)] and hours_between(2, 1) == []
+    bands = cluster_like.sql("SELECT * FROM aqi_bands() WHERE aqi_category(pm25_high) = aqi_category")
+    assert rows_of(bands, "index_high") == [(50,), (100,), (150,), (200,), (300,), (500,)]
