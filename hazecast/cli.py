@@ -3,18 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schemas
 from hazecast.errors import HazecastError
 from hazecast.functions.clock import as_utc
+from hazecast.history import summaries
 from hazecast.history.master import UpsertMode, master_table
-from hazecast.jobs import experiments, ingest, prepare, retrain, serve, train
+from hazecast.jobs import city_experiments, experiments, ingest, prepare, pull, retrain, serve, train
 from hazecast.jobs.service import Service
+from hazecast.models.changepoints import ChangeSettings, trend_changes
 from hazecast.models.intervals import COVERAGE
-from hazecast.models.search import TRIAL_COUNT
+from hazecast.models.search import CONCURRENT_TRIALS, SHORT_SEARCH, SearchPlan
 from hazecast.models.trees import TreeSettings
 from hazecast.plans.catalog import QUERIES
 from hazecast.session import build_session
@@ -22,9 +25,12 @@ from hazecast.settings import BACKFILL_DAYS, DRIFT_LIMIT, LOOKBACK_DAYS, PROMOTI
 from hazecast.sources.inputs import read_input
 from hazecast.sources.landing import READERS
 from hazecast.sources.master_csv import write_master_csv
+from hazecast.storage import files
 from hazecast.storage.table import compact_table, read_table, write_table
-from hazecast.streaming.feed import Feed
-from hazecast.streaming.wiring import STREAMS
+from hazecast.streaming import wiring
+from hazecast.streaming.closed_hours import CLOSING_DELAY_HOURS
+from hazecast.streaming.feed import Feed, StreamJob
+from hazecast.streaming.settlement import PATIENCE_HOURS
 from hazecast.tracking.registry import Registry
 
 log = logging.getLogger(__name__)
@@ -62,10 +68,34 @@ _WORKSPACE = _option("workspace", "folder of the master, the registry and the lo
 _PER_CITY = _option("--per-city", "use each city's own model", action="store_true")
 _THRESHOLD = _option("--threshold", "required gain in test RMSE", type=float, default=PROMOTION_THRESHOLD)
 _LIMIT = _option("--limit", "tolerated rise of the error", type=float, default=DRIFT_LIMIT)
+_CONFIG = _option("--config", "file of models, settings and split")
+_ONLY = _option("--model", "run only this model; may be repeated", action="append", default=[])
+_SUMMARIES = _option("summaries", "the table of monthly summaries")
+_ARCHIVE = _option("archive", "folder of the archived pages")
+_STREAMING = (
+    _DATA,
+    _option("workspace", "folder of the job's tables and checkpoint"),
+    _option("--files-per-batch", "most files of a feed in one micro-batch", type=int),
+    _option("--interval", "keep running at this interval, such as '5 minutes'"),
+)
 
 
 def _tree_settings(spark: SparkSession, args: argparse.Namespace) -> TreeSettings:
-    return TreeSettings(**experiments.read_config(spark, args.settings)) if args.settings else TreeSettings()
+    return TreeSettings.from_saved(experiments.read_config(spark, args.settings) if args.settings else {})
+
+
+def _read_master(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_table(spark, args.master, schemas.HOURLY, "master table")
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _follow(job: StreamJob, args: argparse.Namespace, *folders: str) -> DataFrame:
+    checkpoint = f"{args.workspace}/checkpoint"
+    job.follow(*(Feed(path, checkpoint, args.files_per_batch, args.interval) for path in folders)).awaitTermination()
+    return job.read()
 
 
 @_command(
@@ -128,6 +158,41 @@ def _load_pages(spark, args):
     return ingest.run_page_load(spark, args.landing, args.output, args.quarantine).groupBy("status").count()
 
 
+@_command("archive-pages", _option("landing", "folder of JSON pages"), _ARCHIVE)
+def _archive_pages(spark, args):
+    """File landed pages by sensor and time, so that single sensors can be pulled."""
+    pull.run_page_archiving(spark, args.landing, args.archive)
+
+
+@_command(
+    "pull",
+    _ARCHIVE,
+    _option("selection", "table of the sensors to pull, as the query sensor_selection writes it"),
+    _OUTPUT,
+    _TIME,
+    _option("--days", "days before that time", type=float, default=LOOKBACK_DAYS),
+)
+def _pull(spark, args):
+    """Pull a range of time for some sensors, opening only their pages."""
+    fields = "city_id bigint, station_id bigint, sensor_id bigint, pollutant string"
+    selection, last = read_table(spark, args.selection, fields, "selection of sensors"), args.time or datetime.now(UTC)
+    pulled = pull.run_sensor_pull(args.archive, selection, last - timedelta(days=args.days), last)
+    return write_table(pulled.readings, args.output)
+
+
+@_command("summarise", _MASTER, _SUMMARIES, _option("--since", "first month to replace, as YYYY-MM", type=_month))
+def _summarise(spark, args):
+    """Write or refresh the mergeable summary of each city's measures per month."""
+    summaries.refresh_summaries(summaries.summary_table(spark, args.summaries), _read_master(spark, args), args.since)
+
+
+@_command("fences", _SUMMARIES, _option("first", "YYYY-MM", type=_month), _option("last", "YYYY-MM", type=_month))
+def _fences(spark, args):
+    """Give quartiles and outlier fences for a span of months, from the summaries alone."""
+    files.require(spark, args.summaries, "table of summaries")
+    return summaries.span_fences(summaries.summary_table(spark, args.summaries).read(), args.first, args.last)
+
+
 @_command("land", _option("table", "the raw table", choices=READERS), _option("folder", "downloaded files"), _OUTPUT)
 def _land(spark, args):
     """Turn downloaded JSON or CSV files into a raw table."""
@@ -148,7 +213,7 @@ def _import_csv(spark, args):
 @_command("export-csv", _MASTER, _option("folder", "new folder for the CSV files"))
 def _export_csv(spark, args):
     """Export the master as CSV files."""
-    write_master_csv(read_table(spark, args.master, schemas.HOURLY, "master table"), args.folder)
+    write_master_csv(_read_master(spark, args), args.folder)
 
 
 @_command("clean", _MASTER, _OUTPUT)
@@ -211,19 +276,57 @@ def _train_cities(spark, args):
     return train.run_city_training(args.features, Registry(spark, args.registry), _tree_settings(spark, args))
 
 
-@_command("tune", _FEATURES, _REGISTRY, _option("--trials", "number of trials", type=int, default=TRIAL_COUNT))
+@_command(
+    "tune",
+    _FEATURES,
+    _REGISTRY,
+    _option("--short", "search among small ensembles only", action="store_true"),
+    _option("--trials", "number of trials", type=int),
+    _option("--concurrent", "trials that run at a time", type=int, default=CONCURRENT_TRIALS),
+    _option("--name", "name under which a stopped search is resumed"),
+)
 def _tune(spark, args):
     """Search tree settings and save the best."""
-    return experiments.run_tuning(args.features, Registry(spark, args.registry), args.trials).where("is_best")
+    plan = SHORT_SEARCH if args.short else SearchPlan()
+    plan = replace(plan, trials=args.trials or plan.trials, concurrent=args.concurrent)
+    return experiments.run_tuning(args.features, Registry(spark, args.registry), plan, args.name).where("is_best")
 
 
 @_command(
-    "compare",
+    "retrain-tuned",
     _FEATURES,
     _REGISTRY,
-    _option("--config", "file of models, settings and split"),
-    _option("--model", "run only this model; may be repeated", action="append", default=[]),
+    _option("--runs", "run log that a new registry starts from"),
+    _option("--versions", "model versions that a new registry starts from"),
+    _THRESHOLD,
 )
+def _retrain_tuned(spark, args):
+    """Refit each searched city with its best settings, and let the model challenge its champion."""
+    registry = Registry(spark, args.registry, args.runs, args.versions)
+    return city_experiments.run_tuned_retraining(args.features, registry, args.threshold)
+
+
+@_command("compare-cities", _FEATURES, _REGISTRY, _option("pretrained", "table of ready-made models"), _CONFIG, _ONLY)
+def _compare_cities(spark, args):
+    """Rank several kinds of forecaster for each city, on that city's own split."""
+    pretrained = read_table(spark, args.pretrained, schemas.TABLES["pretrained_models"], "table of pretrained models")
+    registry = Registry(spark, args.registry)
+    return city_experiments.run_city_comparison(args.features, registry, pretrained, args.config, args.model)
+
+
+@_command(
+    "trends",
+    _MASTER,
+    _OUTPUT,
+    _option("--prior-scale", "a greater one finds more changes", type=float, default=ChangeSettings.prior_scale),
+)
+def _trends(spark, args):
+    """Find when each city's PM2.5 trend changed."""
+    changes = trend_changes(_read_master(spark, args), ChangeSettings(prior_scale=args.prior_scale))
+    return write_table(changes, args.output).where("is_change")
+
+
+@_command("compare", _FEATURES, _REGISTRY, _CONFIG, _ONLY)
 def _compare(spark, args):
     """Rank several kinds of forecaster on one split."""
     return experiments.run_comparison(args.features, Registry(spark, args.registry), args.config, args.model)
@@ -316,19 +419,54 @@ def _retrain(spark, args):
 
 @_command(
     "stream",
-    _option("name", "the streaming job", choices=STREAMS),
+    _option("name", "the streaming job", choices=wiring.STREAMS),
     _option("source", "folder in which Parquet files arrive"),
-    _DATA,
-    _option("workspace", "folder of the job's tables and checkpoint"),
-    _option("--files-per-batch", "most files in one micro-batch", type=int),
-    _option("--interval", "keep running at this interval, such as '5 minutes'"),
+    *_STREAMING,
 )
 def _stream(spark, args):
     """Process newly arrived files with a streaming job."""
-    job = STREAMS[args.name](spark, args.data, args.workspace)
-    feed = Feed(args.source, f"{args.workspace}/checkpoint", args.files_per_batch, args.interval)
-    job.follow(feed).awaitTermination()
-    return job.read()
+    return _follow(wiring.STREAMS[args.name](spark, args.data, args.workspace), args, args.source)
+
+
+@_command(
+    "stream-monitor",
+    _option("forecasts", "folder in which the forecast log arrives"),
+    _option("hours", "folder in which rows of the master arrive"),
+    _option("batches", "folder in which hourly batches and corrections arrive"),
+    *_STREAMING,
+    _LIMIT,
+)
+def _stream_monitor(spark, args):
+    """Match forecasts with measurements that arrive later, and keep the drift alerts up to date."""
+    monitor = wiring.live_monitor(spark, args.data, args.workspace, limit=args.limit)
+    _follow(monitor, args, args.forecasts, args.hours, args.batches)
+    return monitor.alerts()
+
+
+@_command(
+    "stream-settle",
+    _option("forecasts", "folder in which the forecast log arrives"),
+    _option("hours", "folder in which measured hours arrive"),
+    *_STREAMING,
+    _option("--patience", "hours to wait for the other side", type=int, default=PATIENCE_HOURS),
+)
+def _stream_settle(spark, args):
+    """Append one final outcome per forecast: its measurement, or none once the wait is over."""
+    job = wiring.settlement(spark, args.data, args.workspace, patience_hours=args.patience)
+    return _follow(job, args, args.forecasts, args.hours)
+
+
+@_command(
+    "stream-closed-hours",
+    _option("batches", "folder in which hourly batches arrive, in order"),
+    *_STREAMING,
+    _option("--delay", "hours by which a later row closes an hour", type=int, default=CLOSING_DELAY_HOURS),
+    _option("--silence", "hours after which a silent city's open hours close", type=int),
+)
+def _stream_closed_hours(spark, args):
+    """Issue one final forecast per hour when it closes, and set aside the rows that come later."""
+    job = wiring.closed_hours(spark, args.data, args.workspace, delay_hours=args.delay, silence_hours=args.silence)
+    return _follow(job, args, args.batches)
 
 
 def build_parser() -> argparse.ArgumentParser:

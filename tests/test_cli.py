@@ -1,7 +1,10 @@
+import json
+
 import pytest
 
 from hazecast import cli
 from hazecast.storage.table import read_table
+from tests.support import stated
 
 
 def test_the_jobs_chain_through_their_paths(spark, small_tables, tmp_path, capsys):
@@ -23,6 +26,24 @@ def test_the_jobs_chain_through_their_paths(spark, small_tables, tmp_path, capsy
     assert master.count() == expected.count()
 
 
+def test_summaries_trends_and_pulls_from_the_command_line(spark, small_tables, tmp_path, capsys):
+    # A made-up page for the first selected sensor.
+    sensor_id = int(stated(small_tables, "sensor_selection").sensor_id[0])
+    record = {"period": {"datetime_from": {"utc": "2025-03-29T10:00:00Z"}}, "value": 12.375}
+    (tmp_path / "page.json").write_text(json.dumps({"sensor_id": sensor_id, "results": [record]}))
+    shown = {
+        "summarise {data}/hourly_master.parquet {out}/summaries --since 2025-01": "",
+        "fences {out}/summaries 2025-01 2025-02": "humidity",
+        "trends {data}/hourly_master.parquet {out}/trends --prior-scale 0.5": "true",
+        "archive-pages {out}/page.json {out}/archive": "",
+        "query sensor_selection {data} --output {out}/selection": "pm25",
+        "pull {out}/archive {out}/selection {out}/pulled --time 2025-03-30 --days 1": "12.375",
+    }
+    for command, text in shown.items():
+        assert cli.main(command.format(data=small_tables, out=tmp_path).split()) == 0
+        assert text in capsys.readouterr().out
+
+
 def test_a_missing_input_is_an_error_message_and_not_a_trace(spark, tmp_path, caplog):
     assert cli.main(["clean", str(tmp_path / "absent"), str(tmp_path / "cleaned")]) == 1
     assert "master table not found" in caplog.text
