@@ -154,6 +154,11 @@ class TrainingMatrix:
         """Those of the segments whose stage has rows to fit on and rows to score."""
         return [segment for segment in segments if self.cuts[segment] and self.scored_rows(segment)]
 
+    def fingerprint(self) -> str:
+        """A text that changes with any training row, feature or cut, and with nothing else."""
+        rows = self.train.selectExpr(f"bit_xor(xxhash64(row_idx, target, {', '.join(self.features)}))").first()[0]
+        return f"{rows} over {self.cuts[:-1]}"
+
     def require_rows(self) -> "TrainingMatrix":
         if not self.train_rows:
             raise EmptyStageError("the feature table has too few complete rows to train on")
