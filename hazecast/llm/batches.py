@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -28,6 +29,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`prefer_small_batches` for the actions within, after which the session is as it was."""
+    chosen = spark.conf.get(_BATCH_SETTING, None)
+    prefer_small_batches(spark)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def per_worker(spark: SparkSession, build: Callable[[Any], Any], source: Any) -> Callable[[], Any]:
     """A function for tasks that returns ``build(source)``, built once per Python worker.
 

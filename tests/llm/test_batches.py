@@ -1,8 +1,9 @@
 """What keeps the memory of a task's Python worker small."""
 
 import pyarrow as pa
+import pytest
 
-from hazecast.llm.batches import BATCH_BYTES, prefer_small_batches
+from hazecast.llm.batches import BATCH_BYTES, prefer_small_batches, small_batches
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -20,5 +21,13 @@ def test_long_texts_reach_python_in_small_batches(spark):
 def test_a_batch_size_that_the_user_chose_stays(spark):
     session = spark.newSession()
     session.conf.set(SETTING, "32m")
-    prefer_small_batches(session)
+    with small_batches(session):
+        assert session.conf.get(SETTING) == "32m"
     assert session.conf.get(SETTING) == "32m"
+
+
+def test_the_session_is_restored_also_after_a_failure(spark):
+    session = spark.newSession()
+    with pytest.raises(LookupError), small_batches(session):
+        raise LookupError(session.conf.get(SETTING))
+    assert session.conf.get(SETTING, None) is None
