@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences, in five stages that each work on what the one before kept.
 
 Every stage takes the session, the documents and the data folder. All but the last return the columns that they were
-given. Null or empty texts, repeated rows, extra columns and an empty table are handled as each operator states.
+given, of which they change only ``text``, ``n_chars`` and ``lang``; an extra column stays whatever its name. All read
+whole texts, however long, and give no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import prefer_small_batches
+from hazecast.llm.batches import prefer_small_batches, small_batches
 from hazecast.llm.boilerplate import drop_boilerplate_lines
 from hazecast.llm.columns import SPACE, put_back, set_aside
 from hazecast.llm.language import fit_language_model, identify_languages
@@ -22,7 +23,8 @@ from hazecast.storage.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or with an ambiguous language, and give those without a ``lang`` theirs.
 
-    The model learns from the documents' own labels. If there are none, only the texts without a letter go.
+    The model learns from the documents' own labels. If there are none, only the texts without a letter go. Null and
+    empty texts have no letter, a tie between two languages is ambiguous, and repeated rows share their fate.
     """
     prefer_small_batches(spark)
     model = fit_language_model(docs)
@@ -33,25 +35,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that held nothing else."""
-    cleaned = drop_boilerplate_lines(_working_copy(docs, "text", "source"))
+    """Remove each source's boilerplate lines, and the documents that held nothing else.
+
+    Equal texts and repeated rows count as one page, so copies of an article reach the next stage whole. A line exactly
+    at the ratio stays, as do null and empty texts. Documents without a source form one source.
+    """
+    cleaned = drop_boilerplate_lines(_working_copy(docs, "text", "source"), count_copies=False)
     return _with_new_text(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(f"[^{SPACE}]")), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A similarity of exactly 0.75 links. A document without an id or without a word is a copy of nothing and stays. Of
+    repeated rows one stays.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts; every document stays."""
+    """Replace credentials in the texts.
+
+    Every row stays, also a repeated one. Null and empty texts are left as they are, and a null source is an empty path.
+    """
     forest = fit_secret_forest(starter_findings(spark))
     return _with_new_text(scan_secrets(_working_copy(docs, "text", "source"), forest, path="source"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: a row per piece with its ids, its sequence of 4,096 tokens and its offset there."""
+    """Tokenize and pack: a row per piece with its ids, its sequence of 4,096 tokens and its offset there.
+
+    Only longer documents are cut. A null or empty text is one piece that holds the end id. Every row is packed, also
+    a repeated one or one without an id, and pieces of equal length take their places by a hash of their id.
+    """
     prefer_small_batches(spark)
     packed = pack(checksummed_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
@@ -69,8 +86,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet to the shared folder."""
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
@@ -79,4 +97,5 @@ def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
 
 
 def _with_new_text(work: DataFrame, docs: DataFrame) -> DataFrame:
-    return put_back(work.withColumn("n_chars", F.length("text").cast("long")), docs, "text", "n_chars")
+    changed = [name for name in map(str.lower, docs.columns) if name in ("text", "n_chars")]
+    return put_back(work.withColumn("n_chars", F.length("text").cast("long")), docs, *changed)
