@@ -47,6 +47,28 @@ def test_the_whole_run_survives_lost_shuffle_output(spark, tmp_path):
     assert packed == [token for text in KEPT.values() for token in [*token_ids(text), 1]]
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert not corpus_pipeline.run(spark, str(tmp_path)).collect()
+def test_an_empty_corpus_gives_no_pieces_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    documents(session, []).write.parquet(str(tmp_path / "documents.parquet"))
+    settings = session.conf.getAll
+    assert not corpus_pipeline.run(session, str(tmp_path)).collect()
+    assert session.conf.getAll == settings
+
+
+def test_one_of_three_copies_on_a_host_survives(spark):
+    article = f"{prose(200, 40)}\n{prose(201, 40)}"
+    texts = [prose(seed, 30) for seed in range(97)] + [article] * 3
+    docs = documents(spark, [{"text": text, "source": "site"} for text in texts])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.remove_boilerplate(spark, docs, ""), "")
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(texts[:98]))
+
+
+def test_without_labels_only_the_texts_without_a_letter_go(spark):
+    docs = documents(spark, [{"text": text, "lang": None} for text in (None, "", "12 34", "é", prose(0, 20))])
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id", "lang") == [(3, None), (4, None)]
+
+
+def test_no_stage_adds_a_length_that_the_documents_lack(spark):
+    docs = documents(spark, CLEAN).drop("n_chars")
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.redact_secrets):
+        assert stage(spark, docs, "").dtypes == docs.dtypes
