@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import scratch_path
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MOST_BUCKETS = 100_000
@@ -23,7 +23,7 @@ _MOST_BUCKETS = 100_000
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session send ``BATCH_BYTES`` to Python at a time, unless its owner has chosen a size.
 
-    Spark's default is eight times that, and a task holds each batch several times over outside the heap.
+    Spark's default is 32 times that, and a task holds each batch several times over outside the heap.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -21,6 +21,7 @@ CAPACITY = 4096
 
 # The pieces of one length are numbered in this many parts, so that a common length fills no single task.
 _LENGTH_PARTS = 1024
+_ORDER = ("doc_id", "piece", "address")
 
 _SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
 
@@ -62,11 +63,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Only the count per length leaves the cluster. The plan made from it reserves, for each length, ranges of
     ranks in runs of equal sequences; its size is bounded by the capacity, so it is broadcast. A piece finds its
-    place by its rank among the pieces of its length, and ties are broken by id. Repeated rows each get a place,
-    an empty table gives no rows, and columns with the names of the two results are replaced.
+    place by its rank among the pieces of its length, which follows a hash of id and piece and then these themselves.
+    Only narrow rows are ranked; the other columns, such as the ids, join their places unsorted. Repeated rows each
+    get a place, an empty table gives no rows, and columns with the names of the two results are replaced.
     """
     work = set_aside(pieces, doc_id=F.col("doc_id"), piece=F.col("piece"), length=F.col("length").cast("long"))
-    work = materialize(work, "pieces")
+    work = materialize(work.selectExpr("*", "monotonically_increasing_id() AS address"), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in aggregate(work, [f"IF(length BETWEEN 1 AND {capacity}, length, 0)"], "count(*)").collect():
         counts[length] = count
@@ -75,16 +77,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = frame_of(pieces.sparkSession, list(_slots(plan_sequences(counts))), _SLOTS)
     part = f"pmod(xxhash64(doc_id, piece), {_LENGTH_PARTS})"
     placed = (
-        number_within(work, ["length"], ["doc_id", "piece"], part)
+        number_within(work.select("length", *_ORDER), ["length"], _ORDER, part)
         .join(F.broadcast(slots), "length")
         .where("row_idx >= first_rank AND row_idx < end_rank")
         .selectExpr(
-            "*",
+            "address",
             "first_sequence + (row_idx - first_rank) div copies AS sequence_id",
             "first_offset + (row_idx - first_rank) % copies * length AS offset",
         )
     )
-    return put_back(placed, pieces, "sequence_id", "offset")
+    return put_back(work.join(placed.hint("shuffle_hash"), "address"), pieces, "sequence_id", "offset")
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[dict[str, int]]:

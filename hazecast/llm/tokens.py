@@ -15,8 +15,8 @@ from hazecast.llm.batches import binary_runs, bounds_of, per_worker, words_of
 from hazecast.operators.tasks import ship_with_tasks
 
 # Bytes of text to encode at a time, and of words and their ids that a worker remembers.
-SLICE_BYTES = 8 << 20
-REMEMBERED_BYTES = 64 << 20
+SLICE_BYTES = 2 << 20
+REMEMBERED_BYTES = 16 << 20
 
 _CALL_TEXTS, _LINE_WORDS = 1000, 40
 _PUNCTUATION = ".,;:!?*$%&#)"
