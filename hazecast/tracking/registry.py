@@ -70,6 +70,14 @@ class Run:
         }
 
 
+@dataclass(frozen=True)
+class ServedModel:
+    """A version of the all-city model with its pipeline, or with its arrays if it was saved without one."""
+
+    version: str
+    scorer: ScoringPipeline | Forecaster
+
+
 class Registry:
     """Every write skips the run ids that are there already, so a repeated job adds nothing twice.
 
@@ -176,13 +184,16 @@ class Registry:
     def load(self, alias: str = CHAMPION, city_id: int = ALL_CITIES) -> Forecaster:
         return Forecaster.from_arrow(self.holder(alias, city_id))
 
-    def load_scorer(self, alias: str = CHAMPION) -> ScoringPipeline | Forecaster:
-        """The all-city model that holds the alias: its pipeline, or its arrays if it was saved without one."""
+    def load_served(self, alias: str = CHAMPION, loaded: ServedModel | None = None) -> ServedModel:
+        """The all-city model that holds the alias now. If that is the one already ``loaded``, it is not read again."""
         stored = self.holder(alias)
-        pointer = self.report_path(stored["run_id"][0].as_py(), _PIPELINE_FILE)
+        version, pointer = stored["version"][0].as_py(), self.report_path(stored["run_id"][0].as_py(), _PIPELINE_FILE)
+        if loaded and loaded.version == version:
+            return loaded
         if not files.exists(self.spark, pointer):
-            return Forecaster.from_arrow(stored)
-        return ScoringPipeline.load(f"{self.folder}/{files.read_json(self.spark, pointer)['folder']}")
+            return ServedModel(version, Forecaster.from_arrow(stored))
+        folder = files.read_json(self.spark, pointer)["folder"]
+        return ServedModel(version, ScoringPipeline.load(f"{self.folder}/{folder}"))
 
     def save_band(self, run_id: str, band: ErrorBand) -> None:
         files.publish_json(self.spark, self.report_path(run_id, _BAND_FILE), asdict(band))
