@@ -163,7 +163,11 @@ class SensorPages(DataSource):
 
 
 def register_page_archive(spark: SparkSession) -> None:
-    """Make the format known to the session. This turns on filter pushdown for Python sources, which it needs."""
+    """Make the format known to the session. This turns on filter pushdown for Python sources, which it needs.
+
+    A write looks the format up in the thread's active session, whichever it was asked of, so this one becomes that.
+    """
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(SensorPages)
 
