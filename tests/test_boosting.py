@@ -124,7 +124,8 @@ def test_budgets_double_up_to_the_number_of_trees():
 
 
 def test_stopping_early_grows_few_trees_and_gives_the_model_of_one_long_fit(spark, monkeypatch):
-    rows, settings = noisy_surface(400), TreeSettings(n_estimators=1024, learning_rate=0.3, max_depth=2, patience=2)
+    rows = noisy_surface(1000)
+    settings = TreeSettings(n_estimators=1024, learning_rate=0.3, max_depth=2, colsample_bytree=1, patience=2)
     stopped = fit(spark, rows, settings)
     assert len(stopped.budgets) > 1 and sum(stopped.budgets) < 6 * stopped.kept < 300
     monkeypatch.setattr(boosting, "tree_budgets", lambda _: [stopped.budgets[-1] + 10])
