@@ -16,6 +16,7 @@ from hazecast.history.master import UpsertMode, master_table
 from hazecast.jobs import city_experiments, experiments, ingest, prepare, pull, retrain, serve, train
 from hazecast.jobs.service import Service
 from hazecast.models.changepoints import ChangeSettings, trend_changes
+from hazecast.models.city_search import CITY_SEARCH
 from hazecast.models.intervals import COVERAGE
 from hazecast.models.search import CONCURRENT_TRIALS, SHORT_SEARCH, SearchPlan
 from hazecast.models.trees import TreeSettings
@@ -57,6 +58,7 @@ _DATA = _option("data", "folder of the input tables")
 _FEATURES = _option("features", "the feature table")
 _REGISTRY = _option("registry", "folder of the run log and model registry")
 _OUTPUT = _option("output", "table to write")
+_OPTIONAL_OUTPUT = _option("--output", "table to write the result to")
 _MASTER = _option("master", "the master table")
 _SEED = _option("--seed", "Parquet data that the table starts from; it is never changed")
 _MODE = _option("--mode", "replace whole rows or single values", type=UpsertMode, choices=UpsertMode, default="row")
@@ -70,6 +72,7 @@ _THRESHOLD = _option("--threshold", "required gain in test RMSE", type=float, de
 _LIMIT = _option("--limit", "tolerated rise of the error", type=float, default=DRIFT_LIMIT)
 _CONFIG = _option("--config", "file of models, settings and split")
 _ONLY = _option("--model", "run only this model; may be repeated", action="append", default=[])
+_SEARCH_NAME = _option("--name", "name under which a stopped search is resumed")
 _SUMMARIES = _option("summaries", "the table of monthly summaries")
 _ARCHIVE = _option("archive", "folder of the archived pages")
 _STREAMING = (
@@ -102,7 +105,7 @@ def _follow(job: StreamJob, args: argparse.Namespace, *folders: str) -> DataFram
     "query",
     _option("name", "one of: %(choices)s", choices=QUERIES, metavar="name"),
     _DATA,
-    _option("--output", "table to write the result to"),
+    _OPTIONAL_OUTPUT,
 )
 def _query(spark, args):
     """Run a named query."""
@@ -186,11 +189,18 @@ def _summarise(spark, args):
     summaries.refresh_summaries(summaries.summary_table(spark, args.summaries), _read_master(spark, args), args.since)
 
 
-@_command("fences", _SUMMARIES, _option("first", "YYYY-MM", type=_month), _option("last", "YYYY-MM", type=_month))
+@_command(
+    "fences",
+    _SUMMARIES,
+    _option("first", "YYYY-MM", type=_month),
+    _option("last", "YYYY-MM", type=_month),
+    _OPTIONAL_OUTPUT,
+)
 def _fences(spark, args):
     """Give quartiles and outlier fences for a span of months, from the summaries alone."""
     files.require(spark, args.summaries, "table of summaries")
-    return summaries.span_fences(summaries.summary_table(spark, args.summaries).read(), args.first, args.last)
+    fences = summaries.span_fences(summaries.summary_table(spark, args.summaries).read(), args.first, args.last)
+    return (write_table(fences, args.output) if args.output else fences).orderBy("city_id", "measure")
 
 
 @_command("land", _option("table", "the raw table", choices=READERS), _option("folder", "downloaded files"), _OUTPUT)
@@ -283,7 +293,7 @@ def _train_cities(spark, args):
     _option("--short", "search among small ensembles only", action="store_true"),
     _option("--trials", "number of trials", type=int),
     _option("--concurrent", "trials that run at a time", type=int, default=CONCURRENT_TRIALS),
-    _option("--name", "name under which a stopped search is resumed"),
+    _SEARCH_NAME,
 )
 def _tune(spark, args):
     """Search tree settings and save the best."""
@@ -292,6 +302,20 @@ def _tune(spark, args):
     return experiments.run_tuning(args.features, Registry(spark, args.registry), plan, args.name).where("is_best")
 
 
+@_command(
+    "tune-cities",
+    _FEATURES,
+    _REGISTRY,
+    _option("--trials", "number of trials per city", type=int, default=CITY_SEARCH.trials),
+    _option("--concurrent", "a city's trials in one wave", type=int, default=CITY_SEARCH.concurrent),
+    _SEARCH_NAME,
+)
+def _tune_cities(spark, args):
+    """Search each city's own tree settings, for retrain-tuned to use."""
+    plan, registry = replace(CITY_SEARCH, trials=args.trials, concurrent=args.concurrent), Registry(spark, args.registry)
+    return city_experiments.run_city_tuning(args.features, registry, plan, args.name).where("is_best")
+
+
 @_command(
     "retrain-tuned",
     _FEATURES,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.features.definitions import FEATURES
 from hazecast.functions import clock
-from hazecast.jobs.city_experiments import run_city_comparison, run_tuned_retraining
+from hazecast.jobs.city_experiments import run_city_comparison, run_city_tuning, run_tuned_retraining
 from hazecast.jobs.experiments import run_comparison, run_tuning
 from hazecast.jobs.retrain import WeeklyRetrain
 from hazecast.jobs.service import Service
@@ -25,6 +25,8 @@ from hazecast.serving import trained
 from hazecast.sources.inputs import existing_input_path, input_path, read_input, read_inputs
 from hazecast.storage.scratch import scratch_path
 from hazecast.storage.table import write_table
+from hazecast.streaming import wiring
+from hazecast.streaming.replay import replay
 from hazecast.tracking.aliases import CHAMPION
 from hazecast.tracking.registry import Registry
 
@@ -76,6 +78,14 @@ def pipeline_city_forecasts(spark: SparkSession, data_dir: str, settings: TreeSe
     return trained.respond(registry, asked, master, cities)
 
 
+def stream_trained_requests(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """One outcome for every streamed request, by the saved pipeline of whichever trained model is champion."""
+    workspace = scratch_path(spark, "service")
+    job = wiring.trained_answers(spark, data_dir, workspace)
+    _crown(job.registry, data_dir, settings)
+    return replay(job, data_dir, f"{workspace}/replay", {"forecast_requests": "received_at"})
+
+
 def train_serve_monitor(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Train and promote a model, then forecast every city hourly for two weeks; each forecast with its day's drift."""
     return Service(spark, data_dir, scratch_path(spark, "service")).run(SERVICE_START, SERVICE_DAYS, settings)
@@ -96,6 +106,12 @@ def tune_small_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tuning(staged_features(spark, data_dir), _fresh_registry(spark), SHORT_SEARCH)
 
 
+def tune_city_models(spark: SparkSession, data_dir: str, trial_count: int = 20) -> DataFrame:
+    """Per city, a search of all nine settings in which waves of five trials learn from the earlier ones."""
+    plan = SearchPlan(trial_count, concurrent=5)
+    return run_city_tuning(staged_features(spark, data_dir), _fresh_registry(spark), plan)
+
+
 def retrain_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each searched city with its best settings, stopping early; whether the model replaces its champion."""
     seeds = (input_path(data_dir, name) for name in ("training_runs", "model_versions"))

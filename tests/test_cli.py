@@ -33,7 +33,7 @@ def test_summaries_trends_and_pulls_from_the_command_line(spark, small_tables, t
     (tmp_path / "page.json").write_text(json.dumps({"sensor_id": sensor_id, "results": [record]}))
     shown = {
         "summarise {data}/hourly_master.parquet {out}/summaries --since 2025-01": "",
-        "fences {out}/summaries 2025-01 2025-02": "humidity",
+        "fences {out}/summaries 2025-01 2025-02 --output {out}/fences": "humidity",
         "trends {data}/hourly_master.parquet {out}/trends --prior-scale 0.5": "true",
         "archive-pages {out}/page.json {out}/archive": "",
         "query sensor_selection {data} --output {out}/selection": "pm25",
