@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import binary_runs, bounds_of, run_bounds, text_slices
+from hazecast.llm.batches import binary_runs, bounds_of, run_bounds, small_batches, text_slices
 from hazecast.llm.columns import text_column
 from hazecast.llm.tokens import SLICE_BYTES, shared_encoder
 from hazecast.llm.wavelet import WaveletMatrix
@@ -66,7 +66,8 @@ def write_token_store(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_column(text).alias("text"))
     rows = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(shards, _SHARD)
     options = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
-    rows.write.options(**options).parquet(path)
+    with small_batches(docs.sparkSession):
+        rows.write.options(**options).parquet(path)
     return TokenStore(docs.sparkSession, path)
 
 
