@@ -10,7 +10,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import astuple
 from functools import cache
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,12 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from hazecast.errors import ConfigurationError
-from hazecast.llm.batches import together
+from hazecast.llm.batches import flat_bytes, run_bounds, together
 from hazecast.llm.columns import put_back, set_aside, text_column, without_input
 from hazecast.llm.role_edits import END, START, STATES, UNUSABLE, EditCosts
 from hazecast.operators.frames import aggregate
 from hazecast.operators.joins import salted_join
 from hazecast.operators.numbering import number_all
+from hazecast.operators.tasks import ship_with_tasks
 from hazecast.storage.scratch import materialize
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -63,17 +64,14 @@ def edit_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Data
         "spark_partition_id() AS origin",
     )
     ordered, _ = number_all(work, ["talk", "turn", "role", "opening", "digest", "origin"])
-    marked = materialize(_with_faults(ordered), "faults")
-    blocks = materialize(_with_checkpoints(_blocks(marked), costs), "checkpoints")
-    rows = ordered.drop("talk").join(marked.select("row_idx", "fault", "illegal").hint("merge"), "row_idx")
+    blocks = materialize(_blocks(_with_faults(ordered)), "blocks")
     script = (
-        _edits(blocks, costs)
-        .join(rows.hint("merge"), "row_idx", "left")
+        _edits(materialize(_with_checkpoints(blocks, costs), "checkpoints"), costs)
+        .join(ordered.drop("talk").hint("merge"), "row_idx", "left")
         .selectExpr(
-            "* EXCEPT (text, illegal, new_role)",
+            "* EXCEPT (text, new_role)",
             "talk.conv_id",
             "coalesce(text, '') AS text",
-            "coalesce(illegal, false) AS illegal",
             "IF(edit = 'K', role, new_role) AS new_role",
         )
     )
@@ -92,61 +90,79 @@ def audit_conversations(script: DataFrame) -> DataFrame:
     digest cannot be merged from parts, so a conversation's turns stream through one task, a batch at a time.
     """
     names = ("step", "turn", "fault", "illegal", "edit", "cost")
-    line = "binary(concat(new_role, ':', text)) AS line"
-    steps = materialize(script.selectExpr("struct(conv_id) AS talk", *names, line), "script")
+    line = r"binary(coalesce(concat('\n', new_role, ':', text), '')) AS line"
+    steps = materialize(script.selectExpr("conv_id", *names, line), "script")
     counts = aggregate(
         steps,
-        ["talk"],
+        ["conv_id"],
         "IF(count(turn) = 0, 0, try_subtract(max(turn) - (count(DISTINCT turn) - 1), min(turn))) AS gaps",
         *(f"count_if(fault = '{fault}') AS {fault}" for fault in FAULTS),
         "count_if(illegal) AS illegal",
         "sum(cost) AS cost",
     )
-    schema = steps.selectExpr("talk", "edit AS audit", "edit AS repaired_sha256").schema
+    schema = steps.selectExpr("conv_id AS talk", "edit AS audit", "edit AS repaired_sha256").schema
     layout = to_arrow_schema(schema)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for talk, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("talk")):
-            audit, digest, separator = bytearray(), hashlib.sha256(), b""
-            for row in rows:
-                audit += row["edit"].encode()
-                if row["line"] is not None:
-                    digest.update(separator + row["line"])
-                    separator = b"\n"
-            yield {"talk": talk, "audit": audit.decode(), "repaired_sha256": digest.hexdigest()}
-
-    spelled = together(steps.select("talk", "step", "edit", "line"), "talk", "step").mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pylist(some, layout) for some in batched(spell(batches), 4096)), schema
+    spelled = together(steps.select("conv_id", "step", "edit", "line"), "conv_id", "step").mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pylist(some, layout) for some in batched(_spell(batches), 4096)), schema
     )
-    return counts.join(spelled.hint("merge"), "talk").selectExpr("talk.conv_id", "* EXCEPT (talk)")
+    return counts.join(spelled.hint("merge"), F.expr("conv_id <=> talk")).drop("talk")
+
+
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each conversation's edits and digest. Every line begins with a line break, of which the first is left out."""
+    for talk, stretches in groupby((stretch for batch in batches for stretch in _stretches(batch)), itemgetter(0)):
+        audit, digest, has_lines = bytearray(), hashlib.sha256(), False
+        for _, edits, lines in stretches:
+            audit += edits
+            digest.update(lines if has_lines else lines[1:])
+            has_lines |= len(lines) > 0
+        yield {"talk": talk, "audit": audit.decode(), "repaired_sha256": digest.hexdigest()}
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Per run of one conversation in a batch: its id, and the bytes of its edits and of its lines, without copies."""
+
+    def cut(name: str) -> Iterator[memoryview]:
+        flat, bounds = flat_bytes(batch[name])
+        return (flat[first:end].data for first, end in pairwise(bounds[runs].tolist()))
+
+    runs = run_bounds(batch["conv_id"].dictionary_encode(null_encoding="encode").indices.to_numpy())
+    return zip(batch["conv_id"].take(runs[:-1]).to_pylist(), cut("edit"), cut("line"))
 
 
 def _with_faults(ordered: DataFrame) -> DataFrame:
-    """Without the texts: each row's ``fault`` and ``illegal``, and its conversation's ``first`` row and size."""
-    rows = ordered.selectExpr("talk", "row_idx", "struct(role, digest) AS said", "left(role, 1) AS initial", "closing")
+    """Without the texts: each row's ``fault`` and role ``initial``, and its conversation's ``first`` row and size."""
+    initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o') AS initial"
+    rows = ordered.selectExpr("talk", "row_idx", "struct(role, digest) AS said", initial, "closing")
     sizes = aggregate(rows, ["talk"], "min(row_idx) AS first", "count(*) AS turns")
     said = aggregate(rows, ["talk", "said"], "min(row_idx) AS first_said", "count(*) AS times").where("times > 1")
-    before = rows.selectExpr("row_idx + 1 AS row_idx", "initial AS before")
-    joined = salted_join(salted_join(rows, sizes, ["talk"], "row_idx"), said, ["talk", "said"], "row_idx", "left")
-    return joined.join(before.hint("merge"), "row_idx", "left").selectExpr(
-        *("talk", "row_idx", "first", "turns", "initial"),
+    judged = salted_join(rows, said, ["talk", "said"], "row_idx", "left").selectExpr(
+        *("talk", "row_idx", "initial"),
         """CASE WHEN closing = '' THEN 'blank' WHEN first_said < row_idx THEN 'duplicate'
                 WHEN closing NOT IN ('.', '!', '?') THEN 'truncated' END AS fault""",
-        "row_idx > first AND concat_ws('', before, initial) NOT IN ('su', 'ua', 'au') AS illegal",
     )
+    return salted_join(judged, sizes, ["talk"], "row_idx", "left")
 
 
 def _blocks(marked: DataFrame) -> DataFrame:
-    """Per conversation and ``block``: the ``symbols`` of its rows, and the row at which it starts."""
-    role = "IF(initial IN ('s', 'u', 'a'), initial, 'o')"
-    symbol = f"CASE WHEN fault IS NULL THEN {role} WHEN fault = 'truncated' THEN upper({role}) ELSE '{UNUSABLE}' END"
-    closed = f"concat({symbol}, IF(row_idx = first + turns - 1, '{END}', ''))"
-    return aggregate(
-        marked,
-        ["talk", "int((row_idx - first) div ceil(sqrt(turns))) AS block"],
-        f"array_join(sort_array(collect_list(struct(row_idx, {closed} AS symbol))).symbol, '') AS symbols",
-        "min(row_idx) AS start",
-        "min(first) AS first",
+    """Per conversation and ``block``: the row at which it starts, and its ``symbols``, ``faults`` and ``initials``.
+
+    A block's last row is lent to the next, so that ``initials`` begins with the role before the block, if there is one.
+    """
+    usable = "WHEN fault IS NULL THEN initial WHEN fault = 'truncated' THEN upper(initial)"
+    symbol = f"concat(CASE {usable} ELSE '{UNUSABLE}' END, IF(row_idx = first + turns - 1, '{END}', ''))"
+    own, following = (f"int(least(row_idx - first + {step}, turns - 1) div ceil(sqrt(turns)))" for step in (0, 1))
+    gathered = aggregate(
+        marked.selectExpr("*", f"{symbol} AS symbol", f"explode(sequence({own}, {following})) AS block"),
+        ["talk", "first", "block"],
+        "sort_array(collect_list(struct(row_idx, symbol, initial, fault))) AS rows",
+    )
+    return gathered.selectExpr("*", "slice(rows, IF(block = 0, 1, 2), size(rows)) AS own").selectExpr(
+        *("talk", "first", "block"),
+        "own[0].row_idx AS start",
+        "array_join(own.symbol, '') AS symbols",
+        "own.fault AS faults",
+        "array_join(rows.initial, '') AS initials",
     )
 
 
@@ -170,8 +186,9 @@ def _edits(blocks: DataFrame, costs: EditCosts) -> DataFrame:
     states = f"aggregate(exits, array({START}), (states, exit) -> array_append(states, exit[element_at(states, -1)]))"
     entries = _in_order(left, "exit").selectExpr("talk", f"posexplode({states}) AS (block, entry)")
     walked = blocks.join(entries.hint("merge"), ["talk", "block"]).select(
-        "talk", "start", "first", _per_block(costs.walk, _EDITS, "symbols", "checkpoint", "entry").alias("edits")
+        "*", _per_block(costs.walk, _EDITS, "symbols", "checkpoint", "entry").alias("edits")
     )
+    neighbours = "substring(initials, one.offset + int(block > 0), 2)"
     # At most two rows are inserted before a turn. They get negative row numbers, which match no row and differ.
     return (
         walked.selectExpr("*", "posexplode(edits) AS (number, one)")
@@ -179,6 +196,8 @@ def _edits(blocks: DataFrame, costs: EditCosts) -> DataFrame:
         .selectExpr(
             *("talk", "one.edit", "one.cost", "one.new_role"),
             "3 * (start - first) + number AS step",
+            "IF(one.edit = 'I', NULL, faults[one.offset]) AS fault",
+            f"one.edit != 'I' AND start + one.offset > first AND {neighbours} NOT IN ('su', 'ua', 'au') AS illegal",
             "IF(one.edit = 'I', -1 - start - one.offset, start + one.offset) AS row_idx",
         )
     )
@@ -199,3 +218,6 @@ def _per_block(function: Callable, returns: str, *names: str) -> Column:
         return pa.array([remembered(*(tuple(x) if isinstance(x, list) else x for x in row)) for row in rows], kind)
 
     return apply.asNondeterministic()(F.struct(*names))
+
+
+ship_with_tasks(__name__)
