@@ -33,8 +33,9 @@ REPEAT_BYTES = 100
 GROUP_SEGMENTS = 1024
 BLOCK_BYTES = 16 << 20
 
-# The anchors' widths in the first passes, as shares of the window.
+# The anchors' widths as shares of the window: in the first passes, and before a segment enters a transform.
 _ANCHOR_SHARES = (0.32, 0.75)
+_ENTRY_SHARE = 0.9
 
 # Bytes of text to cut at a time; segments whose transforms share a file; and distinct segments in one transform.
 _SLICE_BYTES = 2 << 20
@@ -184,7 +185,7 @@ def _judged_runs(load: pa.RecordBatch, length: int, folder: str) -> Iterator[tup
     """Runs of windows that all have an earlier equal in their group, or all none: row, offset, bytes, and which.
 
     Equal segments are combined first and enter a transform once, at the place of the earliest. If they were all that
-    their anchor weighs, nothing is left to compare that one with.
+    their anchor weighs, nothing is left to compare that one with. Nor is there if it shares no wider anchor.
     """
     string, places = load["text"].dictionary_encode().indices.to_numpy(), _corpus_places(load)
     sizes, order = pc.binary_length(load["text"]).to_numpy(), np.argsort(places)
@@ -193,6 +194,12 @@ def _judged_runs(load: pa.RecordBatch, length: int, folder: str) -> Iterator[tup
     yield later, np.zeros_like(later), sizes[later], np.ones(len(later), bool)
 
     members = earliest[np.bincount(string)[string[earliest]] < load["weight"].to_numpy()[earliest]]
+    wider = anchored_segments(load["text"].take(members), length, max(1, int(_ENTRY_SHARE * length)))
+    anchor = np.unique(wider.anchor, return_inverse=True)[1]
+    rivals = np.unique(wider.row[np.bincount(anchor, wider.weight)[anchor] > 1])
+    alone, members = np.delete(members, rivals), members[rivals]
+    yield alone, np.zeros_like(alone), sizes[alone], np.zeros(len(alone), bool)
+
     if not len(members):
         return
     groups = run_bounds(load["anchor"].to_numpy()[members])

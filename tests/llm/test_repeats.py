@@ -99,6 +99,12 @@ def test_frequent_anchors_are_split_and_lose_nothing_even_if_shuffle_output_is_l
     assert losses
 
 
+def test_segments_without_a_rival_in_their_group_still_meet_those_of_other_groups(spark):
+    line = prose(0, 50)[:80]
+    texts = [f"{prose(seed, 9)[:15]}{line}{prose(-seed, 9, 'fr')[:15]}" for seed in range(1, 120)]
+    assert_like_brute_force(spark, [*texts, *(text[3:-2] for text in texts[::7])], group_segments=4)
+
+
 @pytest.mark.parametrize("length", [1, 9, 300])
 def test_other_lengths(spark, length):
     draw = random.Random(length)
