@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.llm import packing
+from hazecast.llm.batches import small_batches
 from hazecast.llm.boilerplate import drop_boilerplate_lines
 from hazecast.llm.grid_join import near_duplicate_vectors
 from hazecast.llm.language import fit_language_model, identify_languages
@@ -16,7 +17,7 @@ from hazecast.llm.secret_scan import fit_secret_forest, scan_secrets
 from hazecast.llm.token_store import write_token_store
 from hazecast.llm.tokens import vocabulary_path
 from hazecast.sources.inputs import input_path
-from hazecast.storage.scratch import scratch_path
+from hazecast.storage.scratch import materialize, scratch_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -41,7 +42,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from a newly written token store."""
     docs, vocabulary = read_corpus(spark, data_dir), vocabulary_path(WORD_VOCABULARY)
     store = write_token_store(docs, scratch_path(spark, "tokens"), vocabulary, end_id=2)
-    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    with small_batches(spark):
+        return materialize(store.documents().selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), "checksums")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

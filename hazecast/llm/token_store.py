@@ -99,7 +99,10 @@ def open_shard(file: str) -> WaveletMatrix:
 
 
 class TokenStore:
-    """Reads a written store. Positions count from 0 over the whole corpus."""
+    """Reads a written store. Positions count from 0 over the whole corpus.
+
+    Under ``batches.small_batches`` a task holds one shard at a time; by default Spark sends about eight at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         shards = spark.read.schema(_SHARD).parquet(path)
