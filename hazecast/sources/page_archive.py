@@ -1,13 +1,15 @@
 """An archive of the sensor feed's JSON pages, from which single sensors and times can be pulled.
 
-A page is one file, whose path tells what it can hold: its sensor, and the first and last second of its records::
+A page is one gzipped file, whose path tells what it can hold: its sensor, and the first and last second of its
+records. Pages that lie there as plain ``.json`` are read too::
 
-    <archive>/sensor=17/1742688000_1743292800_<digest>.json
+    <archive>/sensor=17/1742688000_1743292800_<digest>.json.gz
 
 After :func:`register_page_archive`, Spark reads and writes it as the format ``sensor_pages``. Filters on ``sensor_id``,
 ``first_second`` and ``last_second`` are pushed down, so other sensors are not listed and other pages not opened.
 """
 
+import gzip
 import hashlib
 import operator
 import re
@@ -18,7 +20,7 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, Filter, InputPartition
 from pyspark.sql.types import StructType
@@ -33,9 +35,10 @@ _OPEN_COST_BYTES = 64 << 10
 
 _LISTED_FIELDS = "sensor_id bigint, first_second bigint, last_second bigint, path string, size bigint"
 _READ_FIELDS = f"{_LISTED_FIELDS}, content string, problem string"
-_PAGE_NAME = re.compile(r"(?:(-?\d+)_(-?\d+)|undated)_\w+\.json")
+_PAGE_NAME = re.compile(r"(?:(-?\d+)_(-?\d+)|undated)_\w+\.json(?:\.gz)?")
 _SENSOR_NAME = re.compile(r"sensor=(-?\d+)")
 _BATCH_PAGES = 64
+_GZIP_LEVEL = 3
 
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -74,7 +77,7 @@ class PageArchive:
     def read(self, page: Page) -> dict:
         """The page with its ``content``, or with the ``problem`` that kept it from being read."""
         try:
-            with self.system.open_input_stream(page.path) as stream:
+            with self.system.open_input_stream(page.path, compression="detect") as stream:
                 return page._asdict() | {"content": stream.read().decode()}
         except (OSError, UnicodeDecodeError) as error:
             return page._asdict() | {"problem": str(error)}
@@ -83,10 +86,15 @@ class PageArchive:
         """A page appears whole or not at all. Its content names it, so storing it again doubles nothing."""
         folder, data = f"{self.root}/sensor={sensor_id}", content.encode()
         span = "undated" if first_second is None else f"{first_second}_{last_second}"
+        plain = f"{folder}/{span}_{hashlib.sha256(data).hexdigest()[:32]}.json"
+        if self.system.get_file_info(plain).type == FileType.File:
+            target = plain
+        else:
+            target, data = f"{plain}.gz", gzip.compress(data, _GZIP_LEVEL, mtime=0)
         self.system.create_dir(folder)
         with self.system.open_output_stream(draft := f"{folder}/.draft-{uuid.uuid4().hex}") as stream:
             stream.write(data)
-        self.system.move(draft, f"{folder}/{span}_{hashlib.sha256(data).hexdigest()[:32]}.json")
+        self.system.move(draft, target)
 
 
 @dataclass

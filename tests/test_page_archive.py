@@ -1,5 +1,6 @@
 """All pages here are made up for the tests, the broken ones on purpose."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -74,3 +75,19 @@ def test_an_empty_selection_and_a_missing_archive(spark, archive):
     assert run_sensor_pull(str(archive), selection(spark), hour(0), hour(1)).records == 0
     with pytest.raises(MissingInputError):
         run_sensor_pull(str(archive / "absent"), selection(spark), hour(0), hour(1))
+
+
+def test_pages_are_stored_small_and_whole_and_a_plain_one_is_neither_lost_nor_doubled(spark, tmp_path):
+    content, landing, folder = page(1, range(500)), tmp_path / "landing", tmp_path / "archive"
+    landing.mkdir()
+    (landing / "pages.json.gz").write_bytes(gzip.compress(content.encode()))
+    run_page_archiving(spark, str(landing), str(folder))
+    (stored,) = folder.glob("sensor=1/*")
+    assert stored.stat().st_size < len(content) / 5
+    assert rows_of(spark.read.format(FORMAT).load(str(folder)), "content") == [(content,)]
+
+    plain = tmp_path / "plain"
+    (plain / "sensor=1").mkdir(parents=True)
+    (plain / "sensor=1" / stored.stem).write_text(content)
+    run_page_archiving(spark, str(landing), str(plain))
+    assert rows_of(spark.read.format(FORMAT).load(str(plain)), "content") == [(content,)]
