@@ -175,3 +175,18 @@ def test_scoring_aligns_columns_by_name(spark, fitted):
     reshaped = spark.createDataFrame(rows[:20]).selectExpr("d", "'extra' AS e", "c", "row_idx", "a")
     expected = [walk(outcome.model, values) for values in rows.assign(b=np.nan)[NAMES].to_numpy()[:20]]
     assert [row[1] for row in rows_of(outcome.model.predict(reshaped, ["row_idx"]))] == pytest.approx(expected)
+
+
+def test_tasks_grow_before_they_multiply_and_every_row_is_fitted(spark, monkeypatch):
+    sizes = (1, 120_000, 600_000, 1_200_000, 12_000_000, 72_000_000)
+    assert [boosting.fit_tasks(rows) for rows in sizes] == [1, 3, 12, 12, 12, 60]
+    seen, grow = [], boosting.GBTRegressor.fit
+
+    def watched(learner, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return grow(learner, rows)
+
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", watched)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    fit(spark, noisy_surface(1000), replace(QUICK, n_estimators=1))
+    assert seen == [(12, 800)]
