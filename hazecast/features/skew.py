@@ -2,26 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from hazecast.features.by_rows import chunk_master, leak_free_features, shifted_features
+from hazecast.features.by_rows import leak_free_features, shifted_features
 from hazecast.features.definitions import HISTORY_FEATURES, REACH_HOURS
 from hazecast.features.point_in_time import serving_windows
-from hazecast.history.master import normalized
-from hazecast.operators.chunks import split_by_time
+from hazecast.history.cleaning import clean_chunks_beside
+from hazecast.operators.chunks import Chunks
 from hazecast.operators.frames import aggregate, one_row_each, union_all
-from hazecast.settings import HOUR_KEY
+from hazecast.settings import HORIZON_HOURS
 
 MISMATCH_TOLERANCE = 1e-5
 
 
 def feature_skew(master: DataFrame) -> DataFrame:
-    """Per table variant, city and lag or rolling feature: how often and how far the two sides disagree."""
-    cleaned = chunk_master(master)
-    trained = union_all(
-        build(cleaned).selectExpr(f"'{variant}' AS variant", *HOUR_KEY, *HISTORY_FEATURES)
+    """Per table variant, city and lag or rolling feature: how often and how far the two sides disagree.
+
+    Both sides are computed in the same chunks, so no feature value passes through a shuffle.
+    """
+    cleaned = clean_chunks_beside(master, REACH_HOURS, HORIZON_HOURS, _served)
+    served = [f"served_{name}" for name in HISTORY_FEATURES]
+    pairs = union_all(
+        build(cleaned, extra=served).selectExpr(f"'{variant}' AS variant", "city_id", *HISTORY_FEATURES, *served)
         for variant, build in (("shifted", shifted_features), ("leak_free", leak_free_features))
     )
-    readings = split_by_time(normalized(master).select(*HOUR_KEY, "pm25").where("pm25 IS NOT NULL"), REACH_HOURS)
-    served = readings.add(**{f"served_{name}": value for name, value in serving_windows(readings).items()}).own_rows()
 
     tallies, cells = [], {}
     for name in HISTORY_FEATURES:
@@ -36,8 +38,11 @@ def feature_skew(master: DataFrame) -> DataFrame:
             "value_mismatches": f"{name}_values",
             "mean_abs_diff": f"try_divide({name}_total, {name}_values)",
         }
-    pairs = trained.join(served.hint("merge"), list(HOUR_KEY))
     wide = aggregate(pairs, ["variant", "city_id"], "count(*) AS row_count", *tallies)
     return wide.selectExpr("*", one_row_each("feature", cells)).selectExpr(
         "variant", "city_id", "feature", "row_count", "null_mismatches", "value_mismatches", "mean_abs_diff"
     )
+
+
+def _served(readings: Chunks) -> dict[str, str]:
+    return {f"served_{name}": value for name, value in serving_windows(readings).items()}
