@@ -15,8 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazecast import schemas
+from hazecast.jobs.train import run_training
+from hazecast.models.trees import TreeSettings
 from hazecast.operators.frames import frame_of
 from hazecast.plans import sql
+from hazecast.tracking.aliases import CHAMPION
+from hazecast.tracking.registry import Registry
 
 NAN = math.nan
 START = datetime(2025, 2, 1, tzinfo=UTC)
@@ -46,6 +50,12 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def crown_small_model(registry: Registry, features_path: str) -> None:
+    """Give the registry a quickly trained champion."""
+    training = run_training(features_path, registry, TreeSettings(2, learning_rate=0.5), cross_validate=False)
+    registry.set_alias(CHAMPION, training.version)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC."""
     frame = frame.select(*columns) if columns else frame

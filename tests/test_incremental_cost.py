@@ -16,7 +16,8 @@ from hazecast.storage.periods import among_cities_of
 from hazecast.storage.table import compact_table, read_table
 from hazecast.streaming import wiring
 from hazecast.streaming.feed import MOST_DELTAS, MicroBatch
-from tests.support import hour, rows_of, table, write_inputs
+from hazecast.tracking.registry import Registry
+from tests.support import crown_small_model, hour, rows_of, table, write_inputs
 
 
 def rows_below(folder: Path) -> int:
@@ -24,14 +25,22 @@ def rows_below(folder: Path) -> int:
 
 
 @pytest.mark.parametrize("name", sorted(set(wiring.STREAMS) - {"request_answers"}))
-def test_a_batch_of_one_row_writes_one_row_per_table_however_many_cities_are_stored(spark, tmp_path, name):
+def test_a_batch_of_one_row_writes_one_row_per_table_however_many_cities_are_stored(spark, tmp_path, request, name):
     time, period = hour(0), {"datetime_from": {"utc": hour(0).isoformat()}}
     fields = {"ts": time, "ingested_at": time, "forecast_time": time, "period": period, "param_name": "pm25"}
     fields |= {"pm25": 1, "humidity": 1, "value": 1, "pm25_predicted": 2, "version": "1", "alias": "champion"}
     records = [fields | {"city_id": n, "row_id": n, "forecast_id": n, "base_score": 1, "trees": []} for n in range(200)]
     data = write_inputs(tmp_path / "data", hourly_master=records, model_versions=records, training_runs=[])
+    write_inputs(tmp_path / "data", cities=records)
     job = wiring.STREAMS[name](spark, data, str(tmp_path / "work"))
-    job.apply(MicroBatch(table(spark, job.source, records), 0, "feed"))
+    stored = records
+    if name == "trained_answers":
+        # Request ids are unique, so the single request is a new one.
+        records = [record | {"request_id": record["row_id"], "received_at": time} for record in records]
+        stored = records[1:]
+        job.registry = Registry(spark, str(tmp_path / "registry"))
+        crown_small_model(job.registry, request.getfixturevalue("small_features"))
+    job.apply(MicroBatch(table(spark, job.source, stored), 0, "feed"))
     before = rows_below(tmp_path / "work")
     job.apply(MicroBatch(table(spark, job.source, records[:1]), 1, "feed"))
     assert rows_below(tmp_path / "work") - before == len(list((tmp_path / "work").iterdir()))
