@@ -1,9 +1,9 @@
 """Larger inputs get more tasks, not larger ones, and give the same rows."""
 
 from hazecast.history.merge import HourlyFeeds
-from hazecast.sources import daily_index
+from hazecast.sources import daily_index, grid
 from hazecast.sources.inputs import read_input
-from tests.support import hour, rows_of, write_inputs
+from tests.support import hour, rows_of, table, write_inputs
 
 
 def test_the_days_of_the_index_are_dealt_out_before_they_become_hours(spark, tmp_path, monkeypatch):
@@ -14,3 +14,15 @@ def test_the_days_of_the_index_are_dealt_out_before_they_become_hours(spark, tmp
     monkeypatch.setattr(daily_index, "TASK_DAYS", 10)
     assert daily_index.hourly_from_index(read_input(spark, data, "daily_index_files")).rdd.getNumPartitions() == tasks
     assert rows_of(HourlyFeeds.read(spark, data).merged()) == expected and len(expected) == 240 * tasks
+
+
+def test_gridded_estimates_are_averaged_and_picked_in_one_shuffle(spark, capsys):
+    def answer(number, *values):
+        entries = [{"dt": int(hour(at).timestamp()), "components": {"pm2_5": value}} for at, value in values]
+        return {"response_id": number, "city_id": 1, "pulled_at": hour(number), "entries": entries}
+
+    newer = answer(2, (1, 4), (1.5, 8))
+    hourly = grid.hourly_grid(table(spark, "grid_responses", [answer(1, (0, 1), (1, 2)), newer, newer]))
+    hourly.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(hourly, "ts", "owm_pm25") == [(hour(0), 1), (hour(1), 6)]
