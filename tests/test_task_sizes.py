@@ -1,6 +1,9 @@
 """Larger inputs get more tasks, not larger ones, and give the same rows."""
 
-from hazecast.history.merge import HourlyFeeds
+import pytest
+
+from hazecast.history.merge import FEEDS, HourlyFeeds
+from hazecast.operators import sizing
 from hazecast.sources import daily_index, grid
 from hazecast.sources.inputs import read_input
 from tests.support import hour, rows_of, table, write_inputs
@@ -26,3 +29,17 @@ def test_gridded_estimates_are_averaged_and_picked_in_one_shuffle(spark, capsys)
     hourly.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert rows_of(hourly, "ts", "owm_pm25") == [(hour(0), 1), (hour(1), 6)]
+
+
+@pytest.mark.parametrize("feed", ["weather", "grid"])
+def test_many_answers_are_parsed_and_merged_in_more_tasks_than_spark_would_make(spark, tmp_path, monkeypatch, feed):
+    hourly = {"time": [f"{hour(at):%Y-%m-%dT%H:%M}" for at in range(50)], "temperature_2m": list(range(50))}
+    entries = [{"dt": int(hour(at).timestamp()), "components": {"pm2_5": at}} for at in range(50)]
+    answers = [{"response_id": n, "city_id": n % 2 or None, "hourly": hourly, "entries": entries} for n in range(3)]
+    name, parse, _ = FEEDS[feed]
+    data, tasks = write_inputs(tmp_path, **{name: answers}), spark.sparkContext.defaultParallelism + 9
+    raw, expected = read_input(spark, data, name), rows_of(HourlyFeeds.read(spark, data).merged())
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.stored_bytes(raw) / (tasks - 0.5))
+    merged = HourlyFeeds.read(spark, data).merged()
+    assert parse(raw).rdd.getNumPartitions() == merged.rdd.getNumPartitions() == tasks
+    assert rows_of(merged) == expected and len(expected) == 100
